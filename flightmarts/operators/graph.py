@@ -70,6 +70,7 @@ def _advance(state: DataFrame, links: DataFrame, hops: int) -> DataFrame:
             F.max("total_hops").alias("total_hops"),
             F.max("max_hops").alias("max_hops"),
         )
+        .fillna(0, ["before", "total_hops"])
     )
     gained = F.col("reached").bitwiseXOR(F.col("before"))
     return merged.select(

@@ -4,7 +4,8 @@ WITH records AS (
     WHERE airport_icao IS NOT NULL
 ), candidates AS (
     SELECT 'runways' AS child_table, e.id::VARCHAR AS child_key, airport_icao, e.surface AS detail,
-           CASE WHEN regexp_full_match(e.length_ft, '\d+') THEN e.length_ft::DOUBLE END AS measure,
+           CASE WHEN regexp_full_match(e.length_ft, '\d+')
+                THEN try_cast(e.length_ft AS DOUBLE) END AS measure,
            collected_at, seq, place
     FROM records, unnest(runways) WITH ORDINALITY AS t(e, place) WHERE e IS NOT NULL
     UNION ALL
