@@ -5,11 +5,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightmarts.functions.columns import evaluated_once
-from flightmarts.functions.json_values import as_text, parse_object
-from flightmarts.operators.conform import to_schema
 from flightmarts.session import for_each
-from flightmarts.sources.bus import record_fields
+from flightmarts.sources.bus import record_fields, with_record
 from flightmarts.sources.raw import stream_files
 from flightmarts.sources.schemas import BUS_RECORDS
 from flightmarts.storage.table import COMPRESSION
@@ -43,15 +40,12 @@ def persist_json_lines(
 def parse_lines(lines: DataFrame, dataset: str) -> DataFrame:
     """Typed records from lines of text files. The folder's date fills ``ingestion_date``."""
     schema = BUS_RECORDS[dataset]
-    fields = dict.fromkeys([*to_schema(schema).names, "ingestion_date"])
-    parsed = lines.select("value", F.col("_metadata.file_path").alias("source_file")).withColumn(
-        "record", evaluated_once(parse_object("value", fields))
-    )
+    payloads = lines.selectExpr("value AS payload", "_metadata.file_path AS source_file")
     folder_date = F.regexp_extract("source_file", r"([^/]*)/[^/]*\z", 1)
-    own_date = as_text("record.ingestion_date")
     return (
-        parsed.where("record IS NOT NULL")
+        with_record(payloads, schema, also=["ingestion_date"])
+        .where("record IS NOT NULL")
         .select(*record_fields(schema), "source_file", "record")
-        .withColumn("ingestion_date", F.coalesce(own_date, folder_date))
+        .withColumn("ingestion_date", F.coalesce("record.ingestion_date", folder_date))
         .drop("record")
     )

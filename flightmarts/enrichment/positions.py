@@ -16,5 +16,7 @@ def enrich_positions(
     Each step joins a static table on a unique key, so every report stays one row, depends on no
     other report, and may come from a batch or a stream.
     """
-    with_emissions = estimate_emissions(classify(reports, lookups), lookups.performance)
-    return estimate_legs(with_emissions, airports)
+    # The airport search goes in the middle, where it parts the generated code of the other two
+    # steps. Fused, they are too large for the JVM to compile, and run several times slower.
+    located = estimate_legs(classify(reports, lookups), airports)
+    return estimate_emissions(located, lookups.performance)

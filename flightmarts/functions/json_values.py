@@ -1,7 +1,8 @@
 """Strict JSON parsing with forgiving fields.
 
-A document is either wholly well-formed or null. Its values stay variants until a reader below
-asks for a type, so one odd value never costs its neighbours, as it would under a typed schema.
+A document is either wholly well-formed or null. Its fields are taken either as ``texts``, which
+any value can be, or as ``values``: variants that remember their JSON type until a reader below
+asks for one. So an odd value never costs its neighbours, as it would under a typed schema.
 """
 
 from collections.abc import Iterable
@@ -10,20 +11,25 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from flightmarts.functions.columns import ColumnOrName, column
-from flightmarts.functions.numbers import plain_decimal
+from flightmarts.functions.text import full_match
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "_end_of_document"
 
+# Plain decimals, and the exponent form in which Spark spells very large and small numbers.
+_WRITTEN_NUMBER = r"-?\d+(?:\.\d+(?:E-?\d+)?)?"
 
-def parse_object(text: ColumnOrName, fields: Iterable[str]) -> Column:
-    """The named fields of a JSON object as a struct of variants; null for any other text.
+
+def parse_object(
+    text: ColumnOrName, *, texts: Iterable[str] = (), values: Iterable[str] = ()
+) -> Column:
+    """The named fields of a JSON object as a struct; null for any other text.
 
     Spark's parser stops after the first value and would accept trailing junk. The text is
     therefore parsed as the head of a list whose end mark has to be reached.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":0}}]'))
-    parsed = F.from_json(wrapped, f"array<{_variant_struct([*fields, _END_MARK])}>", _STRICT)
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":""}}]'))
+    parsed = F.from_json(wrapped, f"array<{_struct([*texts, _END_MARK], values)}>", _STRICT)
 
     def head_if_complete(items: Column) -> Column:
         return F.when(F.get(items, 1)[_END_MARK].isNotNull(), F.get(items, 0))
@@ -33,17 +39,17 @@ def parse_object(text: ColumnOrName, fields: Iterable[str]) -> Column:
 
 def parse_value(text: ColumnOrName) -> Column:
     """Any well-formed JSON value as a variant; null for other text."""
-    return parse_object(F.concat(F.lit('{"value":'), text, F.lit("}")), ["value"])["value"]
+    return parse_object(F.concat(F.lit('{"value":'), text, F.lit("}")), values=["value"])["value"]
 
 
-def as_object(value: ColumnOrName, fields: Iterable[str]) -> Column:
-    """The named fields of an object as a struct of variants, else null."""
-    return column(value).try_cast(_variant_struct(fields))
+def as_object(value: ColumnOrName, values: Iterable[str]) -> Column:
+    """The named fields of an object as a struct, else null."""
+    return column(value).try_cast(_struct((), values))
 
 
-def as_objects(value: ColumnOrName, fields: Iterable[str]) -> Column:
-    """A list as structs of variants; elements that are no objects keep their place as null."""
-    return column(value).try_cast(f"array<{_variant_struct(fields)}>")
+def as_objects(value: ColumnOrName, texts: Iterable[str], values: Iterable[str] = ()) -> Column:
+    """A list as an array of structs; elements that are no objects keep their place as null."""
+    return column(value).try_cast(f"array<{_struct(texts, values)}>")
 
 
 def as_list(value: ColumnOrName) -> Column:
@@ -69,9 +75,9 @@ def as_whole_number(value: ColumnOrName, data_type: str = "int") -> Column:
 
 
 def as_numeric(value: ColumnOrName) -> Column:
-    """A JSON number or plain decimal text, else null."""
-    is_text = F.schema_of_variant(value) == "STRING"
-    return F.when(is_text, plain_decimal(as_text(value))).otherwise(as_number(value))
+    """A text or value that is a JSON number or decimal text, else null."""
+    text = as_text(value)
+    return F.when(full_match(text, _WRITTEN_NUMBER), text.cast("double"))
 
 
 def as_boolean(value: ColumnOrName) -> Column:
@@ -87,9 +93,10 @@ def as_type(value: ColumnOrName, data_type: str) -> Column:
 
 
 def is_given(value: ColumnOrName) -> Column:
-    """Whether a field is present and not null. ``isNotNull`` is also true for a JSON null."""
-    return column(value).isNotNull() & ~F.is_variant_null(value)
+    """Whether a field is present and not null. A variant's ``isNotNull`` only tells presence."""
+    return as_text(value).isNotNull()
 
 
-def _variant_struct(fields: Iterable[str]) -> str:
-    return "struct<" + ",".join(f"`{name}`:variant" for name in fields) + ">"
+def _struct(texts: Iterable[str], values: Iterable[str]) -> str:
+    kinds = dict.fromkeys(texts, "string") | dict.fromkeys(values, "variant")
+    return "struct<" + ",".join(f"`{name}`:{kind}" for name, kind in kinds.items()) + ">"

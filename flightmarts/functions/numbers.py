@@ -20,12 +20,12 @@ def finite(number: ColumnOrName) -> Column:
 
 def plain_decimal(text: ColumnOrName) -> Column:
     """The value of text like ``-12.5``; null for anything else, such as ``6+`` or ``1e3``."""
-    return F.when(full_match(text, PLAIN_DECIMAL), column(text).try_cast("double"))
+    return F.when(full_match(text, PLAIN_DECIMAL), column(text).cast("double"))
 
 
 def small_count(text: ColumnOrName) -> Column:
     """The value of text made of one to nine digits, else null."""
-    return F.when(full_match(text, "[0-9]{1,9}"), column(text).try_cast("int"))
+    return F.when(full_match(text, "[0-9]{1,9}"), column(text).cast("int"))
 
 
 def round_half_up(number: ColumnOrName, decimals: int) -> Column:

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from flightmarts.functions.columns import ColumnOrName, column
 
-# The look-behind keeps the search linear on long runs of inner white space.
-_SURROUNDING_WHITE_SPACE = r"(?U)\A\s+|(?<=\S)\s++\z"
+# Every character that Unicode counts as white space; the last of them is U+3000.
+_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 
 def strip(text: ColumnOrName) -> Column:
     """Remove surrounding white space of any kind; ``trim`` only removes spaces."""
-    return F.regexp_replace(text, _SURROUNDING_WHITE_SPACE, "")
+    return F.btrim(text, F.lit(_WHITE_SPACE))
 
 
 def normalised(code: ColumnOrName) -> Column:

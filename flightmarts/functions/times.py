@@ -47,9 +47,8 @@ def parse_utc(text: ColumnOrName) -> Column:
     text = column(text)
     local = F.regexp_extract(text, _LOCAL_PART_OF_INSTANT, 1).try_cast("timestamp_ntz")
     zone = F.substring(text, -6, 6)
-    has_offset = F.substring(text, -6, 1).isin("+", "-") & (F.substring(text, -3, 1) == ":")
-    shifted = has_offset & (zone != "+00:00")
-    return F.when(shifted, local - zone.try_cast("interval hour to minute")).otherwise(local)
+    is_shifted = ~text.endswith("+00:00") & zone.rlike(r"[+-]\d\d:")
+    return F.when(is_shifted, local - zone.try_cast("interval hour to minute")).otherwise(local)
 
 
 def parse_timetable_time(text: ColumnOrName) -> Column:

@@ -18,7 +18,7 @@ from flightmarts.storage.table import Table
 
 def monthly_passengers(payloads: DataFrame) -> DataFrame:
     """The most recently fetched count per month and airport. Totals and gaps are skipped."""
-    parsed = evaluated_once(parse_object("body", ["id", "size", "dimension", "value"]))
+    parsed = evaluated_once(parse_object("body", values=["id", "size", "dimension", "value"]))
     cubes = (
         of_feeds(payloads, "cube")
         .withColumn("cube", parsed)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightmarts.functions.delays import not_negative
-from flightmarts.functions.json_values import as_numeric, as_text
+from flightmarts.functions.json_values import as_numeric
 from flightmarts.functions.text import first_non_empty, label_of, non_empty, normalised, strip
 from flightmarts.functions.times import from_epoch_seconds, parse_timetable_time
 from flightmarts.providers.responses import iata_to_icao, list_objects, of_feeds
@@ -37,11 +37,11 @@ def movement_reports(payloads: DataFrame) -> DataFrame:
         return F.when(epoch_seconds != 0, epoch_seconds)
 
     def end(field: str, feed_about_it: str) -> Column:
-        estimated = as_text(f"item.{field}")
+        estimated = F.col(f"item.{field}")
         asked_about = F.coalesce(non_empty(estimated), "subject")
         return F.when(F.col("feed") == feed_about_it, asked_about).otherwise(estimated)
 
-    address, arrival = as_text("item.icao24"), end("estArrivalAirport", "arrivals")
+    address, arrival = F.col("item.icao24"), end("estArrivalAirport", "arrivals")
     first_contact = F.coalesce(seen("firstSeen"), seen("lastSeen"), F.lit(0))
     movements = list_objects(of_feeds(payloads, *MOVEMENT_FEEDS), None, MOVEMENT_FIELDS)
     return movements.where(address != "").select(
@@ -49,7 +49,7 @@ def movement_reports(payloads: DataFrame) -> DataFrame:
         "item_no",
         F.concat_ws("_", address, first_contact.cast("string")).alias("flight_id"),
         F.upper(address).alias("icao24"),
-        F.coalesce(strip(as_text("item.callsign")), F.lit("")).alias("callsign"),
+        F.coalesce(strip("item.callsign"), F.lit("")).alias("callsign"),
         end("estDepartureAirport", "departures").alias("departure_icao"),
         arrival.alias("arrival_icao"),
         from_epoch_seconds(seen("firstSeen")).alias("actual_departure"),
@@ -65,17 +65,17 @@ def schedule_reports(payloads: DataFrame, airports: DataFrame) -> DataFrame:
     """Timetable entries that have a callsign, with their arrival airport resolved."""
 
     def text(*fields: str) -> Column:
-        return first_non_empty(*(as_text(f"item.{field}") for field in fields))
+        return first_non_empty(*(f"item.{field}" for field in fields))
 
     delays = (as_numeric(f"item.{field}") for field in DELAY_FIELDS)
-    status = label_of(F.lower(strip(as_text("item.status"))), SCHEDULE_STATUSES)
+    status = label_of(F.lower(strip("item.status")), SCHEDULE_STATUSES)
     entries = list_objects(of_feeds(payloads, SCHEDULE_FEED), "response", SCHEDULE_FIELDS).select(
         "payload_id",
         "item_no",
         strip(text("flight_icao", "flight_iata")).alias("callsign"),
         F.upper(F.coalesce(text("dep_icao"), non_empty("subject"))).alias("departure_icao"),
         F.upper(text("arr_icao")).alias("arrival_icao"),
-        normalised(as_text("item.arr_iata")).alias("iata"),
+        normalised("item.arr_iata").alias("iata"),
         parse_timetable_time(text("dep_time_utc", "dep_time")).alias("scheduled_departure"),
         parse_timetable_time(text("arr_time_utc", "arr_time")).alias("scheduled_arrival"),
         parse_timetable_time(text("dep_actual_utc")).alias("actual_departure"),

@@ -17,7 +17,7 @@ COVERED_LATITUDES = (35, 62)
 COVERED_LONGITUDES = (-12, 32)
 
 ADSB_FIELDS = (
-    "hex flight r t category lat lon alt_baro alt_geom gs track true_heading baro_rate ground"
+    "hex flight r t category lat lon alt_baro alt_geom gs track true_heading baro_rate"
 ).split()
 
 # The places of the values that are used in a state vector.
@@ -43,16 +43,16 @@ def adsb_positions(payloads: DataFrame) -> DataFrame:
         return as_numeric(f"item.{field}")
 
     def or_else(field: str, fallback: str) -> Column:
-        return F.when(number(field) != 0, number(field)).otherwise(number(fallback))
+        return F.coalesce(F.nullifzero(number(field)), number(fallback))
 
-    aircraft = list_objects(of_feeds(payloads, "adsb"), "ac", ADSB_FIELDS).select(
+    aircraft = list_objects(of_feeds(payloads, "adsb"), "ac", ADSB_FIELDS, ["ground"]).select(
         "payload_id",
         "item_no",
-        F.upper(as_text("item.hex")).alias("icao24"),
-        F.coalesce(strip(as_text("item.flight")), F.lit("")).alias("callsign"),
-        as_text("item.r").alias("registration"),
-        as_text("item.t").alias("aircraft_type"),
-        as_text("item.category").alias("category"),
+        F.upper("item.hex").alias("icao24"),
+        F.coalesce(strip("item.flight"), F.lit("")).alias("callsign"),
+        F.col("item.r").alias("registration"),
+        F.col("item.t").alias("aircraft_type"),
+        F.col("item.category").alias("category"),
         number("lat").alias("latitude"),
         number("lon").alias("longitude"),
         or_else("alt_baro", "alt_geom").alias("altitude"),

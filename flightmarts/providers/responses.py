@@ -17,7 +17,7 @@ def of_feeds(payloads: DataFrame, *feeds: str) -> DataFrame:
 
 def body_value(field: str | None = None) -> Column:
     """The body, or one of its top-level fields, as a variant; null for a malformed body."""
-    return parse_object("body", [field])[field] if field else parse_value("body")
+    return parse_object("body", values=[field])[field] if field else parse_value("body")
 
 
 def list_items(responses: DataFrame, items: Column) -> DataFrame:
@@ -25,9 +25,11 @@ def list_items(responses: DataFrame, items: Column) -> DataFrame:
     return responses.select(*ENVELOPE, F.posexplode(items).alias("item_no", "item"))
 
 
-def list_objects(responses: DataFrame, under: str | None, fields: Iterable[str]) -> DataFrame:
+def list_objects(
+    responses: DataFrame, under: str | None, texts: Iterable[str], values: Iterable[str] = ()
+) -> DataFrame:
     """The items of the body's list of objects, or of the list in its field ``under``."""
-    return list_items(responses, as_objects(body_value(under), fields))
+    return list_items(responses, as_objects(body_value(under), texts, values))
 
 
 def iata_to_icao(airports: DataFrame, iata_code: Column) -> DataFrame:

@@ -14,7 +14,6 @@ from flightmarts.functions.json_values import (
     is_given,
     parse_object,
 )
-from flightmarts.functions.numbers import plain_decimal
 from flightmarts.functions.text import label_of, non_empty
 from flightmarts.functions.times import from_epoch_seconds, hours, parse_minute_time, parse_utc
 from flightmarts.providers.responses import list_items, list_objects, of_feeds
@@ -38,7 +37,7 @@ def observations(payloads: DataFrame) -> DataFrame:
 
 def forecasts(payloads: DataFrame, codes: CodeLists) -> DataFrame:
     """Each response's current reading (``item_no`` -1) and its hours up to a day ahead."""
-    parsed = evaluated_once(parse_object("body", ["current", "hourly"]))
+    parsed = evaluated_once(parse_object("body", values=["current", "hourly"]))
     documents = of_feeds(payloads, "forecast").withColumn("document", parsed)
 
     current = F.col("document.current")
@@ -77,15 +76,13 @@ def forecasts(payloads: DataFrame, codes: CodeLists) -> DataFrame:
 
 
 def _airport_reports(payloads: DataFrame) -> DataFrame:
-    station, reported = as_text("item.icaoId"), as_text("item.reportTime")
+    station, reported = F.col("item.icaoId"), F.col("item.reportTime")
     observed_at = F.when(reported != "", parse_utc(reported)).otherwise(
         from_epoch_seconds(as_numeric("item.obsTime"))
     )
     # "6+" means at least six miles.
-    miles = F.coalesce(
-        as_number("item.visib"), plain_decimal(F.translate(as_text("item.visib"), "+", ""))
-    )
-    condition = F.coalesce(non_empty(as_text("item.fltCat")), as_text("item.cover"))
+    miles = as_numeric(F.translate("item.visib", "+", ""))
+    condition = F.coalesce(non_empty("item.fltCat"), F.col("item.cover"))
     reports = list_objects(of_feeds(payloads, "metar"), None, METAR_FIELDS)
     return reports.where((station != "") & is_given("item.lat")).select(
         "payload_id",
@@ -103,8 +100,8 @@ def _airport_reports(payloads: DataFrame) -> DataFrame:
 
 
 def _city_readings(payloads: DataFrame) -> DataFrame:
-    parsed = evaluated_once(parse_object("body", ["dt", "main", "wind", "visibility", "weather"]))
-    readings = of_feeds(payloads, "city_weather").withColumn("item", parsed)
+    parsed = parse_object("body", texts=["dt", "visibility"], values=["main", "wind", "weather"])
+    readings = of_feeds(payloads, "city_weather").withColumn("item", evaluated_once(parsed))
     return readings.where(is_given("item.dt")).select(
         "payload_id",
         F.lit(0).alias("item_no"),

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightmarts.functions.columns import evaluated_once, first_label
-from flightmarts.functions.json_values import as_text, as_type, parse_object
+from flightmarts.functions.json_values import as_type, parse_object
 from flightmarts.functions.text import label_of, non_empty
 from flightmarts.operators.conform import to_schema
 from flightmarts.sources.schemas import BUS_RECORDS
@@ -47,10 +47,10 @@ def with_dataset(messages: DataFrame) -> DataFrame:
     shape = first_label(
         [("taf", header["raw_taf"].isNotNull()), ("forecast", header["is_forecast"].isNotNull())]
     )
-    kind = F.coalesce(non_empty(as_text(header["_kind"])), shape)
+    kind = F.coalesce(non_empty(header["_kind"]), shape)
     shared = [F.when(topic == name, label_of(kind, kinds)) for name, kinds in SHARED_TOPICS.items()]
     dataset = F.coalesce(*shared, label_of(topic, RETIRED_TOPICS), topic)
-    parsed = parse_object("payload", ["_kind", "raw_taf", "is_forecast"])
+    parsed = parse_object("payload", texts=["_kind"], values=["raw_taf", "is_forecast"])
     return (
         messages.withColumn("_header", evaluated_once(parsed))
         .withColumn("dataset", F.when(header.isNotNull() & (topic != BOOKKEEPING_TOPIC), dataset))
@@ -58,10 +58,13 @@ def with_dataset(messages: DataFrame) -> DataFrame:
     )
 
 
-def with_record(messages: DataFrame, schema: str) -> DataFrame:
-    """Add ``record``: the payload's declared fields as variants, or null if it is no object."""
-    fields = to_schema(schema).names
-    return messages.withColumn("record", evaluated_once(parse_object("payload", fields)))
+def with_record(messages: DataFrame, schema: str, also: Sequence[str] = ()) -> DataFrame:
+    """Add ``record``: the payload's declared fields and text fields ``also``; null if no object."""
+    fields = to_schema(schema)
+    texts = [field.name for field in fields if field.dataType.typeName() == "string"]
+    values = [name for name in fields.names if name not in texts]
+    record = parse_object("payload", texts=[*texts, *also], values=values)
+    return messages.withColumn("record", evaluated_once(record))
 
 
 def record_fields(schema: str) -> list[Column]:
