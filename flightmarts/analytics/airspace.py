@@ -10,7 +10,6 @@ from flightmarts.functions.columns import first_label
 from flightmarts.functions.text import non_empty
 from flightmarts.functions.times import date_of, instant
 from flightmarts.operators.ordered import OrderedGroups, row_number
-from flightmarts.storage.scratch import cut_lineage
 
 # Altitude bands with their exclusive ceilings in feet, between the ground band and "upper".
 GROUND_BAND_FT = 1_000
@@ -105,7 +104,7 @@ def search(aircraft: DataFrame, terms: Iterable[str]) -> DataFrame:
         .where(F.greatest(*found_in))
         .withColumn("age", instant(datetime.max) - F.col("collected_at"))
     )
-    results = OrderedGroups.of(cut_lineage(matches), ["term"], ["age", "icao24"])
+    results = OrderedGroups.of(matches, ["term"], ["age", "icao24"])
     return results.scan(result_no=row_number()).rows().drop("age")
 
 

@@ -12,7 +12,6 @@ from flightmarts.operators.ordered import (
     previous_row,
     row_number,
 )
-from flightmarts.storage.scratch import cut_lineage
 
 # A leg planned longer than this after the one before has had time to recover.
 MAX_TURNAROUND_HOURS = 12
@@ -34,14 +33,15 @@ def delay_chains(fact_flights: DataFrame) -> DataFrame:
         *("departure_icao", "arrival_icao", "scheduled_departure", is_late().alias("late")),
     )
     before = F.col("before")
+    turnaround = F.col("scheduled_departure") - before["scheduled_departure"]
     continues = (
         before["late"]
         & (before["arrival_icao"] == F.col("departure_icao"))
-        & (before["scheduled_departure"] >= F.col("scheduled_departure") - hours(MAX_TURNAROUND_HOURS))
+        & (turnaround <= hours(MAX_TURNAROUND_HOURS))
     )
     root = F.when(~continues.eqNullSafe(True), F.col("flight_id"))
     chains = (
-        OrderedGroups.of(cut_lineage(legs), ["registration"], ["scheduled_departure", "flight_id"])
+        OrderedGroups.of(legs, ["registration"], ["scheduled_departure", "flight_id"])
         .scan(before=previous_row("late", "arrival_icao", "scheduled_departure"))
         .transform(lambda rows: rows.where("late"))
         .scan(root_flight_id=last_known(root))

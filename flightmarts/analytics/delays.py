@@ -16,7 +16,6 @@ from flightmarts.functions.times import Moment, date_of, hours, instant
 from flightmarts.operators.joins import broadcast_if_small
 from flightmarts.operators.ordered import OrderedGroups, previous_row, running_sum
 from flightmarts.operators.percentiles import cumulate, percentile
-from flightmarts.storage.scratch import cut_lineage
 
 CURRENT_HOURS = 6
 MOVING_AVERAGE_DAYS = 7
@@ -99,6 +98,8 @@ def airport_percentiles(fact_flights: DataFrame) -> DataFrame:
     populations = {"known": flights, "positive": F.when(F.col("delay_minutes") > 0, flights)}
     delayed = F.coalesce(F.sum("positive"), F.lit(0))
     has_tail = delayed > MIN_DELAYS_FOR_TAIL
+    positive_mean = weighted_mean("delay_minutes", "positive")
+    positive_tail = percentile("delay_minutes", "positive", 0.99)
     return (
         cumulate(histogram, ["airport_icao"], "delay_minutes", populations)
         .groupBy("airport_icao")
@@ -107,10 +108,8 @@ def airport_percentiles(fact_flights: DataFrame) -> DataFrame:
             F.sum("cancellations").alias("cancellations"),
             percentile("delay_minutes", "known", 0.95).alias("p95_delay"),
             delayed.alias("delayed_flights"),
-            F.when(has_tail, weighted_mean("delay_minutes", "positive")).alias("avg_positive_delay"),
-            F.when(has_tail, percentile("delay_minutes", "positive", 0.99)).alias(
-                "p99_positive_delay"
-            ),
+            F.when(has_tail, positive_mean).alias("avg_positive_delay"),
+            F.when(has_tail, positive_tail).alias("p99_positive_delay"),
         )
     )
 
@@ -186,29 +185,29 @@ def airport_daily_trend(fact_flights: DataFrame) -> DataFrame:
 
 
 def delay_history(fact_flights: DataFrame) -> DataFrame:
-    """Each flight's delay beside that of its aircraft's and its route's previous flight, and
-    beside its airline's average up to then.
-    """
+    """Each flight's delay beside its aircraft's last, its route's last and its airline's mean."""
     order, route = ["scheduled_departure", "flight_id"], ["departure_icao", "arrival_icao"]
-    flights = cut_lineage(
-        scheduled(fact_flights).select(
-            *order, *route, "registration", "airline_icao", "delay_minutes"
-        )
+    flights = scheduled(fact_flights).select(
+        *order, *route, "registration", "airline_icao", "delay_minutes"
     )
-    history = flights
-    for name, keys in {"leg_before": ["registration"], "route_before": route}.items():
-        groups = OrderedGroups.of(history, keys, order).scan(before=previous_row("delay_minutes"))
-        is_identified = F.concat(*keys).isNotNull()
-        history = groups.rows().withColumn(name, F.when(is_identified, F.col("before.delay_minutes")))
-        history = history.drop("before")
-    averages = _running_airline_averages(flights)
-    return history.join(averages, ["airline_icao", "scheduled_departure"], "left").select(
-        "flight_id",
-        "scheduled_departure",
-        "delay_minutes",
-        F.col("leg_before").alias("previous_leg_delay"),
-        (F.col("delay_minutes") - F.col("route_before")).alias("route_delay_change"),
-        "airline_running_avg",
+    rotations = OrderedGroups.of(flights, ["registration"], order)
+    with_leg = rotations.scan(leg=previous_row("delay_minutes")).rows()
+    with_route = OrderedGroups.of(with_leg, route, order).scan(route=previous_row("delay_minutes"))
+    averages = _running_airline_averages(rotations.rows())
+
+    leg_delay = F.when(F.col("registration").isNotNull(), F.col("leg.delay_minutes"))
+    route_delay = F.when(F.concat(*route).isNotNull(), F.col("route.delay_minutes"))
+    return (
+        with_route.rows()
+        .join(averages, ["airline_icao", "scheduled_departure"], "left")
+        .select(
+            "flight_id",
+            "scheduled_departure",
+            "delay_minutes",
+            leg_delay.alias("previous_leg_delay"),
+            (F.col("delay_minutes") - route_delay).alias("route_delay_change"),
+            "airline_running_avg",
+        )
     )
 
 

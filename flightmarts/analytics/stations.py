@@ -80,7 +80,9 @@ def current_terminal_forecasts(terminal_forecasts: DataFrame) -> DataFrame:
     )
 
 
-def fill_weather_gaps(fact_flights: DataFrame, weather: DataFrame, airports: DataFrame) -> DataFrame:
+def fill_weather_gaps(
+    fact_flights: DataFrame, weather: DataFrame, airports: DataFrame
+) -> DataFrame:
     """Give every airport hour with departures the last reading at or near that airport.
 
     Flights and observations are first reduced to one row per airport and hour. Only the hours

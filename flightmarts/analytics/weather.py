@@ -61,7 +61,8 @@ def month_matrix(flight_weather: DataFrame) -> DataFrame:
     keys = ["weather_condition", "year", "month"]
     histogram = (
         flight_weather.where(F.col("weather_condition").isNotNull())
-        .withColumns({"year": F.year("scheduled_departure"), "month": F.month("scheduled_departure")})
+        .withColumn("year", F.year("scheduled_departure"))
+        .withColumn("month", F.month("scheduled_departure"))
         .groupBy(*keys, "delay_minutes")
         .agg(F.count("*").alias("flights"), cancelled_count().alias("cancellations"))
     )
@@ -105,10 +106,11 @@ def delay_causes(flight_weather: DataFrame, airports: DataFrame) -> DataFrame:
         ("CARRIER", delay > CARRIER_DELAY_MINUTES),
     ]
     shortest_medium, longest_medium = MEDIUM_HAUL_KM
+    long_haul = F.when(delay < FULLY_COMPENSATED_DELAY, 300).otherwise(600)
     by_distance = (
         F.when(distance < shortest_medium, 250)
         .when(distance <= longest_medium, 400)
-        .when(distance > longest_medium, F.when(delay < FULLY_COMPENSATED_DELAY, 300).otherwise(600))
+        .when(distance > longest_medium, long_haul)
     )
     owed = F.when((cause == "CARRIER") & (delay >= COMPENSATED_DELAY), by_distance).when(
         ~cause.isin("CANCELLED", "UNKNOWN"), 0

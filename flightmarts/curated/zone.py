@@ -60,7 +60,8 @@ def find_raw(spark: SparkSession, raw_path: str, name: str) -> DataFrame | None:
     schema = to_schema(RAW_TABLES[table])
     for candidate in (name, f"raw_{name}", table, f"{table}.parquet"):
         if folder.exists(candidate):
-            return spark.read.schema(schema).parquet(f"{raw_path}/{candidate}").select(*schema.names)
+            rows = spark.read.schema(schema).parquet(f"{raw_path}/{candidate}")
+            return rows.select(*schema.names)
     return None
 
 

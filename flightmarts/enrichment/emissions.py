@@ -58,6 +58,7 @@ def estimate_emissions(reports: DataFrame, aircraft_types: DataFrame) -> DataFra
         .when(has_telemetry, finite(F.get("_flow_grid", F.col("_grid_place"))))
     )
     fuel = F.round(F.coalesce("_flow", F.lit(FALLBACK_FUEL_KG_PER_HOUR)), 1)
+    co2 = F.round(F.col("fuel_burn_kg_per_hour") * KG_CO2_PER_KG_FUEL, 1)
     return (
         reports.withColumns({"_type": F.upper("aircraft_type"), "_grid_place": _grid_place()})
         .join(performance, F.col("_type") == F.col("_type_code"), "left")
@@ -66,7 +67,7 @@ def estimate_emissions(reports: DataFrame, aircraft_types: DataFrame) -> DataFra
         .select(
             *reports.columns,
             "fuel_burn_kg_per_hour",
-            F.round(F.col("fuel_burn_kg_per_hour") * KG_CO2_PER_KG_FUEL, 1).alias("co2_kg_per_hour"),
+            co2.alias("co2_kg_per_hour"),
             F.col("_flow").isNull().alias("co2_estimated"),
         )
     )

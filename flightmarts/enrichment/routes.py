@@ -47,7 +47,7 @@ def trace(seen: DataFrame) -> DataFrame:
     keeps_anchor = (F.col("arriving") & ~has_moved & follows_closely).eqNullSafe(True)
     opens_stay = F.when(~keeps_anchor, F.struct("collected_at", "seq"))
     stays = (
-        OrderedGroups.of(cut_lineage(seen), ["callsign"], ["collected_at", "seq"])
+        OrderedGroups.of(seen, ["callsign"], ["collected_at", "seq"])
         .scan(before=previous_row("airport", "collected_at"))
         .scan(earlier_stay=last_known_before(opens_stay))
         .rows()

@@ -1,7 +1,8 @@
 """Cleaning and matching of codes and free text."""
 
-import re
 from collections.abc import Iterable, Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,8 +40,7 @@ def full_match(text: ColumnOrName, pattern: str) -> Column:
 
 def contains_any(text: ColumnOrName, fragments: Iterable[str]) -> Column:
     """Whether the text literally contains one of the fragments."""
-    alternatives = [re.escape(fragment) for fragment in fragments]
-    return column(text).rlike("|".join(alternatives)) if alternatives else F.lit(False)
+    return reduce(or_, (column(text).contains(fragment) for fragment in fragments), F.lit(False))
 
 
 def label_of(code: ColumnOrName, labels: Mapping[str, str | None]) -> Column:

@@ -45,10 +45,12 @@ def hours(count: float) -> Column:
 def parse_utc(text: ColumnOrName) -> Column:
     """Read ``YYYY-MM-DDTHH:MM:SS[.fraction][Z|±HH:MM]`` or a bare date as UTC, else null."""
     text = column(text)
-    local = F.regexp_extract(text, _LOCAL_PART_OF_INSTANT, 1).try_cast("timestamp_ntz")
+    # A failing ``try_cast`` throws and catches an exception, so junk is made null before it.
+    local = F.nullif(F.regexp_extract(text, _LOCAL_PART_OF_INSTANT, 1), F.lit(""))
     zone = F.substring(text, -6, 6)
     is_shifted = ~text.endswith("+00:00") & zone.rlike(r"[+-]\d\d:")
-    return F.when(is_shifted, local - zone.try_cast("interval hour to minute")).otherwise(local)
+    offset = F.when(is_shifted, zone.try_cast("interval hour to minute")).otherwise(seconds(0))
+    return local.try_cast("timestamp_ntz") - offset
 
 
 def parse_timetable_time(text: ColumnOrName) -> Column:
@@ -82,6 +84,11 @@ def from_zoned(timestamp: ColumnOrName) -> Column:
     return _epoch() + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(timestamp)
 
 
+def to_zoned(time: ColumnOrName) -> Column:
+    """The same moment as a session-zone ``timestamp``, which watermarks require."""
+    return F.timestamp_seconds(_exact_seconds(_epoch(), time))
+
+
 def epoch_millis(time: ColumnOrName) -> Column:
     """Whole milliseconds since 1970, rounded down."""
     return F.floor(_exact_seconds(_epoch(), time) * 1000).cast("bigint")

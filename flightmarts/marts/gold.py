@@ -90,7 +90,8 @@ def build_gold(
         tables["real_flights"] = cut_lineage(real_flights(tables["fact_flights"]))
 
     marts = for_each(spark, names, lambda name: _tested(name, plan_mart(name, tables)))
-    return register_marts(for_each(spark, names, lambda name: gold.table(name).replace(marts[name])))
+    published = for_each(spark, names, lambda name: gold.table(name).replace(marts[name]))
+    return register_marts(published)
 
 
 def register_marts(marts: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

@@ -32,17 +32,17 @@ def weather_impact(fact_flights: DataFrame, weather: DataFrame) -> DataFrame:
         )
     )
     pairs = _weighted_total("flights", "observations")
+    late_pairs = _weighted_total("late_flights", "observations")
+    mean_delay = _pair_mean("delay_minutes", "observations")
     return (
         arrivals.join(conditions, ["station_icao", "hour"])
         .groupBy("weather_condition")
         .agg(
             pairs.alias("flight_count"),
-            round_half_up(_pair_mean("delay_minutes", "observations"), 2).alias("avg_delay_minutes"),
+            round_half_up(mean_delay, 2).alias("avg_delay_minutes"),
             _pair_mean("temperature_c", "flights").alias("avg_temperature_c"),
             _pair_mean("wind_speed_ms", "flights").alias("avg_wind_speed_ms"),
-            round_half_up(_weighted_total("late_flights", "observations") / pairs, 4).alias(
-                "delay_rate"
-            ),
+            round_half_up(late_pairs / pairs, 4).alias("delay_rate"),
         )
     )
 

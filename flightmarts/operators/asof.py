@@ -33,7 +33,9 @@ def asof_join(
     if direction not in ("backward", "forward", "nearest"):
         raise ValueError(f"unknown direction {direction!r}")
     (row_key, record_key), (row_time, record_time) = keys, times
-    probes = rows.withColumns({"_key": column(row_key), "_time": column(row_time), "_tie": F.lit(0)})
+    probes = rows.withColumns(
+        {"_key": column(row_key), "_time": column(row_time), "_tie": F.lit(0)}
+    )
     marks = records.dropna(subset=[record_key, record_time]).select(
         F.col(record_key).alias("_key"),
         F.col(record_time).alias("_time"),

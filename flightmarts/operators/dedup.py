@@ -22,7 +22,8 @@ def keep_first(
     sends at most one row per key, so a hot key costs no more than any other. Unlike ``max_by``
     over a struct, it also lets later projections prune the scan.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*prefer))
+    # Ids often share their first bytes, which is all that Spark's sort compares cheaply.
+    place = F.row_number().over(Window.partitionBy(F.hash(*keys), *keys).orderBy(*prefer))
     return rows.withColumn("_preference", place).where("_preference = 1").drop("_preference")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from flightmarts.functions.columns import ColumnOrName, column
 from flightmarts.operators.conform import union_all
-from flightmarts.operators.joins import having_keys, lacking_keys
+from flightmarts.operators.joins import broadcast_if_small, having_keys, lacking_keys
 from flightmarts.storage.scratch import cut_lineage
 
 MAX_GROUP_ROWS_SETTING = "spark.flightmarts.maxGroupRows"
@@ -89,8 +89,11 @@ class OrderedGroups:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
-        """Count the groups and slice those that exceed ``spark.flightmarts.maxGroupRows``."""
-        spark = rows.sparkSession
+        """Count the groups and slice those that exceed ``spark.flightmarts.maxGroupRows``.
+
+        The rows are checkpointed, as they are read more than once; pass only the columns needed.
+        """
+        spark, rows = rows.sparkSession, cut_lineage(rows)
         limit = int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
         sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
         oversized = sizes.where(F.col("_size") > limit).limit(MAX_LISTED_GROUPS + 1).collect()
@@ -137,20 +140,27 @@ def _slice(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 def _scan_slices(rows: DataFrame, groups: Sequence[str], outputs: dict[str, Running]) -> DataFrame:
     # Structs compare their null fields as equal, so one join key serves null keys too.
-    rows = rows.withColumn("_group", F.struct(*groups) if groups else F.lit(0))
-    cell = ["_group", "_slice"]
-    summaries = rows.groupBy(*cell).agg(
-        *(_summary(fold).alias(name) for name, fold in outputs.items())
+    grouped = rows.withColumn("_group", F.struct(*groups) if groups else F.lit(0))
+    cell = ["_slice", "_group"]
+    carried = (
+        grouped.groupBy(*cell)
+        .agg(*(_summary(fold).alias(name) for name, fold in outputs.items()))
+        .withColumn("_slices", F.count("*").over(Window.partitionBy("_group")))
+        .where("_slices > 1")
+        .withColumns({f"_carried_{name}": _carry(fold, name) for name, fold in outputs.items()})
+        .drop("_slices", *outputs)
     )
-    carried = summaries.select(
-        *cell, *(_carry(fold, name).alias(f"_carried_{name}") for name, fold in outputs.items())
+    # Hashing would put several slices into one task and leave other tasks idle.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    local = grouped.repartitionById(tasks, "_slice").withColumns(
+        {name: fold.over(cell, ["_place"]) for name, fold in outputs.items()}
     )
-    local = rows.withColumns({name: fold.over(cell, ["_place"]) for name, fold in outputs.items()})
     combined = {
         name: _combine(fold, F.col(name), F.col(f"_carried_{name}"))
         for name, fold in outputs.items()
     }
-    return local.join(carried, cell).withColumns(combined).select(*local.drop("_group").columns)
+    joined = local.join(broadcast_if_small(carried), cell, "left").withColumns(combined)
+    return joined.select(*local.drop("_group").columns)
 
 
 def _summary(fold: Running) -> Column:
@@ -169,5 +179,5 @@ def _carry(fold: Running, summary: str) -> Column:
 
 def _combine(fold: Running, local: Column, carried: Column) -> Column:
     if fold.reach == Window.unboundedFollowing:
-        return carried
+        return F.coalesce(carried, local)
     return F.coalesce(local + carried, local, carried) if fold.adds else F.coalesce(local, carried)

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightmarts.operators.ordered import OrderedGroups, group_sum, running_sum
-from flightmarts.storage.scratch import cut_lineage
 
 
 def cumulate(
@@ -23,8 +22,7 @@ def cumulate(
     for name in populations:
         counts[f"_{name}_through"] = running_sum(name)
         counts[f"_{name}_size"] = group_sum(name)
-    weighted = cut_lineage(histogram).withColumns(weights)
-    return OrderedGroups.of(weighted, keys, [value]).scan(**counts).rows()
+    return OrderedGroups.of(histogram.withColumns(weights), keys, [value]).scan(**counts).rows()
 
 
 def percentile(value: str, population: str, fraction: float) -> Column:

@@ -8,6 +8,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flightmarts.functions.columns import evaluated_once
 from flightmarts.functions.geo import EARTH_RADIUS_KM, great_circle_km
 
 # Cells reach a hair further than asked, so that floating point never loses a candidate.
@@ -58,10 +59,11 @@ def nearest_site(
 
     searching = points.withColumns({"_lat": latitude, "_lon": longitude, "_radius": radius_km})
     in_cell = [cell(lat) == F.col("_row"), cell(lon) == F.col("_column"), radius.isNotNull()]
+    closest = F.array_min(F.transform(F.filter("_candidates", in_box), measured))
     nearest = F.col(alias)
     return (
         searching.join(grid, in_cell, "left")
-        .withColumn(alias, F.array_min(F.transform(F.filter("_candidates", in_box), measured)))
+        .withColumn(alias, evaluated_once(closest))
         .select(*points.columns, F.when(nearest["distance_km"] < radius, nearest).alias(alias))
     )
 

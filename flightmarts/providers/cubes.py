@@ -28,13 +28,14 @@ def monthly_passengers(payloads: DataFrame) -> DataFrame:
         .withColumn("cell_count", _product(F.col("sizes")))
     )
     counts = F.col("cube.value").try_cast("map<string,variant>")
+    airport = F.upper(F.substring_index(_code_along(F.col("airports")), "_", -1))
     cells = (
         cubes.select("*", F.explode(counts).alias("cell_text", "count"))
         .withColumn("cell", F.col("cell_text").try_cast("bigint"))
         .where("cell >= 0 AND cell < cell_count")
         .select(
             _code_along(F.col("months")).alias("report_month"),
-            F.upper(F.substring_index(_code_along(F.col("airports")), "_", -1)).alias("airport_icao"),
+            airport.alias("airport_icao"),
             as_numeric("count").try_cast("bigint").alias("passengers"),
             F.col("collected_at").alias("fetched_at"),
             "payload_id",

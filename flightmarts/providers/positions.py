@@ -125,9 +125,9 @@ def position_sightings(payloads: DataFrame) -> DataFrame:
 
 def merge_polls(sightings: DataFrame) -> DataFrame:
     """One whole row per poll and aircraft, with the number of ``sightings`` behind it."""
-    values = sightings.drop("collected_at", "icao24", "precedence").columns
+    values = F.struct(*sightings.drop("collected_at", "icao24", "precedence").columns)
     return (
         sightings.groupBy("collected_at", "icao24")
-        .agg(F.max_by(F.struct(*values), "precedence").alias("best"), F.count("*").alias("sightings"))
+        .agg(F.max_by(values, "precedence").alias("best"), F.count("*").alias("sightings"))
         .select("collected_at", "icao24", "best.*", "sightings")
     )

@@ -31,7 +31,10 @@ def _weather_rules() -> dict[str, Column]:
 def _flight_rules() -> dict[str, Column]:
     delay = finite("delay_minutes")
     left_late = parse_utc("actual_departure") > parse_utc("scheduled_departure")
-    return {"delay_range": delay.between(0, 1440), "delay_matches_times": F.when(delay > 0, left_late)}
+    return {
+        "delay_range": delay.between(0, 1440),
+        "delay_matches_times": F.when(delay > 0, left_late),
+    }
 
 
 # What plausible rows satisfy, by dataset. A rule that is null for a row is not broken.

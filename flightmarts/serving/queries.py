@@ -54,7 +54,8 @@ def serving_static_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
         def publish(name: str) -> Publication:
             rows, served_as = tables[name]
-            return serving.publish(name, cut_lineage(rows), moment, REFRESH_FLOORS.get(served_as, 0))
+            floor = REFRESH_FLOORS.get(served_as, 0)
+            return serving.publish(name, cut_lineage(rows), moment, floor)
 
         return list(for_each(spark, tables, publish).values())
 

@@ -53,10 +53,10 @@ def headline_figures(warehouse: Mapping[str, DataFrame]) -> DataFrame:
 def store_site_summary(warehouse: Mapping[str, DataFrame], table: Table) -> DataFrame:
     """Replace the summary, rows of ``key`` and ``payload_json``, and return the figures."""
     figures = cut_lineage(headline_figures(warehouse))
-    flights = F.col("total_flights")
+    flights, as_of = F.col("total_flights"), iso_text("as_of").alias("as_of")
     payloads = {
         "kpis": [flights, "avg_delay_minutes", "cancellation_rate", "airports", "airlines"],
-        "freshness": [iso_text("as_of").alias("as_of"), flights, (flights > 0).alias("has_flights")],
+        "freshness": [as_of, flights, (flights > 0).alias("has_flights")],
         "manifest": ["airports", flights.alias("flights"), "positions"],
         "catalog": [F.col(count).alias(name) for name, count in COUNTED_TABLES.items()],
     }

@@ -9,7 +9,7 @@ from flightmarts.operators.dedup import keep_first, newest_first
 
 
 class Dataset(ABC):
-    """The rules of one Silver table. Subclasses state them; ``current`` and ``rejected`` apply them.
+    """The rules of a Silver table. Subclasses state them; ``current`` and ``rejected`` use them.
 
     The preference among a key's rows is a total order over Silver's own columns. Choosing the
     winner is therefore associative: any split of the input into runs gives the same table.
@@ -37,7 +37,7 @@ class Dataset(ABC):
         return newest_first()
 
     def complete(self, winners: DataFrame) -> DataFrame:
-        """Add what is too costly to compute for rows that lose."""
+        """Work out what is too costly to compute for rows that lose."""
         return winners
 
     def current(self, raw: DataFrame) -> DataFrame:

@@ -37,31 +37,28 @@ class Flights(Dataset):
         return (F.col("flight_id") != "") & has_an_end & ~departure.eqNullSafe(arrival)
 
     def clean(self, valid: DataFrame) -> DataFrame:
-        status = F.lower(strip("status"))
-        delay = not_negative(finite("delay_minutes"))
-        if self._fill_unknown_delay:
-            delay = F.coalesce(delay, F.lit(0.0))
         return valid.select(
-            "flight_id",
-            "callsign",
-            "registration",
-            "airline_icao",
-            "airline_name",
-            "departure_icao",
-            "departure_iata",
-            "arrival_icao",
-            "arrival_iata",
-            *(parse_utc(name).alias(name) for name in TIME_COLUMNS),
-            F.when(status.isin(*EN_ROUTE_SPELLINGS), "en-route").otherwise(status).alias("status"),
-            delay.alias("delay_minutes"),
-            F.coalesce("cancelled", F.lit(False)).alias("cancelled"),
-            "data_source",
-            "collected_at",
-            "ingestion_date",
-            "seq",
+            *("flight_id", "callsign", "registration", "airline_icao", "airline_name"),
+            *("departure_icao", "departure_iata", "arrival_icao", "arrival_iata", *TIME_COLUMNS),
+            *("status", "delay_minutes", "cancelled", "data_source"),
+            *("collected_at", "ingestion_date", "seq"),
         )
 
     def prefer(self) -> list[Column]:
         """A report that knows both ends beats a newer one that has lost sight of one."""
         lacks_an_end = F.col("departure_icao").isNull() | F.col("arrival_icao").isNull()
         return [lacks_an_end.asc(), *newest_first()]
+
+    def complete(self, winners: DataFrame) -> DataFrame:
+        status = F.lower(strip("status"))
+        delay = not_negative(finite("delay_minutes"))
+        if self._fill_unknown_delay:
+            delay = F.coalesce(delay, F.lit(0.0))
+        return winners.withColumns(
+            {
+                **{name: parse_utc(name) for name in TIME_COLUMNS},
+                "status": F.when(status.isin(*EN_ROUTE_SPELLINGS), "en-route").otherwise(status),
+                "delay_minutes": delay,
+                "cancelled": F.coalesce("cancelled", F.lit(False)),
+            }
+        )

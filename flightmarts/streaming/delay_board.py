@@ -44,24 +44,32 @@ class DelayBoard(StreamJob):
         self._board = Table(spark, f"{path}/board", cluster_by="departure_hour")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        versions = facts.flights(self._rules.clean(stream.where(self._rules.is_valid())))
-        return versions.select(
+        return stream.where(self._rules.is_valid())
+
+    def store(self, batch: DataFrame) -> None:
+        reported = facts.flights(self._rules.current(batch)).select(
             *("flight_id", "departure_icao", "arrival_icao", "status", "delay_minutes"),
             *(hour_start("scheduled_departure").alias("departure_hour"), "collected_at", "seq"),
         )
+        reported = cut_lineage(reported)
+        if self._flights.version() is None:
+            self._board.replace(hourly_delays(reported))
+            self._flights.replace(reported)
+        else:
+            self._correct(self._flights.read(), reported)
 
-    def store(self, batch: DataFrame) -> None:
+    def result(self) -> DataFrame:
+        return self._board.read()
+
+    def _correct(self, stored: DataFrame, reported: DataFrame) -> None:
         key = self._rules.keys
-        stored = self._flights.read(batch.schema)
-        former = cut_lineage(having_keys(stored, batch.select(*key).distinct(), key))
-        current = cut_lineage(keep_first(former.unionByName(batch), key, self._rules.prefer()))
+        former = cut_lineage(having_keys(stored, reported, key))
+        current = cut_lineage(keep_first(former.unionByName(reported), key, self._rules.prefer()))
         touched = former.unionByName(current).select(*CELL).dropna().distinct()
-        in_touched_cells = having_keys(within_span(stored, touched, "departure_hour"), touched, CELL)
+        in_touched_hours = within_span(stored, touched, "departure_hour")
+        in_touched_cells = having_keys(in_touched_hours, touched, CELL)
         members = lacking_keys(in_touched_cells, current, key).unionByName(current)
         # The board goes first: until the flights are written, a replay still finds the cells
         # that their former versions were in.
         self._board.upsert(hourly_delays(members), CELL, withdrawn=touched)
         self._flights.upsert(current, key)
-
-    def result(self) -> DataFrame:
-        return self._board.read()

@@ -37,8 +37,10 @@ class FeedHealth(StreamJob):
         )
 
     def result(self) -> DataFrame:
-        totals = self._days.read().groupBy("dataset").agg(
-            F.sum("messages").alias("messages"), F.max("updated_at").alias("updated_at")
+        totals = (
+            self._days.read()
+            .groupBy("dataset")
+            .agg(F.sum("messages").alias("messages"), F.max("updated_at").alias("updated_at"))
         )
         keys = self._keys.read().groupBy("dataset").agg(F.count("*").alias("distinct_keys"))
         all_datasets = Window.partitionBy()
@@ -68,4 +70,5 @@ class FeedHealth(StreamJob):
 
     def _add_keys(self, messages: DataFrame) -> None:
         keys = messages.select("dataset", "msg_key").dropna().distinct()
-        self._keys.upsert(lacking_keys(keys, self._keys.read(keys.schema), keys.columns), keys.columns)
+        unseen = lacking_keys(keys, self._keys.read(keys.schema), keys.columns)
+        self._keys.upsert(unseen, keys.columns)

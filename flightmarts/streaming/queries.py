@@ -6,6 +6,7 @@ from flightmarts.plans.views import Views
 from flightmarts.silver.positions import TELEMETRY
 from flightmarts.sources.raw import RawZone
 from flightmarts.storage.scratch import new_workspace
+from flightmarts.streaming.coverage import SourceCoverage
 from flightmarts.streaming.delay_board import DelayBoard
 from flightmarts.streaming.feed_health import FeedHealth
 from flightmarts.streaming.live_state import LiveFlights, LivePositions
@@ -70,3 +71,9 @@ def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The volume and age of each dataset on the bus, and whether the live feed is healthy."""
     job = FeedHealth(spark, new_workspace(spark))
     return job.run(RawZone(spark, data_dir).stream("bus_messages"))
+
+
+def position_source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The estimated number of aircraft that each position source saw in each hour."""
+    job = SourceCoverage(spark, new_workspace(spark))
+    return job.run(RawZone(spark, data_dir).stream("position_reports"))

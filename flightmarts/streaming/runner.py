@@ -10,6 +10,7 @@ def run_batches(
     progress_path: str,
     store: Callable[[DataFrame, int], None],
     every: str | None = None,
+    output_mode: str = "append",
 ) -> int:
     """Pass every new batch and its number to ``store``, and return how many there were.
 
@@ -28,5 +29,5 @@ def run_batches(
 
     writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", progress_path)
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer.trigger(**trigger).start().awaitTermination()
+    writer.outputMode(output_mode).trigger(**trigger).start().awaitTermination()
     return batches

@@ -80,7 +80,11 @@ def load_actions(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     """What an upsert of ``incoming`` does to each key: kept, inserted, updated or unchanged."""
     values = F.struct(*incoming.drop(key).columns)
     before, after = F.col("before"), F.col("after")
-    actions = [("kept", after.isNull()), ("inserted", before.isNull()), ("updated", before != after)]
+    actions = [
+        ("kept", after.isNull()),
+        ("inserted", before.isNull()),
+        ("updated", before != after),
+    ]
     return (
         stored.select(key, values.alias("before"))
         .join(incoming.select(key, values.alias("after")), key, "full")

@@ -19,11 +19,12 @@ def flights(silver_flights: DataFrame) -> DataFrame:
     becomes unknown. Both providers' rows of one real flight stay.
     """
     callsign_prefix = non_empty(F.substring(F.upper(F.trim("callsign")), 1, 3))
+    is_tracked = F.col("data_source").eqNullSafe("movement")
     return silver_flights.withColumns(
         {
             "airline_icao": F.coalesce("airline_icao", callsign_prefix),
             "status": F.when(F.col("status").isin(*STATUSES), F.col("status")),
-            "delay_minutes": F.when(F.col("data_source") != "movement", F.col("delay_minutes")),
+            "delay_minutes": F.when(~is_tracked, F.col("delay_minutes")),
             "ingestion_date": F.coalesce("ingestion_date", date_of("collected_at").cast("string")),
         }
     )

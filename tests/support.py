@@ -2,22 +2,30 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager, redirect_stdout
 from datetime import datetime, timedelta
+from io import StringIO
 from pathlib import Path
 from typing import Any
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from flightmarts.operators.conform import small_frame, to_schema
+from flightmarts.operators.ordered import MAX_GROUP_ROWS_SETTING
 from flightmarts.sources.schemas import RAW_TABLES
+from flightmarts.storage.files import Folder
 
 START = datetime(2025, 3, 29)
 
+# Settings under which even the tests' small groups are cut into several slices.
+SLICING = {MAX_GROUP_ROWS_SETTING: "4", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 def sample_dir(name: str) -> str:
     """The folder of one size of the sample tables."""
@@ -50,7 +58,9 @@ def deliver(folder: Path, name: str, rows: pa.Table) -> None:
     pq.write_table(rows, table / f"part-{len(list(table.iterdir()))}.parquet")
 
 
-def evaluate(spark: SparkSession, expression: Column, values: Iterable, kind: str = "string") -> list:
+def evaluate(
+    spark: SparkSession, expression: Column, values: Iterable, kind: str = "string"
+) -> list:
     """The expression's result for each value of its column ``value``."""
     rows = small_frame(spark, [(value,) for value in values], f"value {kind}")
     return [row[0] for row in rows.select(expression).collect()]
@@ -63,6 +73,51 @@ def tuples(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return sorted((tuple(record.values()) for record in records), key=_sort_key)
 
 
+def deliver_in_parts(folder: Path, name: str, rows: pa.Table, parts: int) -> Iterator[None]:
+    """Deliver a table piece by piece, pausing after each piece."""
+    size = math.ceil(rows.num_rows / parts)
+    for start in range(0, rows.num_rows, size):
+        deliver(folder, name, rows.slice(start, size))
+        yield
+
+
+@contextmanager
+def crashing(
+    owner: object, name: str, when: Callable[..., bool] = lambda *_: True
+) -> Iterator[None]:
+    """Make a function fail, and expect that failure to end the block."""
+    original = getattr(owner, name)
+
+    def crash(*args: Any, **kwargs: Any) -> Any:
+        if when(*args):
+            raise RuntimeError("simulated crash")
+        return original(*args, **kwargs)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
+        patch.setattr(owner, name, crash)
+        yield
+
+
+def crashing_at_commit(table: str) -> AbstractContextManager[None]:
+    """Fail after the named table's files have been written, just before they become visible."""
+    return crashing(Folder, "write_text", lambda folder, *_: f"/{table}/versions" in folder.path)
+
+
+def forget_last_commit(progress: Path) -> None:
+    """Put a stream's progress back to just before its last batch was recorded as done."""
+    last = max(int(file.name) for file in (progress / "commits").iterdir() if file.name.isdigit())
+    for file in (progress / "commits").iterdir():
+        if file.name.lstrip(".").split(".")[0] == str(last):
+            file.unlink()
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def data_files(folder: Path) -> set[Path]:
     """All data files under a folder."""
     return {file for file in folder.rglob("part-*") if file.is_file()}
