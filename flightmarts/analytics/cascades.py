@@ -29,8 +29,8 @@ def delay_chains(fact_flights: DataFrame) -> DataFrame:
         & F.col("scheduled_departure").isNotNull()
         & ~is_cancelled().eqNullSafe(True)
     ).select(
-        *("flight_id", "registration", "airline_icao", "delay_minutes"),
-        *("departure_icao", "arrival_icao", "scheduled_departure", is_late().alias("late")),
+        "flight_id", "registration", "airline_icao", "delay_minutes",
+        "departure_icao", "arrival_icao", "scheduled_departure", is_late().alias("late"),
     )
     before = F.col("before")
     turnaround = F.col("scheduled_departure") - before["scheduled_departure"]

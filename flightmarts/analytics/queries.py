@@ -16,10 +16,11 @@ from flightmarts.analytics import (
     weather,
 )
 from flightmarts.analytics.risk_model import features, train_and_score
+from flightmarts.marts.punctuality import airport_metrics
 from flightmarts.plans.views import Views
 from flightmarts.silver.positions import LatestPositions, Positions
 from flightmarts.sources.raw import RawZone
-from flightmarts.storage.scratch import new_workspace
+from flightmarts.storage.scratch import cut_lineage, new_workspace
 
 EXAMPLE_SEARCHES = ("qa", " 7f ", "Q-", " ")
 
@@ -139,12 +140,10 @@ def airport_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def airport_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every airport with its traffic, delay hotspots flagged and ranked."""
-    views = Views.over(spark, data_dir)
-    return airports.airport_directory(
-        views.warehouse["dim_airport"],
-        views.marts["airport_metrics"],
-        views.warehouse["real_flights"],
-    )
+    tables = Views.over(spark, data_dir).warehouse
+    flights = cut_lineage(tables["real_flights"].drop("flight_key", "flight_id", "airline_icao"))
+    metrics = airport_metrics(flights, tables["dim_airport"])
+    return airports.airport_directory(tables["dim_airport"], metrics, flights)
 
 
 def country_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,7 +210,7 @@ def fleet_emissions_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def insight_stories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's nine headline findings."""
     views = Views.over(spark, data_dir)
-    views.warehouse.compute("fact_flights", "weather")
+    views.warehouse.compute("fact_flights")
     views.warehouse.compute("real_flights")
     return insights.insight_stories(views.warehouse, views.marts, views.live_aircraft)
 
@@ -230,7 +229,7 @@ def _flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _flight_weather(views: Views) -> DataFrame:
     flights = views.warehouse["fact_flights"].select(
-        *("flight_id", "departure_icao", "arrival_icao"),
-        *("scheduled_departure", "status", "delay_minutes"),
+        "flight_id", "departure_icao", "arrival_icao",
+        "scheduled_departure", "status", "delay_minutes",
     )
     return weather.departure_weather(flights, views.silver["weather"])

@@ -39,7 +39,7 @@ def features(fact_flights: DataFrame, weather: DataFrame) -> DataFrame:
     """Every scheduled flight with its label ``was_late`` and what was known at its departure."""
     flights = fact_flights.where(F.col("scheduled_departure").isNotNull())
     planned = flights.select(
-        *("flight_id", "scheduled_departure", "airline_icao", "departure_icao", "registration"),
+        "flight_id", "scheduled_departure", "airline_icao", "departure_icao", "registration",
         is_late().alias("was_late"),
     )
     # An arrival must follow its own planned departure, so no flight can be shown its own delay.

@@ -39,8 +39,8 @@ def curated_flights(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, tables, lambda name: curated_table(spark, path, name).overwrite_dates(tables[name])
     )
     return labelled(stored).select(
-        *("curated_table", "callsign", "departure_icao", "arrival_icao", "partition_date"),
-        *("flight_id", "scheduled_departure", "status", "delay_minutes", "collected_at", "seq"),
+        "curated_table", "callsign", "departure_icao", "arrival_icao", "partition_date",
+        "flight_id", "scheduled_departure", "status", "delay_minutes", "collected_at", "seq",
     )
 
 

@@ -38,8 +38,8 @@ def aircraft_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     views = Views.over(spark, data_dir)
     reports = _reports(views.raw, "callsign", "aircraft_type", "category")
     return identify(reports, views.lookups).select(
-        *("seq", "operator_name", "operator_country", "operator_category"),
-        *("type_name", "airframe", "wake_category", "emitter_class"),
+        "seq", "operator_name", "operator_country", "operator_category",
+        "type_name", "airframe", "wake_category", "emitter_class",
     )
 
 

@@ -65,10 +65,10 @@ def with_names(flights: DataFrame, airports: DataFrame, airlines: DataFrame) ->
         .join(arrivals, "arrival_icao", "left")
         .join(broadcast_if_small(airlines), "airline_icao", "left")
         .select(
-            *("flight_key", "flight_id", "data_source", "airline_icao", "airline_name"),
-            *("departure_icao", "departure_airport_name", "departure_country"),
-            *("arrival_icao", "arrival_airport_name", "flight_date", "departure_hour"),
-            *("status", "delay_minutes", "is_on_time", "flight_duration_minutes"),
+            "flight_key", "flight_id", "data_source", "airline_icao", "airline_name",
+            "departure_icao", "departure_airport_name", "departure_country",
+            "arrival_icao", "arrival_airport_name", "flight_date", "departure_hour",
+            "status", "delay_minutes", "is_on_time", "flight_duration_minutes",
         )
     )
 

@@ -1,7 +1,7 @@
 """Fitting rows to a declared schema."""
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import cache, reduce
 from typing import Any
 
 import pyarrow as pa
@@ -23,7 +23,7 @@ from flightmarts.functions.times import parse_utc
 
 def to_schema(schema: StructType | str) -> StructType:
     """The schema itself, or the schema that the DDL text describes."""
-    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return _parse_ddl(schema) if isinstance(schema, str) else schema
 
 
 def conform(rows: DataFrame, schema: StructType | str) -> DataFrame:
@@ -60,6 +60,11 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return conform(spark.range(1).limit(0), schema)
 
 
+@cache
+def _parse_ddl(text: str) -> StructType:
+    return StructType.fromDDL(text)
+
+
 def _fit(field: StructField, present: DataType | None) -> Column:
     wanted = field.dataType.simpleString()
     if present is None:

@@ -1,9 +1,10 @@
 """Telling whether a table has changed without comparing its rows."""
 
 import hashlib
-from typing import NamedTuple
+from decimal import Decimal
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _FULL_PRECISION = {
@@ -21,12 +22,26 @@ class Fingerprint(NamedTuple):
 
 
 def fingerprint(table: DataFrame) -> Fingerprint:
-    """Digest a table in one pass, whatever its row order and file layout.
+    """Digest a table in one pass, whatever its row order and file layout."""
+    return _digest(table, *table.agg(*_totals()).first())
 
-    Row hashes are added up, so repeated rows count. Rows are hashed as JSON because Spark's hash
-    functions skip nulls and would confuse ``(null, 'a')`` with ``('a', null)``.
+
+def fingerprints_by(table: DataFrame, part: Column) -> dict[Any, Fingerprint]:
+    """Digest each of a table's few parts, such as its days."""
+    parts = table.groupBy(part).agg(*_totals()).collect()
+    return {name: _digest(table, *totals) for name, *totals in parts}
+
+
+def _totals() -> list[Column]:
+    """Row hashes are added up, so repeated rows count.
+
+    Rows are hashed as JSON because Spark's hash functions skip nulls, and would confuse
+    ``(null, 'a')`` with ``('a', null)``.
     """
     row_hash = F.xxhash64(F.to_json(F.struct("*"), _FULL_PRECISION))
-    rows, total = table.agg(F.count("*"), F.sum(row_hash.cast("decimal(38,0)"))).first()
-    content = f"{table.schema.simpleString()}|{rows}|{total}"
+    return [F.count("*"), F.sum(row_hash.cast("decimal(38,0)"))]
+
+
+def _digest(table: DataFrame, rows: int, hash_total: Decimal | None) -> Fingerprint:
+    content = f"{table.schema.simpleString()}|{rows}|{hash_total}"
     return Fingerprint(rows, hashlib.sha256(content.encode()).hexdigest())

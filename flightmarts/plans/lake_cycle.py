@@ -1,6 +1,6 @@
 """The scheduled cycle: from the message bus through every layer to the serving copy."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -25,9 +25,8 @@ from flightmarts.storage.files import Journal, utc_now
 from flightmarts.storage.table import Zone
 from flightmarts.warehouse.star import TABLES, build_warehouse
 
-# The served tables that grow, with their keys, and how late their rows may reach the lake.
+# The served tables that grow, with their keys.
 GROWING_TABLES = {"fact_flights": ("flight_id",), "weather": ("station_icao", "observed_at")}
-LATEST_ARRIVAL = timedelta(days=3)
 
 
 class LakeCycle:
@@ -110,8 +109,7 @@ class LakeCycle:
             return self.serving.publish(name, whole[name], now, REFRESH_FLOORS.get(name, 0)).action
 
         def sync(name: str) -> int:
-            rows, keys = self.warehouse[name], GROWING_TABLES[name]
-            return self.serving.sync(name, rows, keys, overlap=LATEST_ARRIVAL)
+            return self.serving.sync_days(name, self.warehouse[name], GROWING_TABLES[name])
 
         actions, rows_sent, _ = run_together(
             self._spark,

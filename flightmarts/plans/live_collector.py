@@ -83,7 +83,7 @@ class LiveCollector(StreamJob):
         messages = reports.select(
             F.col("icao24").alias("key"),
             value.alias("value"),
-            *("window_start", "collected_at", "precedence"),
+            "window_start", "collected_at", "precedence",
         )
         published = self._published.merge(messages, _SLOT, _best_first())
         if self._forward:

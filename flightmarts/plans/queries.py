@@ -29,6 +29,6 @@ def live_collector(spark: SparkSession, data_dir: str) -> DataFrame:
     views = Views.over(spark, data_dir)
     job = LiveCollector(spark, new_workspace(spark), views.lookups, views.silver["airports"])
     return job.run(views.raw.stream("provider_payloads")).select(
-        *("icao24", "window_start", "collected_at", "data_source", "callsign"),
-        *("latitude", "longitude", "aircraft_class", "co2_kg_per_hour", "route"),
+        "icao24", "window_start", "collected_at", "data_source", "callsign",
+        "latitude", "longitude", "aircraft_class", "co2_kg_per_hour", "route",
     )

@@ -3,6 +3,7 @@
 Spark sees such a chain whole, and reads only the columns and rows that the last step needs.
 """
 
+from collections import ChainMap
 from collections.abc import Callable, Iterator, Mapping
 from functools import cached_property, partial
 from typing import Self
@@ -17,7 +18,7 @@ from flightmarts.session import for_each
 from flightmarts.silver.airports import Airports
 from flightmarts.silver.flights import Flights
 from flightmarts.silver.notices import Notices
-from flightmarts.silver.positions import Positions
+from flightmarts.silver.positions import Positions, is_valid_position
 from flightmarts.silver.published import OfficialPassengers, Routes
 from flightmarts.silver.side_sources import SIDE_SOURCES
 from flightmarts.silver.weather import Forecasts, Weather
@@ -25,6 +26,7 @@ from flightmarts.sources.bus import decode_messages, route_messages
 from flightmarts.sources.raw import RawZone
 from flightmarts.storage.scratch import cut_lineage
 from flightmarts.streaming.live_state import live_aircraft
+from flightmarts.warehouse import facts
 from flightmarts.warehouse.dimensions import fleet
 from flightmarts.warehouse.star import TABLES, plan_table
 
@@ -95,6 +97,12 @@ class Views:
         }
         return LazyTables(self.raw.spark, from_tables | from_bus)
 
+    @cached_property
+    def warehouse_sources(self) -> Mapping[str, DataFrame]:
+        """Silver as far as the warehouse needs it: of the largest table, only the last hour."""
+        recent = LazyTables(self.raw.spark, {"positions": self._recent_positions})
+        return ChainMap(recent, self.silver)
+
     @cached_property
     def warehouse(self) -> LazyTables:
         """The star schema, and the two other tables that marts read."""
@@ -120,6 +128,10 @@ class Views:
         """The bus messages of one dataset, repeats included."""
         return route_messages(self.raw.table("bus_messages"), [dataset])
 
+    def _recent_positions(self) -> DataFrame:
+        reports = self.raw.table("position_reports").where(is_valid_position())
+        return cut_lineage(Positions(self.lookups).current(facts.last_hour(reports)))
+
     def _forecasts(self) -> DataFrame:
         return Forecasts().current(decode_messages(self.messages(Forecasts.name), Forecasts.name))
 
@@ -128,4 +140,4 @@ class Views:
 
     def _star_table(self, name: str) -> DataFrame:
         now = self.raw.clock("flight_reports") if name == "dim_date" else None
-        return plan_table(self.raw.spark, name, self.silver, now)
+        return plan_table(self.raw.spark, name, self.warehouse_sources, now)

@@ -21,8 +21,8 @@ def state_vector_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 def position_provider_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per poll and aircraft, the fallback provider only filling gaps."""
     return positions.merge_polls(positions.position_sightings(_payloads(spark, data_dir))).select(
-        *("collected_at", "icao24", "data_source", "callsign", "latitude", "longitude"),
-        *("altitude", "velocity", "on_ground", "sightings"),
+        "collected_at", "icao24", "data_source", "callsign", "latitude", "longitude",
+        "altitude", "velocity", "on_ground", "sightings",
     )
 
 

@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from flightmarts.functions.times import epoch_millis, from_zoned, instant, iso_text
-from flightmarts.operators.fingerprint import fingerprint
+from flightmarts.functions.times import date_of, epoch_millis, from_zoned, instant, iso_text
+from flightmarts.operators.fingerprint import fingerprint, fingerprints_by
 from flightmarts.storage.scratch import cut_lineage
 from flightmarts.storage.table import Zone
 
@@ -59,41 +59,54 @@ class ServingCopy(Zone):
         return Publication(name, "published", content.rows, content.rows)
 
     def sync(
-        self,
-        name: str,
-        rows: DataFrame,
-        keys: Sequence[str],
-        *,
-        max_rows: int | None = None,
-        overlap: timedelta = timedelta(0),
+        self, name: str, rows: DataFrame, keys: Sequence[str], max_rows: int | None = None
     ) -> int:
         """Upsert the rows collected after the table's mark, in plain types; return their number.
 
         ``max_rows`` leaves the newest rows for the next sync, but never splits a stamp, whose
-        remainder the mark would skip. ``overlap`` sends that much before the mark again, for rows
-        that reach the warehouse late. A copy whose columns no longer fit is filled afresh.
+        remainder the mark would skip. Rows that turn up later than that need ``sync_days``.
         """
-        table = self.table(name, cluster_by="collected_at")
-        version = table.version()
-        fits = version and version.schema.simpleString() == _exported(rows).schema.simpleString()
-        mark = fits and version.notes["mark"] and datetime.fromisoformat(version.notes["mark"])
-
-        stamp = F.col("collected_at")
-        new = rows.where(stamp > instant(mark)) if mark else rows
-        due = rows.where(stamp > instant(mark - overlap)) if mark else rows
+        progress, stamp = self._progress(name, rows), F.col("collected_at")
+        due = rows
+        if progress.get("mark"):
+            due = due.where(stamp > instant(datetime.fromisoformat(progress["mark"])))
         if max_rows is not None:
-            last = new.select(stamp).orderBy(stamp).limit(max_rows).agg(F.max(stamp)).first()[0]
-            due = due.where(stamp <= instant(last or mark or None))
+            last = due.select(stamp).orderBy(stamp).limit(max_rows).agg(F.max(stamp)).first()[0]
+            due = due.where(stamp <= instant(last))
         due = cut_lineage(due)
-        sent, latest = due.agg(F.count("*"), F.max(stamp)).first()
-        new_mark = max(filter(None, (mark, latest)), default=None)
-        notes = {"mark": new_mark and new_mark.isoformat()}
-        if not fits:
-            table.replace(_exported(due), notes)
-        elif sent:
-            table.upsert(_exported(due), keys, notes=notes)
+        sent, mark = due.agg(F.count("*"), F.max(stamp)).first()
+        if sent or not progress:
+            self._send(name, due, keys, {"mark": mark and mark.isoformat()}, afresh=not progress)
         return sent
 
+    def sync_days(self, name: str, rows: DataFrame, keys: Sequence[str]) -> int:
+        """Like ``sync``, but send every day of collection that has changed since it was sent.
+
+        This costs a scan of the source and, unlike a mark, misses no row however late it is.
+        """
+        progress, day = self._progress(name, rows), date_of("collected_at").cast("string")
+        days, known = fingerprints_by(rows, day), progress.get("days", {})
+        changed = [text for text, content in days.items() if content.digest != known.get(text)]
+        if changed or not progress:
+            notes = {"days": {text: content.digest for text, content in days.items()}}
+            self._send(name, rows.where(day.isin(changed)), keys, notes, afresh=not progress)
+        return sum(days[text].rows for text in changed)
+
+    def _progress(self, name: str, rows: DataFrame) -> dict[str, Any]:
+        """What earlier syncs noted; nothing if there is no copy or its columns no longer fit."""
+        version = self.table(name).version()
+        fits = version and version.schema.simpleString() == _exported(rows).schema.simpleString()
+        return version.notes if fits else {}
+
+    def _send(
+        self, name: str, rows: DataFrame, keys: Sequence[str], notes: dict[str, Any], afresh: bool
+    ) -> None:
+        table = self.table(name, cluster_by="collected_at")
+        if afresh:
+            table.replace(_exported(rows), notes)
+        else:
+            table.upsert(_exported(rows), keys, notes=notes)
+
 
 def to_plain_types(rows: DataFrame) -> DataFrame:
     """The rows in the types that any store has: text, integers and doubles."""

@@ -32,8 +32,8 @@ def serving_incremental_sync(spark: SparkSession, data_dir: str) -> DataFrame:
         flights = Views(raw.as_of(moment)).warehouse["fact_flights"]
         serving.sync("fact_flights", flights.withColumn("sync_run", F.lit(run)), ["flight_id"])
     return serving["fact_flights"].select(
-        *("flight_id", "departure_icao", "arrival_icao", "scheduled_departure", "actual_arrival"),
-        *("status", "delay_minutes", "cancelled", "collected_ms", "sync_run"),
+        "flight_id", "departure_icao", "arrival_icao", "scheduled_departure", "actual_arrival",
+        "status", "delay_minutes", "cancelled", "collected_ms", "sync_run",
     )
 
 

@@ -38,10 +38,10 @@ class Flights(Dataset):
 
     def clean(self, valid: DataFrame) -> DataFrame:
         return valid.select(
-            *("flight_id", "callsign", "registration", "airline_icao", "airline_name"),
-            *("departure_icao", "departure_iata", "arrival_icao", "arrival_iata", *TIME_COLUMNS),
-            *("status", "delay_minutes", "cancelled", "data_source"),
-            *("collected_at", "ingestion_date", "seq"),
+            "flight_id", "callsign", "registration", "airline_icao", "airline_name",
+            "departure_icao", "departure_iata", "arrival_icao", "arrival_iata", *TIME_COLUMNS,
+            "status", "delay_minutes", "cancelled", "data_source",
+            "collected_at", "ingestion_date", "seq",
         )
 
     def prefer(self) -> list[Column]:

@@ -48,8 +48,8 @@ class DelayBoard(StreamJob):
 
     def store(self, batch: DataFrame) -> None:
         reported = facts.flights(self._rules.current(batch)).select(
-            *("flight_id", "departure_icao", "arrival_icao", "status", "delay_minutes"),
-            *(hour_start("scheduled_departure").alias("departure_hour"), "collected_at", "seq"),
+            "flight_id", "departure_icao", "arrival_icao", "status", "delay_minutes",
+            hour_start("scheduled_departure").alias("departure_hour"), "collected_at", "seq",
         )
         reported = cut_lineage(reported)
         if self._flights.version() is None:

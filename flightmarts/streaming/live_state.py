@@ -17,8 +17,8 @@ POSITION_MAX_AGE_SECONDS = 120
 FLIGHT_MAX_AGE_HOURS = 12
 FLIGHT_LIST_SIZE = 20_000
 FLIGHT_LIST_COLUMNS = (
-    *("flight_id", "callsign", "departure_icao", "arrival_icao", "status", "delay_minutes"),
-    *("data_source", "collected_at", "seq"),
+    "flight_id", "callsign", "departure_icao", "arrival_icao", "status", "delay_minutes",
+    "data_source", "collected_at", "seq",
 )
 
 

@@ -18,8 +18,8 @@ def live_positions_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live map: each aircraft's latest position, until two minutes of silence."""
     job = LivePositions(spark, new_workspace(spark))
     return job.run(RawZone(spark, data_dir).stream("position_reports")).select(
-        *("icao24", "callsign", "aircraft_type", "latitude", "longitude", *TELEMETRY),
-        *("collected_at", "seq", "age_seconds"),
+        "icao24", "callsign", "aircraft_type", "latitude", "longitude", *TELEMETRY,
+        "collected_at", "seq", "age_seconds",
     )
 
 
@@ -33,8 +33,8 @@ def position_sampling(spark: SparkSession, data_dir: str) -> DataFrame:
     """The position stream thinned to one report per aircraft and five minutes."""
     job = PositionSampler(spark, new_workspace(spark))
     return job.run(RawZone(spark, data_dir).stream("position_reports")).select(
-        *("icao24", "window_start", "seq", "callsign", "latitude", "longitude"),
-        *("altitude", "velocity", "collected_at"),
+        "icao24", "window_start", "seq", "callsign", "latitude", "longitude",
+        "altitude", "velocity", "collected_at",
     )
 
 
@@ -49,8 +49,8 @@ def stream_position_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     views = Views.over(spark, data_dir)
     job = PositionEnricher(spark, new_workspace(spark), views.lookups, views.silver["airports"])
     return job.run(views.raw.stream("position_reports")).select(
-        *("seq", "icao24", "collected_at", "operator_name", "aircraft_class"),
-        *("co2_kg_per_hour", "co2_estimated", "route", "route_source"),
+        "seq", "icao24", "collected_at", "operator_name", "aircraft_class",
+        "co2_kg_per_hour", "co2_estimated", "route", "route_source",
     )
 
 

@@ -30,8 +30,12 @@ def flights(silver_flights: DataFrame) -> DataFrame:
     )
 
 
+def last_hour(positions: DataFrame) -> DataFrame:
+    """The positions of the data's own last hour, whatever the wall clock says."""
+    start = positions.agg(F.max("collected_at") - hours(PICTURE_HOURS)).scalar()
+    return positions.where(F.col("collected_at") >= start)
+
+
 def current_picture(silver_positions: DataFrame, size: int = PICTURE_SIZE) -> DataFrame:
-    """The most recently seen airframes of the data's last hour, as many as a map can show."""
-    latest = silver_positions.agg(F.max("collected_at")).scalar()
-    recent = silver_positions.where(F.col("collected_at") >= latest - hours(PICTURE_HOURS))
-    return recent.orderBy(F.desc("collected_at"), "icao24").limit(size)
+    """The most recently seen airframes of the last hour, as many as a map can show."""
+    return last_hour(silver_positions).orderBy(F.desc("collected_at"), "icao24").limit(size)

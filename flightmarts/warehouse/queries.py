@@ -19,7 +19,7 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the whole star schema and list its tables with their row counts."""
     views = Views.over(spark, data_dir)
     now = views.raw.clock("flight_reports")
-    return inventory(build_warehouse(views.silver, new_zone(spark), now))
+    return inventory(build_warehouse(views.warehouse_sources, new_zone(spark), now))
 
 
 def fact_flights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -108,9 +108,9 @@ def plan_table(
     table = TABLES[name]
     if name == "dim_date":
         return dimensions.calendar(spark, now)
-    rows = silver.get(table.source)
-    if rows is None:
+    if table.source not in silver:
         return empty_frame(spark, table.schema)
+    rows = silver[table.source]
     if name == "dim_route":
         rows = dimensions.routes(rows, plan_table(spark, "dim_airport", silver, now))
     return conform(table.derive(rows) if table.derive else rows, table.schema)

@@ -30,8 +30,8 @@ def test_deduplication_reduces_each_partition_before_the_shuffle(spark):
 def test_a_mart_reads_only_the_raw_columns_that_it_needs(spark):
     (columns,) = re.findall(r"ReadSchema: struct<(.*)>", plan(spark, "delay_distribution"))
     assert {column.split(":")[0] for column in columns.split(",")} == {
-        *("seq", "collected_at", "flight_id", "departure_icao", "arrival_icao"),
-        *("status", "delay_minutes", "data_source"),
+        "seq", "collected_at", "flight_id", "departure_icao", "arrival_icao",
+        "status", "delay_minutes", "data_source",
     }
 
 

@@ -81,12 +81,12 @@ def test_a_sync_that_stops_before_its_mark_is_repeated(spark, serving):
     assert tuples(serving["t"], "key", "collected_at") == [("a", "2025-03-29T02:00:00+00:00")]
 
 
-def test_an_overlap_picks_up_rows_that_arrived_late(spark, serving):
-    serving.sync("t", stamped(spark, ("a", 10)), ["key"])
-    rows = stamped(spark, ("a", 10), ("late", 8))
-    assert serving.sync("t", rows, ["key"]) == 0
-    assert serving.sync("t", rows, ["key"], overlap=timedelta(hours=3)) == 2
-    assert serving["t"].count() == 2
+def test_syncing_by_day_sends_only_changed_days_however_old(spark, serving):
+    early = stamped(spark, ("a", 100), ("b", 200))
+    with_late = early.union(stamped(spark, ("late", -5000), ("c", 101)))
+    sent = [serving.sync_days("t", rows, ["key"]) for rows in (early, with_late, with_late)]
+    assert sent == [2, 3, 0]
+    assert serving["t"].count() == 4
 
 
 def test_a_copy_with_other_columns_is_filled_afresh(spark, serving):
