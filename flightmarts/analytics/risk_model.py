@@ -6,6 +6,7 @@ flight of the same aircraft that has actually arrived.
 
 import logging
 from dataclasses import dataclass
+from datetime import timedelta
 from typing import Self
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -25,7 +26,7 @@ from flightmarts.storage.scratch import cut_lineage
 log = logging.getLogger(__name__)
 
 HOLDOUT_DAYS = 7
-WEATHER_MAX_AGE_HOURS = 3
+WEATHER_MAX_AGE = timedelta(hours=3)
 
 # With fewer examples of either outcome, a regression would learn noise, and none is fitted.
 MIN_EXAMPLES_PER_OUTCOME = 50
@@ -60,7 +61,7 @@ def features(fact_flights: DataFrame, weather: DataFrame) -> DataFrame:
         keys=("departure_icao", "station_icao"),
         times=("scheduled_departure", "observed_at"),
         alias="weather",
-        tolerance=hours(WEATHER_MAX_AGE_HOURS),
+        tolerance=WEATHER_MAX_AGE,
     )
     described = (
         F.coalesce(value.cast("string"), F.lit("unknown")).alias(name)

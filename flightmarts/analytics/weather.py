@@ -1,17 +1,18 @@
 """The weather that flights departed in, and what it did to them."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightmarts.functions.columns import first_label
 from flightmarts.functions.delays import cancelled_count, is_cancelled
 from flightmarts.functions.numbers import round_half_up, weighted_mean
-from flightmarts.functions.times import hours
 from flightmarts.operators.asof import asof_join
 from flightmarts.operators.percentiles import cumulate, percentile
 from flightmarts.warehouse.dimensions import with_distance
 
-OBSERVATION_TOLERANCE_HOURS = 1
+OBSERVATION_TOLERANCE = timedelta(hours=1)
 
 # What counts as adverse weather.
 ADVERSE_VISIBILITY_M = 3000
@@ -49,7 +50,7 @@ def departure_weather(flights: DataFrame, weather: DataFrame) -> DataFrame:
         times=("scheduled_departure", "observed_at"),
         alias="weather",
         direction="nearest",
-        tolerance=hours(OBSERVATION_TOLERANCE_HOURS),
+        tolerance=OBSERVATION_TOLERANCE,
     )
     return observed.select(*flights.columns, "weather.*").withColumn(
         "is_adverse", F.when(F.col("observed_at").isNotNull(), is_adverse())

@@ -1,14 +1,19 @@
 """The as-of join: for each row, the one record of its key that is closest in time."""
 
+from datetime import timedelta
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightmarts.functions.columns import ColumnOrName, column
+from flightmarts.functions.times import epoch_millis
 from flightmarts.operators.conform import union_all
 from flightmarts.operators.ordered import OrderedGroups, last_known, next_known
 
+# A period spans this many tolerances, so about one record in twelve is copied into a neighbour.
+TOLERANCES_PER_PERIOD = 24
+
 
 def asof_join(
     rows: DataFrame,
@@ -18,46 +23,69 @@ def asof_join(
     times: tuple[ColumnOrName, str],
     alias: str,
     direction: Literal["backward", "forward", "nearest"] = "backward",
-    tolerance: Column | None = None,
+    tolerance: timedelta | None = None,
 ) -> DataFrame:
     """Attach to every row one whole record, as the struct column ``alias``, or null.
 
     ``keys`` and ``times`` each give the rows' side first and the records' side second. Records
     must be unique by key and time. A record at the row's very time matches in every direction;
-    of two equally near, the earlier wins. ``tolerance`` is an inclusive interval. A null key or
-    time matches nothing.
+    of two equally near, the earlier wins. ``tolerance`` is inclusive. A null key or time matches
+    nothing.
 
     Both sides are sorted into one timeline per key, along which the records are carried. The
-    work is linear in the input: no pairs are formed, and a busy key is sliced.
+    work is linear in the input, as no pairs are formed. A tolerance lets the timeline be cut into
+    independent periods; whatever is still too long for one task is sliced.
     """
     if direction not in ("backward", "forward", "nearest"):
         raise ValueError(f"unknown direction {direction!r}")
     (row_key, record_key), (row_time, record_time) = keys, times
-    probes = rows.withColumns(
-        {"_key": column(row_key), "_time": column(row_time), "_tie": F.lit(0)}
-    )
+    probes = rows.withColumns({"_key": column(row_key), "_time": column(row_time)})
     marks = records.dropna(subset=[record_key, record_time]).select(
         F.col(record_key).alias("_key"),
         F.col(record_time).alias("_time"),
-        F.lit(1 if direction == "forward" else -1).alias("_tie"),
         F.struct(*records.drop(record_key).columns).alias("_record"),
     )
+    record_tie = F.lit(1 if direction == "forward" else -1)
+    timeline = union_all(
+        [
+            probes.withColumns({"_period": _own_period(tolerance), "_tie": F.lit(0)}),
+            marks.withColumns({"_period": _periods_in_reach(tolerance), "_tie": record_tie}),
+        ]
+    )
     sides = {}
     if direction != "forward":
         sides["_earlier"] = last_known("_record")
     if direction != "backward":
         sides["_later"] = next_known("_record")
-    timeline = OrderedGroups.of(union_all([probes, marks]), ["_key"], ["_time", "_tie"])
-    matched = timeline.scan(**sides).rows().where("_tie = 0")
+    scanned = OrderedGroups.of(timeline, ["_key", "_period"], ["_time", "_tie"]).scan(**sides)
 
     def gap(record: Column) -> Column:
         return F.abs(record[record_time] - F.col("_time"))
 
-    closest, *other = map(F.col, sides)
-    for later in other:
-        closest = F.when(closest.isNull() | (gap(later) < gap(closest)), later).otherwise(closest)
+    closest = F.coalesce(*sides)
+    if direction == "nearest":
+        earlier, later = map(F.col, sides)
+        closest = F.when(gap(later) < gap(earlier), later).otherwise(closest)
     match = F.col(alias)
-    in_reach = F.col("_time").isNotNull() if tolerance is None else gap(match) <= tolerance
-    return matched.withColumn(alias, closest).select(
-        *rows.columns, F.when(in_reach, match).alias(alias)
-    )
+    in_reach = F.col("_time").isNotNull() if tolerance is None else gap(match) <= F.lit(tolerance)
+    matched = scanned.rows().where("_tie = 0").withColumn(alias, closest)
+    return matched.select(*rows.columns, F.when(in_reach, match).alias(alias))
+
+
+def _period(time: Column, tolerance: timedelta) -> Column:
+    length = max(tolerance * TOLERANCES_PER_PERIOD, timedelta(hours=1))
+    return F.floor(epoch_millis(time) / (length // timedelta(milliseconds=1)))
+
+
+def _own_period(tolerance: timedelta | None) -> Column:
+    """Rows that cannot match stay apart by partition, so that they never form one large group."""
+    period = F.lit(0) if tolerance is None else _period(F.col("_time"), tolerance)
+    cannot_match = F.col("_key").isNull() | F.col("_time").isNull()
+    return F.when(cannot_match, F.spark_partition_id()).otherwise(period)
+
+
+def _periods_in_reach(tolerance: timedelta | None) -> Column:
+    if tolerance is None:
+        return F.lit(0)
+    time, reach = F.col("_time"), F.lit(tolerance)
+    return F.explode(F.sequence(_period(time - reach, tolerance), _period(time + reach, tolerance)))

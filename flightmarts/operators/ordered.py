@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightmarts.functions.columns import ColumnOrName, column
-from flightmarts.operators.conform import union_all
+from flightmarts.operators.conform import small_frame, union_all
 from flightmarts.operators.joins import broadcast_if_small, having_keys, lacking_keys
 from flightmarts.storage.scratch import cut_lineage
 
@@ -101,7 +101,7 @@ class OrderedGroups:
             return cls(tuple(keys), tuple(order), rows, None)
         whole = None
         if keys and len(oversized) <= MAX_LISTED_GROUPS:
-            listed = F.broadcast(spark.createDataFrame(oversized, sizes.schema))
+            listed = F.broadcast(small_frame(spark, oversized, sizes.schema))
             whole, rows = lacking_keys(rows, listed, keys), having_keys(rows, listed, keys)
         return cls(tuple(keys), tuple(order), whole, _slice(rows, [*keys, *order]))
 

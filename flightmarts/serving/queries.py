@@ -76,7 +76,7 @@ def mart_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
     views.warehouse.compute("fact_flights")
     register_marts({board.mart: views.marts[board.mart] for board in BOARDS.values()})
     answer = cut_lineage(leaderboards(spark))
-    write_csv(answer, f"{new_workspace(spark)}/leaderboards")
+    write_csv(answer.coalesce(1), f"{new_workspace(spark)}/leaderboards")
     return answer
 
 

@@ -3,12 +3,12 @@
 import math
 import random
 from collections import Counter, deque
+from datetime import timedelta
 
 import numpy
 import pytest
 from pyspark.sql import functions as F
 
-from flightmarts.functions.times import seconds
 from flightmarts.operators import joins, ordered
 from flightmarts.operators.asof import asof_join
 from flightmarts.operators.conform import conform, small_frame
@@ -77,7 +77,7 @@ def test_all_rows_are_sliced_when_too_many_groups_are_large(spark, setting, monk
 @pytest.mark.parametrize("direction", ["backward", "forward", "nearest"])
 def test_asof_join_equals_a_search_of_all_records(spark, any_group_size, draw, direction):
     def points(count):
-        moments = [at(minutes=10 * step) for step in range(30)]
+        moments = [at(minutes=10 * step) for step in range(-15, 15)]
         return [(draw.choice(["a", "a", "b", None]), draw.choice([*moments, None])) for _ in count]
 
     probes, records = points(range(60)), set(points(range(25)))
@@ -88,7 +88,7 @@ def test_asof_join_equals_a_search_of_all_records(spark, any_group_size, draw, d
         times=("time", "seen"),
         alias="match",
         direction=direction,
-        tolerance=seconds(1200),
+        tolerance=timedelta(minutes=20),
     )
 
     def closest(key, time):
