@@ -1,4 +1,4 @@
-"""Airports compared: by equipment, by delay, and against official figures.
+"""Airports by equipment, by delay, against official figures, and their notices.
 
 Every ranking here runs over one row per airport.
 """
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from flightmarts.functions.numbers import small_count, weighted_mean
 from flightmarts.functions.text import contains_any
+from flightmarts.functions.times import Moment, instant
 from flightmarts.operators.dedup import keep_latest
 from flightmarts.silver.airports import with_airport_code
 
@@ -136,3 +137,9 @@ def country_punctuality(airport_metrics: DataFrame) -> DataFrame:
         weighted_mean("avg_delay_minutes", "total_flights").alias("weighted_delay_minutes"),
         weighted_mean("on_time_rate", "total_flights").alias("weighted_on_time_rate"),
     )
+
+
+def active_notices(notices: DataFrame, now: Moment) -> DataFrame:
+    """The notices in force. An unknown start or an open end such as PERM never hides one."""
+    is_in_force = instant(now).between(F.col("valid_from"), F.col("valid_to"))
+    return notices.where(~is_in_force.eqNullSafe(False))

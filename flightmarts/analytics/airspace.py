@@ -6,6 +6,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightmarts.enrichment.lookups import AircraftLookups
+from flightmarts.enrichment.positions import enrich_positions
 from flightmarts.functions.columns import first_label
 from flightmarts.functions.text import non_empty
 from flightmarts.functions.times import date_of, instant
@@ -108,11 +110,22 @@ def search(aircraft: DataFrame, terms: Iterable[str]) -> DataFrame:
     return results.scan(result_no=row_number()).rows().drop("age")
 
 
-def look_up(rows: DataFrame, code_column: str, codes: Iterable[str]) -> DataFrame:
-    """The rows of the given airframes or stations, whatever the case and padding asked in."""
+def look_up(rows: DataFrame, code_column: str, codes: Iterable[str] | None) -> DataFrame:
+    """The rows with the given codes, whatever the case and padding asked in; all for None."""
+    if codes is None:
+        return rows
     return rows.where(F.upper(code_column).isin([code.strip().upper() for code in codes]))
 
 
+def profiles(live: DataFrame, lookups: AircraftLookups, airports: DataFrame) -> DataFrame:
+    """All that is known about each live aircraft, as shown when it is picked on the map."""
+    return enrich_positions(live, lookups, airports).select(
+        "icao24", "callsign", "registration", "aircraft_type", "type_name", "wake_category",
+        "operator_name", "operator_country", "aircraft_class", "emitter_class", "route",
+        "co2_kg_per_hour",
+    )
+
+
 def map_positions(live: DataFrame) -> DataFrame:
     """Live aircraft with no more columns and digits than a map can show."""
     return live.select(

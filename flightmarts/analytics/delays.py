@@ -59,6 +59,16 @@ def status_mix(fact_flights: DataFrame) -> DataFrame:
     return statuses.withColumn("pct_of_flights", _percentage_of_total("flight_count"))
 
 
+def traffic_slices(fact_flights: DataFrame) -> DataFrame:
+    """All reported flights and their mean delay per airport of either end and per airline."""
+    codes = ["departure_icao", "arrival_icao", "airline_icao"]
+    return (
+        fact_flights.unpivot("delay_minutes", codes, "sliced_by", "code")
+        .groupBy("sliced_by", "code")
+        .agg(F.count("*").alias("flights"), average_delay().alias("avg_delay_minutes"))
+    )
+
+
 def delay_distribution(fact_flights: DataFrame) -> DataFrame:
     """Operated flights and their lost hours per delay class."""
     classes = (

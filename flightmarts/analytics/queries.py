@@ -37,6 +37,11 @@ def status_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return delays.status_mix(_flights(spark, data_dir))
 
 
+def traffic_slices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reported flights and mean delay by departure airport, arrival airport and airline."""
+    return delays.traffic_slices(_flights(spark, data_dir))
+
+
 def delay_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights and lost hours per delay class."""
     return delays.delay_distribution(_flights(spark, data_dir))
@@ -128,9 +133,12 @@ def station_forecast_board(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.forecast_board(silver["weather_forecast"], silver["airports"])
 
 
-def terminal_forecast_board(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's most recently issued terminal forecast."""
-    return stations.current_terminal_forecasts(Views.over(spark, data_dir).silver["weather_taf"])
+def terminal_forecast_board(
+    spark: SparkSession, data_dir: str, codes: Iterable[str] | None = None
+) -> DataFrame:
+    """The most recently issued terminal forecast of all stations, or of the given ones."""
+    forecasts = Views.over(spark, data_dir).silver["weather_taf"]
+    return stations.current_terminal_forecasts(airspace.look_up(forecasts, "station_icao", codes))
 
 
 def airport_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,6 +170,13 @@ def official_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return airports.official_coverage(official_rank_check(spark, data_dir))
 
 
+def active_notices(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
+    """The notices to pilots in force at ``now``, by default the time of the latest one."""
+    views = Views.over(spark, data_dir)
+    moment = now or views.raw.clock("notice_reports")
+    return airports.active_notices(views.warehouse["fact_notams"], moment)
+
+
 def route_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """The route network with traffic and coordinates, the busiest arcs marked for the map."""
     tables = Views.over(spark, data_dir).warehouse
@@ -189,6 +204,15 @@ def live_map_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return airspace.map_positions(Views.over(spark, data_dir).live_aircraft)
 
 
+def live_aircraft_profiles(
+    spark: SparkSession, data_dir: str, addresses: Iterable[str] | None = None
+) -> DataFrame:
+    """Type, operator, class, route and carbon rate of all live aircraft, or of the given ones."""
+    views = Views.over(spark, data_dir)
+    live = airspace.look_up(views.live_aircraft, "icao24", addresses)
+    return airspace.profiles(live, views.lookups, views.silver["airports"])
+
+
 def aircraft_search(
     spark: SparkSession, data_dir: str, terms: Iterable[str] = EXAMPLE_SEARCHES
 ) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 Query = Callable[[SparkSession, str], DataFrame]
 
 PACKAGES = (
-    "plans",
     "providers",
     "bronze",
     "silver",
@@ -21,6 +20,7 @@ PACKAGES = (
     "curated",
     "serving",
     "streaming",
+    "plans",
 )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from flightmarts.marts import airports, airspace, network, punctuality, weather
 from flightmarts.marts.flights import real_flights
+from flightmarts.operators.conform import union_all
 from flightmarts.session import for_each
 from flightmarts.storage.scratch import cut_lineage
 from flightmarts.storage.table import Zone
@@ -89,7 +90,8 @@ def build_gold(
     if "real_flights" in needed:
         tables["real_flights"] = cut_lineage(real_flights(tables["fact_flights"]))
 
-    marts = for_each(spark, names, lambda name: _tested(name, plan_mart(name, tables)))
+    marts = for_each(spark, names, lambda name: cut_lineage(plan_mart(name, tables)))
+    _require_unique_keys(marts)
     published = for_each(spark, names, lambda name: gold.table(name).replace(marts[name]))
     return register_marts(published)
 
@@ -103,9 +105,11 @@ def register_marts(marts: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     return views
 
 
-def _tested(name: str, rows: DataFrame) -> DataFrame:
-    rows = cut_lineage(rows)
-    repeated = rows.groupBy(*MARTS[name].key).count().where(F.col("count") > 1).first()
+def _require_unique_keys(marts: Mapping[str, DataFrame]) -> None:
+    keys = union_all(
+        rows.select(F.lit(name).alias("mart"), F.to_json(F.struct(*MARTS[name].key)).alias("key"))
+        for name, rows in marts.items()
+    )
+    repeated = keys.groupBy("mart", "key").count().where("count > 1").first()
     if repeated is not None:
-        raise DuplicateKeyError(f"mart {name} repeats a key: {repeated.asDict()}")
-    return rows
+        raise DuplicateKeyError(f"mart {repeated.mart} repeats the key {repeated.key}")

@@ -1,21 +1,24 @@
 """The scheduled cycle: from the message bus through every layer to the serving copy."""
 
+from collections import ChainMap
 from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame
 
 from flightmarts.bronze.drain import BusArchive
+from flightmarts.enrichment.lookups import AircraftLookups
 from flightmarts.marts.gold import build_gold
 from flightmarts.plans.steps import run_steps
-from flightmarts.plans.views import Views
 from flightmarts.quality.report import Layers, write_quality_report
 from flightmarts.serving.copy import REFRESH_FLOORS, ServingCopy
 from flightmarts.serving.summary import store_site_summary
 from flightmarts.session import for_each, run_together
 from flightmarts.silver.airports import Airports
 from flightmarts.silver.flights import Flights
+from flightmarts.silver.notices import Notices
 from flightmarts.silver.positions import Positions
+from flightmarts.silver.published import OfficialPassengers
 from flightmarts.silver.side_sources import SIDE_SOURCES
 from flightmarts.silver.store import SilverStore
 from flightmarts.silver.weather import Forecasts, Weather
@@ -25,12 +28,19 @@ from flightmarts.storage.files import Journal, utc_now
 from flightmarts.storage.table import Zone
 from flightmarts.warehouse.star import TABLES, build_warehouse
 
+# The datasets that do not travel on the bus, with the raw tables that are their Bronze.
+OFF_BUS = {
+    "airports": (Airports(), "airport_records"),
+    "notams": (Notices(), "notice_reports"),
+    "official_passengers": (OfficialPassengers(), "official_passengers"),
+}
+
 # The served tables that grow, with their keys.
 GROWING_TABLES = {"fact_flights": ("flight_id",), "weather": ("station_icao", "observed_at")}
 
 
 class LakeCycle:
-    """The lake at ``path``, fed by the bus and by the registers in a raw zone.
+    """The lake at ``path``, fed by the bus and by the slow-moving tables of a raw zone.
 
     Every step reads what the one before has stored and is safe to repeat, so after a stop at any
     point the next run simply starts from the top.
@@ -38,7 +48,7 @@ class LakeCycle:
 
     def __init__(self, raw: RawZone, path: str):
         self._spark = spark = raw.spark
-        self._views = Views(raw)
+        self._raw = raw
         self._path = path
         self.bronze = BusArchive(spark, path)
         self.silver = SilverStore(spark, path)
@@ -54,7 +64,7 @@ class LakeCycle:
         """
         now = now or utc_now()
         if messages is None:
-            messages = self._views.raw.stream("bus_messages")
+            messages = self._raw.stream("bus_messages")
         steps = {
             "bronze": lambda: {"batches": self.bronze.drain(messages)},
             "silver": self.load_silver,
@@ -66,33 +76,31 @@ class LakeCycle:
         return run_steps(steps, self.run_reports)
 
     def load_silver(self) -> list[str]:
-        """Merge the new Bronze data of every dataset, and any new airport records."""
-        decoded = (Flights(), Weather(), Forecasts(), Positions(self._views.lookups))
-        datasets = {dataset.name: dataset for dataset in (*decoded, Airports())} | SIDE_SOURCES
+        """Merge the new Bronze data of every dataset."""
+        positions = Positions(AircraftLookups.from_registers(self._raw))
+        decoded = {rules.name: rules for rules in (Flights(), Weather(), Forecasts(), positions)}
 
         def load(name: str) -> None:
-            if name == Airports.name:
-                stream = self._views.raw.stream("airport_records")
+            if name in OFF_BUS:
+                rules, table = OFF_BUS[name]
+                self.silver.load_new(self._raw.stream(table), rules)
             elif name in SIDE_SOURCES:
-                stream = self.bronze.stream(name)
+                self.silver.load_new(self.bronze.stream(name), SIDE_SOURCES[name])
             else:
-                stream = decode_messages(self.bronze.stream(name), name)
-            self.silver.load_new(stream, datasets[name])
+                self.silver.load_new(decode_messages(self.bronze.stream(name), name), decoded[name])
 
-        return sorted(for_each(self._spark, datasets, load))
+        return sorted(for_each(self._spark, [*decoded, *SIDE_SOURCES, *OFF_BUS], load))
 
     def build_marts(self) -> list[str]:
         """Rebuild all marts from the stored warehouse."""
-        official = self._views.silver["official_passengers"]
-        return sorted(build_gold({**self.warehouse, "official_passengers": official}, self.gold))
+        return sorted(build_gold(ChainMap(self.warehouse, self.silver.tables), self.gold))
 
     def report_quality(self) -> dict[str, float | None]:
         """Write the quality report, and return the pass rates."""
 
         def layers(name: str) -> Layers:
-            is_register = name == Airports.name
-            raw = self._views.raw
-            bronze = raw.table("airport_records") if is_register else self.bronze.dataset(name)
+            on_bus = name not in OFF_BUS
+            bronze = self.bronze.dataset(name) if on_bus else self._raw.table(OFF_BUS[name][1])
             quarantine = self.silver.quarantine(name).read("seq bigint")
             return Layers(bronze, self.silver.tables[name], quarantine)
 

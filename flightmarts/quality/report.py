@@ -10,12 +10,6 @@ from flightmarts.functions.numbers import round_half_up
 from flightmarts.operators.conform import small_frame, union_all
 from flightmarts.storage.files import Journal, utc_now
 
-_COUNTS = ("bronze_rows", "silver_rows", "quarantined_rows")
-_NO_FIGURES = """
-    dataset string, bronze_rows bigint, silver_rows bigint, quarantined_rows bigint,
-    freshness timestamp_ntz
-"""
-
 
 class Layers(NamedTuple):
     """One dataset's rows in each layer. A layer that does not exist counts as empty."""
@@ -30,22 +24,30 @@ def quality_figures(spark: SparkSession, datasets: Mapping[str, Layers]) -> Data
 
     Valid rows that a newer one superseded are no failures, so the pass rate leaves them out.
     """
-    parts = [small_frame(spark, [(name, 0, 0, 0, None) for name in datasets], _NO_FIGURES)]
+    listed = small_frame(spark, [(name,) for name in datasets], "dataset string")
+    entries = [listed.selectExpr("*", "NULL AS layer", "NULL AS seq", "NULL AS collected_at")]
     for name, layers in datasets.items():
-        measures = (
-            [F.count_distinct("seq").alias("bronze_rows")],
-            [F.count("*").alias("silver_rows"), F.max("collected_at").alias("freshness")],
-            [F.count_distinct("seq").alias("quarantined_rows")],
-        )
-        for rows, figures in zip(layers, measures, strict=True):
+        for layer, rows in layers._asdict().items():
             if rows is not None:
-                parts.append(rows.agg(F.lit(name).alias("dataset"), *figures))
-    passed, failed = F.sum("silver_rows"), F.sum("quarantined_rows")
+                labels = (F.lit(name).alias("dataset"), F.lit(layer).alias("layer"))
+                entries.append(rows.select(*labels, "collected_at" if layer == "silver" else "seq"))
+    # The raw layers may hold a record twice, so they count sequence numbers.
+    size = F.when(F.col("layer") == "silver", F.count("*")).otherwise(F.count_distinct("seq"))
+    per_layer = (
+        union_all(entries)
+        .groupBy("dataset", "layer")
+        .agg(size.alias("size"), F.max("collected_at").cast("timestamp_ntz").alias("freshness"))
+    )
+    raw, passed, failed = (
+        F.sum(F.when(F.col("layer") == layer, F.col("size")).otherwise(0))
+        for layer in Layers._fields
+    )
     return (
-        union_all(parts)
-        .rollup("dataset")
+        per_layer.rollup("dataset")
         .agg(
-            *(F.sum(count).alias(count) for count in _COUNTS),
+            raw.alias("bronze_rows"),
+            passed.alias("silver_rows"),
+            failed.alias("quarantined_rows"),
             round_half_up(F.try_divide(passed, passed + failed), 4).alias("pass_rate"),
             F.max("freshness").alias("freshness"),
         )

@@ -5,12 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightmarts.analytics.airports import with_traffic
+from flightmarts.analytics.airports import active_notices, with_traffic
 from flightmarts.analytics.airspace import map_positions
 from flightmarts.analytics.delays import status_mix
 from flightmarts.analytics.insights import insight_stories
 from flightmarts.analytics.network import route_network
 from flightmarts.analytics.stations import forecast_board, latest_observations
+from flightmarts.functions.times import Moment
 from flightmarts.operators.conform import small_frame
 from flightmarts.serving.summary import headline_figures
 from flightmarts.session import for_each
@@ -39,6 +40,7 @@ def dashboard_datasets(
     marts: Mapping[str, DataFrame],
     live: DataFrame,
     forecasts: DataFrame,
+    now: Moment,
 ) -> dict[str, DataFrame]:
     """Everything that the dashboard shows, by the name that it is loaded under."""
     airports, flights = warehouse["dim_airport"], warehouse["fact_flights"]
@@ -53,6 +55,7 @@ def dashboard_datasets(
         "positions": map_positions(live),
         "observations": latest_observations(warehouse["weather"]),
         "forecasts": forecast_board(forecasts, airports),
+        "notices": active_notices(warehouse["fact_notams"], now),
     }
 
 

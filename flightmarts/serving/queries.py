@@ -86,7 +86,6 @@ def web_bundle_export(spark: SparkSession, data_dir: str, path: str | None = Non
     views.warehouse.compute("fact_flights", "fact_positions", "weather", "dim_airport", "dim_route")
     views.warehouse.compute("real_flights", "dim_airline")
     views.marts.compute(*BUNDLED_MARTS)
-    datasets = dashboard_datasets(
-        views.warehouse, views.marts, views.live_aircraft, views.silver["weather_forecast"]
-    )
+    forecasts, now = views.silver["weather_forecast"], views.raw.clock("notice_reports")
+    datasets = dashboard_datasets(views.warehouse, views.marts, views.live_aircraft, forecasts, now)
     return export_bundle(spark, datasets, path or new_workspace(spark))
