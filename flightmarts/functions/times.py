@@ -15,6 +15,9 @@ from flightmarts.functions.text import full_match
 
 Moment = Column | datetime | None
 
+# Spark writes JSON and CSV with milliseconds unless told otherwise.
+EXACT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d"
 _LOCAL_PART_OF_INSTANT = rf"\A({_DATE}(?:\z|T{_CLOCK}:[0-5]\d(?:\.\d+)?))(?:Z|[+-]{_CLOCK})?\z"

@@ -8,14 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import (
-    DataType,
-    FractionalType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampNTZType,
-)
+from pyspark.sql.types import FractionalType, StructField, StructType, TimestampNTZType
 
 from flightmarts.functions.numbers import plain_decimal
 from flightmarts.functions.times import parse_utc
@@ -32,8 +25,13 @@ def conform(rows: DataFrame, schema: StructType | str) -> DataFrame:
     Extra columns are left out, missing ones are added as typed nulls, and a value that does not
     fit its declared type becomes null.
     """
-    present = {field.name: field.dataType for field in rows.schema}
-    return rows.select(*(_fit(field, present.get(field.name)) for field in to_schema(schema)))
+    schema, present = to_schema(schema), dict(rows.dtypes)
+    misfits = {
+        field.name: _fit(field, present.get(field.name))
+        for field in schema
+        if present.get(field.name) != field.dataType.simpleString()
+    }
+    return (rows.withColumns(misfits) if misfits else rows).select(*schema.names)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -65,15 +63,10 @@ def _parse_ddl(text: str) -> StructType:
     return StructType.fromDDL(text)
 
 
-def _fit(field: StructField, present: DataType | None) -> Column:
-    wanted = field.dataType.simpleString()
-    if present is None:
-        return F.lit(None).cast(wanted).alias(field.name)
-    value = F.col(field.name)
-    if present.simpleString() == wanted:
-        return value
-    if isinstance(present, StringType) and isinstance(field.dataType, FractionalType):
+def _fit(field: StructField, present_type: str | None) -> Column:
+    value = F.lit(None) if present_type is None else F.col(field.name)
+    if present_type == "string" and isinstance(field.dataType, FractionalType):
         value = plain_decimal(value)
-    elif isinstance(present, StringType) and isinstance(field.dataType, TimestampNTZType):
+    elif present_type == "string" and isinstance(field.dataType, TimestampNTZType):
         value = parse_utc(value)
-    return value.try_cast(wanted).alias(field.name)
+    return value.try_cast(field.dataType.simpleString())

@@ -7,9 +7,11 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flightmarts.functions.times import EXACT_TIME_FORMAT
+
 _FULL_PRECISION = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": f"{EXACT_TIME_FORMAT}XXX",
+    "timestampNTZFormat": EXACT_TIME_FORMAT,
     "timeZone": "UTC",
 }
 

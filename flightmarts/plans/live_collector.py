@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flightmarts.enrichment.lookups import AircraftLookups
 from flightmarts.enrichment.positions import enrich_positions
+from flightmarts.functions.times import EXACT_TIME_FORMAT
 from flightmarts.operators.conform import to_schema
 from flightmarts.operators.dedup import keep_first
 from flightmarts.operators.joins import having_keys, within_span
@@ -26,7 +27,7 @@ MESSAGE_SCHEMA = """
     co2_kg_per_hour double, co2_estimated boolean, phase string, route string
 """
 
-_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_JSON_OPTIONS = {"timestampNTZFormat": EXACT_TIME_FORMAT}
 _SLOT = ("key", "window_start")
 
 

@@ -83,7 +83,8 @@ def stream_files(
 
     ``spark.flightmarts.maxFilesPerBatch`` spreads a backlog over several batches.
     """
-    reader = spark.readStream.format(file_format).schema(schema)
+    # By default, Spark would pass over a late file whose date is a week behind the newest one's.
+    reader = spark.readStream.format(file_format).schema(schema).option("maxFileAge", "36500d")
     files_per_batch = spark.conf.get(FILES_PER_BATCH_SETTING, None)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

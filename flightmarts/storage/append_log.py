@@ -1,10 +1,12 @@
 """An append-only table that takes each record once, however often it is delivered."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from flightmarts.functions.times import EXACT_TIME_FORMAT
 from flightmarts.operators.conform import empty_frame, to_schema
 from flightmarts.operators.dedup import drop_copies
 from flightmarts.operators.joins import within_span
@@ -60,10 +62,13 @@ class AppendLog:
         """Write rows that are known to be unseen."""
         if self._partition_by:
             rows = rows.hint("rebalance", *self._partition_by)
-        writer = rows.write.format(self._format).mode("append").partitionBy(*self._partition_by)
-        if self._format == "parquet":
-            writer = writer.option("compression", COMPRESSION)
-        writer.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").save(self.path)
+        options = {
+            "compression": COMPRESSION if self._format == "parquet" else "none",
+            "timestampNTZFormat": EXACT_TIME_FORMAT,
+            # Under the default number, a commit would also publish what a killed job had staged.
+            "mapreduce.job.application.attempt.id": str(uuid.uuid4().int % 2**31),
+        }
+        rows.write.save(self.path, self._format, "append", self._partition_by, **options)
 
     def add(self, rows: DataFrame) -> None:
         """Append the rows that the log does not hold yet."""

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightmarts.functions.times import EXACT_TIME_FORMAT
 from flightmarts.storage.files import Folder
 from flightmarts.storage.scratch import cut_lineage
 
@@ -17,7 +18,7 @@ _CSV_OPTIONS = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampNTZFormat": EXACT_TIME_FORMAT,
 }
 
 

@@ -1,9 +1,10 @@
 """Small files on whatever file system Spark is configured for. Nothing here deletes."""
 
 import json
-import re
 import uuid
+from bisect import bisect_left
 from datetime import UTC, date, datetime
+from itertools import count
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -16,7 +17,7 @@ def utc_now() -> datetime:
 
 def new_run_id() -> str:
     """A name that no other write uses and that sorts by time."""
-    return f"{utc_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+    return f"{utc_now():%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
 class Folder:
@@ -70,29 +71,33 @@ class Folder:
 
 
 class Journal:
-    """A folder of numbered JSON documents, of which the last one is current."""
+    """A folder of JSON documents numbered from 1 without gaps, of which the last is current."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
 
-    def numbers(self) -> list[int]:
-        """The numbers of all documents, ascending."""
-        names = (re.fullmatch(r"(\d+)\.json", name) for name in self._folder.names())
-        return [int(name[1]) for name in names if name]
+    def last_number(self) -> int:
+        """The number of the current document, or 0. A search stays fast where a listing grows."""
+
+        def is_free(number: int) -> bool:
+            return not self._folder.exists(_file_name(number))
+
+        bound = next(filter(is_free, (2**power for power in count())))
+        return bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_free) - 1
 
     def read(self, number: int) -> dict[str, Any]:
         """The document of that number."""
-        return json.loads(self._folder.read_text(f"{number:010d}.json"))
+        return json.loads(self._folder.read_text(_file_name(number)))
 
     def latest(self) -> dict[str, Any] | None:
         """The current document, if there is one."""
-        numbers = self.numbers()
-        return self.read(numbers[-1]) if numbers else None
+        number = self.last_number()
+        return self.read(number) if number else None
 
     def append(self, document: dict[str, Any], after: int | None = None) -> None:
         """Add a document. With ``after``, fail unless it directly follows that number."""
-        number = (max(self.numbers(), default=0) if after is None else after) + 1
-        self._folder.write_text(f"{number:010d}.json", to_json(document))
+        number = (self.last_number() if after is None else after) + 1
+        self._folder.write_text(_file_name(number), to_json(document))
 
 
 def to_json(document: Any) -> str:
@@ -104,3 +109,7 @@ def to_json(document: Any) -> str:
         raise TypeError(f"{type(value).__name__} has no JSON form")
 
     return json.dumps(document, default=encode, separators=(",", ":"))
+
+
+def _file_name(number: int) -> str:
+    return f"{number:010d}.json"

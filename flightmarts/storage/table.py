@@ -62,8 +62,8 @@ class Table:
 
     def version(self) -> Version | None:
         """The current version, or None before the first write."""
-        numbers = self._versions.numbers()
-        return self._load(numbers[-1]) if numbers else None
+        number = self._versions.last_number()
+        return self._load(number) if number else None
 
     def read(self, schema_if_missing: StructType | str | None = None) -> DataFrame:
         """The current rows. A table that was never written is empty if a schema is given."""
@@ -116,14 +116,25 @@ class Table:
 
         return self._rewrite(rows, keys, replace_matches, withdrawn, notes)
 
+    def compact(self) -> DataFrame:
+        """Rewrite the small files that many merges leave behind as a few large ones."""
+        rows = self.read()
+        balanced = rows if self._time_column else rows.hint("rebalance")
+        return self.replace(balanced, self.version().notes)
+
     def expired_files(self, versions_to_keep: int = 2) -> list[str]:
-        """Files that only older versions use, for the storage's retention rules to remove."""
-        if versions_to_keep < 1:
-            raise ValueError("the current version is always kept")
-        versions = map(self._load, self._versions.numbers())
-        files = [set(self._files(version.schema, version.paths)) for version in versions]
-        expired = set().union(*files[:-versions_to_keep]).difference(*files[-versions_to_keep:])
-        return [f"{self._data}/{file}" for file in sorted(expired)]
+        """Files of older versions and failed writes, for the storage's retention rules to remove.
+
+        Anything written since the oldest kept version is spared, as it may be about to commit.
+        """
+        numbers = range(self._versions.last_number(), 0, -1)[: max(versions_to_keep, 1)]
+        kept = [self._load(number) for number in numbers]
+        if not kept:
+            return []
+        in_use = {file for version in kept for file in self._files(version.schema, version.paths)}
+        listing = self._spark.read.load(self._data, "binaryFile", recursiveFileLookup=True)
+        unused = set(map(_inside_data, listing.inputFiles())) - in_use
+        return [f"{self._data}/{file}" for file in sorted(unused) if file < max(kept[-1].paths)]
 
     def _rewrite(
         self,
@@ -135,7 +146,7 @@ class Table:
     ) -> DataFrame:
         """Combine the rows with just the files that hold one of their keys."""
         version = self.version()
-        if version is None or not version.paths:
+        if version is None:
             return self._commit(version, rows.schema, [self._write(rows)], notes)
         rows = cut_lineage(rows)
         changed = _keys_of(keys, rows, withdrawn)

@@ -15,7 +15,7 @@ from flightmarts.storage.exports import write_csv, write_json_documents
 from flightmarts.storage.files import Journal
 from flightmarts.storage.scratch import shared_folder
 from flightmarts.storage.table import Table, Zone
-from tests.support import at, crashing_at_commit, data_files, tuples
+from tests.support import at, crashing_at_commit, data_files, raw_frame, raw_table, tuples
 
 SCHEMA = "key string, value int, collected_at timestamp_ntz"
 
@@ -88,13 +88,31 @@ def test_only_the_touched_dates_are_overwritten(spark, tmp_path):
     assert tuples(stored) == [(first, 1), (second, 2)]
 
 
-def test_expired_files_are_those_that_no_kept_version_needs(table, frame):
+def test_expired_files_spare_kept_versions_and_writes_that_may_still_commit(table, frame):
     for value in range(3):
         table.replace(frame(("a", value)))
+    with crashing_at_commit("things"):
+        table.replace(frame(("a", 3)))
     (expired,) = table.expired_files(versions_to_keep=2)
     assert pq.read_table(expired)["value"].to_pylist() == [0]
 
 
+def test_compaction_keeps_rows_and_notes(table, frame):
+    for key in "abc":
+        table.upsert(frame((key, 1)), ["key"], notes={"mark": key})
+    compacted = table.compact()
+    assert (compacted.count(), len(compacted.inputFiles())) == (3, 1)
+    assert table.version().notes == {"mark": "c"}
+
+
+def test_a_journal_finds_its_last_document(spark, tmp_path):
+    journal = Journal(spark, str(tmp_path))
+    assert journal.latest() is None
+    for number in range(1, 19):
+        journal.append({"number": number})
+        assert (journal.last_number(), journal.latest()) == (number, {"number": number})
+
+
 def test_the_slower_of_two_writers_fails(spark, tmp_path):
     journal = Journal(spark, str(tmp_path))
     journal.append({"writer": "fast"}, after=0)
@@ -126,6 +144,17 @@ def test_a_log_takes_each_record_once_and_changes_no_file(spark, tmp_path, file_
     assert earlier_files < data_files(tmp_path)
 
 
+def test_what_a_killed_job_had_staged_never_reaches_the_log(spark, tmp_path):
+    staged = tmp_path / "_temporary" / "0" / "task_202503290000_0001_m_000000"
+    staged.mkdir(parents=True)
+    pq.write_table(raw_table("route_records", [{}]), staged / "part-00000.parquet")
+    log = AppendLog(spark, str(tmp_path))
+
+    log.add(raw_frame(spark, "route_records", [{}]))
+
+    assert log.read("seq bigint").count() == 1
+
+
 def test_csv_survives_commas_quotes_and_line_breaks(spark, tmp_path):
     texts = ["a,b", 'say "x"', "two\nlines", " padded ", "back\\slash"]
     rows = small_frame(spark, [(text,) for text in texts], "text string")

@@ -1,6 +1,7 @@
 """Streaming results do not depend on batches, restarts or replays."""
 
 import json
+import os
 
 import pytest
 
@@ -87,6 +88,14 @@ def test_even_an_invalid_report_moves_the_clock_and_expires_aircraft(spark, tmp_
     assert Table(spark, str(tmp_path / "job" / "state")).version().number == 4
 
 
+def test_a_late_file_counts_however_old_its_date_is(spark, tmp_path):
+    run(spark, tmp_path, EmergencyAlerts, "position_reports", [{"seq": 1, "squawk": "7700"}])
+    deliver(tmp_path, "position_reports", raw_table("position_reports", [{"squawk": "7600"}]))
+    os.utime(tmp_path / "position_reports.parquet" / "part-1.parquet", (0, 0))
+    alerts = run(spark, tmp_path, EmergencyAlerts, "position_reports")
+    assert tuples(alerts, "alert") == [("general emergency",), ("radio failure",)]
+
+
 def test_the_flight_list_keeps_its_newest_entries(spark, tmp_path):
     reports = [{"flight_id": name} for name in "abca"]
     live = run(spark, tmp_path, LiveFlights, "flight_reports", reports, size=2)
