@@ -31,7 +31,7 @@ EMITTER_CLASSES = {
 }
 
 # Airframe addresses that start like this are allocated to air forces.
-MILITARY_ADDRESS = r"\A(?:AE|AF|43C)"
+MILITARY_ADDRESS = r"(?iU)\A\s*(?:AE|AF|43C)"
 
 # Three letters and a flight number. Without a digit, a callsign is a private registration.
 AIRLINE_STYLE_CALLSIGN = r"\A[A-Z]{3}\D*+\d"
@@ -97,7 +97,7 @@ def _class_rules(codes: CodeLists) -> list[tuple[str, Column]]:
     is_airliner = emitter.isin("large", "heavy", "high_performance") | (landplane & (engines >= 2))
     return [
         ("ground", emitter.isin("ground_emergency", "ground_service", "obstacle")),
-        ("military", flown_as("military") | normalised("icao24").rlike(MILITARY_ADDRESS)),
+        ("military", flown_as("military") | F.col("icao24").rlike(MILITARY_ADDRESS)),
         ("cargo", flown_as("cargo") | is_freighter),
         ("helicopter", (emitter == "helicopter") | is_helicopter),
         ("glider", (emitter == "glider") | (category == "glider")),

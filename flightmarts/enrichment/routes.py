@@ -94,7 +94,7 @@ def resolve_routes(legs: DataFrame, pairs: DataFrame) -> DataFrame:
     keys = ["_callsign", "_origin", "_destination"]
     answers = keep_first(asked, keys, [F.desc("times_seen"), "first_seen_at", "first_seq"])
     agrees = [
-        normalised("callsign") == F.col("_callsign"),
+        F.col("_own_callsign") == F.col("_callsign"),
         F.col("route_origin").eqNullSafe(F.col("_origin")),
         F.col("route_destination").eqNullSafe(F.col("_destination")),
     ]
@@ -105,7 +105,12 @@ def resolve_routes(legs: DataFrame, pairs: DataFrame) -> DataFrame:
         "route_source": F.when(origin.isNotNull(), "typical").otherwise(F.col("route_source")),
     }
     typical = broadcast_if_small(answers.select(*keys, origin, destination))
-    return legs.join(typical, agrees, "left").withColumns(completed).select(*legs.columns)
+    return (
+        legs.withColumn("_own_callsign", normalised("callsign"))
+        .join(typical, agrees, "left")
+        .withColumns(completed)
+        .select(*legs.columns)
+    )
 
 
 def _has_expired(anchored_at: Column, now: Column) -> Column:

@@ -129,7 +129,7 @@ def hour_start(time: ColumnOrName) -> Column:
 def iso_text(time: ColumnOrName) -> Column:
     """The time written ``YYYY-MM-DDTHH:MM:SS+00:00``, without its fraction."""
     whole_seconds = F.substring(column(time).cast("string"), 1, 19)
-    return F.concat(F.translate(whole_seconds, " ", "T"), F.lit("+00:00"))
+    return F.concat(F.replace(whole_seconds, F.lit(" "), F.lit("T")), F.lit("+00:00"))
 
 
 def _epoch() -> Column:
