@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightmarts.functions.times import date_of
 from flightmarts.session import run_together
 from flightmarts.sources.bus import route_messages
 from flightmarts.sources.raw import stream_files
@@ -30,7 +29,7 @@ class BusArchive:
             AppendLog(
                 spark,
                 f"{path}/bronze/{file_format}",
-                time_column="ingestion_date",
+                date_column="ingestion_date",
                 partition_by=("dataset", "ingestion_date"),
                 file_format=file_format,
             )
@@ -59,7 +58,7 @@ class BusArchive:
         return f"{self._parquet.path}/dataset={name}"
 
     def _store(self, batch: DataFrame, number: int) -> None:
-        routed = route_messages(batch).withColumn("ingestion_date", date_of("collected_at"))
+        routed = route_messages(batch)
         if self._attempts.exists(str(number)):
             # An earlier attempt may have reached one copy only, so each checks for itself.
             self._lines.add(routed)

@@ -1,10 +1,12 @@
 """Joins on keys that may be null, and broadcasts that are checked first."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightmarts.functions.times import date_of
 from flightmarts.storage.scratch import cut_lineage
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
@@ -34,15 +36,14 @@ def lacking_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return _filter_by_keys(rows, others, keys, "left_anti")
 
 
-def within_span(rows: DataFrame, others: DataFrame, time_column: str) -> DataFrame:
-    """The rows from the first to the last time of the others.
+def days_of(rows: DataFrame, time_column: str) -> tuple[date | None, date | None]:
+    """The first and last date of the rows, for narrowing a stored table before joining it.
 
-    The two bounds become literals, which Spark uses to skip partitions and row groups.
+    Spark skips partitions and row groups for a filter on literal dates, but not for one on
+    ``timestamp_ntz``.
     """
-    data_type = others.schema[time_column].dataType
-    bounds = others.agg(F.min(time_column).cast("string"), F.max(time_column).cast("string"))
-    first, last = (F.lit(bound).cast(data_type) for bound in bounds.first())
-    return rows.where(F.col(time_column).between(first, last))
+    day = date_of(time_column)
+    return tuple(rows.agg(F.min(day), F.max(day)).first())
 
 
 def _filter_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

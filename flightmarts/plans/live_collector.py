@@ -10,7 +10,7 @@ from flightmarts.enrichment.positions import enrich_positions
 from flightmarts.functions.times import EXACT_TIME_FORMAT
 from flightmarts.operators.conform import to_schema
 from flightmarts.operators.dedup import keep_first
-from flightmarts.operators.joins import having_keys, within_span
+from flightmarts.operators.joins import days_of, having_keys
 from flightmarts.providers.positions import position_sightings
 from flightmarts.providers.responses import of_feeds
 from flightmarts.session import run_together
@@ -86,9 +86,9 @@ class LiveCollector(StreamJob):
             value.alias("value"),
             "window_start", "collected_at", "precedence",
         )
-        published = self._published.merge(messages, _SLOT, _best_first())
+        self._published.merge(messages, _SLOT, _best_first())
         if self._forward:
-            recent = within_span(published, messages, "window_start")
+            recent = self._published.read_days(*days_of(messages, "window_start"))
             self._forward(having_keys(recent, messages, _SLOT).select("key", "value"))
 
 

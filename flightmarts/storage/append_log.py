@@ -4,12 +4,13 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flightmarts.functions.times import EXACT_TIME_FORMAT
+from flightmarts.functions.times import EXACT_TIME_FORMAT, date_of
 from flightmarts.operators.conform import empty_frame, to_schema
 from flightmarts.operators.dedup import drop_copies
-from flightmarts.operators.joins import within_span
+from flightmarts.operators.joins import days_of
 from flightmarts.storage.files import Folder
 from flightmarts.storage.table import COMPRESSION
 
@@ -19,8 +20,8 @@ class AppendLog:
 
     The files themselves are the memory of what has been seen. That is exact for any lateness,
     needs no state store that grows forever, and makes the replay of a half-written batch
-    harmless. A copy agrees with its original in ``time_column``, so only the stored rows in the
-    batch's span of time are consulted.
+    harmless. The log stores the date of ``collected_at`` as ``date_column``. A copy has its
+    original's date, so only the stored rows of the batch's own days are consulted.
     """
 
     def __init__(
@@ -28,13 +29,13 @@ class AppendLog:
         spark: SparkSession,
         path: str,
         *,
-        time_column: str = "collected_at",
+        date_column: str = "collected_date",
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
     ):
         self._spark = spark
         self.path = path
-        self._time_column = time_column
+        self._date_column = date_column
         self._partition_by = list(partition_by)
         self._format = file_format
 
@@ -54,12 +55,14 @@ class AppendLog:
         distinct = drop_copies(rows)
         if not self.exists():
             return distinct
-        stored = self.read(rows.select("seq", self._time_column).schema)
-        nearby = within_span(stored, rows, self._time_column).select("seq")
+        stored = self.read(self._dated(rows).select("seq", self._date_column).schema)
+        on_same_days = F.col(self._date_column).between(*days_of(rows, "collected_at"))
+        nearby = stored.where(on_same_days).select("seq")
         return distinct.join(nearby, "seq", "left_anti").select(*rows.columns)
 
     def append(self, rows: DataFrame) -> None:
         """Write rows that are known to be unseen."""
+        rows = self._dated(rows)
         if self._partition_by:
             rows = rows.hint("rebalance", *self._partition_by)
         options = {
@@ -73,3 +76,6 @@ class AppendLog:
     def add(self, rows: DataFrame) -> None:
         """Append the rows that the log does not hold yet."""
         self.append(self.unseen(rows))
+
+    def _dated(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self._date_column, date_of("collected_at"))

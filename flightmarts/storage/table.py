@@ -16,12 +16,13 @@ from datetime import date
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flightmarts.functions.times import date_of
 from flightmarts.operators.conform import conform, empty_frame
 from flightmarts.operators.dedup import keep_first
-from flightmarts.operators.joins import having_keys, lacking_keys, within_span
+from flightmarts.operators.joins import days_of, having_keys, lacking_keys
 from flightmarts.storage.files import Folder, Journal, new_run_id
 from flightmarts.storage.scratch import cut_lineage, new_workspace
 
@@ -43,7 +44,7 @@ class Table:
 
     ``partition_by`` names a date column that gets a folder per value. ``cluster_by`` names a
     time column whose days are kept together in the files. With either, a merge of recent rows
-    rewrites recent files only.
+    rewrites recent files only, and ``read_days`` skips the others.
     """
 
     def __init__(
@@ -59,6 +60,7 @@ class Table:
         self._versions = Journal(spark, f"{path}/versions")
         self._partition_by = partition_by
         self._time_column = partition_by or cluster_by
+        self._day = partition_by or "_day"
 
     def version(self) -> Version | None:
         """The current version, or None before the first write."""
@@ -74,6 +76,11 @@ class Table:
             raise FileNotFoundError(f"no table has been written to {self._data}")
         return empty_frame(self._spark, schema_if_missing)
 
+    def read_days(self, first: date | None, last: date | None = date.max) -> DataFrame:
+        """The current rows from one date through another, in a partitioned or clustered table."""
+        version = self.version()
+        return self._scan_days(version, first, last).select(*version.schema.names)
+
     def replace(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> DataFrame:
         """Make the rows the whole table. Like every write, this returns the table as stored."""
         return self._commit(self.version(), rows.schema, [self._write(rows)], notes)
@@ -159,9 +166,11 @@ class Table:
         return self._commit(version, rows.schema, paths, notes)
 
     def _files_holding(self, version: Version, wanted: DataFrame, keys: Sequence[str]) -> set[str]:
-        stored = self._scan(version.schema, version.paths).select(*keys, "_metadata.file_path")
         if self._time_column in keys:
-            stored = within_span(stored, wanted, self._time_column)
+            scan = self._scan_days(version, *days_of(wanted, self._time_column))
+        else:
+            scan = self._scan(version.schema, version.paths)
+        stored = scan.select(*keys, "_metadata.file_path")
         files = having_keys(stored, wanted, keys).select("file_path").distinct()
         return {_inside_data(row.file_path) for row in files.collect()}
 
@@ -173,8 +182,8 @@ class Table:
 
     def _write(self, rows: DataFrame) -> str:
         if self._time_column:
-            rows = rows.withColumn("_day", date_of(self._time_column))
-            rows = rows.hint("rebalance", "_day").drop("_day")
+            rows = rows.withColumn(self._day, date_of(self._time_column))
+            rows = rows.hint("rebalance", self._day)
         folder = f"write={new_run_id()}"
         rows.write.parquet(
             f"{self._data}/{folder}", partitionBy=self._partition_by, compression=COMPRESSION
@@ -201,6 +210,14 @@ class Table:
         reader = self._spark.read.schema(schema).option("basePath", self._data)
         return reader.parquet(*(f"{self._data}/{path}" for path in paths))
 
+    def _scan_days(self, version: Version, first: date | None, last: date | None) -> DataFrame:
+        """Files written without clustering have no day, and are always read."""
+        others = [field for field in version.schema if field.name != self._day]
+        scan = self._scan(StructType(others).add(self._day, "date"), version.paths)
+        day = F.col(self._day)
+        in_files = day.between(first, last) | day.isNull()
+        return scan.where(in_files & date_of(self._time_column).between(first, last))
+
     def _rows(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
         if not paths:
             return empty_frame(self._spark, schema)

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmarts.functions.delays import cancelled_count, is_late
-from flightmarts.functions.times import hour_start
+from flightmarts.functions.times import date_of, hour_start
 from flightmarts.operators.dedup import keep_first
-from flightmarts.operators.joins import having_keys, lacking_keys, within_span
+from flightmarts.operators.joins import days_of, having_keys, lacking_keys
 from flightmarts.silver.flights import Flights
 from flightmarts.storage.scratch import cut_lineage
 from flightmarts.storage.table import Table
@@ -47,11 +47,13 @@ class DelayBoard(StreamJob):
         return stream.where(self._rules.is_valid())
 
     def store(self, batch: DataFrame) -> None:
-        reported = facts.flights(self._rules.current(batch)).select(
+        versions = facts.flights(self._rules.current(batch)).select(
             "flight_id", "departure_icao", "arrival_icao", "status", "delay_minutes",
-            hour_start("scheduled_departure").alias("departure_hour"), "collected_at", "seq",
+            hour_start("scheduled_departure").alias("departure_hour"),
+            date_of("scheduled_departure").alias("departure_date"),
+            "collected_at", "seq",
         )
-        reported = cut_lineage(reported)
+        reported = cut_lineage(versions)
         if self._flights.version() is None:
             self._board.replace(hourly_delays(reported))
             self._flights.replace(reported)
@@ -66,8 +68,8 @@ class DelayBoard(StreamJob):
         former = cut_lineage(having_keys(stored, reported, key))
         current = cut_lineage(keep_first(former.unionByName(reported), key, self._rules.prefer()))
         touched = former.unionByName(current).select(*CELL).dropna().distinct()
-        in_touched_hours = within_span(stored, touched, "departure_hour")
-        in_touched_cells = having_keys(in_touched_hours, touched, CELL)
+        on_touched_days = F.col("departure_date").between(*days_of(touched, "departure_hour"))
+        in_touched_cells = having_keys(stored.where(on_touched_days), touched, CELL)
         members = lacking_keys(in_touched_cells, current, key).unionByName(current)
         # The board goes first: until the flights are written, a replay still finds the cells
         # that their former versions were in.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightmarts.functions.times import date_of, seconds_between
-from flightmarts.operators.joins import lacking_keys, within_span
+from flightmarts.operators.joins import days_of, lacking_keys
 from flightmarts.session import run_together
 from flightmarts.sources.bus import with_dataset
 from flightmarts.storage.append_log import AppendLog
@@ -22,7 +22,7 @@ class FeedHealth(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self._seen = AppendLog(spark, f"{path}/seen", time_column="day")
+        self._seen = AppendLog(spark, f"{path}/seen", date_column="day")
         self._days = Table(spark, f"{path}/days")
         self._keys = Table(spark, f"{path}/keys")
 
@@ -62,7 +62,8 @@ class FeedHealth(StreamJob):
         entries = messages.drop("msg_key")
         self._seen.add(entries)
         days = (
-            within_span(self._seen.read(entries.schema), entries, "day")
+            self._seen.read(entries.schema)
+            .where(F.col("day").between(*days_of(entries, "day")))
             .groupBy("dataset", "day")
             .agg(F.count("*").alias("messages"), F.max("collected_at").alias("updated_at"))
         )

@@ -78,11 +78,11 @@ class PositionEnricher(StreamJob):
         self._lookups = lookups
         self._airports = airports
         self._log = AppendLog(
-            spark, f"{path}/enriched", time_column="report_date", partition_by=["report_date"]
+            spark, f"{path}/enriched", date_column="report_date", partition_by=["report_date"]
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(is_valid_position()).withColumn("report_date", date_of("collected_at"))
+        return stream.where(is_valid_position())
 
     def store(self, batch: DataFrame) -> None:
         enriched = enrich_positions(self._log.unseen(batch), self._lookups, self._airports)

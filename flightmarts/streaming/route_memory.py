@@ -11,9 +11,9 @@ from flightmarts.enrichment.routes import (
     sightings,
     trace,
 )
-from flightmarts.functions.times import hours, instant
+from flightmarts.functions.times import hours
 from flightmarts.operators.dedup import drop_copies
-from flightmarts.operators.joins import broadcast_if_small
+from flightmarts.operators.joins import broadcast_if_small, days_of
 from flightmarts.storage.scratch import cut_lineage
 from flightmarts.storage.table import Table
 from flightmarts.streaming.job import StreamJob
@@ -52,10 +52,13 @@ class RouteMemory(StreamJob):
 
     def _context(self, changed: DataFrame) -> DataFrame:
         """The stored sightings of every stay whose anchor can still hold at a change, or later."""
-        stored = self._traced.read()
         in_reach = changed.withColumn("since", F.col("since") - hours(ANCHOR_HOURS))
-        stay_starts = _earliest(_from(stored, in_reach), F.col("stay.collected_at"))
-        return _from(stored, stay_starts).select(*SIGHTING_COLUMNS)
+        stay_starts = _earliest(self._stored_from(in_reach), F.col("stay.collected_at"))
+        return self._stored_from(stay_starts).select(*SIGHTING_COLUMNS)
+
+    def _stored_from(self, starts: DataFrame) -> DataFrame:
+        first_day, _ = days_of(starts, "since")
+        return _from(self._traced.read_days(first_day), starts)
 
 
 def _earliest(rows: DataFrame, time: Column) -> DataFrame:
@@ -64,7 +67,5 @@ def _earliest(rows: DataFrame, time: Column) -> DataFrame:
 
 
 def _from(rows: DataFrame, starts: DataFrame) -> DataFrame:
-    """Each listed callsign's rows from its ``since`` on. The overall bound skips old files."""
-    time, earliest = F.col("collected_at"), starts.agg(F.min("since")).first()[0]
-    recent = rows.where(time >= instant(earliest)).join(starts, "callsign")
-    return recent.where(time >= F.col("since")).select(*rows.columns)
+    """Each listed callsign's rows from its ``since`` on."""
+    return rows.join(starts, "callsign").where("collected_at >= since").select(*rows.columns)

@@ -2,6 +2,7 @@
 
 import csv
 import json
+import re
 from datetime import date
 from types import SimpleNamespace
 
@@ -15,7 +16,7 @@ from flightmarts.storage.exports import write_csv, write_json_documents
 from flightmarts.storage.files import Journal
 from flightmarts.storage.scratch import shared_folder
 from flightmarts.storage.table import Table, Zone
-from tests.support import at, crashing_at_commit, data_files, raw_frame, raw_table, tuples
+from tests.support import at, crashing_at_commit, data_files, plan_of, raw_frame, raw_table, tuples
 
 SCHEMA = "key string, value int, collected_at timestamp_ntz"
 
@@ -71,6 +72,17 @@ def test_merge_keeps_the_preferred_row_and_rewrites_only_its_files(table, frame)
     assert untouched < set(stored.inputFiles())
 
 
+def test_reading_some_days_filters_on_a_date_that_parquet_can_skip_by(spark, tmp_path, frame):
+    Table(spark, str(tmp_path)).replace(frame(("unclustered", 1, at(30)), ("early", 1, at(0))))
+    table = Table(spark, str(tmp_path), cluster_by="collected_at")
+    table.upsert(frame(("inside", 1, at(47)), ("late", 1, at(48))), ["key", "collected_at"])
+
+    rows = table.read_days(date(2025, 3, 30), date(2025, 3, 30))
+
+    assert tuples(rows, "key") == [("inside",), ("unclustered",)]
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(_day,2025-03-30\)", plan_of(rows))
+
+
 def test_stored_rows_follow_a_change_of_columns(spark, table, frame):
     table.upsert(frame(("a", 1)), ["key"])
     wider = small_frame(spark, [("b", 2.5, True)], "key string, value double, flag boolean")
