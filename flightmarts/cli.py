@@ -33,16 +33,17 @@ from flightmarts.streaming.live_state import LiveFlights, LivePositions
 from flightmarts.streaming.positions import EmergencyAlerts, PositionEnricher, PositionSampler
 from flightmarts.streaming.route_memory import RouteMemory
 
+# Each streaming job's input table, its class, and the static tables that the class takes.
 STREAM_JOBS = {
-    "live-positions": ("position_reports", LivePositions),
-    "live-flights": ("flight_reports", LiveFlights),
-    "sampling": ("position_reports", PositionSampler),
-    "alerts": ("position_reports", EmergencyAlerts),
-    "enrichment": ("position_reports", PositionEnricher),
-    "routes": ("position_reports", RouteMemory),
-    "coverage": ("position_reports", SourceCoverage),
-    "delay-board": ("flight_reports", DelayBoard),
-    "feed-health": ("bus_messages", FeedHealth),
+    "live-positions": ("position_reports", LivePositions, ()),
+    "live-flights": ("flight_reports", LiveFlights, ()),
+    "sampling": ("position_reports", PositionSampler, ()),
+    "alerts": ("position_reports", EmergencyAlerts, ()),
+    "enrichment": ("position_reports", PositionEnricher, ("lookups", "airports")),
+    "routes": ("position_reports", RouteMemory, ("airports",)),
+    "coverage": ("position_reports", SourceCoverage, ()),
+    "delay-board": ("flight_reports", DelayBoard, ()),
+    "feed-health": ("bus_messages", FeedHealth, ()),
 }
 
 OPTIONS = {
@@ -82,13 +83,10 @@ def live_collector(spark: SparkSession, args: Namespace) -> None:
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Run one streaming job, by default until it has caught up."""
     views = Views.over(spark, args.raw)
-    table, job = STREAM_JOBS[args.job]
-    static_inputs = []
-    if job is PositionEnricher:
-        static_inputs = [views.lookups, views.silver["airports"]]
-    elif job is RouteMemory:
-        static_inputs = [views.silver["airports"]]
-    job(spark, args.out, *static_inputs).run(views.raw.stream(table), args.every).show()
+    table, job_type, needs = STREAM_JOBS[args.job]
+    static = {"lookups": views.lookups, "airports": views.silver["airports"]}
+    job = job_type(spark, args.out, **{name: static[name] for name in needs})
+    job.run(views.raw.stream(table), args.every).show()
 
 
 def land(spark: SparkSession, args: Namespace) -> None:
@@ -142,12 +140,16 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("flightmarts").setLevel(logging.INFO)
-    args.run(spark or build_session(args.master), args)
+    settings = dict(setting.split("=", 1) for setting in args.conf)
+    args.run(spark or build_session(args.master, settings), args)
 
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser("flightmarts", description="A flight-operations lakehouse on Spark.")
     parser.add_argument("--master", help="the Spark master, if spark-submit does not set it")
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="override a Spark setting"
+    )
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the named queries.")
     for run, options in COMMANDS.items():

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flightmarts.functions.columns import evaluated_once
 from flightmarts.functions.numbers import finite, plain_decimal
 from flightmarts.functions.times import parse_utc
 from flightmarts.silver.dataset import Dataset
@@ -17,7 +18,7 @@ class _StationReadings(Dataset):
     quarantine_reason = "invalid station/timestamp or temperature outside [-80, 60]"
 
     def parse(self, raw: DataFrame) -> DataFrame:
-        return raw.withColumn("_time", parse_utc(self.time_column))
+        return raw.withColumn("_time", evaluated_once(parse_utc(self.time_column)))
 
     def is_valid(self) -> Column:
         return (

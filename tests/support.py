@@ -2,6 +2,7 @@
 
 import math
 import os
+import time
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager, redirect_stdout
 from datetime import datetime, timedelta
@@ -55,7 +56,9 @@ def deliver(folder: Path, name: str, rows: pa.Table) -> None:
     """Add a file to a raw table, as a collector would."""
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, table / f"part-{len(list(table.iterdir()))}.parquet")
+    file = table / f"part-{len(list(table.iterdir()))}.parquet"
+    pq.write_table(rows, table / "_incomplete")
+    (table / "_incomplete").rename(file)
 
 
 def evaluate(
@@ -111,6 +114,14 @@ def forget_last_commit(progress: Path) -> None:
             file.unlink()
 
 
+def wait_for(file: Path, seconds: float = 120) -> None:
+    """Wait until a file exists."""
+    deadline = time.monotonic() + seconds
+    while not file.exists():
+        assert time.monotonic() < deadline, f"{file} did not appear"
+        time.sleep(0.05)
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
     with redirect_stdout(StringIO()) as text:

@@ -85,3 +85,12 @@ def test_the_command_line_runs_sql_over_a_lakes_marts(spark, tmp_path, capsys):
     Zone(spark, f"{tmp_path}/gold").table("delay_analysis").replace(mart)
     cli.main(["sql", "SELECT status FROM gold_delay_analysis", "--lake", str(tmp_path)], spark)
     assert "landed" in capsys.readouterr().out
+
+
+def test_the_command_line_lands_curates_and_streams(spark, tmp_path, awkward_dir, capsys):
+    landing, domains = f"{tmp_path}/landing", ["--domains", "weather"]
+    cli.main(["land", "--raw", awkward_dir, "--out", landing, "--hours", "1", *domains], spark)
+    cli.main(["curate", "--raw", landing, "--out", f"{tmp_path}/curated"], spark)
+    cli.main(["stream", "routes", "--raw", awkward_dir, "--out", f"{tmp_path}/routes"], spark)
+    assert Zone(spark, f"{tmp_path}/curated")["weather"].count() > 0
+    assert "times_seen" in capsys.readouterr().out

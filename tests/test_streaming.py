@@ -2,6 +2,7 @@
 
 import json
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -27,6 +28,7 @@ from tests.support import (
     raw_table,
     run_sql,
     tuples,
+    wait_for,
 )
 
 # By the result that states it: a job's input table, its class and the static tables it needs.
@@ -165,3 +167,19 @@ def test_coverage_keeps_its_state_across_restarts_and_closes_old_hours(spark, tm
     assert cover(("a", 26.5), (" A", 26.6), ("", 26.7), ("a", 40)) == {at(26): 1, at(40): 1}
     assert cover(("b", 26.1), ("a", 26.5), ("a", 60)) == {at(26): 2, at(40): 1, at(60): 1}
     assert cover(("c", 26.2), ("c", 40)) == {at(26): 2, at(40): 2, at(60): 1}
+
+
+def test_a_job_with_an_interval_keeps_going_until_it_is_stopped(spark, tmp_path):
+    job = EmergencyAlerts(spark, str(tmp_path / "job"))
+    stream = RawZone(spark, str(tmp_path)).stream("position_reports")
+    with ThreadPoolExecutor(1) as background:
+        running = background.submit(job.run, stream, "100 milliseconds")
+        try:
+            for seq in range(2):
+                report = {"seq": seq, "squawk": "7700"}
+                deliver(tmp_path, "position_reports", raw_table("position_reports", [report]))
+                wait_for(tmp_path / "job" / "progress" / "commits" / str(seq))
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert tuples(running.result(), "seq") == [(0,), (1,)]
