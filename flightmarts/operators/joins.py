@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightmarts.functions.times import date_of
@@ -20,12 +20,23 @@ def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -
     A larger one is joined by a shuffle, in which adaptive execution splits the skewed keys.
     """
     table = cut_lineage(table)
-    texts = [name for name, kind in table.dtypes if kind == "string"]
-    row_bytes = F.octet_length(F.concat_ws("", *texts)) + _BYTES_PER_VALUE * len(table.columns)
+    row_bytes = sum(_value_bytes(F.col(name), kind) for name, kind in table.dtypes)
     size = table.agg(F.sum(row_bytes)).first()[0] or 0
     return F.broadcast(table) if size <= max_bytes else table
 
 
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to an aggregate by the same keys, so that a hot key is spread over many tasks.
+
+    Adaptive execution splits a skewed key only if both sides come straight from a shuffle. It
+    would reuse the aggregate's partitioning instead, so the keys are restated to hide it.
+    """
+    restated = summary.withColumns({key: F.greatest(key, key) for key in keys})
+    return rows.join(restated, list(keys), how)
+
+
 def having_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs among the others; null equals null."""
     return _filter_by_keys(rows, others, keys, "left_semi")
@@ -46,6 +57,18 @@ def days_of(rows: DataFrame, time_column: str) -> tuple[date | None, date | None
     return tuple(rows.agg(F.min(day), F.max(day)).first())
 
 
+def _value_bytes(value: Column, kind: str) -> Column:
+    """A generous estimate of the memory that a value takes in a broadcast."""
+    if kind in ("string", "binary"):
+        content = F.octet_length(value)
+    elif kind.startswith(("array", "map", "struct")):
+        # A one-digit number and its comma are two characters of JSON and eight bytes of memory.
+        content = 4 * F.octet_length(F.to_json(value)).cast("bigint")
+    else:
+        content = F.lit(0)
+    return F.coalesce(content, F.lit(0)).cast("bigint") + _BYTES_PER_VALUE
+
+
 def _filter_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     wanted = others.select(*(F.col(key).alias(f"_other_{key}") for key in keys))
     return rows.join(wanted, [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys], how)

@@ -52,11 +52,15 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
+        """Create a UTF-8 file, as ``write_bytes`` does."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Create a file that appears complete or not at all, and never replaces another."""
         draft = f"_{uuid.uuid4().hex}.draft"
         stream = self._system.create(self._at(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.rename(draft, name)
