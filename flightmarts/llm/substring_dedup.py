@@ -75,7 +75,7 @@ def remove_repeats(
     versions = _versions(long_texts)
     copies = versions.where("is_copy").select(*KEY, F.lit(0).alias("start"), "end")
     repeats = _repeated_ranges(long_texts, versions, min_bytes, crowded_texts)
-    found = broadcast_if_small(stored(merged_spans(repeats.union(copies), KEY)))
+    found = stored(merged_spans(repeats.union(copies), KEY))
 
     judged = texts.join(found, KEY, "left").withColumn("spans", F.coalesce("spans", no_spans()))
     return judged.withColumn("bytes", F.col("text").cast("binary")).select(
