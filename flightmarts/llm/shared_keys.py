@@ -6,11 +6,11 @@ the shuffle packed into binary blocks, at about ten bytes each, rather than as r
 
 import math
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from flightmarts.llm.arrays import Ragged, changes, mix, over_runs
 from flightmarts.llm.tasks import Batches, Columns, gathered, map_groups, map_texts
@@ -18,6 +18,7 @@ from flightmarts.llm.tasks import Batches, Columns, gathered, map_groups, map_te
 KEYS_PER_BUCKET = 1 << 20
 
 _HELD_BYTES = 24 << 20
+_BLOCKS = "bucket int, keys binary, owners binary"
 
 
 def shared_keys(
@@ -32,18 +33,13 @@ def shared_keys(
     """
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(tasks, math.ceil(expected_keys / KEYS_PER_BUCKET))
-    blocks = map_texts(
-        texts,
-        lambda batch: _deal(*keys_of(batch), buckets),
-        "bucket int, keys binary, owners binary",
-    )
-    found = map_groups(blocks, "bucket", _find_shared, "owner bigint, keys array<bigint>")
-    keys = F.array_distinct(F.flatten(F.collect_list("keys")))
-    return found.groupBy("owner").agg(keys.alias("keys"))
+    by_key = map_texts(texts, lambda batch: _deal(*keys_of(batch), buckets), _BLOCKS)
+    by_owner = map_groups(by_key, "bucket", partial(_find_shared, buckets), _BLOCKS)
+    return map_groups(by_owner, "bucket", _list_per_owner, "owner bigint, keys array<bigint>")
 
 
 def _deal(row_owners: np.ndarray, rows: Ragged, buckets: int) -> Columns:
-    """One block per bucket.
+    """Send the entries of a batch to the buckets of their keys.
 
     A key goes to its own bucket once per batch, however common it is. If it repeats within the
     batch, all its entries also meet in a bucket salted by the batch, where they find each other.
@@ -58,34 +54,45 @@ def _deal(row_owners: np.ndarray, rows: Ragged, buckets: int) -> Columns:
     is_repeated[by_key[later | np.roll(later, -1)]] = True
 
     entries = np.concatenate([np.flatnonzero(is_first), np.flatnonzero(is_repeated)])
-    routes = np.concatenate([keys[is_first], mix(keys[is_repeated] + keys.sum())]) % buckets
-    by_route = np.argsort(routes.astype(np.min_scalar_type(buckets)), kind="stable")
-    entries, routes = entries[by_route], routes[by_route]
-    begins = changes(routes)
-    return {
-        "bucket": routes[begins].astype(np.int32),
-        "keys": Ragged.from_runs(keys[entries], begins).to_binary(),
-        "owners": Ragged.from_runs(owners[entries], begins).to_binary(),
-    }
+    routes = np.concatenate([keys[is_first], mix(keys[is_repeated] + keys.sum())])
+    return _blocks(keys[entries], owners[entries], routes, buckets)
 
 
-def _find_shared(batches: Batches) -> Iterator[Columns]:
-    """Work through a bucket in portions, carrying one entry per key from each to the next."""
+def _find_shared(buckets: int, batches: Batches) -> Iterator[Columns]:
+    """Send shared keys to their owners, carrying one entry per key from portion to portion."""
     keys = owners = np.zeros(0, np.int64)
     for portion in gathered(batches, _HELD_BYTES):
-        keys, owners = (
-            np.concatenate([held, *(Ragged.from_binary(b[name], "i8").values for b in portion)])
-            for held, name in ((keys, "keys"), (owners, "owners"))
-        )
+        keys, owners = _extended(keys, portion, "keys"), _extended(owners, portion, "owners")
         by_key = np.argsort(keys)
         keys, owners = keys[by_key], owners[by_key]
         begins = changes(keys)
-        shared = np.flatnonzero(over_runs(np.logical_or, changes(owners) & ~begins, begins))
-        shared = shared[np.argsort(owners[shared], kind="stable")]
-        shared = shared[changes(owners[shared], keys[shared])]
-        new_owner = changes(owners[shared])
-        yield {
-            "owner": owners[shared][new_owner],
-            "keys": Ragged.from_runs(keys[shared], new_owner).to_lists(),
-        }
+        shared = over_runs(np.logical_or, changes(owners) & ~begins, begins)
+        yield _blocks(keys[shared], owners[shared], mix(owners[shared]), buckets)
         keys, owners = keys[begins], owners[begins]
+
+
+def _list_per_owner(batches: Batches) -> Iterator[Columns]:
+    keys = owners = np.zeros(0, np.int64)
+    for portion in gathered(batches, _HELD_BYTES):
+        keys, owners = _extended(keys, portion, "keys"), _extended(owners, portion, "owners")
+        by_owner = np.argsort(owners)
+        begins = changes(owners[by_owner])
+        names, lists = owners[by_owner][begins], Ragged.from_runs(keys[by_owner], begins).distinct()
+        keys, owners = lists.values, lists.spread(names)
+    yield {"owner": names, "keys": lists.to_lists()}
+
+
+def _blocks(keys: np.ndarray, owners: np.ndarray, routes: np.ndarray, buckets: int) -> Columns:
+    """One block per bucket. Entries keep their order, so that runs of one owner compress."""
+    routes = (routes % buckets).astype(np.min_scalar_type(buckets))
+    by_route = np.argsort(routes, kind="stable")
+    begins = changes(routes[by_route])
+    return {
+        "bucket": routes[by_route][begins].astype(np.int32),
+        "keys": Ragged.from_runs(keys[by_route], begins).to_binary(),
+        "owners": Ragged.from_runs(owners[by_route], begins).to_binary(),
+    }
+
+
+def _extended(held: np.ndarray, blocks: list[pa.RecordBatch], name: str) -> np.ndarray:
+    return np.concatenate([held, *(Ragged.from_binary(rows[name], "i8").values for rows in blocks)])

@@ -58,9 +58,9 @@ def test_shared_keys_are_found_across_the_portions_of_a_bucket(monkeypatch):
         pa.record_batch([[np.int64(values).tobytes()] for values in block], ["keys", "owners"])
         for block in [([5, 6], [1, 1]), ([7, 6], [2, 1]), ([5, 8], [3, 3]), ([5], [4])]
     ]
-    found = map(pa.record_batch, shared_keys._find_shared(iter(blocks)))
-    pairs = {(row["owner"], *row["keys"]) for batch in found for row in batch.to_pylist()}
-    assert pairs == {(1, 5), (3, 5), (4, 5)}
+    found = map(pa.record_batch, shared_keys._find_shared(1, iter(blocks)))
+    (lists,) = map(pa.table, shared_keys._list_per_owner(found))
+    assert tuples(lists) == [(1, [5]), (3, [5]), (4, [5])]
 
 
 def test_components_of_a_shuffled_chain_a_hub_and_odd_links(spark):
