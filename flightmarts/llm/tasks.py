@@ -2,9 +2,9 @@
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache
 from io import BytesIO
 from pathlib import Path
+from weakref import WeakSet
 from zipfile import ZipFile
 
 import numpy as np
@@ -27,6 +27,8 @@ SLICE_BYTES = 2 << 20
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_contexts_with_library = WeakSet()
+
 
 def stored(rows: DataFrame) -> DataFrame:
     """Write the rows as a table in the shared folder, and continue from there.
@@ -122,11 +124,10 @@ def _as_batches(results: Iterable[Columns], layout: pa.Schema) -> Batches:
     return (pa.RecordBatch.from_pydict(columns, layout) for columns in results)
 
 
-@cache
 def _ship_library(spark: SparkSession) -> None:
     """Make the library importable in tasks, unless it was submitted as an archive already."""
-    package = Path(__file__).parents[1]
-    if not package.is_dir():
+    package, context = Path(__file__).parents[1], spark.sparkContext
+    if context in _contexts_with_library or not package.is_dir():
         return
     archive, name = BytesIO(), f"{package.name}-{uuid.uuid4().hex}.zip"
     with ZipFile(archive, "w") as entries:
@@ -134,4 +135,5 @@ def _ship_library(spark: SparkSession) -> None:
             entries.writestr(str(source.relative_to(package.parent)), source.read_bytes())
     folder = Folder(spark, new_workspace(spark))
     folder.write_bytes(name, archive.getvalue())
-    spark.sparkContext.addPyFile(f"{folder.path}/{name}")
+    context.addPyFile(f"{folder.path}/{name}")
+    _contexts_with_library.add(context)
