@@ -24,6 +24,9 @@ SIMILARITY_PERCENT = 80
 # The numbers of shared prefix shingles among which a document chooses.
 MATCH_CHOICES = (1, 2, 3, 4, 6, 8)
 
+# The 64-bit words of a bitmap in which each shared shingle of a set flips one bit.
+_BITMAP = [f"bits_{word}" for word in range(4)]
+
 
 def jaccard_components(
     documents: DataFrame, percent: int = SIMILARITY_PERCENT, shingle_words: int = SHINGLE_WORDS
@@ -60,22 +63,28 @@ def drop_near_duplicates(
 
 
 def adaptive_prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """The prefix entries (``token``, ``set_id``, ``size``, ``needs``, ``position``) of all sets.
+    """The prefix entries (``token``, ``position``) of all sets, each with a summary of its set.
 
-    Shingles that only one set has are the rarest. They fill the start of its prefix and get no
-    entry. ``needs`` is the number of matches for which the prefix was lengthened.
+    The ``private`` shingles, which only one set has, are the rarest. They fill the start of its
+    prefix and get no entry. ``needs`` is the number of matches that the prefix was lengthened for.
     """
     entries = sets.select("set_id", "size", F.explode("shingles").alias("token"))
     lists = entries.groupBy("token").agg((F.count("*") - 1).alias("partners")).where("partners > 0")
+    word, bit = F.pmod(F.shiftright("token", 6), len(_BITMAP)), F.expr("1L << int(token & 63)")
+    bitmap = [
+        F.bit_xor(F.when(word == number, bit).otherwise(0)).alias(name)
+        for number, name in enumerate(_BITMAP)
+    ]
     ranked = (
         join_summary(entries, lists, ["token"])
         .groupBy("set_id", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("partners", "token"))).alias("ranked"))
+        .agg(F.sort_array(F.collect_list(F.struct("partners", "token"))).alias("ranked"), *bitmap)
     )
     overlap = _divided_up(percent * F.col("size"), 100)
     plain = ranked.select(
         "set_id",
         "size",
+        *_BITMAP,
         "ranked.partners",
         F.col("ranked.token").alias("tokens"),
         (F.col("size") - F.size("ranked")).alias("private"),
@@ -89,7 +98,7 @@ def adaptive_prefixes(sets: DataFrame, percent: int) -> DataFrame:
     prefix = F.slice("tokens", 1, F.col("length") + F.col("needs") - 1)
     placed = chosen.select("*", F.posexplode(prefix).alias("place", "token"))
     position = (F.col("private") + F.col("place")).alias("position")
-    return placed.select("token", "set_id", "size", "needs", position)
+    return placed.select("token", position, "set_id", "size", "needs", "private", *_BITMAP)
 
 
 def _members(documents: DataFrame, percent: int, shingle_words: int) -> DataFrame:
@@ -131,10 +140,17 @@ def _cost(needs: int) -> Column:
 
 
 def _in_reach(percent: int, one: Column, other: Column) -> Column:
-    """Whether a shingle lies in the prefixes of both sets for the overlap that this pair needs."""
+    """Whether a shingle lies in the prefixes of both sets for the overlap that this pair needs.
+
+    A pair is out of reach altogether if it surely differs in too many shingles: the private ones
+    of both, and one for each bit in which their bitmaps differ (Sandes et al., 2020).
+    """
     overlap = _divided_up(percent * (one.size + other.size), 100 + percent)
     remaining = F.least(one.size - one.position, other.size - other.position)
-    return remaining + F.least(one.needs, other.needs) > overlap
+    in_prefixes = remaining + F.least(one.needs, other.needs) > overlap
+    flipped = sum(F.bit_count(one[word].bitwiseXOR(other[word])) for word in _BITMAP)
+    differing = one.private + other.private + flipped
+    return in_prefixes & (one.size + other.size - differing >= 2 * overlap)
 
 
 def _divided_up(value: Column, divisor: int) -> Column:
