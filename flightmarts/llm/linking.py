@@ -47,7 +47,8 @@ def link_sets(
         if all_meetings is None:
             break
         is_last = all_meetings <= 2 * probed_meetings
-        unsettled = entries.join(lists, "token")
+        # Read afresh from storage, a very long list can be split between the tasks of each join.
+        unsettled = stored(entries.join(lists, "token"))
         pairs = _candidates(unsettled, None if is_last else probes, percent, admits)
         classes = connected_components(_verified(pairs, sets, percent).union(classes))
         if is_last:
