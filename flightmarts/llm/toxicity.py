@@ -21,6 +21,10 @@ from flightmarts.operators.joins import broadcast_if_small
 # The first bytes of a word are features too, so that a new inflection of a known insult counts.
 STEM_BYTES = (4, 5, 6, 7, 8)
 
+# A feature must multiply the odds of a toxic text by this much. With many labels, common words
+# differ significantly too, through language or length, but they say next to nothing.
+MIN_ODDS_RATIO = 4
+
 # A word is a marker if at least this share of the labelled texts that have it are toxic.
 MARKER_PURITY = 0.9
 
@@ -152,7 +156,8 @@ def _telling_features(examples: DataFrame, settings: Settings) -> np.ndarray:
     toxic, share = F.col("toxic"), F.col("toxic") / F.col("texts")
     against = (F.col("texts") - toxic) * F.log(F.try_divide(1 - share, F.lit(1 - usual)))
     evidence = toxic * F.log(share / usual) + F.coalesce(against, F.lit(0))
-    telling = counts.where((toxic >= settings.min_texts) & (share >= usual))
+    raises_odds = share * (1 - usual) >= MIN_ODDS_RATIO * usual * (1 - share)
+    telling = counts.where((toxic >= settings.min_texts) & raises_odds)
     best = telling.orderBy(evidence.desc(), "feature").limit(settings.max_features)
     return np.array([row.feature for row in best.select("feature").collect()], np.int64)
 
