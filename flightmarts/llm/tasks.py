@@ -1,5 +1,6 @@
 """Running numpy code inside Spark tasks in bounded memory, and keeping intermediate tables."""
 
+import ctypes
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from io import BytesIO
@@ -25,6 +26,9 @@ Columns = dict[str, object]
 # The text that is worked on at once. Working arrays take some tens of times as much.
 SLICE_BYTES = 2 << 20
 
+# Just under four slices. By default, Spark would hand a task eight times as much at once.
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "7680k"
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _contexts_with_library = WeakSet()
@@ -49,7 +53,7 @@ def map_partitions(
     rows: DataFrame, step: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Stream each partition through ``step``, which yields arrays by column name."""
-    _ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     layout = to_arrow_schema(to_schema(schema))
     return rows.mapInArrow(lambda batches: _as_batches(step(batches), layout), schema)
 
@@ -65,7 +69,7 @@ def map_groups(
     rows: DataFrame, key: str, step: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Stream the rows of each value of ``key`` through ``step``."""
-    _ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     layout = to_arrow_schema(to_schema(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,11 +80,13 @@ def map_groups(
 
 def text_function(text: ColumnOrName, step: Callable[[pa.Array], pa.Array], kind: str) -> Column:
     """A column of type ``kind`` that ``step`` computes from slices of a text column."""
-    _ship_library(SparkSession.active())
+    _prepare(SparkSession.active())
 
     def run(texts: pa.Array) -> pa.Array:
         parts = [texts[cut] for cut in _cuts(texts, SLICE_BYTES)] or [texts]
-        return pa.concat_arrays([step(part) for part in parts])
+        results = pa.concat_arrays([step(part) for part in parts])
+        release_memory()
+        return results
 
     return F.arrow_udf(run, kind)(text)
 
@@ -110,6 +116,13 @@ def decoded(texts: pa.Array) -> list[str]:
     return [(raw or b"").decode(errors="replace") for raw in texts.cast("large_binary").to_pylist()]
 
 
+def release_memory() -> None:
+    """Return freed memory to the system. A reused worker would keep its peak for good."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def _cuts(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
     start = 0
@@ -121,7 +134,14 @@ def _cuts(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
 
 
 def _as_batches(results: Iterable[Columns], layout: pa.Schema) -> Batches:
-    return (pa.RecordBatch.from_pydict(columns, layout) for columns in results)
+    yield from (pa.RecordBatch.from_pydict(columns, layout) for columns in results)
+    release_memory()
+
+
+def _prepare(spark: SparkSession) -> None:
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    _ship_library(spark)
 
 
 def _ship_library(spark: SparkSession) -> None:

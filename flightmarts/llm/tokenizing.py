@@ -11,10 +11,10 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from flightmarts.llm.arrays import Ragged
-from flightmarts.llm.tasks import decoded
+from flightmarts.llm.tasks import decoded, release_memory
 
 # The more text is encoded at once, the more of its words repeat.
-ENCODED_BYTES = 6 << 20
+ENCODED_BYTES = 4 << 20
 
 REMEMBERED_BYTES = 32 << 20
 
@@ -50,6 +50,7 @@ class Encoding:
         """The ids of each whole text without special tokens, then the end id. Null is empty."""
         ids = _encoder(self).encode(texts)
         ended = np.insert(ids.values, ids.offsets[1:], self.end_id)
+        release_memory()
         return Ragged(ended, ids.offsets + np.arange(len(ids) + 1))
 
 
