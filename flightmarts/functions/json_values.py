@@ -7,7 +7,7 @@ asks for one. So an odd value never costs its neighbours, as it would under a ty
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightmarts.functions.columns import ColumnOrName, column
@@ -16,8 +16,17 @@ from flightmarts.functions.text import full_match
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "_end_of_document"
 
-# Plain decimals, and the exponent form in which Spark spells very large and small numbers.
-_WRITTEN_NUMBER = r"-?\d+(?:\.\d+(?:E-?\d+)?)?"
+_DECIMAL = r"-?\d+(?:\.\d+)?"
+
+
+def accepting_repeated_keys(rows: DataFrame) -> DataFrame:
+    """The same rows, in a session where the last of an object's repeated keys counts.
+
+    Such objects are well-formed, but by default one of them makes its whole variant null. Spark
+    has no option for this on the parsing functions, only on the session.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return rows
 
 
 def parse_object(
@@ -39,7 +48,13 @@ def parse_object(
 
 def parse_value(text: ColumnOrName) -> Column:
     """Any well-formed JSON value as a variant; null for other text."""
-    return parse_object(F.concat(F.lit('{"value":'), text, F.lit("}")), values=["value"])["value"]
+    wrapped = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
+
+    def head_if_alone(items: Column) -> Column:
+        is_alone = (F.size(items) == 2) & (as_text(F.get(items, 1)) == _END_MARK)
+        return F.when(is_alone, F.get(items, 0))
+
+    return F.transform(F.array(F.from_json(wrapped, "array<variant>", _STRICT)), head_if_alone)[0]
 
 
 def as_object(value: ColumnOrName, values: Iterable[str]) -> Column:
@@ -75,9 +90,9 @@ def as_whole_number(value: ColumnOrName, data_type: str = "int") -> Column:
 
 
 def as_numeric(value: ColumnOrName) -> Column:
-    """A text or value that is a JSON number or decimal text, else null."""
+    """A JSON number, or a string that is a plain decimal, else null."""
     text = as_text(value)
-    return F.when(full_match(text, _WRITTEN_NUMBER), text.cast("double"))
+    return F.when(full_match(text, _DECIMAL), text.cast("double")).otherwise(as_number(value))
 
 
 def as_boolean(value: ColumnOrName) -> Column:

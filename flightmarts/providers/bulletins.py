@@ -9,7 +9,8 @@ from flightmarts.functions.text import first_non_empty
 from flightmarts.functions.times import date_of
 from flightmarts.providers.responses import body_value, list_items, list_objects, of_feeds
 
-TAF_FIELDS = ("icaoId", "issueTime", "validTimeFrom", "validTimeTo", "rawTAF")
+TAF_TEXTS = ("icaoId", "issueTime", "rawTAF")
+TAF_NUMBERS = ("validTimeFrom", "validTimeTo")
 
 # The fields that may hold each column of a notice; the feed has changed its names over time.
 NOTICE_FIELDS = {
@@ -20,14 +21,15 @@ NOTICE_FIELDS = {
     "valid_to": ("validTo", "endDate"),
 }
 
-FUEL_FIELDS = ("date", "region", "currency", "price_per_litre", "price")
+FUEL_TEXTS = ("date", "region", "currency")
+FUEL_NUMBERS = ("price_per_litre", "price")
 DEFAULT_FUEL_REGION = "EU"
 DEFAULT_CURRENCY = "EUR"
 
 
 def terminal_forecasts(payloads: DataFrame) -> DataFrame:
     """Feed ``taf`` in the fields of the bus's terminal forecasts."""
-    forecasts = list_objects(of_feeds(payloads, "taf"), None, TAF_FIELDS)
+    forecasts = list_objects(of_feeds(payloads, "taf"), None, TAF_TEXTS, TAF_NUMBERS)
     return forecasts.where(F.col("item.icaoId") != "").select(
         "payload_id",
         "item_no",
@@ -62,7 +64,7 @@ def fuel_quotes(payloads: DataFrame) -> DataFrame:
     """Feed ``fuel`` in the fields of the bus's fuel prices. An undated price is that day's."""
     price_date = first_non_empty("item.date", date_of("collected_at").cast("string"))
     price = F.coalesce(as_numeric("item.price_per_litre"), as_numeric("item.price"))
-    quotes = list_objects(of_feeds(payloads, "fuel"), "data", FUEL_FIELDS)
+    quotes = list_objects(of_feeds(payloads, "fuel"), "data", FUEL_TEXTS, FUEL_NUMBERS)
     return quotes.where("item IS NOT NULL").select(
         "payload_id",
         "item_no",

@@ -40,6 +40,7 @@ def airport_list(payloads: DataFrame, codes: CodeLists) -> DataFrame:
         plain_decimal(field("fields", 7)).alias("latitude"),
         plain_decimal(field("fields", 8)).alias("longitude"),
         plain_decimal(field("fields", 9)).try_cast("bigint").alias("altitude_ft"),
+        "collected_at",
     )
 
 
@@ -53,6 +54,7 @@ def route_list(payloads: DataFrame, airports: DataFrame) -> DataFrame:
         normalised(field("fields", 5)).alias("destination"),
         F.coalesce(small_count(strip(field("fields", 8))), F.lit(0)).alias("stops"),
         strip(field("fields", 9)).alias("equipment"),
+        "collected_at",
     )
     known = _known_codes(airports)
     resolved = routes
@@ -70,6 +72,7 @@ def _lines(payloads: DataFrame, feed: str, field_count: int) -> DataFrame:
         "payload_id",
         (F.col("item_no") + 1).alias("line_no"),
         evaluated_once(split_fields("item")).alias("fields"),
+        "collected_at",
     )
     return lines.where(F.size("fields") >= field_count)
 

@@ -18,6 +18,13 @@ from flightmarts.storage.table import Table
 
 def monthly_passengers(payloads: DataFrame) -> DataFrame:
     """The most recently fetched count per month and airport. Totals and gaps are skipped."""
+    newest = [F.desc("fetched_at"), F.desc("payload_id"), F.desc("cell")]
+    latest = keep_first(passenger_cells(payloads), ["report_month", "airport_icao"], newest)
+    return latest.drop("payload_id", "cell")
+
+
+def passenger_cells(payloads: DataFrame) -> DataFrame:
+    """Every cell that counts the passengers of one airport in one month."""
     parsed = evaluated_once(parse_object("body", values=["id", "size", "dimension", "value"]))
     cubes = (
         of_feeds(payloads, "cube")
@@ -42,9 +49,7 @@ def monthly_passengers(payloads: DataFrame) -> DataFrame:
             "cell",
         )
     )
-    usable = cells.dropna().where(full_match("airport_icao", "[A-Z0-9]{4}"))
-    newest = [F.desc("fetched_at"), F.desc("payload_id"), F.desc("cell")]
-    return keep_first(usable, ["report_month", "airport_icao"], newest).drop("payload_id", "cell")
+    return cells.dropna().where(full_match("airport_icao", "[A-Z0-9]{4}"))
 
 
 def store_benchmark(passengers: DataFrame, table: Table) -> DataFrame:

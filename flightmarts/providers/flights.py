@@ -10,14 +10,14 @@ from flightmarts.functions.times import from_epoch_seconds, parse_timetable_time
 from flightmarts.providers.responses import iata_to_icao, list_objects, of_feeds
 
 MOVEMENT_FEEDS = ("movements", "departures", "arrivals")
-MOVEMENT_FIELDS = "icao24 callsign firstSeen lastSeen estDepartureAirport estArrivalAirport".split()
+MOVEMENT_FIELDS = ("icao24", "callsign", "estDepartureAirport", "estArrivalAirport")
+CONTACT_FIELDS = ("firstSeen", "lastSeen")
 
 SCHEDULE_FEED = "schedules"
 DELAY_FIELDS = ("arr_delayed", "dep_delayed", "delayed")
 SCHEDULE_FIELDS = (
     *"flight_icao flight_iata dep_icao arr_icao arr_iata status".split(),
     *"dep_time_utc arr_time_utc dep_time arr_time dep_actual_utc arr_actual_utc".split(),
-    *DELAY_FIELDS,
 )
 
 # The timetable provider's statuses in the lake's words; any other means "scheduled".
@@ -43,7 +43,8 @@ def movement_reports(payloads: DataFrame) -> DataFrame:
 
     address, arrival = F.col("item.icao24"), end("estArrivalAirport", "arrivals")
     first_contact = F.coalesce(seen("firstSeen"), seen("lastSeen"), F.lit(0))
-    movements = list_objects(of_feeds(payloads, *MOVEMENT_FEEDS), None, MOVEMENT_FIELDS)
+    responses = of_feeds(payloads, *MOVEMENT_FEEDS)
+    movements = list_objects(responses, None, MOVEMENT_FIELDS, CONTACT_FIELDS)
     return movements.where(address != "").select(
         "payload_id",
         "item_no",
@@ -69,7 +70,8 @@ def schedule_reports(payloads: DataFrame, airports: DataFrame) -> DataFrame:
 
     delays = (as_numeric(f"item.{field}") for field in DELAY_FIELDS)
     status = label_of(F.lower(strip("item.status")), SCHEDULE_STATUSES)
-    entries = list_objects(of_feeds(payloads, SCHEDULE_FEED), "response", SCHEDULE_FIELDS).select(
+    responses = of_feeds(payloads, SCHEDULE_FEED)
+    entries = list_objects(responses, "response", SCHEDULE_FIELDS, DELAY_FIELDS).select(
         "payload_id",
         "item_no",
         strip(text("flight_icao", "flight_iata")).alias("callsign"),

@@ -16,9 +16,8 @@ FEET_PER_MINUTE_PER_METRE_PER_SECOND = 196.85
 COVERED_LATITUDES = (35, 62)
 COVERED_LONGITUDES = (-12, 32)
 
-ADSB_FIELDS = (
-    "hex flight r t category lat lon alt_baro alt_geom gs track true_heading baro_rate"
-).split()
+ADSB_TEXTS = "hex flight r t category".split()
+ADSB_VALUES = "lat lon alt_baro alt_geom gs track true_heading baro_rate ground".split()
 
 # The places of the values that are used in a state vector.
 STATE_VECTOR_PLACES = {
@@ -45,7 +44,7 @@ def adsb_positions(payloads: DataFrame) -> DataFrame:
     def or_else(field: str, fallback: str) -> Column:
         return F.coalesce(F.nullifzero(number(field)), number(fallback))
 
-    aircraft = list_objects(of_feeds(payloads, "adsb"), "ac", ADSB_FIELDS, ["ground"]).select(
+    aircraft = list_objects(of_feeds(payloads, "adsb"), "ac", ADSB_TEXTS, ADSB_VALUES).select(
         "payload_id",
         "item_no",
         F.upper("item.hex").alias("icao24"),

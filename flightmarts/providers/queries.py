@@ -28,13 +28,13 @@ def position_provider_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def observation_normalise(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both weather providers' observations under one metric schema."""
-    return weather.observations(_payloads(spark, data_dir))
+    return weather.observations(_payloads(spark, data_dir)).drop("collected_at")
 
 
 def forecast_unnest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast responses as labelled rows for now and the next 24 hours."""
     raw = RawZone(spark, data_dir)
-    return weather.forecasts(raw.table("provider_payloads"), raw.code_lists)
+    return weather.forecasts(raw.table("provider_payloads"), raw.code_lists).drop("collected_at")
 
 
 def movement_normalise(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,14 +58,14 @@ def airport_file_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import and store the downloaded airports of the home region."""
     raw = RawZone(spark, data_dir)
     airports = csv_files.airport_list(raw.table("provider_payloads"), raw.code_lists)
-    return new_zone(spark).table("airport_list").replace(airports)
+    return new_zone(spark).table("airport_list").replace(airports.drop("collected_at"))
 
 
 def route_file_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import and store the downloaded routes that touch a known airport."""
     views = Views.over(spark, data_dir)
     routes = csv_files.route_list(views.raw.table("provider_payloads"), views.silver["airports"])
-    return new_zone(spark).table("route_list").replace(routes)
+    return new_zone(spark).table("route_list").replace(routes.drop("collected_at"))
 
 
 def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:

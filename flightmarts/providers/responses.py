@@ -5,14 +5,19 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightmarts.functions.json_values import as_objects, parse_object, parse_value
+from flightmarts.functions.json_values import (
+    accepting_repeated_keys,
+    as_objects,
+    parse_object,
+    parse_value,
+)
 
 ENVELOPE = ("payload_id", "feed", "subject", "collected_at")
 
 
 def of_feeds(payloads: DataFrame, *feeds: str) -> DataFrame:
-    """The responses of the named feeds."""
-    return payloads.where(F.col("feed").isin(*feeds))
+    """The responses of the named feeds, ready to be parsed."""
+    return accepting_repeated_keys(payloads).where(F.col("feed").isin(*feeds))
 
 
 def body_value(field: str | None = None) -> Column:

@@ -14,6 +14,7 @@ from flightmarts.functions.json_values import (
     is_given,
     parse_object,
 )
+from flightmarts.functions.numbers import plain_decimal
 from flightmarts.functions.text import label_of, non_empty
 from flightmarts.functions.times import from_epoch_seconds, hours, parse_minute_time, parse_utc
 from flightmarts.providers.responses import list_items, list_objects, of_feeds
@@ -22,7 +23,8 @@ from flightmarts.sources.code_lists import CodeLists
 METRES_PER_SECOND_PER_KNOT = 0.514444
 METRES_PER_MILE = 1609.344
 
-METAR_FIELDS = "icaoId reportTime obsTime lat temp wspd altim visib fltCat cover".split()
+METAR_TEXTS = ("icaoId", "reportTime", "lat", "fltCat", "cover")
+METAR_NUMBERS = ("obsTime", "temp", "wspd", "altim", "visib")
 FORECAST_FIELDS = ("time", "temperature_2m", "precipitation", "wind_speed_10m", "weather_code")
 
 # How far before and after its collection an hourly forecast is kept, in hours.
@@ -72,6 +74,7 @@ def forecasts(payloads: DataFrame, codes: CodeLists) -> DataFrame:
         as_number("item.wind_speed_10m").alias("wind_speed_ms"),
         code.alias("weather_code"),
         F.coalesce(condition, F.lit("Unknown")).alias("weather_condition"),
+        "collected_at",
     )
 
 
@@ -81,9 +84,10 @@ def _airport_reports(payloads: DataFrame) -> DataFrame:
         from_epoch_seconds(as_numeric("item.obsTime"))
     )
     # "6+" means at least six miles.
-    miles = as_numeric(F.translate("item.visib", "+", ""))
+    at_least = plain_decimal(F.translate(as_text("item.visib"), "+", ""))
+    miles = F.coalesce(at_least, as_number("item.visib"))
     condition = F.coalesce(non_empty("item.fltCat"), F.col("item.cover"))
-    reports = list_objects(of_feeds(payloads, "metar"), None, METAR_FIELDS)
+    reports = list_objects(of_feeds(payloads, "metar"), None, METAR_TEXTS, METAR_NUMBERS)
     return reports.where((station != "") & is_given("item.lat")).select(
         "payload_id",
         "item_no",
@@ -96,11 +100,12 @@ def _airport_reports(payloads: DataFrame) -> DataFrame:
         F.bround(as_numeric("item.wspd") * METRES_PER_SECOND_PER_KNOT, 2).alias("wind_speed_ms"),
         F.rint(miles * METRES_PER_MILE).alias("visibility_m"),
         condition.alias("weather_condition"),
+        "collected_at",
     )
 
 
 def _city_readings(payloads: DataFrame) -> DataFrame:
-    parsed = parse_object("body", texts=["dt", "visibility"], values=["main", "wind", "weather"])
+    parsed = parse_object("body", values=["dt", "visibility", "main", "wind", "weather"])
     readings = of_feeds(payloads, "city_weather").withColumn("item", evaluated_once(parsed))
     return readings.where(is_given("item.dt")).select(
         "payload_id",
@@ -114,6 +119,7 @@ def _city_readings(payloads: DataFrame) -> DataFrame:
         as_numeric(_at("item.wind", "$.speed")).alias("wind_speed_ms"),
         as_numeric("item.visibility").alias("visibility_m"),
         as_text(_at("item.weather", "$[0].main")).alias("weather_condition"),
+        "collected_at",
     )
 
 

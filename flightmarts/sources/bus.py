@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightmarts.functions.columns import evaluated_once, first_label
-from flightmarts.functions.json_values import as_type, parse_object
+from flightmarts.functions.json_values import accepting_repeated_keys, as_type, parse_object
 from flightmarts.functions.text import label_of, non_empty
 from flightmarts.operators.conform import to_schema
 from flightmarts.sources.schemas import BUS_RECORDS
@@ -52,7 +52,8 @@ def with_dataset(messages: DataFrame) -> DataFrame:
     dataset = F.coalesce(*shared, label_of(topic, RETIRED_TOPICS), topic)
     parsed = parse_object("payload", texts=["_kind"], values=["raw_taf", "is_forecast"])
     return (
-        messages.withColumn("_header", evaluated_once(parsed))
+        accepting_repeated_keys(messages)
+        .withColumn("_header", evaluated_once(parsed))
         .withColumn("dataset", F.when(header.isNotNull() & (topic != BOOKKEEPING_TOPIC), dataset))
         .drop("_header")
     )
@@ -64,7 +65,7 @@ def with_record(messages: DataFrame, schema: str, also: Sequence[str] = ()) -> D
     texts = [field.name for field in fields if field.dataType.typeName() == "string"]
     values = [name for name in fields.names if name not in texts]
     record = parse_object("payload", texts=[*texts, *also], values=values)
-    return messages.withColumn("record", evaluated_once(record))
+    return accepting_repeated_keys(messages).withColumn("record", evaluated_once(record))
 
 
 def record_fields(schema: str) -> list[Column]:
