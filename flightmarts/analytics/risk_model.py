@@ -28,9 +28,6 @@ log = logging.getLogger(__name__)
 HOLDOUT_DAYS = 7
 WEATHER_MAX_AGE = timedelta(hours=3)
 
-# With fewer examples of either outcome, a regression would learn noise, and none is fitted.
-MIN_EXAMPLES_PER_OUTCOME = 50
-
 HASHED_FEATURES = 1 << 14
 MAX_ITERATIONS = 20
 PRIOR_PRECISION = 10
@@ -72,7 +69,7 @@ def features(fact_flights: DataFrame, weather: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class RiskModel:
-    """The training share of late flights and, given enough of them, a logistic regression."""
+    """The training share of late flights and, if both outcomes occur, a logistic regression."""
 
     late_share: float
     regression: LogisticRegressionModel | None
@@ -84,7 +81,8 @@ class RiskModel:
             "label", F.col("was_late").cast("double")
         )
         count, late = labelled.agg(F.count("*"), F.count_if("was_late")).first()
-        if min(late, count - late) < MIN_EXAMPLES_PER_OUTCOME:
+        if late in (0, count):
+            log.warning("%d of %d training flights were late, so the risk is constant", late, count)
             return cls(late / count if count else 0.5, None)
         # Unscaled indicators under this penalty shrink rare codes towards the average.
         estimator = LogisticRegression(

@@ -1,8 +1,6 @@
 """Cleaning and matching of codes and free text."""
 
 from collections.abc import Iterable, Mapping
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,6 +21,11 @@ def normalised(code: ColumnOrName) -> Column:
     return F.upper(strip(code))
 
 
+def first_word(text: ColumnOrName) -> Column:
+    """The first run of characters that are not white space, or null."""
+    return non_empty(F.regexp_extract(text, f"[^{_WHITE_SPACE}]+", 0))
+
+
 def non_empty(text: ColumnOrName) -> Column:
     """The text, or null where it is empty."""
     return F.when(column(text) != "", column(text))
@@ -40,7 +43,8 @@ def full_match(text: ColumnOrName, pattern: str) -> Column:
 
 def contains_any(text: ColumnOrName, fragments: Iterable[str]) -> Column:
     """Whether the text literally contains one of the fragments."""
-    return reduce(or_, (column(text).contains(fragment) for fragment in fragments), F.lit(False))
+    listed = F.lit(list(fragments)).cast("array<string>")
+    return F.exists(listed, lambda fragment: column(text).contains(fragment))
 
 
 def label_of(code: ColumnOrName, labels: Mapping[str, str | None]) -> Column:

@@ -6,8 +6,6 @@ from typing import Self
 
 from pyspark.sql import DataFrame
 
-MAX_CODES = 50_000
-
 
 @dataclass(frozen=True)
 class CodeLists:
@@ -17,13 +15,8 @@ class CodeLists:
 
     @classmethod
     def load(cls, table: DataFrame) -> Self:
-        """Read the lists, which become constants of the rules.
-
-        They are configuration, so a table far beyond what anyone keeps by hand is refused.
-        """
-        entries = table.select("list_name", "code", "meaning").limit(MAX_CODES + 1).collect()
-        if len(entries) > MAX_CODES:
-            raise ValueError(f"the code lists hold more than {MAX_CODES} rule parameters")
+        """Read the lists. They are configuration, which does not grow with the data."""
+        entries = table.select("list_name", "code", "meaning").collect()
         lists: dict[str, dict[str, str | None]] = {}
         for list_name, code, meaning in sorted(entries, key=lambda entry: entry[:2]):
             lists.setdefault(list_name, {})[code] = meaning

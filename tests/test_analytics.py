@@ -101,6 +101,23 @@ def test_a_stored_risk_model_scores_alone_even_unseen_codes(spark, awkward_dir,
     assert loaded.score(strangers).dropna(subset="late_probability").count() == examples.count()
 
 
+def test_two_flights_are_fitted_and_a_single_outcome_is_reported(spark, caplog):
+    usual = {"departure_icao": "EAAA", "scheduled_departure": "2025-03-29T12:00:00"}
+    rows = [
+        usual | {"flight_id": airline, "airline_icao": airline, "delay_minutes": delay}
+        for airline, delay in (("LAT", 90.0), ("PUN", 0.0))
+    ]
+    flights = Flights().current(raw_frame(spark, "flight_reports", rows))
+    no_weather = Weather().current(raw_frame(spark, "weather_reports", []))
+    examples = cut_lineage(risk_model.features(flights, no_weather))
+
+    risks = dict(tuples(RiskModel.fit(examples).score(examples), "flight_id", "late_probability"))
+
+    assert risks["LAT"] > risks["PUN"] and not caplog.records
+    assert RiskModel.fit(examples.where("was_late")) == RiskModel(1.0, None)
+    assert "constant" in caplog.text
+
+
 def test_a_flights_own_outcome_and_the_future_are_no_features(spark):
     def described(*others, **own):
         usual = {"registration": "Q-A", "departure_icao": "EAAA", "arrival_icao": "EBBB"}

@@ -6,10 +6,11 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from flightmarts.enrichment.lookups import operator_lookup
 from flightmarts.operators.conform import empty_frame, small_frame
 from flightmarts.providers import bulletins
 from flightmarts.providers.cubes import monthly_passengers, store_benchmark
-from flightmarts.sources import code_lists, kafka
+from flightmarts.sources import kafka
 from flightmarts.sources.code_lists import CodeLists
 from flightmarts.sources.raw import RawZone
 from flightmarts.sources.schemas import RAW_TABLES
@@ -30,11 +31,17 @@ def test_a_missing_table_is_empty_but_a_missing_folder_is_an_error(spark, tmp_pa
         RawZone(spark, str(tmp_path / "mistyped"))
 
 
-def test_oversized_code_lists_are_refused_and_not_cut(spark, monkeypatch):
-    monkeypatch.setattr(code_lists, "MAX_CODES", 2)
-    table = raw_frame(spark, "code_lists", [{"list_name": "a", "code": code} for code in "xyz"])
-    with pytest.raises(ValueError, match="rule parameters"):
-        CodeLists.load(table)
+def test_long_code_lists_are_used_whole(spark):
+    hints = [{"list_name": "operator_hint_cargo", "code": f"hint{n}."} for n in range(5000)]
+    others = [{"list_name": "airline_callsign", "code": str(n)} for n in range(50_000)]
+    codes = CodeLists.load(raw_frame(spark, "code_lists", hints + others))
+    names = {"AAA": "Air Hint4999.", "BBB": "Air Hint5000."}
+    register = [{"line_no": 1, "icao": code, "operator_name": names[code]} for code in names]
+    operators = operator_lookup(raw_frame(spark, "operator_records", register), codes)
+    assert tuples(operators, "operator_name", "operator_category") == [
+        ("Air Hint4999.", "cargo"),
+        ("Air Hint5000.", "passenger"),
+    ]
 
 
 def test_kafka_records_get_unique_sequence_numbers_in_offset_order(spark):
