@@ -142,4 +142,4 @@ def country_punctuality(airport_metrics: DataFrame) -> DataFrame:
 def active_notices(notices: DataFrame, now: Moment) -> DataFrame:
     """The notices in force. An unknown start or an open end such as PERM never hides one."""
     is_in_force = instant(now).between(F.col("valid_from"), F.col("valid_to"))
-    return notices.where(~is_in_force.eqNullSafe(False))
+    return notices.where(~is_in_force.eqNullSafe(False)).drop("seq")

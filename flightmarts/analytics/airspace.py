@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from flightmarts.enrichment.lookups import AircraftLookups
 from flightmarts.enrichment.positions import enrich_positions
 from flightmarts.functions.columns import first_label
-from flightmarts.functions.text import non_empty
+from flightmarts.functions.text import first_word, non_empty
 from flightmarts.functions.times import date_of, instant
 from flightmarts.operators.ordered import OrderedGroups, row_number
 
@@ -122,7 +122,7 @@ def profiles(live: DataFrame, lookups: AircraftLookups, airports: DataFrame) ->
     return enrich_positions(live, lookups, airports).select(
         "icao24", "callsign", "registration", "aircraft_type", "type_name", "wake_category",
         "operator_name", "operator_country", "aircraft_class", "emitter_class", "route",
-        "co2_kg_per_hour",
+        "co2_kg_per_hour", first_word("type_name").alias("manufacturer"),
     )
 
 

@@ -13,6 +13,7 @@ from flightmarts.analytics import (
     insights,
     network,
     stations,
+    tracks,
     weather,
 )
 from flightmarts.analytics.risk_model import features, train_and_score
@@ -213,6 +214,12 @@ def live_aircraft_profiles(
     return airspace.profiles(live, views.lookups, views.silver["airports"])
 
 
+def flight_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The position history cut into tracks, each with its distances and carbon dioxide."""
+    raw = RawZone(spark, data_dir)
+    return tracks.flight_tracks(raw.table("position_reports"), raw.table("aircraft_types"))
+
+
 def aircraft_search(
     spark: SparkSession, data_dir: str, terms: Iterable[str] = EXAMPLE_SEARCHES
 ) -> DataFrame:

@@ -1,19 +1,40 @@
 """Rewriting many small Bronze files as a few large ones of one schema."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flightmarts.functions.times import date_of
 from flightmarts.sources.drifting import read_drifting
+from flightmarts.storage.files import Folder
 from flightmarts.storage.table import Table
 
 
-def compact(spark: SparkSession, source: str, target: str, schema: StructType | str) -> DataFrame:
+def compact(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    schema: StructType | str,
+    days: Sequence[date] = (),
+) -> DataFrame:
     """Copy all rows under ``source`` into a table at ``target``, by ``ingestion_day``.
 
     The source files may have drifted from the declared schema, which must include
     ``collected_at``. They are left as they are. Days are replaced whole, so a second run adds no
     row, and days that have since been retired from the source stay in the table.
+
+    With ``days``, only those are compacted. The source must then have a folder per day whose name
+    ends in the date, and no other folder is listed or opened.
     """
-    rows = read_drifting(spark, source, schema).withColumn("ingestion_day", date_of("collected_at"))
+    folders = None
+    if days:
+        dates = tuple(map(str, days))
+        folders = [name for name in Folder(spark, source).names() if name.endswith(dates)]
+    rows = read_drifting(spark, source, schema, folders)
+    rows = rows.withColumn("ingestion_day", date_of("collected_at"))
+    if days:
+        rows = rows.where(F.col("ingestion_day").isin(list(days)))
     return Table(spark, target, partition_by="ingestion_day").overwrite_dates(rows)

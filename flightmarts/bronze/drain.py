@@ -1,5 +1,8 @@
 """Draining the message bus into one Bronze dataset per kind of record."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,9 +49,11 @@ class BusArchive:
         # A folder name cannot be empty, so a topic without a name comes back as a null dataset.
         return stored.withColumn("dataset", F.coalesce("dataset", "topic"))
 
-    def dataset(self, name: str) -> DataFrame:
-        """The stored messages of one dataset."""
-        return AppendLog(self._spark, self._folder_of(name)).read(MESSAGE_SCHEMA)
+    def dataset(self, name: str, days: Sequence[date] | None = None) -> DataFrame:
+        """The stored messages of one dataset, optionally only those collected on some days."""
+        day = "ingestion_date"
+        log = AppendLog(self._spark, self._folder_of(name), date_column=day, partition_by=[day])
+        return log.read(MESSAGE_SCHEMA) if days is None else log.read_days(MESSAGE_SCHEMA, days)
 
     def stream(self, name: str) -> DataFrame:
         """The stored messages of one dataset as a stream, even before it has any."""

@@ -4,6 +4,7 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,26 +13,28 @@ from flightmarts.catalog import named_queries
 from flightmarts.curated.domains import DOMAINS
 from flightmarts.curated.landing import LOOKBACK_HOURS, export_recent
 from flightmarts.curated.zone import run_curation
-from flightmarts.marts.gold import register_marts
-from flightmarts.plans.batch_run import BatchRun
+from flightmarts.plans.batch_run import FullBatchRun
 from flightmarts.plans.lake_cycle import LakeCycle
 from flightmarts.plans.live_collector import LiveCollector
 from flightmarts.plans.views import Views
+from flightmarts.serving.bundle import export_bundle, stored_datasets
 from flightmarts.serving.copy import to_plain_types
-from flightmarts.serving.queries import web_bundle_export
+from flightmarts.serving.explorer import offer_tables
+from flightmarts.serving.mirrors import Target
 from flightmarts.serving.workbench import read_only_sql
 from flightmarts.session import build_session
 from flightmarts.sources.kafka import read_bus, write_bus
 from flightmarts.sources.raw import RawZone
 from flightmarts.storage.exports import write_csv
-from flightmarts.storage.files import to_json
-from flightmarts.storage.table import Zone
+from flightmarts.storage.files import to_json, utc_now
+from flightmarts.storage.lake import Lake
 from flightmarts.streaming.coverage import SourceCoverage
 from flightmarts.streaming.delay_board import DelayBoard
 from flightmarts.streaming.feed_health import FeedHealth
 from flightmarts.streaming.live_state import LiveFlights, LivePositions
 from flightmarts.streaming.positions import EmergencyAlerts, PositionEnricher, PositionSampler
 from flightmarts.streaming.route_memory import RouteMemory
+from flightmarts.streaming.route_tracker import RouteTracker
 
 # Each streaming job's input table, its class, and the static tables that the class takes.
 STREAM_JOBS = {
@@ -41,6 +44,7 @@ STREAM_JOBS = {
     "alerts": ("position_reports", EmergencyAlerts, ()),
     "enrichment": ("position_reports", PositionEnricher, ("lookups", "airports")),
     "routes": ("position_reports", RouteMemory, ("airports",)),
+    "live-routes": ("position_reports", RouteTracker, ("lookups", "airports")),
     "coverage": ("position_reports", SourceCoverage, ()),
     "delay-board": ("flight_reports", DelayBoard, ()),
     "feed-health": ("bus_messages", FeedHealth, ()),
@@ -55,6 +59,9 @@ OPTIONS = {
     "--kafka": {"metavar": "SERVERS", "help": "use the bus on these Kafka brokers"},
     "--domains": {"nargs": "+", "choices": list(DOMAINS), "default": list(DOMAINS)},
     "--hours": {"type": float, "default": LOOKBACK_HOURS, "help": "how far to look back"},
+    "--days": {"nargs": "+", "type": date.fromisoformat, "default": [], "help": "only these dates"},
+    "--strict": {"action": "store_true", "help": "publish nothing while a data check fails"},
+    "--mirror": {"action": "append", "default": [], "help": "a further serving copy's folder"},
     "job": {"choices": list(STREAM_JOBS)},
     "name": {"help": "the name of a query, as shown by 'list'"},
     "text": {"help": "one SELECT statement"},
@@ -64,12 +71,14 @@ OPTIONS = {
 def lake_cycle(spark: SparkSession, args: Namespace) -> None:
     """Run one cycle from the bus to the serving copy."""
     messages = read_bus(spark, _brokers(args)) if args.kafka else None
-    print(to_json(LakeCycle(RawZone(spark, args.raw), args.lake).run(messages)))
+    mirrors = [Target(path, path, strict=args.strict) for path in args.mirror]
+    lake = LakeCycle(RawZone(spark, args.raw), args.lake, args.strict, mirrors)
+    print(to_json(lake.run(messages)))
 
 
 def batch_run(spark: SparkSession, args: Namespace) -> None:
-    """Turn new provider responses into the daily punctuality report."""
-    print(to_json(BatchRun(RawZone(spark, args.raw), args.lake).run()))
+    """Turn the new responses of all providers into Silver tables, dimensions and marts."""
+    print(to_json(FullBatchRun(RawZone(spark, args.raw), args.lake).run()))
 
 
 def live_collector(spark: SparkSession, args: Namespace) -> None:
@@ -100,8 +109,9 @@ def curate(spark: SparkSession, args: Namespace) -> None:
 
 
 def bundle(spark: SparkSession, args: Namespace) -> None:
-    """Export the dashboard's static JSON files."""
-    web_bundle_export(spark, args.raw, args.out).show(truncate=False)
+    """Export the dashboard's static JSON files from a stored lake."""
+    datasets = stored_datasets(Lake(spark, args.lake), utc_now())
+    export_bundle(spark, datasets, args.out).show(truncate=False)
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -113,19 +123,19 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 
 def sql(spark: SparkSession, args: Namespace) -> None:
-    """Run read-only SQL over a lake's gold_ views."""
-    register_marts(Zone(spark, f"{args.lake}/gold"))
+    """Run read-only SQL over a lake's warehouse tables and gold_ views."""
+    offer_tables(Lake(spark, args.lake))
     _deliver(read_only_sql(spark, args.text), args)
 
 
 COMMANDS = {
-    lake_cycle: ("--raw", "--lake", "--kafka"),
+    lake_cycle: ("--raw", "--lake", "--kafka", "--strict", "--mirror"),
     batch_run: ("--raw", "--lake"),
     live_collector: ("--raw", "--out", "--every", "--kafka"),
     stream: ("job", "--raw", "--out", "--every"),
     land: ("--raw", "--out", "--domains", "--hours"),
-    curate: ("--raw", "--out", "--domains"),
-    bundle: ("--raw", "--out"),
+    curate: ("--raw", "--out", "--domains", "--days"),
+    bundle: ("--lake", "--out"),
     query: ("name", "--raw", "--csv"),
     sql: ("text", "--lake", "--csv"),
 }

@@ -26,7 +26,9 @@ class Domain:
 
 
 DOMAINS = {
-    "positions": Domain("position_reports", "fact_positions", ("icao24", "collected_at")),
+    "positions": Domain(
+        "position_reports", "fact_positions", ("icao24", "collected_at", "partition_date")
+    ),
     "movements": Domain("flight_reports", "fact_flights", _FLIGHT_KEY, TIME_COLUMNS, "movement"),
     "schedules": Domain("flight_reports", "fact_schedules", _FLIGHT_KEY, TIME_COLUMNS, "schedule"),
     "weather": Domain(

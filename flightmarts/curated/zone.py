@@ -1,6 +1,6 @@
 """Curating raw domains: trimmed, typed and deduplicated, but not validated."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from flightmarts.functions.delays import average_delay, on_time_rate
 from flightmarts.functions.numbers import finite
 from flightmarts.functions.times import date_of, parse_utc
 from flightmarts.operators.conform import to_schema, trim_text, union_all
-from flightmarts.operators.dedup import keep_latest
+from flightmarts.operators.dedup import keep_latest, newest_first
 from flightmarts.session import for_each
 from flightmarts.sources.schemas import RAW_TABLES
 from flightmarts.storage.files import Folder
@@ -54,52 +54,64 @@ def curated_table(spark: SparkSession, curated_path: str, name: str) -> Table:
     return Table(spark, f"{curated_path}/{name}", partition_by="partition_date")
 
 
-def find_raw(spark: SparkSession, raw_path: str, name: str) -> DataFrame | None:
-    """A domain's raw rows, from a landing zone or a folder of raw tables; None if missing."""
+def find_raw(
+    spark: SparkSession, raw_path: str, name: str, days: Sequence[date] = ()
+) -> DataFrame | None:
+    """A domain's raw rows, from a landing zone or a folder of raw tables; None if missing.
+
+    With ``days``, only the rows collected on those. No row lands before it is collected, so a
+    landing zone's earlier exports are then not read.
+    """
     folder, table = Folder(spark, raw_path), DOMAINS[name].raw_table
     schema = to_schema(RAW_TABLES[table])
-    for candidate in (name, f"raw_{name}", table, f"{table}.parquet"):
-        if folder.exists(candidate):
-            rows = spark.read.schema(schema).parquet(f"{raw_path}/{candidate}")
-            return rows.select(*schema.names)
+    for candidate in filter(folder.exists, (name, f"raw_{name}", table, f"{table}.parquet")):
+        rows = spark.read.schema(schema).parquet(f"{raw_path}/{candidate}")
+        if days:
+            landed_since = F.col("dt") >= min(days) if "dt" in rows.columns else F.lit(True)
+            rows = rows.where(landed_since & date_of("collected_at").isin(list(days)))
+        return rows.select(*schema.names)
     return None
 
 
 def run_curation(
-    spark: SparkSession, raw_path: str, curated_path: str, domains: Iterable[str] = DOMAINS
+    spark: SparkSession,
+    raw_path: str,
+    curated_path: str,
+    domains: Iterable[str] = DOMAINS,
+    days: Sequence[date] = (),
 ) -> dict[str, DataFrame]:
     """Curate the domains found under ``raw_path``; register and return the tables written.
 
-    Only the dates that the raw rows were collected on are overwritten, so a retry never counts
-    twice and older dates stay. The raw folder must hold those dates whole.
+    The raw rows, all or those of some ``days``, are merged by business key, which overwrites only
+    the dates that they touch. So a retry never counts twice, a part of a day erases nothing, and
+    a revision withdraws the row that it supersedes from that row's date.
     """
-    found = {name: find_raw(spark, raw_path, name) for name in domains}
+    found = {name: find_raw(spark, raw_path, name, days) for name in domains}
     found = {name: raw for name, raw in found.items() if raw is not None}
     if not found:
         raise FileNotFoundError(f"none of the domains is under {raw_path}")
-    days = for_each(spark, found, lambda name: _days_of(name, found[name]))
 
     def store(name: str) -> DataFrame:
         table = curated_table(spark, curated_path, DOMAINS[name].curated_table)
-        return table.overwrite_dates(curate(name, found[name]), also=days[name])
+        return table.merge(curate(name, found[name]), DOMAINS[name].business_key, newest_first())
 
     stored = for_each(spark, found, store)
     tables = {DOMAINS[name].curated_table: rows for name, rows in stored.items()}
-    flight_days = sorted({day for name in FLIGHT_DOMAINS for day in days.get(name, ())})
-    if flight_days:
-        tables[DAILY_TRAFFIC] = _recount_traffic(Zone(spark, curated_path), flight_days)
+    if not found.keys().isdisjoint(FLIGHT_DOMAINS):
+        tables[DAILY_TRAFFIC] = _recount_traffic(Zone(spark, curated_path))
     for name, rows in tables.items():
         rows.createOrReplaceTempView(VIEW_PREFIX + name)
     return tables
 
 
-def _recount_traffic(zone: Zone, days: list[date]) -> DataFrame:
+def _recount_traffic(zone: Zone) -> DataFrame:
+    """Count anew the days on which a flight table has changed since the last count."""
+    traffic = curated_table(zone.spark, zone.path, DAILY_TRAFFIC)
+    counted = version.notes if (version := traffic.version()) else {}
     names = (DOMAINS[name].curated_table for name in FLIGHT_DOMAINS)
-    flights = labelled({name: zone[name] for name in names if name in zone})
-    traffic = daily_traffic(flights.where(F.col("partition_date").isin(days)))
-    return curated_table(zone.spark, zone.path, DAILY_TRAFFIC).overwrite_dates(traffic, also=days)
-
-
-def _days_of(name: str, raw: DataFrame) -> list[date]:
-    rows = DOMAINS[name].own_rows(trim_text(raw))
-    return [day for (day,) in rows.select(date_of("collected_at")).distinct().collect()]
+    tables = {name: curated_table(zone.spark, zone.path, name) for name in names if name in zone}
+    changes = {name: table.read_changes(counted.get(name, {})) for name, table in tables.items()}
+    days = {date.fromisoformat(day) for change in changes.values() for day in change.parts}
+    flights = labelled({name: table.read_days(days) for name, table in tables.items()})
+    notes = {name: change.state for name, change in changes.items()}
+    return traffic.overwrite_dates(daily_traffic(flights), days, notes)

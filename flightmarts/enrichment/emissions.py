@@ -39,6 +39,19 @@ def emission_factors(aircraft_types: DataFrame) -> DataFrame:
     )
 
 
+def with_fuel_rates(carbon_rates: DataFrame) -> DataFrame:
+    """Add to rows that only have ``co2_kg_per_hour`` the other rates of ``emission_factors``."""
+    co2 = finite("co2_kg_per_hour")
+    fuel = co2 / KG_CO2_PER_KG_FUEL
+    return carbon_rates.withColumns(
+        {
+            "fuel_burn_liters_per_hour": round_half_up(fuel / FUEL_KG_PER_LITRE, 1),
+            "fuel_burn_kg_per_hour": round_half_up(fuel, 1),
+            "co2_tonnes_per_hour": round_half_up(co2 / 1000, 3),
+        }
+    )
+
+
 def estimate_emissions(reports: DataFrame, aircraft_types: DataFrame) -> DataFrame:
     """Add fuel and carbon rates from the best figure that the report's type offers.
 

@@ -59,12 +59,15 @@ def trace(seen: DataFrame) -> DataFrame:
     return anchored.select(*SIGHTING_COLUMNS, "stay", origin.alias("origin"))
 
 
-def learned_pairs(traced: DataFrame) -> DataFrame:
-    """How often each callsign has flown each pair, and which sighting first showed it."""
+def learned_pairs(traced: DataFrame, *per: Column) -> DataFrame:
+    """How often each callsign has flown each pair, and which sighting first showed it.
+
+    ``per`` splits the counts further, such as by day.
+    """
     first = F.min(F.struct("collected_at", "seq"))
     return (
         traced.where(F.col("origin").isNotNull())
-        .groupBy("callsign", "origin", F.col("airport").alias("destination"))
+        .groupBy("callsign", "origin", F.col("airport").alias("destination"), *per)
         .agg(
             F.count("*").alias("times_seen"),
             first["collected_at"].alias("first_seen_at"),

@@ -11,7 +11,7 @@ from flightmarts.marts.flights import real_flights
 from flightmarts.operators.conform import union_all
 from flightmarts.session import for_each
 from flightmarts.storage.scratch import cut_lineage
-from flightmarts.storage.table import Zone
+from flightmarts.storage.table import Version, Zone
 
 VIEW_PREFIX = "gold_"
 
@@ -75,7 +75,10 @@ def plan_mart(name: str, tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def build_gold(
-    warehouse: Mapping[str, DataFrame], gold: Zone, names: Iterable[str] = MARTS
+    warehouse: Mapping[str, DataFrame],
+    gold: Zone,
+    names: Iterable[str] = MARTS,
+    notes_of: Callable[[str], dict | None] = lambda name: None,
 ) -> dict[str, DataFrame]:
     """Build the named marts, all by default, and return them by the names of their views.
 
@@ -85,17 +88,34 @@ def build_gold(
     """
     spark, names = gold.spark, list(names)
     needed = {table for name in names for table in MARTS[name].inputs}
-    stored = {"fact_flights" if table == "real_flights" else table for table in needed}
-    tables = {table: warehouse[table] for table in stored}
+    tables = {table: warehouse[table] for table in _stored_inputs(needed)}
     if "real_flights" in needed:
         tables["real_flights"] = cut_lineage(real_flights(tables["fact_flights"]))
 
     marts = for_each(spark, names, lambda name: cut_lineage(plan_mart(name, tables)))
     _require_unique_keys(marts)
-    published = for_each(spark, names, lambda name: gold.table(name).replace(marts[name]))
+    published = for_each(
+        spark, names, lambda name: gold.table(name).replace(marts[name], notes_of(name))
+    )
     return register_marts(published)
 
 
+def refresh_gold(
+    warehouse: Mapping[str, DataFrame], versions: Mapping[str, Version], gold: Zone
+) -> list[str]:
+    """Build only the marts that were not made from these versions of their inputs; name them."""
+
+    def made_from(name: str) -> dict[str, int]:
+        return {table: versions[table].number for table in _stored_inputs(MARTS[name].inputs)}
+
+    built = gold.versions()
+    stale = [name for name in MARTS if name not in built or built[name].notes != made_from(name)]
+    if stale:
+        build_gold(warehouse, gold, stale, made_from)
+    register_marts({name: gold[name] for name in MARTS if name not in stale})
+    return sorted(stale)
+
+
 def register_marts(marts: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Expose marts to SQL as ``gold_<name>``, and return those views."""
     views = {}
@@ -105,6 +125,10 @@ def register_marts(marts: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     return views
 
 
+def _stored_inputs(inputs: Iterable[str]) -> set[str]:
+    return {"fact_flights" if table == "real_flights" else table for table in inputs}
+
+
 def _require_unique_keys(marts: Mapping[str, DataFrame]) -> None:
     keys = union_all(
         rows.select(F.lit(name).alias("mart"), F.to_json(F.struct(*MARTS[name].key)).alias("key"))

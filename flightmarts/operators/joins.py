@@ -47,14 +47,18 @@ def lacking_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return _filter_by_keys(rows, others, keys, "left_anti")
 
 
-def days_of(rows: DataFrame, time_column: str) -> tuple[date | None, date | None]:
-    """The first and last date of the rows, for narrowing a stored table before joining it.
+def few_values(rows: DataFrame, value: Column) -> set:
+    """The distinct values of something that has few of them, such as a date or a folder."""
+    return {found for (found,) in rows.select(value).distinct().collect()}
+
+
+def days_in(rows: DataFrame, time_column: str) -> list[date]:
+    """The known dates of the rows, for opening only those days of a stored table.
 
     Spark skips partitions and row groups for a filter on literal dates, but not for one on
     ``timestamp_ntz``.
     """
-    day = date_of(time_column)
-    return tuple(rows.agg(F.min(day), F.max(day)).first())
+    return sorted(few_values(rows, date_of(time_column)) - {None})
 
 
 def _value_bytes(value: Column, kind: str) -> Column:

@@ -1,105 +1,155 @@
-"""The batch job: from raw provider responses to the daily punctuality report."""
+"""The batch jobs: from raw provider responses through Bronze and Silver to dimensions and marts."""
 
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from flightmarts.functions.times import iso_text
+from flightmarts.marts.airports import official_traffic
 from flightmarts.marts.flights import real_flights
 from flightmarts.marts.punctuality import quality_trends
+from flightmarts.marts.weather import weather_impact_asof
 from flightmarts.operators.conform import conform, union_all
+from flightmarts.plans.batch_sources import ARRIVAL_ORDER, SOURCES, ListedAirports, RecordedAirports
 from flightmarts.plans.steps import run_steps
-from flightmarts.providers.flights import (
-    MOVEMENT_FEEDS,
-    SCHEDULE_FEED,
-    movement_reports,
-    schedule_reports,
-)
+from flightmarts.plans.views import Views
 from flightmarts.providers.responses import of_feeds
 from flightmarts.quality.report import Layers, write_quality_report
-from flightmarts.silver.airports import Airports
-from flightmarts.silver.flights import TIME_COLUMNS, Flights
+from flightmarts.session import for_each
 from flightmarts.silver.store import SilverStore
 from flightmarts.sources.raw import RawZone, stream_files
-from flightmarts.sources.schemas import FLIGHT_RECORD
 from flightmarts.storage.append_log import AppendLog
-from flightmarts.storage.files import Journal
-from flightmarts.storage.table import Zone
+from flightmarts.storage.lake import Lake
 from flightmarts.streaming.runner import run_batches
-from flightmarts.warehouse.star import build_warehouse
-
-# A report's place in the arrival order is its response and its place in that response.
-ARRIVAL_ORDER = "seq struct<payload_id: bigint, item_no: int>"
-BRONZE_SCHEMA = f"{ARRIVAL_ORDER}, collected_at timestamp_ntz, {FLIGHT_RECORD}"
+from flightmarts.warehouse.star import refresh_warehouse
 
 DAILY_REPORT = "quality_trends"
 
+OVERVIEW_SCHEMA = """
+    table_name string, subject string, event_at timestamp_ntz, destination string, airline string,
+    measure double, flight_count bigint
+"""
+
 
-def flight_reports(payloads: DataFrame, airports: DataFrame) -> DataFrame:
-    """Both providers' reports in the shape that Silver expects of Bronze."""
-    reports = union_all([movement_reports(payloads), schedule_reports(payloads, airports)])
-    as_reported = {name: iso_text(name) for name in TIME_COLUMNS}
-    ordered = reports.withColumns({**as_reported, "seq": F.struct("payload_id", "item_no")})
-    return conform(ordered, BRONZE_SCHEMA)
+class BatchRun(Lake):
+    """The batch lake at ``path``, from flight responses to the daily punctuality report.
 
+    A run takes only new responses, and any step may be repeated.
+    """
 
-class BatchRun:
-    """The batch lake at ``path``. A run takes only new responses, and any step may be repeated."""
+    sources = ("flights",)
+    star_tables = ("fact_flights", "dim_airline")
 
     def __init__(self, raw: RawZone, path: str):
-        self._spark = spark = raw.spark
+        super().__init__(raw.spark, path)
         self._raw = raw
-        self._path = path
-        self.bronze = AppendLog(spark, f"{path}/bronze/flights")
-        self.silver = SilverStore(spark, path)
-        self.warehouse = Zone(spark, f"{path}/warehouse")
-        self.gold = Zone(spark, f"{path}/gold")
-        self.run_reports = Journal(spark, f"{path}/reports/runs")
+        self.silver = SilverStore(self.spark, path)
 
     def run(self) -> dict[str, Any]:
         """Run all steps and return the run's report."""
         steps = {
-            "bronze": self.land_reports,
+            "bronze": self.land_records,
             "silver": self.load_silver,
             "warehouse": self.load_warehouse,
-            "gold": self.store_daily_report,
+            "gold": self.store_marts,
             "quality": self.report_quality,
         }
         return run_steps(steps, self.run_reports)
 
-    def land_reports(self) -> dict[str, int]:
-        """Normalise the new responses into Bronze."""
-        airports = Airports().current(self._raw.table("airport_records"))
-        responses = of_feeds(self._raw.stream("provider_payloads"), *MOVEMENT_FEEDS, SCHEDULE_FEED)
+    def bronze(self, source: str) -> AppendLog:
+        """The normalised records of a source."""
+        return AppendLog(self.spark, f"{self.path}/bronze/{source}")
+
+    def land_records(self) -> dict[str, int]:
+        """Normalise the new responses into Bronze, and count each source's batches."""
+        views = Views(self._raw)
 
-        def land(batch: DataFrame, _number: int) -> None:
-            self.bronze.add(flight_reports(batch, airports))
+        def land(name: str) -> int:
+            def store(batch: DataFrame, _number: int) -> None:
+                self.bronze(name).add(SOURCES[name].records(batch, views))
 
-        return {"batches": run_batches(responses, f"{self._path}/progress/bronze", land)}
+            responses = of_feeds(self._raw.stream("provider_payloads"), *SOURCES[name].feeds)
+            return run_batches(responses, f"{self.path}/progress/landing/{name}", store)
+
+        return for_each(self.spark, self.sources, land)
 
     def load_silver(self) -> dict[str, int]:
-        """Merge the new Bronze files into Silver."""
-        landed = stream_files(self._spark, f"{self.bronze.path}/*.parquet", BRONZE_SCHEMA)
-        return {"flights": self.silver.load_new(landed, Flights()).count()}
+        """Merge the new Bronze files into Silver, and count the rows of its tables."""
 
-    def load_warehouse(self) -> list[str]:
-        """Load the tables that flights feed."""
-        names = ("fact_flights", "dim_airline")
-        return sorted(build_warehouse(self.silver.tables, self.warehouse, None, names))
+        def load(name: str) -> int:
+            files, source = f"{self.bronze(name).path}/*.parquet", SOURCES[name]
+            landed = stream_files(self.spark, files, source.schema)
+            return self.silver.load_new(landed, source.dataset).count()
 
-    def store_daily_report(self) -> dict[str, int]:
-        """Replace the daily report, counting once each flight that both providers saw."""
-        report = quality_trends(real_flights(self.warehouse["fact_flights"]))
-        return {"days": self.gold.table(DAILY_REPORT).replace(report).count()}
+        return for_each(self.spark, self.sources, load)
+
+    def load_warehouse(self) -> list[str]:
+        """Load the star tables whose sources have changed."""
+        return refresh_warehouse(self.silver_tables, self.warehouse, names=self.star_tables)
+
+    def store_marts(self) -> dict[str, int]:
+        """Replace the marts, and count their rows."""
+        plans = self._marts()
+        return for_each(
+            self.spark, plans, lambda name: self.gold.table(name).replace(plans[name]()).count()
+        )
 
     def report_quality(self) -> dict[str, float | None]:
-        """Write the quality report, and return the pass rate."""
-        layers = Layers(
-            self.bronze.read(ARRIVAL_ORDER),
-            self.silver.tables[Flights.name],
-            self.silver.quarantine(Flights.name).read(ARRIVAL_ORDER),
+        """Write the quality report, and return the pass rates."""
+
+        def layers(name: str) -> Layers:
+            landed = self.bronze(name).read(ARRIVAL_ORDER).drop("seq")
+            rejected = self.silver.quarantine(name).read("quarantine_reason string")
+            return Layers(landed, self.silver_tables[name], rejected)
+
+        datasets = for_each(self.spark, self.sources, layers)
+        figures = write_quality_report(self.spark, datasets, self.quality_path)
+        return {row.dataset: row.pass_rate for row in figures.collect()}
+
+    def _marts(self) -> dict[str, Callable[[], DataFrame]]:
+        """A flight that both providers saw counts once in the daily report."""
+        return {DAILY_REPORT: lambda: quality_trends(real_flights(self.warehouse["fact_flights"]))}
+
+
+class FullBatchRun(BatchRun):
+    """The batch lake with weather, forecasts, passenger cubes and airport and route files too."""
+
+    sources = tuple(SOURCES)
+    star_tables = (*BatchRun.star_tables, "dim_airport", "dim_route")
+
+    def load_silver(self) -> dict[str, int]:
+        counts = super().load_silver()
+        recorded = self.silver.load_new(self._raw.stream("airport_records"), RecordedAirports())
+        listed = self.silver_tables[ListedAirports.name].drop("seq")
+        known = union_all([recorded, listed.join(recorded, "airport_icao", "left_anti")])
+        return counts | {"airports": self.silver_tables.table("airports").replace(known).count()}
+
+    def overview(self) -> DataFrame:
+        """Every row that these sources have led to, with its subject and its main measure."""
+        silver, gold = self.silver_tables, self.gold
+        times = {"observed_at": "event_at", "valid_at": "event_at"}
+        tables = {
+            "silver_weather": (silver["weather"], "station_icao", "temperature_c"),
+            "silver_forecasts": (silver["weather_forecast"], "station_icao", "temperature_c"),
+            "silver_airports": (silver["airports"], "airport_icao", "latitude_deg"),
+            "dim_route": (self.warehouse["dim_route"], "origin", "distance_km"),
+            "official_traffic": (gold["official_traffic"], "airport_icao", "passengers_12m"),
+            "weather_impact_asof": (
+                gold["weather_impact_asof"], "weather_condition", "avg_delay_minutes"
+            ),
+        }
+        listed = (
+            rows.withColumnsRenamed(times).selectExpr(
+                "*", f"'{name}' AS table_name", f"{subject} AS subject", f"{measure} AS measure"
+            )
+            for name, (rows, subject, measure) in tables.items()
         )
-        path = f"{self._path}/reports/quality"
-        figures = write_quality_report(self._spark, {Flights.name: layers}, path)
-        return {"pass_rate": figures.first().pass_rate}
+        return union_all(conform(rows, OVERVIEW_SCHEMA) for rows in listed)
+
+    def _marts(self) -> dict[str, Callable[[], DataFrame]]:
+        silver, airports = self.silver_tables, self.warehouse["dim_airport"]
+        flights = silver["flights"]
+        return super()._marts() | {
+            "official_traffic": lambda: official_traffic(silver["official_passengers"], airports),
+            "weather_impact_asof": lambda: weather_impact_asof(flights, silver["weather"]),
+        }

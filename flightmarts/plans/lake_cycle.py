@@ -1,19 +1,22 @@
-"""The scheduled cycle: from the message bus through every layer to the serving copy."""
+"""The scheduled cycle: from the message bus through every layer to the serving copies."""
 
 from collections import ChainMap
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame
 
 from flightmarts.bronze.drain import BusArchive
+from flightmarts.enrichment.emissions import with_fuel_rates
 from flightmarts.enrichment.lookups import AircraftLookups
-from flightmarts.marts.gold import build_gold
+from flightmarts.marts.gold import refresh_gold
 from flightmarts.plans.steps import run_steps
+from flightmarts.quality.audit import Audit
 from flightmarts.quality.report import Layers, write_quality_report
-from flightmarts.serving.copy import REFRESH_FLOORS, ServingCopy
-from flightmarts.serving.summary import store_site_summary
-from flightmarts.session import for_each, run_together
+from flightmarts.serving.copy import ServingCopy
+from flightmarts.serving.mirrors import Target, publish_lake
+from flightmarts.session import for_each
 from flightmarts.silver.airports import Airports
 from flightmarts.silver.flights import Flights
 from flightmarts.silver.notices import Notices
@@ -24,9 +27,11 @@ from flightmarts.silver.store import SilverStore
 from flightmarts.silver.weather import Forecasts, Weather
 from flightmarts.sources.bus import decode_messages
 from flightmarts.sources.raw import RawZone
-from flightmarts.storage.files import Journal, utc_now
-from flightmarts.storage.table import Zone
-from flightmarts.warehouse.star import TABLES, build_warehouse
+from flightmarts.storage.files import utc_now
+from flightmarts.storage.lake import Lake
+from flightmarts.streaming.live_state import recently_heard
+from flightmarts.warehouse.dimensions import with_specifications
+from flightmarts.warehouse.star import refresh_warehouse
 
 # The datasets that do not travel on the bus, with the raw tables that are their Bronze.
 OFF_BUS = {
@@ -35,43 +40,47 @@ OFF_BUS = {
     "official_passengers": (OfficialPassengers(), "official_passengers"),
 }
 
-# The served tables that grow, with their keys.
-GROWING_TABLES = {"fact_flights": ("flight_id",), "weather": ("station_icao", "observed_at")}
 
-
-class LakeCycle:
+class LakeCycle(Lake):
     """The lake at ``path``, fed by the bus and by the slow-moving tables of a raw zone.
 
     Every step reads what the one before has stored and is safe to repeat, so after a stop at any
-    point the next run simply starts from the top.
+    point the next run simply starts from the top. The lake publishes to its own serving copy and
+    to any ``mirrors``. Failed checks are only reported, unless a copy is ``strict``.
     """
 
-    def __init__(self, raw: RawZone, path: str):
-        self._spark = spark = raw.spark
+    def __init__(
+        self, raw: RawZone, path: str, strict: bool = False, mirrors: Sequence[Target] = ()
+    ):
+        super().__init__(raw.spark, path)
         self._raw = raw
-        self._path = path
-        self.bronze = BusArchive(spark, path)
-        self.silver = SilverStore(spark, path)
-        self.warehouse = Zone(spark, f"{path}/warehouse")
-        self.gold = Zone(spark, f"{path}/gold")
-        self.serving = ServingCopy(spark, f"{path}/serving")
-        self.run_reports = Journal(spark, f"{path}/reports/runs")
+        self.bronze = BusArchive(self.spark, path)
+        self.silver = SilverStore(self.spark, path)
+        self.audit = Audit(self.spark, f"{path}/audit")
+        self.serving = ServingCopy(self.spark, f"{path}/serving")
+        self._targets = [Target("primary", self.serving.path, strict=strict), *mirrors]
 
     def run(self, messages: DataFrame | None = None, now: datetime | None = None) -> dict[str, Any]:
         """Run one cycle and return its report.
 
         ``messages`` is the stream of the bus, by default the raw table ``bus_messages``.
         """
-        now = now or utc_now()
+        now, outcomes = now or utc_now(), {}
         if messages is None:
             messages = self._raw.stream("bus_messages")
+
+        def check() -> dict[str, dict]:
+            outcomes.update(self.audit.run({**self.warehouse, **self.gold}, self.bronze))
+            return outcomes
+
         steps = {
             "bronze": lambda: {"batches": self.bronze.drain(messages)},
             "silver": self.load_silver,
-            "warehouse": lambda: sorted(build_warehouse(self.silver.tables, self.warehouse, now)),
+            "warehouse": lambda: self.load_warehouse(now),
             "gold": self.build_marts,
             "quality": self.report_quality,
-            "publish": lambda: self.publish(now),
+            "checks": check,
+            "publish": lambda: self.publish(now, outcomes),
         }
         return run_steps(steps, self.run_reports)
 
@@ -89,40 +98,38 @@ class LakeCycle:
             else:
                 self.silver.load_new(decode_messages(self.bronze.stream(name), name), decoded[name])
 
-        return sorted(for_each(self._spark, [*decoded, *SIDE_SOURCES, *OFF_BUS], load))
+        return sorted(for_each(self.spark, [*decoded, *SIDE_SOURCES, *OFF_BUS], load))
+
+    def load_warehouse(self, now: datetime) -> list[str]:
+        """Load what has changed in Silver. The bus's thin fleet records are filled in first."""
+        silver = self.silver_tables
+        completed = {
+            "aircraft": with_specifications(silver["aircraft"], self._raw.table("aircraft_types")),
+            "emissions": with_fuel_rates(silver["emissions"]),
+        }
+        return refresh_warehouse(silver, self.warehouse, now, completed)
 
     def build_marts(self) -> list[str]:
-        """Rebuild all marts from the stored warehouse."""
-        return sorted(build_gold(ChainMap(self.warehouse, self.silver.tables), self.gold))
+        """Rebuild the marts whose inputs have changed."""
+        versions = self.silver_tables.versions() | self.warehouse.versions()
+        return refresh_gold(ChainMap(self.warehouse, self.silver_tables), versions, self.gold)
 
     def report_quality(self) -> dict[str, float | None]:
         """Write the quality report, and return the pass rates."""
 
         def layers(name: str) -> Layers:
-            on_bus = name not in OFF_BUS
-            bronze = self.bronze.dataset(name) if on_bus else self._raw.table(OFF_BUS[name][1])
-            quarantine = self.silver.quarantine(name).read("seq bigint")
-            return Layers(bronze, self.silver.tables[name], quarantine)
-
-        datasets = for_each(self._spark, self.silver.tables, layers)
-        figures = write_quality_report(self._spark, datasets, f"{self._path}/reports/quality")
+            # The lake's own logs hold each record once, so their footers give their counts.
+            logged = self.bronze.dataset(name).drop("seq")
+            bronze = self._raw.table(OFF_BUS[name][1]) if name in OFF_BUS else logged
+            quarantine = self.silver.quarantine(name).read("quarantine_reason string")
+            return Layers(bronze, self.silver_tables[name], quarantine)
+
+        datasets = for_each(self.spark, self.silver_tables, layers)
+        figures = write_quality_report(self.spark, datasets, self.quality_path)
         return {row.dataset: row.pass_rate for row in figures.collect()}
 
-    def publish(self, now: datetime) -> dict[str, Any]:
-        """Bring the serving copy up to date, and return what happened to each table."""
-        dimensions = {name: self.warehouse[name] for name, table in TABLES.items() if table.key}
-        whole = dimensions | {f"gold_{name}": rows for name, rows in self.gold.items()}
-
-        def republish(name: str) -> str:
-            return self.serving.publish(name, whole[name], now, REFRESH_FLOORS.get(name, 0)).action
-
-        def sync(name: str) -> int:
-            return self.serving.sync_days(name, self.warehouse[name], GROWING_TABLES[name])
-
-        actions, rows_sent, _ = run_together(
-            self._spark,
-            lambda: for_each(self._spark, whole, republish),
-            lambda: for_each(self._spark, GROWING_TABLES, sync),
-            lambda: store_site_summary(self.warehouse, self.serving.table("site_summary")),
-        )
-        return {"actions": actions, "rows_sent": rows_sent}
+    def publish(self, now: datetime, outcomes: Mapping[str, dict]) -> dict[str, Any]:
+        """Offer the tested state to every serving copy, and return what each did."""
+        failed = any(check["outcome"] == "fail" for check in outcomes.values())
+        live = recently_heard(self.silver_tables["positions"])
+        return publish_lake(self, live, self._targets, now, failed)

@@ -10,7 +10,6 @@ from flightmarts.enrichment.positions import enrich_positions
 from flightmarts.functions.times import EXACT_TIME_FORMAT
 from flightmarts.operators.conform import to_schema
 from flightmarts.operators.dedup import keep_first
-from flightmarts.operators.joins import days_of, having_keys
 from flightmarts.providers.positions import position_sightings
 from flightmarts.providers.responses import of_feeds
 from flightmarts.session import run_together
@@ -51,7 +50,7 @@ class LiveCollector(StreamJob):
         self._lookups = lookups
         self._airports = airports
         self._forward = forward
-        self._live = Table(spark, f"{path}/live", cluster_by="collected_at")
+        self._live = Table(spark, f"{path}/live")
         self._published = Table(spark, f"{path}/published", cluster_by="window_start")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -88,8 +87,7 @@ class LiveCollector(StreamJob):
         )
         self._published.merge(messages, _SLOT, _best_first())
         if self._forward:
-            recent = self._published.read_days(*days_of(messages, "window_start"))
-            self._forward(having_keys(recent, messages, _SLOT).select("key", "value"))
+            self._forward(self._published.read_keys(messages, _SLOT).select("key", "value"))
 
 
 def _best_first() -> list[Column]:

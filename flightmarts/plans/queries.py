@@ -2,10 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightmarts.plans.batch_run import DAILY_REPORT, BatchRun
+from flightmarts.operators.conform import small_frame
+from flightmarts.plans.batch_run import DAILY_REPORT, BatchRun, FullBatchRun
 from flightmarts.plans.lake_cycle import LakeCycle
 from flightmarts.plans.live_collector import LiveCollector
 from flightmarts.plans.views import Views
+from flightmarts.serving.copy import ServingCopy
+from flightmarts.serving.mirrors import Target
 from flightmarts.sources.raw import RawZone
 from flightmarts.storage.scratch import new_workspace
 
@@ -17,6 +20,30 @@ def lake_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.serving["gold_airport_metrics"].drop("avg_flight_duration_min")
 
 
+def audited_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run a cycle with a default and a strict serving copy, and show the outcome of each check."""
+    strict = ServingCopy(spark, new_workspace(spark))
+    mirrors = [Target("strict", strict.path, strict=True)]
+    lake = LakeCycle(RawZone(spark, data_dir), new_workspace(spark), mirrors=mirrors)
+    lake.run()
+    copies = (lake.serving, strict)
+    served = [copy.table("fact_flights").read("flight_id string").count() for copy in copies]
+    checks = lake.run_reports.latest()["steps"]["checks"]["result"]
+    return small_frame(
+        spark,
+        [(name, check["failures"], check["outcome"], *served) for name, check in checks.items()],
+        """check_name string, failures bigint, outcome string, default_flights_served bigint,
+           strict_flights_served bigint""",
+    )
+
+
+def batch_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the batch job for all its sources, and show one measure of each row that it stored."""
+    job = FullBatchRun(RawZone(spark, data_dir), new_workspace(spark))
+    job.run()
+    return job.overview()
+
+
 def batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the batch job, and show the daily punctuality report that it has stored."""
     job = BatchRun(RawZone(spark, data_dir), new_workspace(spark))

@@ -22,7 +22,7 @@ from flightmarts.storage.scratch import new_workspace
 from flightmarts.storage.table import new_zone
 
 
-def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_report(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Raw, clean and quarantined rows, pass rate and freshness per dataset and overall."""
     views = Views.over(spark, data_dir)
     sources = (
@@ -36,7 +36,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         dataset.name: Layers(bronze, dataset.current(bronze), dataset.rejected(bronze))
         for dataset, bronze in sources
     }
-    return write_quality_report(spark, datasets, new_workspace(spark))
+    return write_quality_report(spark, datasets, path or new_workspace(spark))
 
 
 def constraint_tests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,10 @@ from flightmarts.storage.files import Journal, utc_now
 
 
 class Layers(NamedTuple):
-    """One dataset's rows in each layer. A layer that does not exist counts as empty."""
+    """One dataset's rows in each layer. A layer that does not exist counts as empty.
+
+    A raw layer with a column ``seq`` may hold a record twice, and counts its distinct values.
+    """
 
     bronze: DataFrame | None = None
     silver: DataFrame | None = None
@@ -30,9 +33,9 @@ def quality_figures(spark: SparkSession, datasets: Mapping[str, Layers]) -> Data
         for layer, rows in layers._asdict().items():
             if rows is not None:
                 labels = (F.lit(name).alias("dataset"), F.lit(layer).alias("layer"))
-                entries.append(rows.select(*labels, "collected_at" if layer == "silver" else "seq"))
-    # The raw layers may hold a record twice, so they count sequence numbers.
-    size = F.when(F.col("layer") == "silver", F.count("*")).otherwise(F.count_distinct("seq"))
+                own = {"collected_at" if layer == "silver" else "seq"}.intersection(rows.columns)
+                entries.append(rows.select(*labels, *own))
+    size = F.count_distinct("seq") + F.count_if(F.col("seq").isNull())
     per_layer = (
         union_all(entries)
         .groupBy("dataset", "layer")

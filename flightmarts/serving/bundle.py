@@ -13,10 +13,15 @@ from flightmarts.analytics.network import route_network
 from flightmarts.analytics.stations import forecast_board, latest_observations
 from flightmarts.functions.times import Moment
 from flightmarts.operators.conform import small_frame
+from flightmarts.quality.freshness import freshness
+from flightmarts.serving.explorer import catalog, offer_tables
+from flightmarts.serving.mirrors import GROWING_TABLES, operations
 from flightmarts.serving.summary import headline_figures
 from flightmarts.session import for_each
-from flightmarts.storage.exports import write_json_documents
+from flightmarts.storage.exports import BYTES_PER_DOCUMENT, write_json_documents
 from flightmarts.storage.files import Folder, to_json, utc_now
+from flightmarts.storage.lake import Lake
+from flightmarts.streaming.live_state import recently_heard
 
 BUNDLE_FORMAT = 1
 
@@ -32,6 +37,29 @@ BUNDLED_MARTS = (
     "notice_summary",
 )
 
+# The order of each dataset's records, across its pages. A minus sign means descending.
+SORT_KEYS = {
+    "airport_metrics": "-total_flights airport_icao",
+    "airline_rankings": "rank",
+    "delay_analysis": "-flight_count status",
+    "weather_impact": "-flight_count weather_condition",
+    "seasonal_trends": "flight_date hour_of_day",
+    "fuel_price_series": "price_date region",
+    "aircraft_class_mix": "-aircraft aircraft_class",
+    "emission_factors": "-co2_kg_per_hour aircraft_type",
+    "notice_summary": "-notam_count icao_location notam_type",
+    "stories": "story",
+    "airports": "airport_icao",
+    "routes": "-total_flights origin destination airline",
+    "fleet": "type_icao",
+    "status_mix": "-flight_count status",
+    "positions": "icao24",
+    "observations": "station_icao",
+    "forecasts": "station_icao",
+    "notices": "icao_location notam_id",
+    "catalog": "table_name",
+}
+
 _JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss'Z'"}
 
 
@@ -59,16 +87,37 @@ def dashboard_datasets(
     }
 
 
-def export_bundle(spark: SparkSession, datasets: Mapping[str, DataFrame], path: str) -> DataFrame:
+def stored_datasets(lake: Lake, now: Moment) -> dict[str, DataFrame]:
+    """The ``dashboard_datasets`` of a stored lake, with its catalog and the state of its jobs."""
+    silver, warehouse = lake.silver_tables, dict(lake.warehouse)
+    live, forecasts = recently_heard(silver["positions"]), silver["weather_forecast"]
+    return dashboard_datasets(warehouse, dict(lake.gold), live, forecasts, now) | {
+        "operations": operations(lake),
+        "freshness": freshness({name: warehouse[name] for name in GROWING_TABLES}, now),
+        "catalog": catalog(offer_tables(lake)),
+    }
+
+
+def export_bundle(
+    spark: SparkSession,
+    datasets: Mapping[str, DataFrame],
+    path: str,
+    page_bytes: int = BYTES_PER_DOCUMENT,
+) -> DataFrame:
     """Write the datasets into a new folder, and return what its manifest lists.
 
-    Each dataset becomes one or more pages ``<name>/page-<n>.json``, each a JSON list that a
-    browser can fetch. ``manifest.json`` comes last, so a bundle that has one is complete.
+    Each dataset becomes one or more pages ``<name>/page-<n>.json``, each a sorted JSON list of
+    about ``page_bytes`` at most. ``manifest.json`` comes last, so a bundle with one is complete.
     """
 
     def export(name: str) -> dict:
-        items = datasets[name].select(F.to_json(F.struct("*"), _JSON_OPTIONS))
-        records, pages = write_json_documents(items, f"{path}/{name}", "[]")
+        keys = SORT_KEYS.get(name, "").split()
+        order = [F.desc(key[1:]) if key[0] == "-" else F.asc_nulls_last(key) for key in keys]
+        rows = datasets[name].orderBy(*order) if order else datasets[name]
+        items = rows.select(F.to_json(F.struct("*"), _JSON_OPTIONS))
+        records, pages = write_json_documents(
+            items, f"{path}/{name}", "[]", bytes_per_document=page_bytes
+        )
         return {"records": records, "files": [f"{name}/{page}" for page in pages]}
 
     listed = for_each(spark, datasets, export)

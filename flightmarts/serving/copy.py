@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from flightmarts.functions.times import date_of, epoch_millis, from_zoned, instant, iso_text
-from flightmarts.operators.fingerprint import fingerprint, fingerprints_by
+from flightmarts.functions.times import epoch_millis, from_zoned, instant, iso_text
+from flightmarts.operators.fingerprint import fingerprint
 from flightmarts.storage.scratch import cut_lineage
-from flightmarts.storage.table import Zone
+from flightmarts.storage.table import Table, Zone
 
 # The least number of seconds between two publications of the large or slow-moving tables.
 REFRESH_FLOORS = {
@@ -79,18 +79,18 @@ class ServingCopy(Zone):
             self._send(name, due, keys, {"mark": mark and mark.isoformat()}, afresh=not progress)
         return sent
 
-    def sync_days(self, name: str, rows: DataFrame, keys: Sequence[str]) -> int:
-        """Like ``sync``, but send every day of collection that has changed since it was sent.
+    def sync_days(self, name: str, source: Table, keys: Sequence[str]) -> int:
+        """Like ``sync``, but send every day of a stored table that has changed since it was sent.
 
-        This costs a scan of the source and, unlike a mark, misses no row however late it is.
+        Unlike a mark, this misses no row however late it is. Unchanged days are not even opened.
         """
-        progress, day = self._progress(name, rows), date_of("collected_at").cast("string")
-        days, known = fingerprints_by(rows, day), progress.get("days", {})
-        changed = [text for text, content in days.items() if content.digest != known.get(text)]
-        if changed or not progress:
-            notes = {"days": {text: content.digest for text, content in days.items()}}
-            self._send(name, rows.where(day.isin(changed)), keys, notes, afresh=not progress)
-        return sum(days[text].rows for text in changed)
+        progress = self._progress(name, source.read())
+        changes = source.read_changes(progress.get("days", {}))
+        if not changes.parts and progress:
+            return 0
+        by_day_of = source.version().layout.day_of or "collected_at"
+        self._send(name, changes.rows, keys, {"days": changes.state}, not progress, by_day_of)
+        return changes.rows.count()
 
     def _progress(self, name: str, rows: DataFrame) -> dict[str, Any]:
         """What earlier syncs noted; nothing if there is no copy or its columns no longer fit."""
@@ -99,9 +99,15 @@ class ServingCopy(Zone):
         return version.notes if fits else {}
 
     def _send(
-        self, name: str, rows: DataFrame, keys: Sequence[str], notes: dict[str, Any], afresh: bool
+        self,
+        name: str,
+        rows: DataFrame,
+        keys: Sequence[str],
+        notes: dict[str, Any],
+        afresh: bool,
+        by_day_of: str = "collected_at",
     ) -> None:
-        table = self.table(name, cluster_by="collected_at")
+        table = self.table(name, cluster_by=by_day_of)
         if afresh:
             table.replace(_exported(rows), notes)
         else:

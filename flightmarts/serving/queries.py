@@ -1,23 +1,30 @@
 """Serving jobs run over a raw folder, into a new workspace."""
 
+from collections import ChainMap
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightmarts.marts.gold import register_marts
-from flightmarts.operators.conform import small_frame
+from flightmarts.marts.gold import build_gold, register_marts
+from flightmarts.operators.conform import small_frame, union_all
+from flightmarts.plans.steps import run_steps
 from flightmarts.plans.views import Views
+from flightmarts.quality.queries import quality_report
 from flightmarts.serving.bundle import BUNDLED_MARTS, dashboard_datasets, export_bundle
 from flightmarts.serving.copy import REFRESH_FLOORS, Publication, ServingCopy
-from flightmarts.serving.summary import store_site_summary
+from flightmarts.serving.explorer import catalog, offer_tables
+from flightmarts.serving.mirrors import SERVED_MARTS, SUMMARY, Target, publish_lake
+from flightmarts.serving.summary import store_site_summary, summary_time
 from flightmarts.serving.workbench import BOARDS, leaderboards
 from flightmarts.session import for_each
 from flightmarts.sources.raw import RawZone
 from flightmarts.storage.exports import write_csv
 from flightmarts.storage.files import utc_now
+from flightmarts.storage.lake import Lake
 from flightmarts.storage.scratch import cut_lineage, new_workspace
 from flightmarts.storage.table import new_zone
+from flightmarts.warehouse.star import build_warehouse, inventory
 
 # How far back the earlier of two runs is made, to show what the later one has left to do.
 SYNC_INTERVAL = timedelta(hours=24)
@@ -89,3 +96,43 @@ def web_bundle_export(spark: SparkSession, data_dir: str, path: str | None = Non
     forecasts, now = views.silver["weather_forecast"], views.raw.clock("notice_reports")
     datasets = dashboard_datasets(views.warehouse, views.marts, views.live_aircraft, forecasts, now)
     return export_bundle(spark, datasets, path or new_workspace(spark))
+
+
+def serving_mirror_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all serving tables to one target and the marts to another; list what each holds."""
+    views = Views.over(spark, data_dir)
+    lake = _stored_lake(views)
+    quality_report(spark, data_dir, lake.quality_path)
+    targets = [
+        Target("primary", new_workspace(spark)),
+        Target("mirror", new_workspace(spark), SERVED_MARTS),
+    ]
+    publish_lake(lake, views.live_aircraft, targets, utc_now())
+
+    def held_by(target: Target) -> DataFrame:
+        copy = ServingCopy(spark, target.path)
+        as_of = summary_time(copy[SUMMARY]).alias("as_of")
+        name = F.lit(target.name).alias("target")
+        return cut_lineage(inventory(copy)).select(name, "table_name", "row_count", as_of)
+
+    return union_all(map(held_by, targets))
+
+
+def warehouse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe every stored table and mart as JSON, and list their columns and row counts."""
+    lake = _stored_lake(Views.over(spark, data_dir))
+    tables = cut_lineage(catalog(offer_tables(lake)))
+    export_bundle(spark, {"catalog": tables}, f"{lake.path}/explorer")
+    return tables.select("table_name", "layer", "row_count", F.inline("columns"))
+
+
+def _stored_lake(views: Views) -> Lake:
+    """A new lake with the warehouse and the marts that the raw tables amount to."""
+    lake = Lake(views.raw.spark, new_workspace(views.raw.spark))
+    now, inputs = views.raw.clock("flight_reports"), ChainMap(lake.warehouse, views.silver)
+    steps = {
+        "warehouse": lambda: sorted(build_warehouse(views.warehouse_sources, lake.warehouse, now)),
+        "gold": lambda: sorted(build_gold(inputs, lake.gold)),
+    }
+    run_steps(steps, lake.run_reports)
+    return lake

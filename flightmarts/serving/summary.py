@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flightmarts.functions.delays import is_cancelled, is_operated
 from flightmarts.functions.numbers import round_half_up, share_of_all
-from flightmarts.functions.times import iso_text
+from flightmarts.functions.times import EXACT_TIME_FORMAT, iso_text
 from flightmarts.operators.conform import union_all
 from flightmarts.storage.scratch import cut_lineage
 from flightmarts.storage.table import Table
@@ -20,6 +20,8 @@ COUNTED_TABLES = {
     "fact_positions": "positions",
 }
 
+_JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": EXACT_TIME_FORMAT}
+
 
 def headline_figures(warehouse: Mapping[str, DataFrame]) -> DataFrame:
     """One row of totals, with the time of the newest data as ``as_of``.
@@ -51,20 +53,28 @@ def headline_figures(warehouse: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def store_site_summary(warehouse: Mapping[str, DataFrame], table: Table) -> DataFrame:
-    """Replace the summary, rows of ``key`` and ``payload_json``, and return the figures."""
+    """Replace the table with the ``summary_rows``, and return the figures."""
     figures = cut_lineage(headline_figures(warehouse))
+    table.replace(summary_rows(figures))
+    return figures
+
+
+def summary_time(summary: DataFrame) -> Column:
+    """The exact time of the newest data, as a stored summary states it."""
+    stated = F.from_json("payload_json", "as_of timestamp_ntz", _JSON_OPTIONS)["as_of"]
+    return summary.where(F.col("key") == "manifest").agg(F.max(stated)).scalar()
+
+
+def summary_rows(figures: DataFrame) -> DataFrame:
+    """The ``headline_figures`` as four rows of ``key`` and ``payload_json``."""
     flights, as_of = F.col("total_flights"), iso_text("as_of").alias("as_of")
     payloads = {
         "kpis": [flights, "avg_delay_minutes", "cancellation_rate", "airports", "airlines"],
         "freshness": [as_of, flights, (flights > 0).alias("has_flights")],
-        "manifest": ["airports", flights.alias("flights"), "positions"],
+        "manifest": ["airports", flights.alias("flights"), "positions", "as_of"],
         "catalog": [F.col(count).alias(name) for name, count in COUNTED_TABLES.items()],
     }
     documents = figures.select(
-        *(
-            F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias(key)
-            for key, fields in payloads.items()
-        )
+        *(F.to_json(F.struct(*parts), _JSON_OPTIONS).alias(key) for key, parts in payloads.items())
     )
-    table.replace(documents.unpivot([], list(payloads), "key", "payload_json"))
-    return figures
+    return documents.unpivot([], list(payloads), "key", "payload_json")

@@ -29,7 +29,6 @@ class LatestPositions(Dataset):
     name = "positions"
     keys = ("icao24",)
     quarantine_reason = "invalid icao24 or out-of-range coordinates"
-    cluster_by = "collected_at"
 
     def is_valid(self) -> Column:
         return is_valid_position()

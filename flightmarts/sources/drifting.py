@@ -1,7 +1,7 @@
 """Reading Parquet files whose schemas drifted over time."""
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyarrow import fs, parquet
@@ -11,20 +11,23 @@ from pyspark.sql.types import StructType
 from flightmarts.operators.conform import conform, empty_frame, union_all
 
 
-def read_drifting(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """All files under ``path`` as one table with the declared schema, matched by column name.
+def read_drifting(
+    spark: SparkSession, path: str, schema: StructType | str, folders: Sequence[str] | None = None
+) -> DataFrame:
+    """The files under ``path``, or in some of its folders, under one schema, matched by name.
 
     ``mergeSchema`` copes with missing and extra columns but fails when two files disagree on a
     type. Files are therefore grouped by layout, and each layout is scanned once and then fitted.
     """
+    roots = [path] if folders is None else [f"{path}/{name}" for name in folders]
     scans = [
         conform(spark.read.option("basePath", path).parquet(*files), schema)
-        for files in _files_by_layout(spark, path)
+        for files in (_files_by_layout(spark, roots) if roots else ())
     ]
     return union_all(scans or [empty_frame(spark, schema)])
 
 
-def _files_by_layout(spark: SparkSession, path: str) -> list[list[str]]:
+def _files_by_layout(spark: SparkSession, roots: list[str]) -> list[list[str]]:
     """Read the footers on the executors; only the list of files comes back."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -39,7 +42,7 @@ def _files_by_layout(spark: SparkSession, path: str) -> list[list[str]]:
                 layouts.append(",".join(sorted(f"{item.name}:{item.type}" for item in fields)))
             yield batch.append_column("layout", pa.array(layouts, pa.string()))
 
-    listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path)
+    listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(roots)
     described = listing.select("path").mapInArrow(describe, "path string, layout string")
     groups = defaultdict(list)
     for file, layout in described.selectExpr("path", "xxhash64(layout)").collect():

@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql.types import StructType
 from flightmarts.functions.times import EXACT_TIME_FORMAT, date_of
 from flightmarts.operators.conform import empty_frame, to_schema
 from flightmarts.operators.dedup import drop_copies
-from flightmarts.operators.joins import days_of
+from flightmarts.operators.joins import days_in
 from flightmarts.storage.files import Folder
 from flightmarts.storage.table import COMPRESSION
 
@@ -50,19 +51,29 @@ class AppendLog:
             return empty_frame(self._spark, schema)
         return self._spark.read.load(self.path, self._format, schema).select(*schema.names)
 
+    def read_days(self, schema: StructType | str, days: Sequence[date]) -> DataFrame:
+        """The records of these dates. If the log has a folder per date, no other is listed."""
+        schema = to_schema(schema)
+        if self._date_column not in self._partition_by:
+            dated = self.read(StructType(list(schema)).add(self._date_column, "date"))
+            return dated.where(F.col(self._date_column).isin(list(days))).select(*schema.names)
+        folders = self._folders_of(days)
+        if not folders:
+            return empty_frame(self._spark, schema)
+        scan = self._spark.read.load(folders, self._format, schema, basePath=self.path)
+        return scan.select(*schema.names)
+
     def unseen(self, rows: DataFrame) -> DataFrame:
         """One copy of each of the rows that the log does not hold yet."""
         distinct = drop_copies(rows)
         if not self.exists():
             return distinct
-        stored = self.read(self._dated(rows).select("seq", self._date_column).schema)
-        on_same_days = F.col(self._date_column).between(*days_of(rows, "collected_at"))
-        nearby = stored.where(on_same_days).select("seq")
+        nearby = self.read_days(rows.select("seq").schema, days_in(rows, "collected_at"))
         return distinct.join(nearby, "seq", "left_anti").select(*rows.columns)
 
     def append(self, rows: DataFrame) -> None:
         """Write rows that are known to be unseen."""
-        rows = self._dated(rows)
+        rows = rows.withColumn(self._date_column, date_of("collected_at"))
         if self._partition_by:
             rows = rows.hint("rebalance", *self._partition_by)
         options = {
@@ -77,5 +88,10 @@ class AppendLog:
         """Append the rows that the log does not hold yet."""
         self.append(self.unseen(rows))
 
-    def _dated(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(self._date_column, date_of("collected_at"))
+    def _folders_of(self, days: Sequence[date]) -> list[str]:
+        parents = [Folder(self._spark, self.path)]
+        for _ in range(self._partition_by.index(self._date_column)):
+            paths = [f"{parent.path}/{name}" for parent in parents for name in parent.names()]
+            parents = [Folder(self._spark, path) for path in paths]
+        names = [f"{self._date_column}={day}" for day in days]
+        return [f"{up.path}/{name}" for up in parents for name in names if up.exists(name)]

@@ -1,15 +1,17 @@
 """Files for readers outside Spark."""
 
-import math
+import re
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmarts.functions.times import EXACT_TIME_FORMAT
+from flightmarts.operators.ordered import OrderedGroups, running_sum
 from flightmarts.storage.files import Folder
 from flightmarts.storage.scratch import cut_lineage
 
 ITEMS_PER_DOCUMENT = 10_000
+BYTES_PER_DOCUMENT = 4 * 1024 * 1024
 
 # Quoting by RFC 4180. Padding is data, and an empty text is written "" to differ from null.
 _CSV_OPTIONS = {
@@ -28,30 +30,45 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def write_json_documents(
-    items: DataFrame, path: str, brackets: str, items_per_document: int = ITEMS_PER_DOCUMENT
+    items: DataFrame,
+    path: str,
+    brackets: str,
+    items_per_document: int = ITEMS_PER_DOCUMENT,
+    bytes_per_document: int = BYTES_PER_DOCUMENT,
 ) -> tuple[int, list[str]]:
-    """Join a column of JSON fragments into files that each hold one list or one object.
+    """Join a column of JSON fragments, in their order, into files of one list or object each.
 
-    ``brackets`` is ``"[]"`` or ``"{}"``. Items are spread over as many documents as it takes to
-    keep each near ``items_per_document``. Returns the number of items and the file names.
+    ``brackets`` is ``"[]"`` or ``"{}"``. A document ends with the item that reaches either limit,
+    and the next one goes on from there. Returns the number of items and the file names.
     """
-    numbered = cut_lineage(items.toDF("item").withColumn("place", F.monotonically_increasing_id()))
-    count = numbered.count()
+    # An item takes the larger of its two shares of a document, in units that keep both whole.
+    size = F.octet_length("item").cast("bigint")
+    share = F.greatest(size * items_per_document, F.lit(bytes_per_document))
+    capacity = items_per_document * bytes_per_document
+    places = {"place": F.monotonically_increasing_id(), "share": share}
+    numbered = cut_lineage(items.toDF("item").withColumns(places))
+    count, total = numbered.agg(F.count("*"), F.sum("share")).first()
     folder = Folder(items.sparkSession, path)
     if count == 0:
         folder.write_text("page-00000.json", brackets)
         return 0, ["page-00000.json"]
 
-    page = F.pmod(F.xxhash64("place"), F.lit(math.ceil(count / items_per_document)))
-    in_order = F.array_sort(F.collect_list(F.struct("place", "item")))["item"]
+    paged = numbered.withColumn("page", F.lit(0))
+    if total > capacity:
+        filled = OrderedGroups.of(numbered, [], ["place"]).scan(filled=running_sum("share")).rows()
+        paged = filled.withColumn("page", F.expr(f"(filled - share) DIV {capacity}"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "item")))["item"]
     document = F.concat(F.lit(brackets[0]), F.array_join(in_order, ","), F.lit(brackets[1]))
-    documents = numbered.groupBy(page).agg(document.alias("document")).select("document")
-    documents.write.option("maxRecordsPerFile", 1).text(path)
+    documents = paged.groupBy("page").agg(document.alias("document")).orderBy("page")
+    documents.select("document").write.option("maxRecordsPerFile", 1).text(path)
     return count, _name_pages(folder)
 
 
 def _name_pages(folder: Folder) -> list[str]:
-    parts = [name for name in folder.names() if folder.size(name) > 0]
+    def task_and_file(name: str) -> list[int]:
+        return [int(number) for number in re.match(r"part-(\d+)-.*c(\d+)", name).groups()]
+
+    parts = sorted((name for name in folder.names() if folder.size(name) > 0), key=task_and_file)
     pages = [f"page-{number:05d}.json" for number in range(len(parts))]
     for part, page in zip(parts, pages, strict=True):
         folder.rename(part, page)

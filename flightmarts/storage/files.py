@@ -1,6 +1,7 @@
 """Small files on whatever file system Spark is configured for. Nothing here deletes."""
 
 import json
+import re
 import uuid
 from bisect import bisect_left
 from datetime import UTC, date, datetime
@@ -37,11 +38,11 @@ class Folder:
         if not self.exists():
             return []
         found = (status.getPath().getName() for status in self._system.listStatus(self._at("")))
-        return sorted(name for name in found if not name.startswith(("_", ".")))
+        return sorted(name for name in found if not re.fullmatch(r"\..*|_[^=]*", name))
 
     def size(self, name: str) -> int:
-        """The length of a file in bytes."""
-        return self._system.getFileStatus(self._at(name)).getLen()
+        """The bytes in a file, or in all files under a folder."""
+        return self._system.getContentSummary(self._at(name)).getLength()
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

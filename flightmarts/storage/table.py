@@ -1,19 +1,22 @@
 """A Parquet table that can be replaced or merged into while it is being read.
 
 Spark cannot overwrite files that it reads, and a failed overwrite would lose them. So every
-write goes to a new folder, and then a small manifest names the folders and files that make up
-the table. Readers follow the last manifest: they see the old rows or the new ones, and a failed
-write changes nothing. A table takes one writer at a time.
+write goes to new folders, and then a small manifest names the folders that make up the table.
+Readers follow the last manifest: they see the old rows or the new ones, and a failed write
+changes nothing. A table takes one writer at a time.
 
-    <path>/data/write=<id>/[<date column>=<date>/]part-*.parquet
+    <path>/data/write=<id>/[<day or bucket>/]part-*.parquet
     <path>/versions/<number>.json
+    <path>/index/    a table of the days on which each key was written, where one is needed
 """
 
+import math
 import re
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
-from typing import Any
+from typing import Any, NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,29 +25,58 @@ from pyspark.sql.types import StructType
 from flightmarts.functions.times import date_of
 from flightmarts.operators.conform import conform, empty_frame
 from flightmarts.operators.dedup import keep_first
-from flightmarts.operators.joins import days_of, having_keys, lacking_keys
+from flightmarts.operators.joins import few_values, having_keys, lacking_keys
 from flightmarts.storage.files import Folder, Journal, new_run_id
+from flightmarts.storage.layout import Layout, part_of
 from flightmarts.storage.scratch import cut_lineage, new_workspace
 
 COMPRESSION = "zstd"
 
+BUCKET_BYTES_SETTING = "spark.flightmarts.bucketBytes"
+DEFAULT_BUCKET_BYTES = 64 * 1024 * 1024
+
+# A part that merges have scattered over so many folders is gathered by the next merge.
+MAX_FOLDERS_PER_PART = 8
+
+_DROPPED = {"dropped": True}
+_FOLDER_OF_FILE = r".*/data/(write=.*)/"
+
 
 @dataclass(frozen=True)
 class Version:
-    """One committed state of a table. ``notes`` are the writer's own, such as a progress mark."""
+    """One state of a table. ``notes`` are the writer's own, such as a progress mark."""
 
     number: int
     schema: StructType
+    layout: Layout
     paths: list[str]
-    notes: dict[str, Any]
+    notes: dict[str, Any] = field(default_factory=dict)
+    indexed_keys: list[str] = field(default_factory=list)
+
+    @property
+    def parts(self) -> dict[str, list[str]]:
+        """The folders of each part. They change exactly when the part is written to."""
+        parts = defaultdict(list)
+        for path in self.paths:
+            parts[part_of(path)].append(path)
+        return dict(parts)
+
+
+class Changes(NamedTuple):
+    """The ``rows`` of the ``parts`` that have changed, and the ``state`` to compare with next."""
+
+    rows: DataFrame
+    parts: list[str]
+    state: dict[str, list[str]]
 
 
 class Table:
     """The table stored at ``path``.
 
-    ``partition_by`` names a date column that gets a folder per value. ``cluster_by`` names a
-    time column whose days are kept together in the files. With either, a merge of recent rows
-    rewrites recent files only, and ``read_days`` skips the others.
+    ``partition_by`` names a date column, and ``cluster_by`` a time column, whose days each get
+    their own folders. Any other table is cut into buckets by the keys that it is merged on, and
+    into more of them as it grows. A merge opens only the parts that may hold one of its keys, and
+    rewrites only the folders that do.
     """
 
     def __init__(
@@ -56,14 +88,14 @@ class Table:
         cluster_by: str | None = None,
     ):
         self._spark = spark
+        self._path = path
         self._data = f"{path}/data"
         self._versions = Journal(spark, f"{path}/versions")
-        self._partition_by = partition_by
-        self._time_column = partition_by or cluster_by
-        self._day = partition_by or "_day"
+        day_of = partition_by or cluster_by
+        self._layout = Layout(partition_by or "_day", day_of) if day_of else Layout()
 
     def version(self) -> Version | None:
-        """The current version, or None before the first write."""
+        """The current version; None before the first write and after a drop."""
         number = self._versions.last_number()
         return self._load(number) if number else None
 
@@ -71,33 +103,61 @@ class Table:
         """The current rows. A table that was never written is empty if a schema is given."""
         version = self.version()
         if version:
-            return self._rows(version.schema, version.paths)
+            return self._rows(version, version.paths)
         if schema_if_missing is None:
             raise FileNotFoundError(f"no table has been written to {self._data}")
         return empty_frame(self._spark, schema_if_missing)
 
-    def read_days(self, first: date | None, last: date | None = date.max) -> DataFrame:
-        """The current rows from one date through another, in a partitioned or clustered table."""
+    def read_days(self, days: Iterable[date]) -> DataFrame:
+        """The current rows of these dates, in a table that is kept by day."""
+        days = list(days)
+        labels = set(map(str, days))
+        return self._read_dated(labels.__contains__, lambda day: day.isin(days))
+
+    def read_since(self, first: date | None) -> DataFrame:
+        """The current rows from a date on, in a table that is kept by day; none for None."""
+        return self._read_dated(lambda part: part >= str(first), lambda day: day >= F.lit(first))
+
+    def read_keys(
+        self, wanted: DataFrame, keys: Sequence[str], schema_if_missing: StructType | None = None
+    ) -> DataFrame:
+        """The current rows that have the key of a wanted row; null equals null."""
+        version = self.version()
+        if version is None:
+            return self.read(schema_if_missing)
+        wanted = conform(wanted, StructType([version.schema[key] for key in keys]))
+        nearby = self._folders_near(version, wanted, keys)
+        return having_keys(self._rows(version, nearby), wanted, keys)
+
+    def read_changes(self, state: Mapping[str, list[str]]) -> Changes:
+        """What differs from an earlier ``state``, found without opening a data file."""
         version = self.version()
-        return self._scan_days(version, first, last).select(*version.schema.names)
+        now = version.parts
+        changed = sorted(part for part in {*now, *state} if now.get(part) != state.get(part))
+        paths = [path for part in changed for path in now.get(part, ())]
+        return Changes(self._rows(version, paths), changed, now)
 
     def replace(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> DataFrame:
         """Make the rows the whole table. Like every write, this returns the table as stored."""
-        return self._commit(self.version(), rows.schema, [self._write(rows)], notes)
-
-    def overwrite_dates(self, rows: DataFrame, also: Iterable[date] = ()) -> DataFrame:
-        """Replace the partitions that the rows fall in, empty those in ``also``, keep the rest."""
-        if self._partition_by is None:
-            raise ValueError("only a partitioned table can be overwritten by date")
-        version, written = self.version(), self._write(rows)
-        kept = []
-        if version:
-            touched = {file.split("/")[1] for file in self._files(rows.schema, [written])}
-            touched.update(f"{self._partition_by}={day}" for day in also)
-            stored = self._files(version.schema, version.paths)
-            kept = [file for file in stored if file.split("/")[1] not in touched]
-            kept = self._with_schema(version, kept, rows.schema)
-        return self._commit(version, rows.schema, [*kept, written], None)
+        return self._commit(self._written(self._versions.last_number(), rows, self._layout), notes)
+
+    def overwrite_dates(
+        self,
+        rows: DataFrame,
+        also: Iterable[date | str] = (),
+        notes: Mapping[str, Any] | None = None,
+    ) -> DataFrame:
+        """Replace the days that the rows fall in, empty those in ``also``, and keep the rest."""
+        if self._layout.day_of is None:
+            raise ValueError("only a table that is kept by day can be overwritten by date")
+        version = self.version()
+        if version is None:
+            return self.replace(rows, notes)
+        version = self._fitted(version, rows.schema, self._layout)
+        written = self._write(rows, version.layout)
+        replaced = {*map(part_of, written), *map(str, also)}
+        kept = [path for path in version.paths if part_of(path) not in replaced]
+        return self._commit(replace(version, paths=kept + written), notes)
 
     def merge(self, rows: DataFrame, keys: Sequence[str], prefer: Sequence[Column]) -> DataFrame:
         """Merge rows with unique keys; per key, the first in the order ``prefer`` stays."""
@@ -123,11 +183,27 @@ class Table:
 
         return self._rewrite(rows, keys, replace_matches, withdrawn, notes)
 
+    def add_unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Treat the table as a set of rows, bucketed by ``keys``, and add those that it lacks."""
+        version, rows = self.version(), rows.distinct()
+        if version is None:
+            return self.replace(rows)
+        rows = cut_lineage(rows)
+        version = self._fitted(version, rows.schema, self._layout_for(version, keys))
+        nearby = self._rows(version, self._folders_near(version, rows, keys))
+        scattered = _scattered(version)
+        new = self._rows(version, scattered).unionByName(lacking_keys(rows, nearby, rows.columns))
+        return self._commit(self._exchanged(version, scattered, new), None)
+
     def compact(self) -> DataFrame:
-        """Rewrite the small files that many merges leave behind as a few large ones."""
-        rows = self.read()
-        balanced = rows if self._time_column else rows.hint("rebalance")
-        return self.replace(balanced, self.version().notes)
+        """Rewrite the whole table as a few large files, as merges do for a scattered part."""
+        version = self.version()
+        rows = self._rows(version, version.paths)
+        return self._commit(self._exchanged(version, version.paths, rows), version.notes)
+
+    def drop(self) -> None:
+        """Make the table read as missing. Its files stay, like those of any earlier version."""
+        self._versions.append(_DROPPED)
 
     def expired_files(self, versions_to_keep: int = 2) -> list[str]:
         """Files of older versions and failed writes, for the storage's retention rules to remove.
@@ -135,13 +211,21 @@ class Table:
         Anything written since the oldest kept version is spared, as it may be about to commit.
         """
         numbers = range(self._versions.last_number(), 0, -1)[: max(versions_to_keep, 1)]
-        kept = [self._load(number) for number in numbers]
+        kept = list(filter(None, map(self._load, numbers)))
         if not kept:
             return []
-        in_use = {file for version in kept for file in self._files(version.schema, version.paths)}
+        in_use = {path for version in kept for path in version.paths}
+        horizon, expired = max(kept[-1].paths, default=""), []
         listing = self._spark.read.load(self._data, "binaryFile", recursiveFileLookup=True)
-        unused = set(map(_inside_data, listing.inputFiles())) - in_use
-        return [f"{self._data}/{file}" for file in sorted(unused) if file < max(kept[-1].paths)]
+        for uri in sorted(listing.inputFiles()):
+            folder, name = re.fullmatch(f"{_FOLDER_OF_FILE}(.*)", uri).groups()
+            if folder < horizon and in_use.isdisjoint([folder, f"{folder}/{name}"]):
+                expired.append(f"{self._data}/{folder}/{name}")
+        return expired + self._index.expired_files(versions_to_keep)
+
+    @property
+    def _index(self) -> Self:
+        return type(self)(self._spark, f"{self._path}/index")
 
     def _rewrite(
         self,
@@ -151,80 +235,118 @@ class Table:
         withdrawn: DataFrame | None = None,
         notes: Mapping[str, Any] | None = None,
     ) -> DataFrame:
-        """Combine the rows with just the files that hold one of their keys."""
+        """Combine the rows with just the folders that hold one of their keys."""
         version = self.version()
         if version is None:
-            return self._commit(version, rows.schema, [self._write(rows)], notes)
+            return self.replace(rows, notes)
         rows = cut_lineage(rows)
         changed = _keys_of(keys, rows, withdrawn)
         if notes is None and changed.isEmpty():
-            return self._rows(version.schema, version.paths)
-        touched = self._files_holding(version, changed, keys)
-        kept = [file for file in self._files(version.schema, version.paths) if file not in touched]
-        stored = conform(self._rows(version.schema, sorted(touched)), rows.schema)
-        paths = [*self._with_schema(version, kept, rows.schema), self._write(combine(stored, rows))]
-        return self._commit(version, rows.schema, paths, notes)
-
-    def _files_holding(self, version: Version, wanted: DataFrame, keys: Sequence[str]) -> set[str]:
-        if self._time_column in keys:
-            scan = self._scan_days(version, *days_of(wanted, self._time_column))
+            return self._rows(version, version.paths)
+        version = self._fitted(version, rows.schema, self._layout_for(version, keys))
+        touched = sorted({*self._folders_holding(version, changed, keys), *_scattered(version)})
+        merged = self._exchanged(version, touched, combine(self._rows(version, touched), rows))
+        if version.layout.follows_from(keys):
+            return self._commit(replace(merged, indexed_keys=[]), notes)
+        # The index goes first: an entry too many only costs a look into one more day.
+        if version.indexed_keys == list(keys):
+            self._index.add_unseen(_index_entries(rows, keys, version.layout), ["key"])
+        else:
+            everything = self._rows(version, version.paths).unionByName(rows)
+            self._index.replace(_index_entries(everything, keys, version.layout))
+        return self._commit(replace(merged, indexed_keys=list(keys)), notes)
+
+    def _folders_near(self, version: Version, wanted: DataFrame, keys: Sequence[str]) -> list[str]:
+        """The folders of all parts that may hold one of the wanted keys."""
+        if version.layout.is_split and version.layout.follows_from(keys):
+            parts = few_values(wanted, version.layout.label())
+        elif version.indexed_keys == list(keys):
+            hashes = wanted.select(F.xxhash64(*keys).alias("key"))
+            parts = few_values(self._index.read_keys(hashes, ["key"]), F.col("part"))
         else:
-            scan = self._scan(version.schema, version.paths)
-        stored = scan.select(*keys, "_metadata.file_path")
-        files = having_keys(stored, wanted, keys).select("file_path").distinct()
-        return {_inside_data(row.file_path) for row in files.collect()}
-
-    def _with_schema(self, version: Version, files: list[str], schema: StructType) -> list[str]:
-        """The files as they are, or a converted copy of them if the columns have changed."""
-        if not files or version.schema.simpleString() == schema.simpleString():
-            return files
-        return [self._write(conform(self._rows(version.schema, files), schema))]
-
-    def _write(self, rows: DataFrame) -> str:
-        if self._time_column:
-            rows = rows.withColumn(self._day, date_of(self._time_column))
-            rows = rows.hint("rebalance", self._day)
+            return version.paths
+        return [path for path in version.paths if part_of(path) in parts]
+
+    def _folders_holding(self, version: Version, wanted: DataFrame, keys: Sequence[str]) -> set:
+        nearby = self._folders_near(version, wanted, keys)
+        if not nearby:
+            return set()
+        stored = self._scan(version, nearby).select(*keys, "_metadata.file_path")
+        folder = F.regexp_extract("file_path", _FOLDER_OF_FILE, 1)
+        return few_values(having_keys(stored, wanted, keys).select("file_path").distinct(), folder)
+
+    def _layout_for(self, version: Version, keys: Sequence[str]) -> Layout:
+        """The layout for a merge. Buckets are about equal, so one shows when all are too full."""
+        layout = version.layout
+        if self._layout.day_of or layout.name != self._layout.name:
+            return self._layout
+        limit = int(self._spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))
+        one_bucket = next(iter(version.parts.values()), [])
+        size = sum(map(Folder(self._spark, self._data).size, one_bucket))
+        buckets = layout.buckets * (math.ceil(2 * size / limit) if size > limit else 1)
+        return Layout(keys=list(keys), buckets=buckets) if buckets > 1 else layout
+
+    def _fitted(self, version: Version, schema: StructType, layout: Layout) -> Version:
+        """The version as it is, or a converted copy of it if its columns or layout differ."""
+        if (version.schema.simpleString(), version.layout) == (schema.simpleString(), layout):
+            return version
+        rows = conform(self._rows(version, version.paths), schema)
+        return self._written(version.number, rows, layout)
+
+    def _written(self, number: int, rows: DataFrame, layout: Layout) -> Version:
+        return Version(number, rows.schema, layout, self._write(rows, layout))
+
+    def _exchanged(self, version: Version, folders: Sequence[str], rows: DataFrame) -> Version:
+        kept = sorted(set(version.paths) - set(folders))
+        balanced = rows if version.layout.is_split else rows.hint("rebalance")
+        return replace(version, paths=kept + self._write(balanced, version.layout))
+
+    def _write(self, rows: DataFrame, layout: Layout) -> list[str]:
         folder = f"write={new_run_id()}"
-        rows.write.parquet(
-            f"{self._data}/{folder}", partitionBy=self._partition_by, compression=COMPRESSION
-        )
-        return folder
-
-    def _commit(
-        self,
-        previous: Version | None,
-        schema: StructType,
-        paths: list[str],
-        notes: Mapping[str, Any] | None,
-    ) -> DataFrame:
-        manifest = {"schema": schema.jsonValue(), "paths": paths, "notes": dict(notes or {})}
-        self._versions.append(manifest, after=previous.number if previous else 0)
-        return self._rows(schema, paths)
-
-    def _load(self, number: int) -> Version:
+        target = f"{self._data}/{folder}"
+        if not layout.is_split:
+            rows.write.parquet(target, compression=COMPRESSION)
+            return [folder]
+        dealt = rows.withColumn(layout.name, layout.part()).hint("rebalance", layout.name)
+        dealt.write.parquet(target, partitionBy=layout.name, compression=COMPRESSION)
+        return [f"{folder}/{name}" for name in Folder(self._spark, target).names()]
+
+    def _commit(self, version: Version, notes: Mapping[str, Any] | None) -> DataFrame:
+        """Publish a changed version as the successor of the one that it was made from."""
+        manifest = {
+            "schema": version.schema.jsonValue(),
+            "layout": asdict(version.layout),
+            "paths": version.paths,
+            "notes": dict(notes or {}),
+            "indexed_keys": version.indexed_keys,
+        }
+        self._versions.append(manifest, after=version.number)
+        return self._rows(version, version.paths)
+
+    def _load(self, number: int) -> Version | None:
         manifest = self._versions.read(number)
-        schema = StructType.fromJson(manifest["schema"])
-        return Version(number, schema, manifest["paths"], manifest["notes"])
+        if manifest == _DROPPED:
+            return None
+        # A manifest from before there were layouts matches none, so the next merge converts it.
+        layout = Layout(**manifest.pop("layout", {"name": ""}))
+        return Version(number, StructType.fromJson(manifest.pop("schema")), layout, **manifest)
+
+    def _read_dated(
+        self, is_wanted: Callable[[str], bool], condition: Callable[[Column], Column]
+    ) -> DataFrame:
+        version = self.version()
+        by_day = version.layout == self._layout
+        paths = [path for path in version.paths if not by_day or is_wanted(part_of(path))]
+        return self._rows(version, paths).where(condition(date_of(self._layout.day_of)))
 
-    def _scan(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
-        reader = self._spark.read.schema(schema).option("basePath", self._data)
+    def _scan(self, version: Version, paths: Sequence[str]) -> DataFrame:
+        reader = self._spark.read.schema(version.schema).option("basePath", self._data)
         return reader.parquet(*(f"{self._data}/{path}" for path in paths))
 
-    def _scan_days(self, version: Version, first: date | None, last: date | None) -> DataFrame:
-        """Files written without clustering have no day, and are always read."""
-        others = [field for field in version.schema if field.name != self._day]
-        scan = self._scan(StructType(others).add(self._day, "date"), version.paths)
-        day = F.col(self._day)
-        in_files = day.between(first, last) | day.isNull()
-        return scan.where(in_files & date_of(self._time_column).between(first, last))
-
-    def _rows(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
+    def _rows(self, version: Version, paths: Sequence[str]) -> DataFrame:
         if not paths:
-            return empty_frame(self._spark, schema)
-        return self._scan(schema, paths).select(*schema.names)
-
-    def _files(self, schema: StructType, paths: Sequence[str]) -> list[str]:
-        return sorted(map(_inside_data, self._rows(schema, paths).inputFiles()))
+            return empty_frame(self._spark, version.schema)
+        return self._scan(version, paths).select(*version.schema.names)
 
 
 class Zone(Mapping[str, DataFrame]):
@@ -256,6 +378,10 @@ class Zone(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return sum(1 for _ in self)
 
+    def versions(self) -> dict[str, Version]:
+        """The current version of every table."""
+        return {name: self.table(name).version() for name in self}
+
 
 def new_zone(spark: SparkSession) -> Zone:
     """An empty zone in the cluster's shared folder."""
@@ -267,5 +393,10 @@ def _keys_of(keys: Sequence[str], rows: DataFrame, others: DataFrame | None) ->
     return (own if others is None else own.unionByName(others.select(*keys))).distinct()
 
 
-def _inside_data(uri: str) -> str:
-    return re.fullmatch(r".*/data/(write=.*)", uri)[1]
+def _index_entries(rows: DataFrame, keys: Sequence[str], layout: Layout) -> DataFrame:
+    return rows.select(F.xxhash64(*keys).alias("key"), layout.label().alias("part"))
+
+
+def _scattered(version: Version) -> list[str]:
+    parts = version.parts.values()
+    return [path for paths in parts if len(paths) >= MAX_FOLDERS_PER_PART for path in paths]

@@ -4,44 +4,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmarts.functions.text import non_empty
-from flightmarts.functions.times import from_zoned, to_zoned
+from flightmarts.functions.times import hour_start
+from flightmarts.storage.scratch import cut_lineage
 from flightmarts.storage.table import Table
-from flightmarts.streaming.runner import run_batches
+from flightmarts.streaming.job import StreamJob
 
-WINDOW = "1 hour"
 KEYS = ("data_source", "window_start")
 
 
-class SourceCoverage:
-    """Estimates the distinct aircraft per source and hour in Spark's own state store.
+class SourceCoverage(StreamJob):
+    """Keeps one sketch of the distinct aircraft per source and hour.
 
-    This is monitoring and may close an hour for good, so unlike the other jobs it takes a
-    watermark: a report more than ``lateness`` behind the stream no longer changes its hour, and
-    the state stays at one small sketch per source and open hour. Repeats never change a sketch.
+    Sketches merge like sets, so a report counts however late it is, and repeats change nothing.
     """
 
-    def __init__(self, spark: SparkSession, path: str, lateness: str = "3 days"):
-        self._path = path
-        self._lateness = lateness
-        self._hours = Table(spark, f"{path}/hours")
-
-    def run(self, stream: DataFrame, every: str | None = None) -> DataFrame:
-        """Process what is new since the last run, or keep going ``every`` interval."""
-        address = non_empty(F.upper(F.trim("icao24")))
-        hourly = (
-            stream.withColumn("event_time", to_zoned("collected_at"))
-            .withWatermark("event_time", self._lateness)
-            .groupBy("data_source", F.window("event_time", WINDOW))
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self._hours = Table(spark, f"{path}/sketches")
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select(
+            "data_source",
+            hour_start("collected_at").alias("window_start"),
+            non_empty(F.upper(F.trim("icao24"))).alias("address"),
+            "collected_at",
+        )
+
+    def store(self, batch: DataFrame) -> None:
+        seen = batch.groupBy(*KEYS).agg(
+            F.hll_sketch_agg("address").alias("sketch"),
+            F.max("collected_at").alias("last_report_at"),
+        )
+        seen = cut_lineage(seen)
+        merged = (
+            seen.unionByName(self._hours.read_keys(seen, KEYS, seen.schema))
+            .groupBy(*KEYS)
             .agg(
-                F.hll_sketch_estimate(F.hll_sketch_agg(address)).alias("aircraft"),
-                F.max("collected_at").alias("last_report_at"),
+                F.hll_union_agg("sketch").alias("sketch"),
+                F.max("last_report_at").alias("last_report_at"),
             )
         )
-        window_start = from_zoned("window.start").alias("window_start")
-        changes = hourly.select("data_source", window_start, "aircraft", "last_report_at")
-
-        def store(batch: DataFrame, _number: int) -> None:
-            self._hours.upsert(batch, KEYS)
+        self._hours.upsert(merged, KEYS)
 
-        run_batches(changes, f"{self._path}/progress", store, every, output_mode="update")
-        return self._hours.read(changes.schema)
+    def result(self) -> DataFrame:
+        aircraft = F.hll_sketch_estimate("sketch").alias("aircraft")
+        return self._hours.read().select(*KEYS, aircraft, "last_report_at")

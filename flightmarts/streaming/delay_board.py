@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmarts.functions.delays import cancelled_count, is_late
-from flightmarts.functions.times import date_of, hour_start
+from flightmarts.functions.times import hour_start
 from flightmarts.operators.dedup import keep_first
-from flightmarts.operators.joins import days_of, having_keys, lacking_keys
+from flightmarts.operators.joins import days_in, having_keys, lacking_keys
 from flightmarts.silver.flights import Flights
 from flightmarts.storage.scratch import cut_lineage
 from flightmarts.storage.table import Table
@@ -40,7 +40,7 @@ class DelayBoard(StreamJob):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self._rules = Flights()
-        self._flights = Table(spark, f"{path}/flights", cluster_by="collected_at")
+        self._flights = Table(spark, f"{path}/flights", cluster_by="filed_at")
         self._board = Table(spark, f"{path}/board", cluster_by="departure_hour")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ class DelayBoard(StreamJob):
         versions = facts.flights(self._rules.current(batch)).select(
             "flight_id", "departure_icao", "arrival_icao", "status", "delay_minutes",
             hour_start("scheduled_departure").alias("departure_hour"),
-            date_of("scheduled_departure").alias("departure_date"),
+            F.coalesce("scheduled_departure", "collected_at").alias("filed_at"),
             "collected_at", "seq",
         )
         reported = cut_lineage(versions)
@@ -58,18 +58,18 @@ class DelayBoard(StreamJob):
             self._board.replace(hourly_delays(reported))
             self._flights.replace(reported)
         else:
-            self._correct(self._flights.read(), reported)
+            self._correct(reported)
 
     def result(self) -> DataFrame:
         return self._board.read()
 
-    def _correct(self, stored: DataFrame, reported: DataFrame) -> None:
+    def _correct(self, reported: DataFrame) -> None:
         key = self._rules.keys
-        former = cut_lineage(having_keys(stored, reported, key))
+        former = cut_lineage(self._flights.read_keys(reported, key))
         current = cut_lineage(keep_first(former.unionByName(reported), key, self._rules.prefer()))
         touched = former.unionByName(current).select(*CELL).dropna().distinct()
-        on_touched_days = F.col("departure_date").between(*days_of(touched, "departure_hour"))
-        in_touched_cells = having_keys(stored.where(on_touched_days), touched, CELL)
+        on_touched_days = self._flights.read_days(days_in(touched, "departure_hour"))
+        in_touched_cells = having_keys(on_touched_days, touched, CELL)
         members = lacking_keys(in_touched_cells, current, key).unionByName(current)
         # The board goes first: until the flights are written, a replay still finds the cells
         # that their former versions were in.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightmarts.functions.times import date_of, seconds_between
-from flightmarts.operators.joins import days_of, lacking_keys
+from flightmarts.operators.joins import days_in
 from flightmarts.session import run_together
 from flightmarts.sources.bus import with_dataset
 from flightmarts.storage.append_log import AppendLog
@@ -22,7 +22,7 @@ class FeedHealth(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self._seen = AppendLog(spark, f"{path}/seen", date_column="day")
+        self._seen = AppendLog(spark, f"{path}/seen", date_column="day", partition_by=["day"])
         self._days = Table(spark, f"{path}/days")
         self._keys = Table(spark, f"{path}/keys")
 
@@ -62,14 +62,12 @@ class FeedHealth(StreamJob):
         entries = messages.drop("msg_key")
         self._seen.add(entries)
         days = (
-            self._seen.read(entries.schema)
-            .where(F.col("day").between(*days_of(entries, "day")))
+            self._seen.read_days(entries.schema, days_in(entries, "day"))
             .groupBy("dataset", "day")
             .agg(F.count("*").alias("messages"), F.max("collected_at").alias("updated_at"))
         )
         self._days.upsert(days, ["dataset", "day"])
 
     def _add_keys(self, messages: DataFrame) -> None:
-        keys = messages.select("dataset", "msg_key").dropna().distinct()
-        unseen = lacking_keys(keys, self._keys.read(keys.schema), keys.columns)
-        self._keys.upsert(unseen, keys.columns)
+        keys = messages.select("dataset", "msg_key").dropna()
+        self._keys.add_unseen(keys, keys.columns)

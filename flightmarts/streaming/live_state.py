@@ -32,6 +32,12 @@ def live_aircraft(position_reports: DataFrame, now: Moment) -> DataFrame:
     return latest.withColumn("age_seconds", seconds_between("collected_at", instant(now)))
 
 
+def recently_heard(positions: DataFrame) -> DataFrame:
+    """Those of the latest positions that are live at the time of the very latest."""
+    start = positions.agg(F.max("collected_at") - seconds(POSITION_MAX_AGE_SECONDS)).scalar()
+    return positions.where(F.col("collected_at") >= start)
+
+
 def live_flights(flight_reports: DataFrame, now: Moment, size: int = FLIGHT_LIST_SIZE) -> DataFrame:
     """The most recently reported flights of the last twelve hours, exactly as reported."""
     is_fresh = F.col("collected_at") >= instant(now) - hours(FLIGHT_MAX_AGE_HOURS)

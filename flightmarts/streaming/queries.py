@@ -12,6 +12,7 @@ from flightmarts.streaming.feed_health import FeedHealth
 from flightmarts.streaming.live_state import LiveFlights, LivePositions
 from flightmarts.streaming.positions import EmergencyAlerts, PositionEnricher, PositionSampler
 from flightmarts.streaming.route_memory import RouteMemory
+from flightmarts.streaming.route_tracker import RouteTracker
 
 
 def live_positions_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +62,13 @@ def route_learning(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.run(views.raw.stream("position_reports"))
 
 
+def live_route_tracker(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live aircraft with their learned route, operator, type and manufacturer."""
+    views = Views.over(spark, data_dir)
+    job = RouteTracker(spark, new_workspace(spark), views.lookups, views.silver["airports"])
+    return job.run(views.raw.stream("position_reports"))
+
+
 def hourly_delay_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly departure delays per airport, with all late reports and corrections applied."""
     job = DelayBoard(spark, new_workspace(spark))

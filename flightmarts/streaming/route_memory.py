@@ -11,26 +11,26 @@ from flightmarts.enrichment.routes import (
     sightings,
     trace,
 )
-from flightmarts.functions.times import hours
+from flightmarts.functions.times import date_of, hours
 from flightmarts.operators.dedup import drop_copies
-from flightmarts.operators.joins import broadcast_if_small, days_of
+from flightmarts.operators.joins import broadcast_if_small, days_in
 from flightmarts.storage.scratch import cut_lineage
 from flightmarts.storage.table import Table
 from flightmarts.streaming.job import StreamJob
 
 
 class RouteMemory(StreamJob):
-    """Keeps every sighting with the pair that it completed, and the pairs per callsign.
+    """Keeps every sighting with the pair that it completed, and the pairs per callsign and day.
 
     A late sighting can split or undo pairs that were counted after it. Its callsign is therefore
-    traced again from the stay that it falls in, and that callsign's pairs are counted afresh.
+    traced again from the stay that it falls in, and its days from there on are counted afresh.
     """
 
     def __init__(self, spark: SparkSession, path: str, airports: DataFrame):
         super().__init__(spark, path)
         self._airports = airports
         self._traced = Table(spark, f"{path}/sightings", cluster_by="collected_at")
-        self._pairs = Table(spark, f"{path}/pairs")
+        self._daily = Table(spark, f"{path}/daily_pairs")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("seq", "collected_at", "callsign", *LEG_INPUTS)
@@ -38,17 +38,25 @@ class RouteMemory(StreamJob):
     def store(self, batch: DataFrame) -> None:
         new = drop_copies(sightings(estimate_legs(batch, self._airports)))
         if self._traced.version() is None:
-            self._pairs.replace(learned_pairs(self._traced.replace(trace(new))))
+            self._daily.replace(_daily_pairs(self._traced.replace(trace(new))))
             return
         new = cut_lineage(new)
         changed = _earliest(new, F.col("collected_at"))
         retraced = trace(drop_copies(new.unionByName(self._context(changed))))
-        stored = self._traced.upsert(_from(retraced, changed), ["collected_at", "seq"])
-        pairs = learned_pairs(stored.join(changed, "callsign", "left_semi"))
-        self._pairs.upsert(pairs, ["callsign"], withdrawn=changed)
+        self._traced.upsert(_from(retraced, changed), ["collected_at", "seq"])
+        midnights = changed.withColumn("since", date_of("since").cast("timestamp_ntz"))
+        recounted = _daily_pairs(self._stored_from(midnights))
+        counted = self._daily.read_keys(changed, ["callsign"], recounted.schema)
+        earlier = counted.join(changed, "callsign").where(F.col("day") < date_of("since"))
+        days = earlier.select(*recounted.columns).unionByName(recounted)
+        self._daily.upsert(days, ["callsign"], withdrawn=changed)
 
     def result(self) -> DataFrame:
-        return self._pairs.read()
+        return _summed(self._daily.read())
+
+    def pairs_of(self, callsigns: DataFrame) -> DataFrame:
+        """The rows of ``result`` for some callsigns."""
+        return _summed(self._daily.read_keys(callsigns, ["callsign"]))
 
     def _context(self, changed: DataFrame) -> DataFrame:
         """The stored sightings of every stay whose anchor can still hold at a change, or later."""
@@ -57,8 +65,21 @@ class RouteMemory(StreamJob):
         return self._stored_from(stay_starts).select(*SIGHTING_COLUMNS)
 
     def _stored_from(self, starts: DataFrame) -> DataFrame:
-        first_day, _ = days_of(starts, "since")
-        return _from(self._traced.read_days(first_day), starts)
+        first_day = min(days_in(starts, "since"), default=None)
+        return _from(self._traced.read_since(first_day), starts)
+
+
+def _daily_pairs(traced: DataFrame) -> DataFrame:
+    return learned_pairs(traced, date_of("collected_at").alias("day"))
+
+
+def _summed(daily: DataFrame) -> DataFrame:
+    first = F.min(F.struct("first_seen_at", "first_seq"))
+    return daily.groupBy("callsign", "origin", "destination").agg(
+        F.sum("times_seen").alias("times_seen"),
+        first["first_seen_at"].alias("first_seen_at"),
+        first["first_seq"].alias("first_seq"),
+    )
 
 
 def _earliest(rows: DataFrame, time: Column) -> DataFrame:

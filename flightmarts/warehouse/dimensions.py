@@ -70,6 +70,12 @@ def fleet(aircraft_types: DataFrame) -> DataFrame:
     return usable.withColumnRenamed("type_code", "type_icao")
 
 
+def with_specifications(fleet_records: DataFrame, aircraft_types: DataFrame) -> DataFrame:
+    """Add the ``family`` and ``engine`` that the type register has for each ``type_icao``."""
+    registered = aircraft_types.selectExpr("type_code AS type_icao", "family", "engine")
+    return fleet_records.join(registered, "type_icao", "left")
+
+
 def fuel_prices(fuel: DataFrame) -> DataFrame:
     """The Silver fuel prices that have a region and a real date. No gap is filled."""
     dated = fuel.withColumn("price_date", parse_date("price_date"))

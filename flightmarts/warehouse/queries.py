@@ -66,7 +66,10 @@ def dim_airport_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     before = load_table(warehouse, "dim_airport", dimension(records.where(~is_newest)))
     snapshot = dimension(records.where(is_newest))
     after = load_table(warehouse, "dim_airport", snapshot)
-    return after.join(load_actions(before, snapshot, "airport_icao"), "airport_icao")
+    # An airport that was only fetched again has not changed.
+    ignored = ("scheduled_service", "collected_at", "seq")
+    actions = load_actions(before, snapshot.drop(*ignored), "airport_icao")
+    return after.drop(*ignored).join(actions, "airport_icao")
 
 
 def _load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -1,7 +1,10 @@
 """The tables of the star schema, and the job that loads them from Silver."""
 
+from collections import ChainMap
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from datetime import datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,12 +19,17 @@ from flightmarts.warehouse import dimensions, facts
 
 @dataclass(frozen=True)
 class StarTable:
-    """A table's fixed columns and the Silver table behind it. Only dimensions have a key."""
+    """A table's fixed columns and the Silver table behind it.
+
+    Only dimensions have a key. A fact that grows is derived row by row, and ``by_day_of`` names the
+    time by whose days both it and its source are kept.
+    """
 
     source: str | None
     schema: str
     key: tuple[str, ...] = ()
     derive: Callable[[DataFrame], DataFrame] | None = None
+    by_day_of: str | None = None
 
 
 TABLES = {
@@ -35,7 +43,7 @@ TABLES = {
         "airports",
         """airport_icao string, airport_name string, airport_type string, latitude_deg double,
            longitude_deg double, elevation_ft double, iso_country string, municipality string,
-           iata_code string""",
+           iata_code string, scheduled_service string, collected_at timestamp_ntz, seq bigint""",
         key=("airport_icao",),
     ),
     "dim_airline": StarTable(
@@ -70,6 +78,7 @@ TABLES = {
            actual_arrival timestamp_ntz, status string, delay_minutes double, cancelled boolean,
            data_source string, ingestion_date string, collected_at timestamp_ntz""",
         derive=facts.flights,
+        by_day_of="collected_at",
     ),
     "fact_positions": StarTable(
         "positions",
@@ -88,7 +97,7 @@ TABLES = {
         "notams",
         """notam_id string, icao_location string, notam_type string, message string,
            qualification string, valid_from timestamp_ntz, valid_to timestamp_ntz,
-           collected_at timestamp_ntz""",
+           collected_at timestamp_ntz, seq bigint""",
     ),
     "weather": StarTable(
         "weather",
@@ -96,7 +105,8 @@ TABLES = {
            humidity_pct double, wind_speed_ms double, wind_dir_deg double, gust_kt double,
            visibility_m double, pressure_hpa double, weather_condition string,
            flight_category string, raw_metar string, data_source string,
-           collected_at timestamp_ntz, ingestion_date string""",
+           collected_at timestamp_ntz, ingestion_date string, seq bigint""",
+        by_day_of="observed_at",
     ),
 }
 
@@ -116,10 +126,12 @@ def plan_table(
     return conform(table.derive(rows) if table.derive else rows, table.schema)
 
 
-def load_table(warehouse: Zone, name: str, rows: DataFrame) -> DataFrame:
+def load_table(
+    warehouse: Zone, name: str, rows: DataFrame, notes: Mapping[str, Any] | None = None
+) -> DataFrame:
     """Store one table: a dimension is upserted by key, without history; a fact is replaced."""
     stored, key = warehouse.table(name), TABLES[name].key
-    return stored.upsert(rows, key) if key else stored.replace(rows)
+    return stored.upsert(rows, key, notes=notes) if key else stored.replace(rows, notes)
 
 
 def build_warehouse(
@@ -132,6 +144,50 @@ def build_warehouse(
     )
 
 
+def refresh_warehouse(
+    silver: Zone,
+    warehouse: Zone,
+    now: datetime | None = None,
+    completed: Mapping[str, DataFrame] | None = None,
+    names: Iterable[str] = TABLES,
+) -> list[str]:
+    """Load only what has changed in stored Silver, and name the tables that were written.
+
+    Growing facts follow their source day by day. Any other table is loaded whole if one of its
+    sources has a new version. ``completed`` holds Silver tables to which columns were added.
+    """
+    sources, versions = ChainMap(dict(completed or {}), silver), silver.versions()
+
+    def refresh(name: str) -> bool:
+        table, stored = TABLES[name], warehouse.table(name).version()
+        if table.by_day_of and table.source in versions:
+            return _load_changed_days(silver, warehouse, name)
+        read = (table.source, "airports") if name == "dim_route" else (table.source,)
+        notes = {source: versions[source].number for source in read if source in versions}
+        if name == "dim_date":
+            notes = {"until": str(now and now.date())}
+        if stored and stored.notes == notes:
+            return False
+        load_table(warehouse, name, plan_table(warehouse.spark, name, sources, now), notes)
+        return True
+
+    written = for_each(warehouse.spark, names, refresh)
+    return sorted(name for name in written if written[name])
+
+
+def _load_changed_days(silver: Zone, warehouse: Zone, name: str) -> bool:
+    table = TABLES[name]
+    fact = warehouse.table(name, cluster_by=table.by_day_of)
+    loaded = (version := fact.version()) and version.notes.get("days")
+    changes = silver.table(table.source).read_changes(loaded or {})
+    rows = plan_table(warehouse.spark, name, {table.source: changes.rows}, None)
+    if loaded is None:
+        fact.replace(rows, {"days": changes.state})
+    elif changes.parts:
+        fact.overwrite_dates(rows, changes.parts, {"days": changes.state})
+    return loaded is None or bool(changes.parts)
+
+
 def inventory(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each table's name, the layer that its prefix shows, and its number of rows."""
     counts = union_all(

@@ -106,3 +106,15 @@ def test_compaction_fits_drifted_files_and_adds_nothing_when_repeated(spark, tmp
         (900.0, 1013.0),
     ]
     assert len(compacted.inputFiles()) == 1
+
+
+def test_compacting_some_days_opens_no_other_folder(spark, tmp_path):
+    source, target = tmp_path / "source", str(tmp_path / "target")
+    for day in (at(), at(24)):
+        (source / f"day={day.date()}").mkdir(parents=True)
+        rows = pa.Table.from_pylist([{"collected_at": day}])
+        pq.write_table(rows, source / f"day={day.date()}" / "0.parquet")
+        stored = compact(spark, str(source), target, "collected_at timestamp_ntz", [day.date()])
+        # Made-up damage, on which any further look at this day would fail.
+        (source / f"day={day.date()}" / "1.parquet").write_text("not Parquet")
+    assert tuples(stored, "collected_at") == [(at(),), (at(24),)]

@@ -46,6 +46,19 @@ def test_a_run_overwrites_its_own_dates_even_with_nothing_and_keeps_the_others(s
     assert curate_folder("recent", observation(3, 24, " 2025-03-29T01:00:00+01:00")) == [1, 3]
 
 
+def test_a_part_of_a_day_erases_nothing_and_a_revision_leaves_one_row(spark, tmp_path):
+    def curate_folder(name, *rows, days=()):
+        deliver(tmp_path / name, "weather_reports", raw_table("weather_reports", rows))
+        stored = run_curation(spark, str(tmp_path / name), str(tmp_path / "curated"), days=days)
+        return [seq for (seq,) in tuples(stored["weather"], "seq")]
+
+    assert curate_folder("morning", observation(1, 1)) == [1]
+    assert curate_folder("evening", observation(2, 20, "2025-03-29T19:00:00")) == [1, 2]
+    later = (observation(3, 50), observation(4, 99, "2025-04-02"))
+    assert curate_folder("revision", *later, days=[date(2025, 3, 31)]) == [2, 3]
+    assert curate_folder("morning") == [2, 3]
+
+
 def test_a_folder_without_any_domain_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         run_curation(spark, str(tmp_path), str(tmp_path / "curated"))

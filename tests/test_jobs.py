@@ -1,10 +1,18 @@
 """The end-to-end jobs across failures and restarts, and their command line."""
 
+import json
+from pathlib import Path
+
+import pytest
+
 from flightmarts import cli, plain_sql
 from flightmarts.catalog import named_queries
+from flightmarts.marts.gold import MARTS
 from flightmarts.operators.conform import small_frame
-from flightmarts.plans.batch_run import BatchRun
+from flightmarts.plans.batch_run import FullBatchRun
 from flightmarts.plans.lake_cycle import LakeCycle
+from flightmarts.serving.copy import ServingCopy
+from flightmarts.serving.mirrors import PublishingError, Target, publish_lake
 from flightmarts.sources.raw import RawZone
 from flightmarts.storage.table import Zone
 from tests.awkward import awkward_tables
@@ -15,6 +23,8 @@ from tests.support import (
     data_files,
     deliver,
     deliver_in_parts,
+    raw_table,
+    sample_dir,
     tuples,
 )
 
@@ -29,6 +39,84 @@ def statuses(report):
     return [step["status"] for step in report["steps"].values()]
 
 
+def result_of(report, step):
+    return report["steps"][step]["result"]
+
+
+@pytest.fixture(scope="module")
+def cycled(spark, tmp_path_factory):
+    """A lake after one cycle over the sample tables."""
+    lake = LakeCycle(RawZone(spark, sample_dir("sf0.01")), str(tmp_path_factory.mktemp("lake")))
+    lake.run(now=at(240))
+    return lake
+
+
+def test_every_served_mart_has_values_in_every_column(cycled):
+    for name in MARTS:
+        mart = cycled.serving[f"gold_{name}"].toArrow()
+        empty = [column for column in mart.column_names if mart[column].null_count == len(mart)]
+        assert (name, empty) == (name, [])
+    for _, litres, fuel, co2, tonnes in cycled.serving["gold_emission_factors"].collect():
+        assert (litres * 0.8 * 2.52, fuel * 2.52, tonnes * 1000) == pytest.approx([co2] * 3, abs=1)
+
+
+def test_a_cycle_without_new_messages_rewrites_no_fact_or_mart(cycled):
+    def files():
+        zones = (cycled.silver_tables, cycled.warehouse, cycled.gold)
+        return {file for zone in zones for file in data_files(Path(zone.path))}
+
+    before = files()
+    report = cycled.run(now=at(240.25))
+    assert (files(), result_of(report, "warehouse"), result_of(report, "gold")) == (before, [], [])
+    assert set(result_of(report, "publish")["primary"]["rows_sent"].values()) == {0}
+
+
+def test_targets_are_filled_trimmed_and_failed_on_their_own(spark, cycled, tmp_path):
+    def publish(*targets):
+        results = publish_lake(cycled, cycled.silver_tables["positions"], targets, at(240))
+        return [result["status"] for result in results.values()]
+
+    late, broken = ServingCopy(spark, str(tmp_path)), Target("broken", "nowhere://x", ())
+    assert publish(broken, Target("late", late.path, ["weather"])) == ["failed", "published"]
+    assert late["weather"].count() == cycled.warehouse["weather"].count()
+    publish(Target("late", late.path, ["site_ops"]))
+    assert list(late) == ["site_ops", "site_summary"]
+    assert json.loads(late["site_ops"].first().run_report)["status"] == "ok"
+    with pytest.raises(PublishingError):
+        publish(broken)
+    with pytest.raises(ValueError, match="unknown tables"):
+        Target("typo", late.path, ["wether"])
+
+
+def test_the_command_line_bundles_a_stored_lake(spark, cycled, tmp_path):
+    cli.main(["bundle", "--lake", cycled.path, "--out", str(tmp_path)], spark)
+    manifest = json.loads((tmp_path / "manifest.json").read_text())["datasets"]
+    counts = [manifest[name]["records"] for name in ("operations", "freshness", "catalog")]
+    assert counts == [1, 2, 24]
+
+
+def test_a_strict_cycle_holds_back_a_failed_state_until_it_is_mended(spark, tmp_path):
+    def cycle(seq, *delays):
+        flight = {"departure_icao": "EAAA", "data_source": "schedule"}
+        messages = [
+            {"seq": seq + number, "collected_at": at(seconds=seq), "topic": "flights"}
+            | {"payload": json.dumps(flight | {"flight_id": f"f{number}", "delay_minutes": delay})}
+            for number, delay in enumerate(delays)
+        ]
+        deliver(tmp_path, "bus_messages", raw_table("bus_messages", messages))
+        report = lake.run(now=at())
+        checks = result_of(report, "checks")
+        failed = [name for name in checks if checks[name]["outcome"] == "fail"]
+        status = result_of(report, "publish")["primary"]["status"]
+        return failed, status, lake.serving["fact_flights"].count()
+
+    lake = LakeCycle(RawZone(spark, str(tmp_path)), str(tmp_path / "lake"), strict=True)
+    assert cycle(0, 0) == ([], "published", 1)
+    assert cycle(100, 0, 2000) == (["delay_range", "gate_flights"], "blocked", 1)
+    assert tuples(lake.audit.implausible("flights").read("seq bigint")) == [(101,)]
+    assert cycle(200, *[0] * 17) == ([], "published", 17)
+
+
 def test_cycles_with_a_failure_between_them_serve_the_whole_result(spark, tmp_path, awkward_dir):
     raw_dir, lake_dir = tmp_path / "raw", tmp_path / "lake"
     deliver_others(raw_dir, but="bus_messages")
@@ -41,7 +129,7 @@ def test_cycles_with_a_failure_between_them_serve_the_whole_result(spark, tmp_pa
     next(deliveries)
     with crashing_at_commit("warehouse/fact_flights"):
         lake.run(now=at(96.25))
-    assert statuses(lake.run_reports.latest()) == ["ok", "ok", "failed", *["skipped"] * 3]
+    assert statuses(lake.run_reports.latest()) == ["ok", "ok", "failed", *["skipped"] * 4]
     assert tuples(lake.serving["gold_airport_metrics"]) == served
 
     report = lake.run(now=at(96.5))
@@ -49,7 +137,7 @@ def test_cycles_with_a_failure_between_them_serve_the_whole_result(spark, tmp_pa
     mart = lake.serving["gold_airport_metrics"].drop("avg_flight_duration_min")
     assert_matches_sql(mart, plain_sql.statement("lake_cycle"), awkward_dir)
     assert report["steps"]["bronze"]["result"] == {"batches": 0}
-    assert report["steps"]["publish"]["result"]["actions"]["dim_airport"] == "unchanged"
+    assert result_of(report, "publish")["primary"]["actions"]["dim_airport"] == "unchanged"
     for name in ("fact_flights", "weather"):
         assert lake.serving[name].count() == lake.warehouse[name].count()
     assert len(list((lake_dir / "reports" / "quality").glob("*.json"))) == 2
@@ -58,7 +146,7 @@ def test_cycles_with_a_failure_between_them_serve_the_whole_result(spark, tmp_pa
 def test_the_batch_job_resumes_after_a_failed_step(spark, tmp_path, awkward_dir):
     deliver_others(tmp_path, but="provider_payloads")
     payloads = awkward_tables()["provider_payloads"]
-    job = BatchRun(RawZone(spark, str(tmp_path)), str(tmp_path / "lake"))
+    job = FullBatchRun(RawZone(spark, str(tmp_path)), str(tmp_path / "lake"))
     for _ in deliver_in_parts(tmp_path, "provider_payloads", payloads, 2):
         with crashing_at_commit("quality_trends"):
             job.run()
@@ -69,6 +157,7 @@ def test_the_batch_job_resumes_after_a_failed_step(spark, tmp_path, awkward_dir)
     assert job.run()["status"] == "ok"
 
     assert_matches_sql(job.gold["quality_trends"], plain_sql.statement("batch_run"), awkward_dir)
+    assert_matches_sql(job.overview(), plain_sql.statement("batch_all_sources"), awkward_dir)
 
 
 def test_the_command_line_lists_and_exports_queries(spark, tmp_path, awkward_dir, capsys):

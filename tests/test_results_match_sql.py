@@ -20,6 +20,7 @@ ORDERED = (
     "airport_delay_percentiles",
     "delay_cascade_chains",
     "flight_delay_history",
+    "flight_tracks",
     "flight_weather_nearest",
     "route_learning",
     "weather_impact_asof",
@@ -73,5 +74,6 @@ def test_only_estimates_and_exports_lack_a_statement():
         "delay_risk_model",
         "position_source_coverage",
         "serving_static_publish",
+        "warehouse_catalog",
         "web_bundle_export",
     ]

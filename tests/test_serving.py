@@ -10,13 +10,20 @@ from pyspark.sql import functions as F
 from flightmarts import plain_sql
 from flightmarts.operators.conform import small_frame
 from flightmarts.serving.copy import ServingCopy, to_plain_types
-from flightmarts.serving.queries import serving_static_publish, web_bundle_export
+from flightmarts.serving.queries import serving_static_publish, warehouse_catalog, web_bundle_export
 from flightmarts.serving.summary import store_site_summary
 from flightmarts.serving.workbench import read_only_sql
 from flightmarts.sources.raw import RawZone
 from flightmarts.warehouse.star import TABLES, plan_table
 from tests.support import assert_matches_sql, at, crashing_at_commit, run_sql, sample_dir, tuples
 
+BUILDS = {"warehouse_build": "table_name", "gold_build": "view_name"}
+SILVER_COPIES = {
+    "dim_airport": "silver_airports",
+    "fact_notams": "silver_notices",
+    "weather": "silver_weather",
+}
+
 
 @pytest.fixture
 def serving(spark, tmp_path):
@@ -82,10 +89,11 @@ def test_a_sync_that_stops_before_its_mark_is_repeated(spark, serving):
 
 
 def test_syncing_by_day_sends_only_changed_days_however_old(spark, serving):
-    early = stamped(spark, ("a", 100), ("b", 200))
-    with_late = early.union(stamped(spark, ("late", -5000), ("c", 101)))
-    sent = [serving.sync_days("t", rows, ["key"]) for rows in (early, with_late, with_late)]
-    assert sent == [2, 3, 0]
+    source = serving.table("source", cluster_by="collected_at")
+    source.replace(stamped(spark, ("a", 100), ("b", 200)))
+    assert serving.sync_days("t", source, ["key"]) == 2
+    source.upsert(stamped(spark, ("late", -5000), ("c", 101)), ["key"])
+    assert [serving.sync_days("t", source, ["key"]) for _ in range(2)] == [3, 0]
     assert serving["t"].count() == 4
 
 
@@ -152,3 +160,24 @@ def test_the_bundle_holds_what_its_manifest_says(spark, tmp_path, awkward_dir):
     for name, result in stated.items():
         rows = pa.Table.from_pylist(loaded[name])
         assert_matches_sql(rows, plain_sql.statement(result), awkward_dir)
+    for series, time in (("fuel_price_series", "price_date"), ("seasonal_trends", "flight_date")):
+        times = [row[time] for row in loaded[series]]
+        assert times == sorted(times, key=lambda text: (text is None, text))
+
+
+def test_the_catalog_lists_every_table_with_its_count_and_columns(spark, awkward_dir):
+    listed = warehouse_catalog(spark, awkward_dir).toArrow()
+
+    stated = {name: run_sql(plain_sql.statement(name), awkward_dir) for name in BUILDS}
+    counts = [row for name in BUILDS for row in tuples(stated[name], BUILDS[name], "row_count")]
+    assert set(tuples(listed, "table_name", "row_count")) == set(counts)
+    columns = tuples(listed, "table_name", "layer", "column_no", "column_name", "data_type")
+    assert [row[1:] for row in columns if row[0] == "dim_fuel"] == [
+        ("dim", 1, "price_date", "date"),
+        ("dim", 2, "region", "string"),
+        ("dim", 3, "price_per_litre", "double"),
+        ("dim", 4, "currency", "string"),
+    ]
+    for table, result in SILVER_COPIES.items():
+        names = run_sql(plain_sql.statement(result), awkward_dir).column_names
+        assert [row[3] for row in columns if row[0] == table] == names

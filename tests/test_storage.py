@@ -2,7 +2,6 @@
 
 import csv
 import json
-import re
 from datetime import date
 from types import SimpleNamespace
 
@@ -16,7 +15,7 @@ from flightmarts.storage.exports import write_csv, write_json_documents
 from flightmarts.storage.files import Journal
 from flightmarts.storage.scratch import shared_folder
 from flightmarts.storage.table import Table, Zone
-from tests.support import at, crashing_at_commit, data_files, plan_of, raw_frame, raw_table, tuples
+from tests.support import at, crashing_at_commit, data_files, raw_frame, raw_table, tuples
 
 SCHEMA = "key string, value int, collected_at timestamp_ntz"
 
@@ -72,15 +71,26 @@ def test_merge_keeps_the_preferred_row_and_rewrites_only_its_files(table, frame)
     assert untouched < set(stored.inputFiles())
 
 
-def test_reading_some_days_filters_on_a_date_that_parquet_can_skip_by(spark, tmp_path, frame):
+def test_reading_some_days_opens_only_their_folders(spark, tmp_path, frame):
     Table(spark, str(tmp_path)).replace(frame(("unclustered", 1, at(30)), ("early", 1, at(0))))
-    table = Table(spark, str(tmp_path), cluster_by="collected_at")
-    table.upsert(frame(("inside", 1, at(47)), ("late", 1, at(48))), ["key", "collected_at"])
+    table, day = Table(spark, str(tmp_path), cluster_by="collected_at"), date(2025, 3, 30)
+    assert tuples(table.read_days([day]), "key") == [("unclustered",)]
+    new = frame(("inside", 1, at(47)), ("late", 1, at(48)), ("undated", 1, None))
+    table.upsert(new, ["key", "collected_at"])
 
-    rows = table.read_days(date(2025, 3, 30), date(2025, 3, 30))
+    rows = table.read_days([day])
 
     assert tuples(rows, "key") == [("inside",), ("unclustered",)]
-    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(_day,2025-03-30\)", plan_of(rows))
+    assert all("/_day=2025-03-30/" in file for file in rows.inputFiles())
+    assert (table.read_since(day).count(), table.read_since(None).count()) == (3, 0)
+    assert table.upsert(new, ["key", "collected_at"]).count() == 5
+
+
+def test_a_dropped_table_is_missing_until_it_is_written_again(table, frame):
+    table.replace(frame(("a", 1)))
+    table.drop()
+    assert table.version() is None
+    assert tuples(table.upsert(frame(("b", 1)), ["key"]), "key") == [("b",)]
 
 
 def test_stored_rows_follow_a_change_of_columns(spark, table, frame):
@@ -182,7 +192,15 @@ def test_json_documents_are_paged_without_loss(spark, tmp_path, count):
     written, pages = write_json_documents(items, str(tmp_path / "out"), "[]", items_per_document=10)
     documents = [json.loads((tmp_path / "out" / page).read_text()) for page in pages]
     assert (written, len(pages)) == (count, max(1, count // 10))
-    assert sorted(item for document in documents for item in document) == list(range(count))
+    assert [item for document in documents for item in document] == list(range(count))
+
+
+def test_few_large_items_are_paged_by_their_bytes_in_order(spark, tmp_path, any_group_size):
+    items = spark.range(12).orderBy(F.desc("id")).selectExpr("to_json(array_repeat(id + 10, 100))")
+    _, pages = write_json_documents(items, str(tmp_path / "out"), "[]", bytes_per_document=903)
+    documents = [json.loads((tmp_path / "out" / page).read_text()) for page in pages]
+    firsts = [[item[0] for item in document] for document in documents]
+    assert firsts == [[21, 20, 19], [18, 17, 16], [15, 14, 13], [12, 11, 10]]
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

@@ -17,6 +17,7 @@ from flightmarts.streaming.feed_health import FeedHealth
 from flightmarts.streaming.live_state import LiveFlights, LivePositions
 from flightmarts.streaming.positions import EmergencyAlerts, PositionEnricher, PositionSampler
 from flightmarts.streaming.route_memory import RouteMemory
+from flightmarts.streaming.route_tracker import RouteTracker
 from tests.awkward import PLACES, awkward_tables
 from tests.support import (
     assert_same_table,
@@ -155,18 +156,35 @@ def test_the_collector_forwards_winners_when_a_poll_straddles_batches(spark, tmp
     assert tuples(live, "icao24", "data_source") == [("ABC123", "adsb")]
 
 
-def test_coverage_keeps_its_state_across_restarts_and_closes_old_hours(spark, tmp_path):
+def test_coverage_counts_reports_however_late_and_survives_a_replay(spark, tmp_path):
     def cover(*reports):
         rows = [
             {"icao24": icao24, "collected_at": at(hour), "data_source": "adsb"}
             for icao24, hour in reports
         ]
-        hourly = run(spark, tmp_path, SourceCoverage, "position_reports", rows, lateness="1 day")
+        hourly = run(spark, tmp_path, SourceCoverage, "position_reports", rows)
         return dict(tuples(hourly, "window_start", "aircraft"))
 
     assert cover(("a", 26.5), (" A", 26.6), ("", 26.7), ("a", 40)) == {at(26): 1, at(40): 1}
-    assert cover(("b", 26.1), ("a", 26.5), ("a", 60)) == {at(26): 2, at(40): 1, at(60): 1}
-    assert cover(("c", 26.2), ("c", 40)) == {at(26): 2, at(40): 2, at(60): 1}
+    assert cover(("b", 26.1), ("a", 26.5), ("a", 9000)) == {at(26): 2, at(40): 1, at(9000): 1}
+    assert cover(("c", 26.2), ("c", 40)) == {at(26): 3, at(40): 2, at(9000): 1}
+    forget_last_commit(tmp_path / "job" / "progress")
+    assert cover() == {at(26): 3, at(40): 2, at(9000): 1}
+
+
+def test_after_a_restart_a_cruising_aircraft_shows_the_route_learned_before(
+    spark, tmp_path, static
+):
+    def report(hour, place, **state):
+        own = {"seq": hour, "collected_at": at(hour), "icao24": f"a{hour}", "callsign": "pax1 "}
+        return own | dict(zip(("latitude", "longitude"), place)) | state
+
+    def track(*reports):
+        live = run(spark, tmp_path, RouteTracker, "position_reports", reports, **static)
+        return tuples(live, "icao24", "route", "route_source")
+
+    track(report(0, PLACES["EAAA"], on_ground=True), report(2, PLACES["ECCC"], on_ground=True))
+    assert track(report(50, (0.0, 0.0), altitude=35_000.0)) == [("a50", "EAAA → ECCC", "typical")]
 
 
 def test_a_job_with_an_interval_keeps_going_until_it_is_stopped(spark, tmp_path):
