@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from flightmarts.llm.arrays import Ragged, mix, ranges
 from flightmarts.llm.corpus import KEY, keyed, text_bytes
 from flightmarts.llm.tasks import Batches, Columns, map_groups, map_partitions, text_slices
-from flightmarts.llm.tokenizing import ENCODED_BYTES, ID_FORMAT, Encoding
+from flightmarts.llm.tokenizing import ENCODED_BYTES, ID_FORMAT, Encoding, forget_encoder
 
 SEQUENCE_LENGTH = 4096
 GROUP_BYTES = 8 << 20
@@ -134,6 +134,7 @@ def _cut(encoding: Encoding, length: int, groups: int, batches: Batches) -> Iter
 
 
 def _pack_group(dtype: np.dtype, length: int, batches: Batches) -> Iterator[Columns]:
+    forget_encoder()
     longest_first = [("length", "descending"), ("draw", "ascending")]
     pieces = pa.concat_batches(list(batches)).sort_by(longest_first)
     bins = Bins(len(pieces), length)

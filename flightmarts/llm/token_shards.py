@@ -32,7 +32,7 @@ from flightmarts.llm.arrays import Ragged, changes, offsets_of, over_runs, range
 from flightmarts.llm.corpus import keyed
 from flightmarts.llm.perfect_hash import PerfectHash, hash_keys
 from flightmarts.llm.tasks import Batches, Columns, map_groups, map_partitions, text_slices
-from flightmarts.llm.tokenizing import ENCODED_BYTES, ID_FORMAT, Encoding
+from flightmarts.llm.tokenizing import ENCODED_BYTES, ID_FORMAT, Encoding, forget_encoder
 from flightmarts.operators.ordered import OrderedGroups, row_number, running_sum
 from flightmarts.storage.files import Folder
 
@@ -211,6 +211,7 @@ def _index_file(
 
 
 def _scan_shards(folder: str, batches: Batches) -> Iterator[Columns]:
+    forget_encoder()
     for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
         with closing(Shard(folder, entry["name"])) as shard:
             keys, slots = shard.locate(shard.all_keys())

@@ -1,5 +1,6 @@
 """Token ids from a ``tokenizers`` file, without encoding the same word over and over."""
 
+import os
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
@@ -21,7 +22,7 @@ REMEMBERED_BYTES = 32 << 20
 # How operators return token ids: one binary value of these numbers, whatever the vocabulary.
 ID_FORMAT = np.dtype("<u4")
 
-_CHUNKS_AT_ONCE = 4096
+_CHUNKS_AT_ONCE = 64
 
 # The bytes with which a white-space character can begin in UTF-8.
 _MAY_BE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -54,6 +55,11 @@ class Encoding:
         return Ragged(ended, ids.offsets + np.arange(len(ids) + 1))
 
 
+def forget_encoder() -> None:
+    """Free this worker's encoder, once a job has moved on from encoding."""
+    _encoder.cache_clear()
+
+
 class _Encoder:
     """Cuts texts before the space that leads a word, and remembers the ids of recent chunks.
 
@@ -62,6 +68,8 @@ class _Encoder:
     """
 
     def __init__(self, encoding: Encoding):
+        # Spark already runs one task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(encoding.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
