@@ -253,7 +253,7 @@ class Table:
             self._index.add_unseen(_index_entries(rows, keys, version.layout), ["key"])
         else:
             everything = self._rows(version, version.paths).unionByName(rows)
-            self._index.replace(_index_entries(everything, keys, version.layout))
+            self._index.replace(_index_entries(everything, keys, version.layout).hint("rebalance"))
         return self._commit(replace(merged, indexed_keys=list(keys)), notes)
 
     def _folders_near(self, version: Version, wanted: DataFrame, keys: Sequence[str]) -> list[str]:
