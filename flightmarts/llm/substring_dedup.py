@@ -206,7 +206,9 @@ def _deal_segments(window: int, buckets: int, batches: Batches) -> Iterator[Colu
     for batch in text_slices(batches, _SLICE_BYTES):
         segments = _shared_segments(batch, window)
         repeated = segments.repeated()
-        yield segments.take(~repeated).to_rows(buckets)
+        undecided = np.flatnonzero(~repeated)
+        for first in range(0, len(undecided), _TILE):
+            yield segments.take(undecided[first : first + _TILE]).to_rows(buckets)
         settled = segments.take(repeated).byte_ranges()
         blanks = dict.fromkeys(("anchor", "lead", "text"), pa.nulls(len(settled["end"])))
         yield settled | blanks | {"bucket": mix(settled["doc_rank"] ^ settled["end"]) % buckets}
@@ -233,9 +235,12 @@ def _shared_segments(batch: pa.RecordBatch, window: int) -> _Segments:
 
 
 def _settle_bucket(window: int, batches: Batches) -> Iterator[Columns]:
-    """Report repeated segments portion by portion, then the repeated windows of the rest."""
-    held = []
-    for portion in gathered(batches, _HELD_BYTES):
+    """Report repeated segments portion by portion, then the repeated windows of the rest.
+
+    A portion is at least as large as what is held, so that no segment is sorted many times over.
+    """
+    held, portion_bytes = [], _HELD_BYTES
+    while portion := next(gathered(batches, portion_bytes), None):
         rows = pa.concat_batches([*held, *portion])
         settled, rows = rows.filter(rows["text"].is_null()), rows.filter(rows["text"].is_valid())
         yield {name: settled[name] for name in (*KEY, "start", "end")}
@@ -243,6 +248,7 @@ def _settle_bucket(window: int, batches: Batches) -> Iterator[Columns]:
         repeated = segments.repeated()
         yield segments.take(repeated).byte_ranges()
         held = [rows.filter(pa.array(~repeated))]
+        portion_bytes = max(_HELD_BYTES, held[0].nbytes)
     for segments in map(_Segments.from_rows, held):
         windows = segments.take(segments.contested()).split(window)
         yield windows.take(windows.repeated()).byte_ranges()

@@ -70,7 +70,7 @@ def test_a_bucket_is_settled_in_portions(monkeypatch):
     batches = (pa.record_batch(place | {"doc_rank": [r], "text": [text]}) for r, text in segments)
     found = map(pa.table, substring_dedup._settle_bucket(8, batches))
     ranges = [row for table in found for row in tuples(table, "doc_rank", "start", "end")]
-    assert ranges == [(5, 0, 9), (4, 0, 9), (3, 0, 8)]
+    assert sorted(ranges) == [(3, 0, 8), (4, 0, 9), (5, 0, 9)]
 
 
 def test_an_empty_table(spark):
