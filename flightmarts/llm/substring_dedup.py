@@ -11,6 +11,8 @@ array, but no task can hold the array of a corpus, so the suffixes are dealt out
 
 Segments of a batch are sorted before the shuffle too, so a passage that a third of the corpus has
 is sent once per batch. Windows of a *crowded* anchor are dealt one by one, by their whole text.
+A run of one character or short pattern gives equal segments in a row. The first stands for all of
+them, and its *echo* is the number of bytes by which they reach beyond it.
 """
 
 import math
@@ -108,7 +110,7 @@ def _repeated_ranges(
 
     def anchors_of(batch: pa.RecordBatch) -> tuple[np.ndarray, Ragged]:
         data = Ragged.from_binary(batch["text"])
-        starts, _, _, anchors = _anchored_runs(data, window)
+        starts, *_, anchors = _anchored_runs(data, window)
         by_text = Ragged(anchors, np.searchsorted(starts, data.offsets))
         return batch["owner"].to_numpy(), by_text.distinct()
 
@@ -147,6 +149,7 @@ class _Segments:
     data: np.ndarray
     at: np.ndarray
     length: np.ndarray
+    echo: np.ndarray
     anchor: np.ndarray
     lead: np.ndarray
     doc_rank: np.ndarray
@@ -157,7 +160,13 @@ class _Segments:
     def from_rows(cls, rows: pa.RecordBatch) -> Self:
         texts = Ragged.from_binary(rows["text"])
         numbers = (rows[name].to_numpy() for name in ("anchor", "lead", *KEY, "start"))
-        return cls(texts.values, texts.offsets[:-1], texts.lengths, *numbers)
+        echo = rows["end"].to_numpy() - rows["start"].to_numpy() - texts.lengths
+        return cls(texts.values, texts.offsets[:-1], texts.lengths, echo.astype(np.int32), *numbers)
+
+    @property
+    def end(self) -> np.ndarray:
+        """Where the last echo ends. Echoes are less than a window apart, so they leave no gap."""
+        return self.start + self.length + self.echo
 
     def take(self, chosen: np.ndarray) -> Self:
         return type(self)(self.data, *(getattr(self, f.name)[chosen] for f in fields(self)[1:]))
@@ -186,16 +195,15 @@ class _Segments:
 
     def byte_ranges(self) -> Columns:
         """What the segments cover; one that continues the one before is joined to it."""
-        end, begins = self.start + self.length, changes(self.doc_rank, self.text_key)
+        end, begins = self.end, changes(self.doc_rank, self.text_key)
         begins[1:] |= (self.start[1:] > end[:-1]) | (self.start[1:] < self.start[:-1])
         ends = np.maximum.reduceat(end, np.flatnonzero(begins))
         return {name: getattr(self, name)[begins] for name in (*KEY, "start")} | {"end": ends}
 
     def to_rows(self, buckets: int) -> Columns:
         text = Ragged(self.data[ranges(self.at, self.length)], offsets_of(self.length))
-        return {name: getattr(self, name) for name in (*KEY, "start", "lead")} | {
+        return {name: getattr(self, name) for name in (*KEY, "start", "end", "lead")} | {
             "bucket": (self.anchor >> 32) % buckets,
-            "end": self.start + self.length,
             "anchor": self.anchor.astype(np.int32),
             "text": text.to_binary(),
         }
@@ -222,11 +230,11 @@ def _shared_segments(batch: pa.RecordBatch, window: int) -> _Segments:
     texts = Ragged.from_binary(batch["text"])
     runs = _anchored_runs(texts, window)
     is_shared = listed(runs[-1], "keys")
-    at, windows, lead, anchor = (values[is_shared] for values in runs)
+    at, windows, lead, echo, anchor = (values[is_shared] for values in runs)
     row = np.searchsorted(texts.offsets, at, side="right") - 1
     owner = (batch[name].to_numpy()[row] for name in KEY)
     length, start = windows + window - 1, at - texts.offsets[row]
-    segments = _Segments(texts.values, at, length, anchor, lead, *owner, start)
+    segments = _Segments(texts.values, at, length, echo, anchor, lead, *owner, start)
     segments = segments.split(window, listed(anchor, "crowded"))
     crowded = listed(segments.anchor, "crowded")
     segments.anchor[crowded] = _hash_at(texts.values, segments.at[crowded], window)
@@ -260,11 +268,11 @@ def _anchor_bytes(window: int) -> int:
 
 
 def _anchored_runs(texts: Ragged, window: int) -> tuple[np.ndarray, ...]:
-    """Runs of windows with one anchor: first byte, windows, bytes up to the anchor, its hash."""
+    """Runs of windows with one anchor: first byte, windows, lead, echo and the anchor's hash."""
     size = _anchor_bytes(window)
     tails = np.minimum(texts.lengths, window - 1)
     overhanging = ranges(texts.offsets[1:] - tails, tails)
-    runs = [np.zeros((3, 0), np.int64)]
+    runs = [np.zeros((4, 0), np.int64)]
     for first in range(0, len(texts.values) - window + 1, _TILE):
         chosen = _anchor_places(texts.values[first : first + _TILE + window - 1], size, window)
         low, high = np.searchsorted(overhanging, [first, first + len(chosen)])
@@ -272,9 +280,22 @@ def _anchored_runs(texts: Ragged, window: int) -> tuple[np.ndarray, ...]:
         begins = np.flatnonzero(changes(chosen))
         leads = chosen[begins].astype(np.uint32) - begins
         found = np.stack([first + begins, np.diff(begins, append=len(chosen)), leads])
-        runs.append(found[:, chosen[begins] != _NO_WINDOW])
-    starts, windows, leads = np.concatenate(runs, axis=1)
-    return starts, windows, leads, _hash_at(texts.values, starts + leads, size)
+        runs.append(_with_echoes(texts.values, found[:, chosen[begins] != _NO_WINDOW], window))
+    starts, windows, leads, echoes = np.concatenate(runs, axis=1)
+    return starts, windows, leads, echoes, _hash_at(texts.values, starts + leads, size)
+
+
+def _with_echoes(data: np.ndarray, runs: np.ndarray, window: int) -> np.ndarray:
+    """Fold each run that repeats the one just before it, byte for byte, into that one's echo."""
+    starts, windows, leads = runs
+    alike = np.flatnonzero(~changes(windows, leads, eight_bytes(data)[starts]))
+    alike = alike[starts[alike] == starts[alike - 1] + windows[alike - 1]]
+    lengths = windows[alike] + window - 1
+    differs = data[ranges(starts[alike], lengths)] != data[ranges(starts[alike - 1], lengths)]
+    stays = np.ones(len(starts), bool)
+    stays[alike] = np.logical_or.reduceat(differs, offsets_of(lengths)[:-1])
+    echoes = np.add.reduceat(windows, np.flatnonzero(stays)) - windows[stays]
+    return np.vstack([runs[:, stays], echoes])
 
 
 def _anchor_places(data: np.ndarray, size: int, window: int) -> np.ndarray:

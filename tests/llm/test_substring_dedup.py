@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from flightmarts.llm import substring_dedup
+from flightmarts.llm.arrays import Ragged
 from flightmarts.llm.queries import repeated_passages
 from flightmarts.llm.substring_dedup import remove_repeats
 from flightmarts.llm.suffix_sort import Suffixes, suffix_array
@@ -63,6 +64,26 @@ def test_removed_bytes_equal_those_of_a_dictionary(spark, size, crowded, partiti
     ) == Counter(by_dictionary(rows, size))
 
 
+@pytest.mark.parametrize(("size", "crowded", "partitions"), [(50, 9999, 8), (50, 2, 1), (9, 3, 3)])
+def test_runs_of_short_patterns_are_removed_exactly(spark, size, crowded, partitions):
+    texts = ["=" * 70_000 + "!" + "=" * 70_000]
+    for period in (1, 2, 3, 7, 26, 27, 28):
+        run = (prose(period, 9)[:period] * 600)[:600]
+        texts += [run[1:51], run[:49], f"<{run[:58]}>", run, f"{run[:301]}?{run[302:]}", run[5:]]
+    rows = [(number * 29 % 47, text) for number, text in enumerate(texts)]
+    found = remove_repeats(documents(spark, rows, partitions), size, crowded).collect()
+    assert Counter(
+        (row.doc_id, row.n_bytes, row.n_removed, len(row.spans), bytes(row.kept)) for row in found
+    ) == Counter(by_dictionary(rows, size))
+
+
+@pytest.mark.parametrize("pattern", ["x", "-=", "na na hey "])
+def test_a_megabyte_of_one_pattern_gives_few_segments(pattern):
+    text = Ragged.from_binary(pa.array([pattern * (1_000_000 // len(pattern))]))
+    starts, windows, _, echoes, _ = substring_dedup._anchored_runs(text, 50)
+    assert len(starts) < 100 and (windows + echoes).sum() == 1_000_000 - 49
+
+
 def test_a_bucket_is_settled_in_portions(monkeypatch):
     monkeypatch.setattr(substring_dedup, "_HELD_BYTES", 1)
     place = {"text_key": [0], "start": [0], "end": [9], "anchor": [1], "lead": [1]}
