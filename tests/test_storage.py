@@ -36,6 +36,18 @@ def test_a_missing_table_is_an_error_unless_a_schema_is_given(table):
         table.read()
 
 
+@pytest.mark.parametrize("cluster_by", [None, "collected_at"])
+def test_a_table_without_a_layout_is_converted_by_a_merge(spark, tmp_path, frame, cluster_by):
+    rows = frame(("a", 1), ("b", 2, at(30)))
+    rows.write.parquet(f"{tmp_path}/data/write=0")
+    manifest = {"schema": rows.schema.jsonValue(), "paths": ["write=0"], "notes": {}}
+    Journal(spark, f"{tmp_path}/versions").append(manifest)
+    table = Table(spark, str(tmp_path), cluster_by=cluster_by)
+    table.upsert(frame(("b", 3), ("c", 4)), ["key"])
+    assert tuples(table.read(), "key", "value") == [("a", 1), ("b", 3), ("c", 4)]
+    assert table.version().layout.day_of == cluster_by
+
+
 def test_a_reader_keeps_its_version_while_the_table_is_replaced(table, frame):
     before = table.replace(frame(("a", 1)))
     table.replace(frame(("b", 2)))

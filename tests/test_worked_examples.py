@@ -41,6 +41,11 @@ def records(names, *rows):
     return [dict(zip(names.split(), row, strict=True)) for row in rows]
 
 
+RUNWAYS = [
+    {"id": 1, "length_ft": "9999", "surface": "asphalt", "lighted": "1"},
+    {"id": 2, "length_ft": "12000 ft"},
+]
+
 TABLES = {
     "flight_reports": [
         flight("QAA1", "EAAA-EBBB", 6, 20.0, registration="Q-A"),
@@ -64,10 +69,10 @@ TABLES = {
         position(5401, 9.0, "", icao24="3c0002", altitude=1001.0),
     ],
     "airport_records": records(
-        "icao airport_name latitude longitude",
-        ("EAAA", "Alpha", 0.0, 1.0),
-        ("EBBB", "Bravo", 0.0, 2.0),
-        ("ECCC", "Idle", None, None),
+        "icao airport_name latitude longitude airport_type runways",
+        ("EAAA", "Alpha", 0.0, 1.0, "large_airport", None),
+        ("EBBB", "Bravo", 0.0, 2.0, "large_airport", RUNWAYS),
+        ("ECCC", "Idle", None, None, "small_airport", []),
     ),
     "route_records": records(
         "airline origin destination equipment",
@@ -188,6 +193,61 @@ EXPECTED = {
             ("weather-penalty", "Fog", 0),
         ],
     ),
+    "airport_scores": (
+        "airport_icao runway_count longest_runway_ft score hub_rank",
+        [("EAAA", 0, 0, 100, 2), ("EBBB", 2, 9999, 205, 1), ("ECCC", 0, 0, 10, None)],
+    ),
+    "official_rank_check": (
+        "airport_icao observed_flights observed_rank ranks_match passengers_per_flight",
+        [("EAAA", 4, 1, True, 7.5), ("EBBB", 1, 2, True, 30)],
+    ),
+    "airline_recovery": (
+        "airline_icao disruptions avg_late_legs knock_on_share recovery_rank",
+        [("QAA", 1, 2, approx(40 / 60), 2), ("QBB", 1, 1, 0, 1)],
+    ),
+    "airport_delay_percentiles": (
+        "airport_icao flight_count cancellations p95_delay delayed_flights p99_positive_delay",
+        [("EAAA", 4, 1, approx(42.5), 3, None), ("EBBB", 1, 0, 40, 1, None)],
+    ),
+    "delay_distribution": (
+        "delay_class flight_count avg_delay total_delay_hours pct_of_flights",
+        [("minor_delay", 1, 15, 0.3, 25), ("moderate_delay", 3, 35, 1.8, 75)],
+    ),
+    "delay_cause_compensation": (
+        "flight_id delay_cause compensation_eur",
+        [
+            ("QAA1", "WEATHER", 0),
+            ("QAA2", "CARRIER", 0),
+            ("QBB1", "OPERATIONAL", 0),
+            ("QBB2", "CARRIER", 0),
+            ("QCC1", "CANCELLED", None),
+        ],
+    ),
+    "weather_gap_fill": (
+        "airport_icao hour_start fill_kind weather_condition",
+        [
+            ("EAAA", at(6), "own", "Snow"),
+            ("EAAA", at(9), "own", "Clear"),
+            ("EBBB", at(18), "missing", None),
+        ],
+    ),
+    "weather_month_matrix": (
+        "weather_condition month flights avg_delay p95_delay cancellation_pct",
+        [("Clear", 3, 1, 15, 15, 0), ("Snow", 3, 1, 20, 20, 0)],
+    ),
+    "weather_delay_correlation": (
+        "factor pairs correlation",
+        [
+            ("is_adverse", 2, approx(1)),
+            ("temperature_c", 2, approx(-1)),
+            ("visibility_m", 0, None),
+            ("wind_speed_ms", 1, None),
+        ],
+    ),
+    "curated_daily_traffic": (
+        "curated_table flights flights_with_known_delay avg_delay_minutes on_time_rate",
+        [("fact_schedules", 5, 4, 30, 0.25)],
+    ),
     "flight_tracks": (
         "first_seq reports flown_km direct_km co2_kg",
         [(0, 3, approx(3 * DEGREE_KM), approx(DEGREE_KM), 2016), (4, 1, 0, 0, 0)],
