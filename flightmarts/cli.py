@@ -62,6 +62,7 @@ OPTIONS = {
     "--days": {"nargs": "+", "type": date.fromisoformat, "default": [], "help": "only these dates"},
     "--strict": {"action": "store_true", "help": "publish nothing while a data check fails"},
     "--mirror": {"action": "append", "default": [], "help": "a further serving copy's folder"},
+    "--feed-health": {"metavar": "STATE", "help": "include this folder of 'stream feed-health'"},
     "job": {"choices": list(STREAM_JOBS)},
     "name": {"help": "the name of a query, as shown by 'list'"},
     "text": {"help": "one SELECT statement"},
@@ -78,7 +79,7 @@ def lake_cycle(spark: SparkSession, args: Namespace) -> None:
 
 def batch_run(spark: SparkSession, args: Namespace) -> None:
     """Turn the new responses of all providers into Silver tables, dimensions and marts."""
-    print(to_json(FullBatchRun(RawZone(spark, args.raw), args.lake).run()))
+    print(to_json(FullBatchRun(RawZone(spark, args.raw), args.lake, args.strict).run()))
 
 
 def live_collector(spark: SparkSession, args: Namespace) -> None:
@@ -111,6 +112,8 @@ def curate(spark: SparkSession, args: Namespace) -> None:
 def bundle(spark: SparkSession, args: Namespace) -> None:
     """Export the dashboard's static JSON files from a stored lake."""
     datasets = stored_datasets(Lake(spark, args.lake), utc_now())
+    if args.feed_health:
+        datasets["feed_health"] = FeedHealth(spark, args.feed_health).result()
     export_bundle(spark, datasets, args.out).show(truncate=False)
 
 
@@ -130,12 +133,12 @@ def sql(spark: SparkSession, args: Namespace) -> None:
 
 COMMANDS = {
     lake_cycle: ("--raw", "--lake", "--kafka", "--strict", "--mirror"),
-    batch_run: ("--raw", "--lake"),
+    batch_run: ("--raw", "--lake", "--strict"),
     live_collector: ("--raw", "--out", "--every", "--kafka"),
     stream: ("job", "--raw", "--out", "--every"),
     land: ("--raw", "--out", "--domains", "--hours"),
     curate: ("--raw", "--out", "--domains", "--days"),
-    bundle: ("--lake", "--out"),
+    bundle: ("--lake", "--out", "--feed-health"),
     query: ("name", "--raw", "--csv"),
     sql: ("text", "--lake", "--csv"),
 }

@@ -1,12 +1,14 @@
 """The batch jobs: from raw provider responses through Bronze and Silver to dimensions and marts."""
 
 from collections.abc import Callable
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
 
 from flightmarts.marts.airports import official_traffic
 from flightmarts.marts.flights import real_flights
+from flightmarts.marts.gold import plan_mart
 from flightmarts.marts.punctuality import quality_trends
 from flightmarts.marts.weather import weather_impact_asof
 from flightmarts.operators.conform import conform, union_all
@@ -14,6 +16,8 @@ from flightmarts.plans.batch_sources import ARRIVAL_ORDER, SOURCES, ListedAirpor
 from flightmarts.plans.steps import run_steps
 from flightmarts.plans.views import Views
 from flightmarts.providers.responses import of_feeds
+from flightmarts.quality.audit import Audit, Outcomes, RawReports, any_failed
+from flightmarts.quality.gate import RULES
 from flightmarts.quality.report import Layers, write_quality_report
 from flightmarts.session import for_each
 from flightmarts.silver.store import SilverStore
@@ -34,24 +38,38 @@ OVERVIEW_SCHEMA = """
 class BatchRun(Lake):
     """The batch lake at ``path``, from flight responses to the daily punctuality report.
 
-    A run takes only new responses, and any step may be repeated.
+    A run takes only new responses, and any step may be repeated. Failed checks are only reported,
+    unless the job is ``strict``: then the marts stay as they were until a later run passes.
     """
 
     sources = ("flights",)
     star_tables = ("fact_flights", "dim_airline")
 
-    def __init__(self, raw: RawZone, path: str):
+    def __init__(self, raw: RawZone, path: str, strict: bool = False):
         super().__init__(raw.spark, path)
         self._raw = raw
+        self._strict = strict
         self.silver = SilverStore(self.spark, path)
+        self.audit = Audit(self.spark, f"{path}/audit")
 
     def run(self) -> dict[str, Any]:
         """Run all steps and return the run's report."""
+        outcomes = {}
+
+        def check() -> Outcomes:
+            gated = {name: self._raw_reports(name) for name in RULES if name in self.sources}
+            outcomes.update(self.audit.run(self._tested_tables(), gated))
+            return outcomes
+
+        def publish() -> dict[str, int] | str:
+            return "blocked" if self._strict and any_failed(outcomes) else self.store_marts()
+
         steps = {
             "bronze": self.land_records,
             "silver": self.load_silver,
             "warehouse": self.load_warehouse,
-            "gold": self.store_marts,
+            "checks": check,
+            "gold": publish,
             "quality": self.report_quality,
         }
         return run_steps(steps, self.run_reports)
@@ -77,9 +95,8 @@ class BatchRun(Lake):
         """Merge the new Bronze files into Silver, and count the rows of its tables."""
 
         def load(name: str) -> int:
-            files, source = f"{self.bronze(name).path}/*.parquet", SOURCES[name]
-            landed = stream_files(self.spark, files, source.schema)
-            return self.silver.load_new(landed, source.dataset).count()
+            landed = self._raw_reports(name).arrivals
+            return self.silver.load_new(landed, SOURCES[name].dataset).count()
 
         return for_each(self.spark, self.sources, load)
 
@@ -106,16 +123,24 @@ class BatchRun(Lake):
         figures = write_quality_report(self.spark, datasets, self.quality_path)
         return {row.dataset: row.pass_rate for row in figures.collect()}
 
+    def _raw_reports(self, source: str) -> RawReports:
+        log, schema = self.bronze(source), SOURCES[source].schema
+        arrivals = stream_files(self.spark, f"{log.path}/*.parquet", schema)
+        return RawReports(arrivals, partial(log.read_days, schema))
+
+    def _tested_tables(self) -> dict[str, DataFrame]:
+        return dict(self.warehouse)
+
     def _marts(self) -> dict[str, Callable[[], DataFrame]]:
         """A flight that both providers saw counts once in the daily report."""
         return {DAILY_REPORT: lambda: quality_trends(real_flights(self.warehouse["fact_flights"]))}
 
 
 class FullBatchRun(BatchRun):
-    """The batch lake with weather, forecasts, passenger cubes and airport and route files too."""
+    """The batch lake with weather, forecasts, notices, fuel, passengers, airports and routes."""
 
     sources = tuple(SOURCES)
-    star_tables = (*BatchRun.star_tables, "dim_airport", "dim_route")
+    star_tables = (*BatchRun.star_tables, "dim_airport", "dim_route", "dim_fuel", "fact_notams")
 
     def load_silver(self) -> dict[str, int]:
         counts = super().load_silver()
@@ -124,8 +149,15 @@ class FullBatchRun(BatchRun):
         known = union_all([recorded, listed.join(recorded, "airport_icao", "left_anti")])
         return counts | {"airports": self.silver_tables.table("airports").replace(known).count()}
 
+    def load_warehouse(self) -> list[str]:
+        # The fact's seq is a place in the collector's log, which a response's notice does not have.
+        notices = {"notams": self.silver_tables["notams"].drop("seq")}
+        return refresh_warehouse(
+            self.silver_tables, self.warehouse, completed=notices, names=self.star_tables
+        )
+
     def overview(self) -> DataFrame:
-        """Every row that these sources have led to, with its subject and its main measure."""
+        """Every row of the six main tables, with its subject and its main measure."""
         silver, gold = self.silver_tables, self.gold
         times = {"observed_at": "event_at", "valid_at": "event_at"}
         tables = {
@@ -146,10 +178,15 @@ class FullBatchRun(BatchRun):
         )
         return union_all(conform(rows, OVERVIEW_SCHEMA) for rows in listed)
 
+    def _tested_tables(self) -> dict[str, DataFrame]:
+        return super()._tested_tables() | {"weather": self.silver_tables["weather"]}
+
     def _marts(self) -> dict[str, Callable[[], DataFrame]]:
         silver, airports = self.silver_tables, self.warehouse["dim_airport"]
         flights = silver["flights"]
         return super()._marts() | {
             "official_traffic": lambda: official_traffic(silver["official_passengers"], airports),
             "weather_impact_asof": lambda: weather_impact_asof(flights, silver["weather"]),
+            "notice_summary": lambda: plan_mart("notice_summary", self.warehouse),
+            "fuel_price_series": lambda: plan_mart("fuel_price_series", self.warehouse),
         }

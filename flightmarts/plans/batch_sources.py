@@ -6,13 +6,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightmarts.operators.conform import conform, union_all
+from flightmarts.operators.conform import conform, to_schema, union_all
 from flightmarts.plans.views import Views
-from flightmarts.providers import csv_files, cubes, flights, weather
+from flightmarts.providers import bulletins, csv_files, cubes, flights, weather
 from flightmarts.silver.airports import Airports
 from flightmarts.silver.dataset import Dataset
 from flightmarts.silver.flights import Flights
+from flightmarts.silver.notices import Notices
 from flightmarts.silver.published import OfficialPassengers, Routes
+from flightmarts.silver.side_sources import SIDE_SOURCES
 from flightmarts.silver.weather import Forecasts, Weather
 from flightmarts.sources.schemas import BUS_RECORDS, RAW_TABLES
 
@@ -83,6 +85,20 @@ def _routes(payloads: DataFrame, views: Views) -> DataFrame:
     return listed.withColumnRenamed("line_no", "item_no")
 
 
+def _notices(payloads: DataFrame, _views: Views) -> DataFrame:
+    return bulletins.notices(payloads)
+
+
+def _side_source(name: str, feed: str, normalise: Callable[[DataFrame], DataFrame]) -> Source:
+    """A feed whose records are landed as messages, so that Silver's rules for the bus apply."""
+
+    def messages(payloads: DataFrame, _views: Views) -> DataFrame:
+        record = F.to_json(F.struct(*to_schema(BUS_RECORDS[name]).names))
+        return normalise(payloads).withColumns({"topic": F.lit(feed), "payload": record})
+
+    return Source(SIDE_SOURCES[name], (feed,), _like("bus_messages"), messages)
+
+
 def _like(raw_table: str) -> str:
     return RAW_TABLES[raw_table].replace("seq bigint", ARRIVAL_ORDER)
 
@@ -99,5 +115,8 @@ SOURCES = {
         Source(OfficialPassengers(), ("cube",), _like("official_passengers"), _passengers),
         Source(ListedAirports(), ("airports_csv",), _like("airport_records"), _airports),
         Source(Routes(), ("routes_csv",), _like("route_records"), _routes),
+        Source(Notices(), ("notams",), _like("notice_reports"), _notices),
+        _side_source("weather_taf", "taf", bulletins.terminal_forecasts),
+        _side_source("fuel", "fuel", bulletins.fuel_quotes),
     )
 }

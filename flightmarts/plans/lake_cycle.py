@@ -1,7 +1,7 @@
 """The scheduled cycle: from the message bus through every layer to the serving copies."""
 
 from collections import ChainMap
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 from typing import Any
 
@@ -12,7 +12,8 @@ from flightmarts.enrichment.emissions import with_fuel_rates
 from flightmarts.enrichment.lookups import AircraftLookups
 from flightmarts.marts.gold import refresh_gold
 from flightmarts.plans.steps import run_steps
-from flightmarts.quality.audit import Audit
+from flightmarts.quality.audit import Audit, Outcomes, RawReports, any_failed
+from flightmarts.quality.gate import RULES
 from flightmarts.quality.report import Layers, write_quality_report
 from flightmarts.serving.copy import ServingCopy
 from flightmarts.serving.mirrors import Target, publish_lake
@@ -69,8 +70,9 @@ class LakeCycle(Lake):
         if messages is None:
             messages = self._raw.stream("bus_messages")
 
-        def check() -> dict[str, dict]:
-            outcomes.update(self.audit.run({**self.warehouse, **self.gold}, self.bronze))
+        def check() -> Outcomes:
+            gated = {name: self._raw_reports(name) for name in RULES}
+            outcomes.update(self.audit.run({**self.warehouse, **self.gold}, gated))
             return outcomes
 
         steps = {
@@ -128,8 +130,13 @@ class LakeCycle(Lake):
         figures = write_quality_report(self.spark, datasets, self.quality_path)
         return {row.dataset: row.pass_rate for row in figures.collect()}
 
-    def publish(self, now: datetime, outcomes: Mapping[str, dict]) -> dict[str, Any]:
+    def publish(self, now: datetime, outcomes: Outcomes) -> dict[str, Any]:
         """Offer the tested state to every serving copy, and return what each did."""
-        failed = any(check["outcome"] == "fail" for check in outcomes.values())
         live = recently_heard(self.silver_tables["positions"])
-        return publish_lake(self, live, self._targets, now, failed)
+        return publish_lake(self, live, self._targets, now, any_failed(outcomes))
+
+    def _raw_reports(self, name: str) -> RawReports:
+        return RawReports(
+            self.bronze.stream(name),
+            lambda days: decode_messages(self.bronze.dataset(name, days), name),
+        )

@@ -1,21 +1,35 @@
 """The checks that a lake runs on itself before it publishes."""
 
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date
 from functools import partial
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightmarts.bronze.drain import BusArchive
 from flightmarts.operators.joins import days_in
-from flightmarts.quality.constraints import Tables, check_constraints
-from flightmarts.quality.gate import RULES, validate_batches
+from flightmarts.quality.constraints import Tables, check_constraints, constraints_on
+from flightmarts.quality.gate import validate_batches
 from flightmarts.session import run_together
-from flightmarts.sources.bus import decode_messages
 from flightmarts.storage.append_log import AppendLog
 from flightmarts.storage.scratch import cut_lineage
 from flightmarts.storage.table import Table
 from flightmarts.streaming.runner import run_batches
 
+Outcomes = dict[str, dict[str, Any]]
+
+
+class RawReports(NamedTuple):
+    """A dataset before cleaning: the stream of its ``arrivals``, and its reports of some days."""
+
+    arrivals: DataFrame
+    of_days: Callable[[Sequence[date]], DataFrame]
+
+
+def any_failed(outcomes: Outcomes) -> bool:
+    """Whether a check has failed. A warning is no failure."""
+    return any(check["outcome"] == "fail" for check in outcomes.values())
+
 
 class Audit:
     """The constraint tests and the batch gate, with their findings under ``path``."""
@@ -29,32 +43,34 @@ class Audit:
         """The raw reports that broke a rule of the gate."""
         return AppendLog(self._spark, f"{self._path}/implausible/{dataset}")
 
-    def run(self, tables: Tables, bronze: BusArchive) -> dict[str, dict[str, Any]]:
-        """The ``failures`` and ``outcome`` of every check, by name. A failure stops nothing."""
+    def run(self, tables: Tables, gated: Mapping[str, RawReports]) -> Outcomes:
+        """The ``failures`` and ``outcome`` of every check of these tables and datasets, by name.
+
+        A failure stops nothing.
+        """
         tests, *failed_days = run_together(
             self._spark,
-            lambda: check_constraints(tables, self.violations).collect(),
-            *(partial(self._failed_days, bronze, dataset) for dataset in RULES),
+            lambda: check_constraints(tables, self.violations, constraints_on(tables)).collect(),
+            *(partial(self._failed_days, dataset, raw) for dataset, raw in gated.items()),
         )
         gates = [
             (f"gate_{dataset}", days, "fail" if days else "pass")
-            for dataset, days in zip(RULES, failed_days, strict=True)
+            for dataset, days in zip(gated, failed_days, strict=True)
         ]
         return {
             name: {"failures": failures, "outcome": outcome}
             for name, failures, outcome in [*tests, *gates]
         }
 
-    def _failed_days(self, bronze: BusArchive, dataset: str) -> int:
-        """Judge anew the days that have got messages since the last audit; the others stand."""
+    def _failed_days(self, dataset: str, raw: RawReports) -> int:
+        """Judge anew the days that have got reports since the last audit; the others stand."""
         verdicts = Table(self._spark, f"{self._path}/verdicts/{dataset}")
 
         def judge(new: DataFrame, _number: int) -> None:
-            messages = bronze.dataset(dataset, days_in(new, "collected_at"))
-            reports = cut_lineage(decode_messages(messages, dataset))
+            reports = cut_lineage(raw.of_days(days_in(new, "collected_at")))
             days = validate_batches(dataset, reports, self.implausible(dataset))
             verdicts.upsert(days, ["batch_date"])
 
-        stamps = bronze.stream(dataset).select("collected_at")
+        stamps = raw.arrivals.select("collected_at")
         run_batches(stamps, f"{self._path}/progress/{dataset}", judge)
         return verdicts.read("batch_failed boolean").where("batch_failed").count()

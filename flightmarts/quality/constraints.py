@@ -1,6 +1,6 @@
 """Tests of what the warehouse promises its users."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -18,21 +18,26 @@ COVERED_AIRPORT_CODE = "^[ELB]"
 
 @dataclass(frozen=True)
 class Constraint:
-    """A named way to find violating rows, and the outcome if there are any."""
+    """A named way to find violating rows in some tables, and the outcome if there are any."""
 
     name: str
+    reads: tuple[str, ...]
     violations: Callable[[Tables], DataFrame]
     severity: str = "fail"
 
 
 def holds(name: str, table: str, condition: str) -> Constraint:
     """Rows must not contradict a SQL condition; where it is null, they pass."""
-    return Constraint(name, lambda tables: tables[table].where(f"NOT ({condition})"))
+    return Constraint(name, (table,), lambda tables: tables[table].where(f"NOT ({condition})"))
 
 
 def accepted_values(name: str, table: str, column: str, values: Sequence[str]) -> Constraint:
     """A column must hold one of the values, or null."""
-    return Constraint(name, lambda tables: tables[table].where(~F.col(column).isin(*values)))
+
+    def others(tables: Tables) -> DataFrame:
+        return tables[table].where(~F.col(column).isin(*values))
+
+    return Constraint(name, (table,), others)
 
 
 def unique(name: str, table: str, *key: str) -> Constraint:
@@ -41,7 +46,7 @@ def unique(name: str, table: str, *key: str) -> Constraint:
     def repeated(tables: Tables) -> DataFrame:
         return tables[table].dropna(subset=key).groupBy(*key).count().where("count > 1")
 
-    return Constraint(name, repeated)
+    return Constraint(name, (table,), repeated)
 
 
 def refers_to(name: str, child: str, parent: str, only: str = "true") -> Constraint:
@@ -52,7 +57,7 @@ def refers_to(name: str, child: str, parent: str, only: str = "true") -> Constra
         known = tables[parent_table].select(F.col(parent_code).alias(code))
         return tables[child_table].dropna(subset=code).where(only).join(known, code, "left_anti")
 
-    return Constraint(name, orphans, severity="warn")
+    return Constraint(name, (child_table, parent_table), orphans, severity="warn")
 
 
 WAREHOUSE_CONSTRAINTS = (
@@ -81,6 +86,11 @@ WAREHOUSE_CONSTRAINTS = (
 )
 
 
+def constraints_on(names: Collection[str]) -> list[Constraint]:
+    """The warehouse's tests that read no other tables than the named ones."""
+    return [test for test in WAREHOUSE_CONSTRAINTS if set(test.reads) <= set(names)]
+
+
 def check_constraints(
     tables: Tables, findings: Table, constraints: Sequence[Constraint] = WAREHOUSE_CONSTRAINTS
 ) -> DataFrame:

@@ -58,6 +58,7 @@ SORT_KEYS = {
     "forecasts": "station_icao",
     "notices": "icao_location notam_id",
     "catalog": "table_name",
+    "feed_health": "dataset",
 }
 
 _JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss'Z'"}

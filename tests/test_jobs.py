@@ -9,7 +9,7 @@ from flightmarts import cli, plain_sql
 from flightmarts.catalog import named_queries
 from flightmarts.marts.gold import MARTS
 from flightmarts.operators.conform import small_frame
-from flightmarts.plans.batch_run import FullBatchRun
+from flightmarts.plans.batch_run import BatchRun, FullBatchRun
 from flightmarts.plans.lake_cycle import LakeCycle
 from flightmarts.serving.copy import ServingCopy
 from flightmarts.serving.mirrors import PublishingError, Target, publish_lake
@@ -89,10 +89,17 @@ def test_targets_are_filled_trimmed_and_failed_on_their_own(spark, cycled, tmp_p
 
 
 def test_the_command_line_bundles_a_stored_lake(spark, cycled, tmp_path):
-    cli.main(["bundle", "--lake", cycled.path, "--out", str(tmp_path)], spark)
-    manifest = json.loads((tmp_path / "manifest.json").read_text())["datasets"]
+    site, health = tmp_path / "site", str(tmp_path / "health")
+    messages = [{"topic": topic, "payload": "{}"} for topic in ("positions", "flights", "flights")]
+    deliver(tmp_path, "bus_messages", raw_table("bus_messages", messages))
+    cli.main(["stream", "feed-health", "--raw", str(tmp_path), "--out", health], spark)
+    cli.main(["bundle", "--lake", cycled.path, "--out", str(site), "--feed-health", health], spark)
+    manifest = json.loads((site / "manifest.json").read_text())["datasets"]
     counts = [manifest[name]["records"] for name in ("operations", "freshness", "catalog")]
     assert counts == [1, 2, 24]
+    pages = [json.loads((site / page).read_text()) for page in manifest["feed_health"]["files"]]
+    feeds = [(feed["dataset"], feed["messages"]) for page in pages for feed in page]
+    assert feeds == [("flights", 2), ("positions", 1)]
 
 
 def test_a_strict_cycle_holds_back_a_failed_state_until_it_is_mended(spark, tmp_path):
@@ -151,7 +158,7 @@ def test_the_batch_job_resumes_after_a_failed_step(spark, tmp_path, awkward_dir)
         with crashing_at_commit("quality_trends"):
             job.run()
     failed = job.run_reports.latest()
-    assert (failed["status"], statuses(failed)) == ("failed", [*["ok"] * 3, "failed", "skipped"])
+    assert (failed["status"], statuses(failed)) == ("failed", [*["ok"] * 4, "failed", "skipped"])
     assert "simulated crash" in failed["steps"]["gold"]["error"]
 
     assert job.run()["status"] == "ok"
@@ -160,6 +167,45 @@ def test_the_batch_job_resumes_after_a_failed_step(spark, tmp_path, awkward_dir)
     assert_matches_sql(job.overview(), plain_sql.statement("batch_all_sources"), awkward_dir)
 
 
+def test_a_strict_batch_job_holds_back_its_report_until_the_checks_pass(spark, tmp_path):
+    def run(number, *delays):
+        flight = {"dep_icao": "EAAA", "arr_icao": "EBBB", "dep_time_utc": "2025-03-29 06:00"}
+        listed = [flight | {"flight_icao": f"QAA{n}", "delayed": d} for n, d in enumerate(delays)]
+        response = {"feed": "schedules", "body": json.dumps({"response": listed})}
+        stamps = {"payload_id": number, "collected_at": at(seconds=number)}
+        deliver(tmp_path, "provider_payloads", raw_table("provider_payloads", [response | stamps]))
+        report = job.run()
+        checks = result_of(report, "checks")
+        failed = [name for name in checks if checks[name]["outcome"] == "fail"]
+        reported = job.gold["quality_trends"].first().total_flights
+        return failed, result_of(report, "gold"), reported
+
+    job = BatchRun(RawZone(spark, str(tmp_path)), str(tmp_path / "lake"), strict=True)
+    assert run(0, 0) == ([], {"quality_trends": 1}, 1)
+    assert run(1, 0, 2000) == (["delay_range", "gate_flights"], "blocked", 1)
+    assert run(2, *[0] * 17) == ([], {"quality_trends": 1}, 17)
+
+
+def test_the_batch_job_takes_notices_fuel_prices_and_terminal_forecasts(spark, tmp_path):
+    bodies = [
+        ("notams", [{"id": "A1", "text": "BIRDS"}, {"id": "A2", "text": "RWY 09 CLSD"}]),
+        ("notams", {"id": "A1", "text": "RWY 27 CLOSED"}),
+        ("fuel", {"data": [{"date": "2025-01-02", "price": 1.5}, {"price": "n/a"}]}),
+        ("fuel", {"data": [{"date": "2025-01-02", "price": "1.25"}]}),
+        ("taf", [{"icaoId": "EAAA", "validTimeFrom": 60, "rawTAF": "TAF"}, {"icaoId": "EBBB"}]),
+    ]
+    rows = [{"feed": feed, "subject": "EAAA", "body": json.dumps(body)} for feed, body in bodies]
+    deliver(tmp_path, "provider_payloads", raw_table("provider_payloads", rows))
+    job = FullBatchRun(RawZone(spark, str(tmp_path)), str(tmp_path / "lake"))
+    rates = result_of(job.run(), "quality")
+
+    notices, prices = job.gold["notice_summary"], job.gold["fuel_price_series"]
+    assert tuples(notices, "notam_type", "notam_count") == [("runway_closure", 2)]
+    assert tuples(prices, "region", "price_per_litre") == [("EU", 1.25)]
+    assert tuples(job.silver_tables["weather_taf"], "station_icao", "valid_from") == [("EAAA", 60)]
+    assert [rates[name] for name in ("notams", "fuel", "weather_taf")] == [1, 0.5, 0.5]
+
+
 def test_the_command_line_lists_and_exports_queries(spark, tmp_path, awkward_dir, capsys):
     cli.main(["list"])
     assert len(capsys.readouterr().out.splitlines()) == len(named_queries())
