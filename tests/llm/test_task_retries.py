@@ -1,14 +1,17 @@
-"""Operators give the same results when every Python task fails once after its first output."""
+"""Operators give the same results when tasks fail halfway, and when shuffle files are lost."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import ProcessPoolExecutor
 from contextlib import contextmanager
+from functools import cache, partial
 from itertools import islice
 from multiprocessing import get_context
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import SparkSession
 
 from flightmarts.llm import queries, tasks
 from flightmarts.session import build_session
@@ -24,53 +27,88 @@ STATEFUL = (
 )
 
 
+def crash_first_attempt(marks: Path, _layout: pa.Schema) -> None:
+    """Break off the first attempt of each task."""
+    task = TaskContext.get()
+    if task.attemptNumber() == 0:
+        (marks / str(task.taskAttemptId())).touch()
+        raise RuntimeError("simulated crash")
+
+
+def lose_shuffle_files(marks: Path, layout: pa.Schema) -> None:
+    """Break off the second task of each step once, and take the session's shuffle files along.
+
+    The first task has finished by then, so its rows must fit those that are computed anew.
+    """
+    mark = marks / "-".join(layout.names)
+    files = list(marks.parent.glob("executor/blockmgr-*/*/shuffle_*"))
+    if files and TaskContext.get().partitionId() == 1 and not mark.exists():
+        mark.touch()
+        for file in files:
+            file.unlink(missing_ok=True)
+        raise RuntimeError("simulated loss of the executor")
+
+
 @contextmanager
-def failing_once(marks: Path) -> Iterator[None]:
-    """Break off the first attempt of each task, which leaves a mark in the folder."""
+def after_first_output(fault: Callable[[pa.Schema], None]) -> Iterator[None]:
+    """Let the fault strike in every Python task that has just given its first batch."""
     as_batches = tasks._as_batches
 
-    def broken_off(results, layout):
-        task, batches = TaskContext.get(), as_batches(results, layout)
+    def interrupted(results, layout):
+        batches = as_batches(results, layout)
         yield from islice(batches, 1)
-        if task.attemptNumber() == 0:
-            (marks / str(task.taskAttemptId())).touch()
-            raise RuntimeError("simulated crash")
+        fault(layout)
         yield from batches
 
-    marks.mkdir()
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(tasks, "_as_batches", broken_off)
+        patch.setattr(tasks, "_as_batches", interrupted)
         yield
 
 
-def run_both_ways(scratch: Path) -> dict[str, tuple]:
-    """By query: its result without failures, its result with them, and their number."""
+def start_session(scratch: Path) -> None:
+    """One core, so that tasks run in order."""
     settings = {
         "spark.sql.shuffle.partitions": "2",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.checkpoint.dir": str(scratch / "shared"),
+        "spark.local.dir": str(scratch / "executor"),
+        "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[2]),
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
     }
-    spark, outcomes = build_session("local[4,2]", settings), {}
-    spark.sparkContext.setLogLevel("OFF")
-    with spark:
-        for name in STATEFUL:
-            query = getattr(queries, name)
-            undisturbed = query(spark, sample_dir("sf0.001")).toArrow()
-            with failing_once(scratch / name):
-                retried = query(spark, sample_dir("sf0.001")).toArrow()
-            outcomes[name] = undisturbed, retried, len(list((scratch / name).iterdir()))
-    return outcomes
+    build_session("local[1,2]", settings).sparkContext.setLogLevel("OFF")
+
+
+def run(name: str) -> pa.Table:
+    return getattr(queries, name)(SparkSession.active(), sample_dir("sf0.001")).toArrow()
+
+
+run_undisturbed = cache(run)
+
+
+def run_both_ways(name: str, fault: Callable, marks: Path) -> tuple[pa.Table, pa.Table]:
+    with after_first_output(partial(fault, marks)):
+        disturbed = run(name)
+    return disturbed, run_undisturbed(name)
 
 
 @pytest.fixture(scope="module")
-def outcomes(tmp_path_factory):
+def scratch(tmp_path_factory):
+    return tmp_path_factory.mktemp("retries")
+
+
+@pytest.fixture(scope="module")
+def process(scratch):
     """The shared session retries no task, so these runs get a process and session of their own."""
-    with ProcessPoolExecutor(1, get_context("spawn")) as process:
-        return process.submit(run_both_ways, tmp_path_factory.mktemp("retries")).result()
+    with ProcessPoolExecutor(1, get_context("spawn"), start_session, (scratch,)) as started:
+        yield started
 
 
+@pytest.mark.parametrize("fault", [crash_first_attempt, lose_shuffle_files])
 @pytest.mark.parametrize("name", STATEFUL)
-def test_retried_tasks_change_no_row(outcomes, name):
-    undisturbed, retried, failures = outcomes[name]
-    assert failures > 0 and undisturbed.num_rows > 0
-    assert_same_table(retried, undisturbed)
+def test_a_fault_changes_no_row(process, scratch, name, fault):
+    marks = scratch / f"{name}-{fault.__name__}"
+    marks.mkdir()
+    disturbed, undisturbed = process.submit(run_both_ways, name, fault, marks).result()
+    assert any(marks.iterdir()) and undisturbed.num_rows > 0
+    assert_same_table(disturbed, undisturbed)
