@@ -7,13 +7,14 @@ Li and Feng, 2012). Shingles and whole sets are compared by 64-bit hashes.
 """
 
 from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightmarts.llm.corpus import KEY, among, keyed, without
-from flightmarts.llm.linking import link_sets, with_class, with_smallest_id
+from flightmarts.llm.linking import link_sets, similar_pairs, with_class, with_smallest_id
 from flightmarts.llm.shared_keys import shared_keys
 from flightmarts.llm.tasks import Columns, map_texts, stored
 from flightmarts.llm.words import SHINGLE_WORDS, shingle_sets
@@ -28,6 +29,17 @@ MATCH_CHOICES = (1, 2, 3, 4, 6, 8)
 _BITMAP = [f"bits_{word}" for word in range(4)]
 
 
+class Links(NamedTuple):
+    """The whole join, in which documents with equal shingle sets stand as one ``set_id``.
+
+    ``members`` has (``doc_id``, ``set_id``, ``n_shingles``, ``n_links``) for every row, and
+    ``pairs`` has (``one``, ``other``, ``similarity``) once for every two sets that link.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+
 def jaccard_components(
     documents: DataFrame, percent: int = SIMILARITY_PERCENT, shingle_words: int = SHINGLE_WORDS
 ) -> DataFrame:
@@ -42,6 +54,27 @@ def jaccard_components(
     return members.select("doc_id", F.col("size").alias("n_shingles"), "component_id")
 
 
+def jaccard_links(
+    documents: DataFrame, percent: int = SIMILARITY_PERCENT, shingle_words: int = SHINGLE_WORDS
+) -> Links:
+    """Every link between different sets, and the number of other rows that each row links with.
+
+    Copies are counted, not paired. Near copies are paired, so the work grows with the number of
+    links; ``jaccard_components`` is the cheaper choice where only the groups matter. A null text
+    or one without words has no links. Repeated rows and rows without an id count like any other.
+    """
+    members, sets = _shingled(documents, percent, shingle_words)
+    prefixes = adaptive_prefixes(sets, percent)
+    pairs = stored(similar_pairs(prefixes, sets, percent, partial(_in_reach, percent)))
+    copies = members.where("size > 0").groupBy("set_id").agg(F.count("*").alias("copies"))
+    ends = pairs.select("one", "other").union(pairs.select("other", "one")).toDF("linked", "set_id")
+    reached = join_summary(ends, copies, ["set_id"]).select("linked", "copies")
+    own = copies.withColumn("copies", F.col("copies") - 1)
+    totals = own.union(reached).groupBy("set_id").agg(F.sum("copies").alias("n_links"))
+    counted = join_summary(members, totals, ["set_id"], "left").fillna(0, "n_links")
+    return Links(counted.selectExpr("doc_id", "set_id", "size AS n_shingles", "n_links"), pairs)
+
+
 def drop_near_duplicates(
     documents: DataFrame, percent: int = SIMILARITY_PERCENT, shingle_words: int = SHINGLE_WORDS
 ) -> DataFrame:
@@ -103,6 +136,15 @@ def adaptive_prefixes(sets: DataFrame, percent: int) -> DataFrame:
 
 def _members(documents: DataFrame, percent: int, shingle_words: int) -> DataFrame:
     """Every row's id, ``KEY``, set ``size`` and ``component``. Equal sets are joined as one."""
+    members, sets = _shingled(documents, percent, shingle_words)
+    prefixes = adaptive_prefixes(sets, percent)
+    return with_class(members, link_sets(prefixes, sets, percent, partial(_in_reach, percent)))
+
+
+def _shingled(
+    documents: DataFrame, percent: int, shingle_words: int
+) -> tuple[DataFrame, DataFrame]:
+    """The set of every row, and the shared shingles of the sets that have enough to link."""
     if not 0 < percent <= 100:
         raise ValueError("percent must lie between 1 and 100")
 
@@ -121,9 +163,7 @@ def _members(documents: DataFrame, percent: int, shingle_words: int) -> DataFram
     ).toDF("set_id", "shingles")
     sizes = members.groupBy("set_id").agg(F.max("size").alias("size"))
     can_link = 100 * F.size("shingles").cast("bigint") >= percent * F.col("size")
-    sets = stored(shared.join(sizes, "set_id").where(can_link))
-    prefixes = adaptive_prefixes(sets, percent)
-    return with_class(members, link_sets(prefixes, sets, percent, partial(_in_reach, percent)))
+    return members, stored(shared.join(sizes, "set_id").where(can_link))
 
 
 def _cost(needs: int) -> Column:

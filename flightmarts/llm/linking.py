@@ -50,13 +50,23 @@ def link_sets(
         # Read afresh from storage, a very long list can be split between the tasks of each join.
         unsettled = stored(entries.join(lists, "token"))
         pairs = _candidates(unsettled, None if is_last else probes, percent, admits)
-        classes = connected_components(_verified(pairs, sets, percent).union(classes))
+        links = _verified(pairs, sets, percent).select("one", "other")
+        classes = connected_components(links.union(classes))
         if is_last:
             break
         entries = stored(with_class(unsettled.select(*postings.columns), classes))
     return classes
 
 
+def similar_pairs(
+    postings: DataFrame, sets: DataFrame, percent: int, admits: Admits | None = None
+) -> DataFrame:
+    """Every link (``one``, ``other``, ``similarity``) once, for the arguments of ``link_sets``."""
+    entries = stored(postings.withColumn("component", F.col("set_id")))
+    listed = stored(join_summary(entries, _mixed_lists(entries), ["token"]))
+    return _verified(_candidates(listed, None, percent, admits), sets, percent)
+
+
 def with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
     """Add the ``component`` of each row's ``set_id``."""
     joined = rows.join(classes.withColumnRenamed("node", "set_id"), "set_id", "left")
@@ -116,4 +126,5 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         pairs = pairs.join(sets.select(F.col("set_id").alias(end), content), end)
     common = F.size(F.array_intersect("one_set.shingles", "other_set.shingles")).cast("bigint")
     both = F.col("one_set.size") + F.col("other_set.size")
-    return pairs.where((100 + percent) * common >= percent * both).select("one", "other")
+    linked = pairs.where((100 + percent) * common >= percent * both)
+    return linked.select("one", "other", (common / (both - common)).alias("similarity"))

@@ -1,11 +1,17 @@
 """The exact Jaccard join and MinHash, against comparing all pairs."""
 
 from collections import Counter
+from itertools import combinations
 
 import pytest
 
 from flightmarts.llm import linking
-from flightmarts.llm.jaccard_join import adaptive_prefixes, drop_near_duplicates, jaccard_components
+from flightmarts.llm.jaccard_join import (
+    adaptive_prefixes,
+    drop_near_duplicates,
+    jaccard_components,
+    jaccard_links,
+)
 from flightmarts.llm.minhash import MinHash, fingerprint, likeness, near_duplicate_classes
 from flightmarts.llm.queries import minhash_classes, similar_documents
 from flightmarts.operators.conform import small_frame
@@ -41,6 +47,29 @@ def test_components_equal_those_of_all_pairs(spark, percent, size):
     assert Counter(tuples(found)) == Counter(expected)
 
 
+def test_links_and_their_counts_equal_those_of_all_pairs(spark):
+    def link(a, b):
+        return bool(common := len(a & b)) and 180 * common >= 80 * (len(a) + len(b))
+
+    rows = [(key, frozenset(shingle_set(text))) for key, text in corpus()]
+    members, pairs = jaccard_links(documents(spark, corpus()))
+
+    counts = [(key, len(a), sum(link(a, b) for _, b in rows) - bool(a)) for key, a in rows]
+    assert Counter(tuples(members, "doc_id", "n_shingles", "n_links")) == Counter(counts)
+    sets = {(key, len(own)): own for key, own in rows}
+    named = {name: sets[key, size] for key, name, size, _ in tuples(members)}
+    expected = [
+        (one, other, len(a & b) / len(a | b))
+        for (one, a), (other, b) in combinations(sorted(named.items()), 2)
+        if link(a, b)
+    ]
+    assert sorted((*sorted(ends), similarity) for *ends, similarity in tuples(pairs)) == expected
+
+
+def test_an_empty_table_has_no_links(spark):
+    assert [table.count() for table in jaccard_links(documents(spark, []))] == [0, 0]
+
+
 def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
     compared, verify = [], linking._verified
 
