@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightmarts.functions.columns import ColumnOrName
+from flightmarts.functions.numbers import weighted_mean
 from flightmarts.llm.arrays import Ragged, changes, mix, offsets_of
 from flightmarts.llm.corpus import KEY, keyed
 from flightmarts.llm.minhash import MinHash
@@ -21,6 +22,9 @@ from flightmarts.operators.joins import broadcast_if_small
 # The first bytes of a word are features too, so that a new inflection of a known insult counts.
 STEM_BYTES = (4, 5, 6, 7, 8)
 
+# A stem gives one feature for each of these counts that it reaches, as once may be chance.
+STEM_COUNTS = (1, 2, 4)
+
 # A feature must multiply the odds of a toxic text by this much. With many labels, common words
 # differ significantly too, through language or length, but they say next to nothing.
 MIN_ODDS_RATIO = 4
@@ -28,6 +32,9 @@ MIN_ODDS_RATIO = 4
 # A word is a marker if at least this share of the labelled texts that have it are toxic.
 MARKER_PURITY = 0.9
 
+# Weights are whole multiples of a power of two, so their sums are the same in any order.
+_WEIGHT_STEPS = 1024
+
 _PREDICTION = (
     "struct<toxic: boolean, toxic_probability: double, grade: int, expected_severity: double>"
 )
@@ -38,10 +45,10 @@ class Settings:
     """How the model is fitted.
 
     It learns from a fixed pseudo-random sample of at most ``max_labels`` labelled documents, of
-    which near copies count once. Of the features in at least ``min_texts`` toxic texts, the
-    ``max_features`` most telling are given weights. Labels that only say toxic or not can be
-    refined by ``marker_steps``: a toxic text rises by one grade for each of these numbers of
-    distinct marker words that it reaches.
+    which near copies count once. Of the features in at least ``min_texts`` toxic texts, where an
+    unusually long text counts as a fraction, the ``max_features`` most telling are given weights.
+    Labels that only say toxic or not can be refined by ``marker_steps``: a toxic text rises by one
+    grade for each of these numbers of distinct marker words that it reaches.
     """
 
     max_labels: int = 50_000
@@ -88,8 +95,8 @@ class ToxicityModel:
         """A struct of ``toxic``, ``toxic_probability``, ``grade`` and ``expected_severity``.
 
         ``grade`` is the median of the predicted grades, the lower one on a tie, and ``toxic`` says
-        that it is above 0. The whole text is read, and a feature counts once however often it
-        occurs. A null text is empty, and an empty text gets the lowest possible score.
+        that it is above 0. The whole text is read, and more text never lowers a score. A null
+        text is empty, and an empty text gets the lowest possible score.
         """
         return text_function(text, self._predict, _PREDICTION)
 
@@ -139,17 +146,18 @@ def _telling_features(examples: DataFrame, settings: Settings) -> np.ndarray:
 
     def count(batch: pa.RecordBatch) -> Columns:
         kinds = [kind.distinct() for kind in _features(batch["text"])]
-        is_toxic = batch["grade"].to_numpy() > 0
-        features, texts = np.unique(np.concatenate([k.values for k in kinds]), return_counts=True)
-        in_toxic = np.sort(np.concatenate([k.values[k.spread(is_toxic)] for k in kinds]))
-        toxic = np.bincount(np.searchsorted(features, in_toxic), minlength=len(features))
+        numbers, features = pd.factorize(np.concatenate([kind.values for kind in kinds]))
+        rows = np.concatenate([kind.row_numbers() for kind in kinds])
+        weights, is_toxic = batch["weight"].to_numpy()[rows], batch["grade"].to_numpy()[rows] > 0
+        texts, toxic = np.bincount(numbers, weights), np.bincount(numbers, weights * is_toxic)
         return {"feature": features, "texts": texts, "toxic": toxic}
 
-    usual = examples.agg(F.avg((F.col("grade") > 0).cast("double"))).first()[0]
+    examples = _weighted(examples)
+    usual = examples.agg(weighted_mean((F.col("grade") > 0).cast("double"), "weight")).first()[0]
     if usual is None or usual == 0:
         return np.zeros(0, np.int64)
     counts = (
-        map_texts(examples, count, "feature bigint, texts bigint, toxic bigint")
+        map_texts(examples, count, "feature bigint, texts double, toxic double")
         .groupBy("feature")
         .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
     )
@@ -162,6 +170,18 @@ def _telling_features(examples: DataFrame, settings: Settings) -> np.ndarray:
     return np.array([row.feature for row in best.select("feature").collect()], np.int64)
 
 
+def _weighted(examples: DataFrame) -> DataFrame:
+    """Add the ``weight`` of a text as evidence: 1 up to the median length, and less beyond it.
+
+    A long text says little about any one of its words. At full weight, the rare words that a few
+    long toxic texts happen to share would crowd out the insults.
+    """
+    length = F.greatest(F.length("text"), F.lit(1))
+    median = examples.agg(F.median(length)).first()[0] or 1
+    steps = F.ceil(_WEIGHT_STEPS * F.least(median / length, F.lit(1)))
+    return examples.withColumn("weight", steps / _WEIGHT_STEPS)
+
+
 def _features(texts: pa.Array) -> list[Ragged]:
     """Per text, the hashes of its words, which are odd, and those of its stems, which are even."""
     words = Words.of(texts, LETTERS_AND_DIGITS)
@@ -169,10 +189,19 @@ def _features(texts: pa.Array) -> list[Ragged]:
     kinds = [whole.with_values(whole.values.view(np.int64) | 1)]
     for size in STEM_BYTES:
         stems = heads.where(words.lengths >= size)
-        kinds.append(stems.with_values(mix(stems.values & (256**size - 1)).view(np.int64) & -2))
+        stems, counts = _counted(stems.with_values(mix(stems.values & (256**size - 1))))
+        for least in STEM_COUNTS:
+            often = stems.where(counts >= least)
+            kinds.append(often.with_values(mix(often.values + least).view(np.int64) & -2))
     return kinds
 
 
+def _counted(hashes: Ragged) -> tuple[Ragged, np.ndarray]:
+    """Each row without repeats, and how often it had each of its hashes."""
+    cells, _ = pd.factorize(hashes.values + hashes.row_numbers().view(np.uint64))
+    return hashes.where(changes(np.maximum.accumulate(cells))), np.bincount(cells)
+
+
 def _present(texts: pa.Array, features: np.ndarray) -> Ragged:
     """Per text, the numbers of those of the features that it has."""
     index, cells = pd.Index(features), []

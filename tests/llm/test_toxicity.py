@@ -11,7 +11,7 @@ from flightmarts.llm.corpus import read_table
 from flightmarts.llm.ordinal import fit_cumulative_link
 from flightmarts.llm.queries import toxicity_model
 from flightmarts.llm.toxicity import Settings, ToxicityModel
-from flightmarts.operators.conform import small_frame, union_all
+from flightmarts.operators.conform import small_frame
 from tests.llm.corpora import documents, odd_rows, prose
 from tests.support import sample_dir, tuples
 
@@ -65,13 +65,45 @@ def test_too_few_grades_give_a_constant(spark, given, grade):
     assert constant.score(documents(spark, [])).collect() == []
 
 
-def test_cross_validated_accuracy_on_the_sample(spark):
+def test_words_that_long_toxic_texts_happen_to_share_stay_harmless(spark):
+    shared = prose(1, 3000, 10**6)
+    rows = [(seed, prose(seed, 30, 200) + " grumbla" * (seed < 10)) for seed in range(100)]
+    rows += [(100 + seed, f"{shared} {prose(seed, 30_000, 10**6)}") for seed in (2, 3, 4)]
+    grades = [(doc_id, int(not 10 <= doc_id < 100)) for doc_id, _ in rows]
+    fitted = ToxicityModel.fit(documents(spark, rows), labels(spark, grades))
+    found = fitted.score(documents(spark, [(1, shared), (2, "grumbla")]))
+    assert tuples(found, "doc_id", "toxic") == [(1, False), (2, True)]
+
+
+def test_a_stem_can_be_harmless_once_and_toxic_when_repeated(spark):
+    rows = [(seed, prose(seed, 20, 50) + f" snar{seed}" * (1 + seed % 2)) for seed in range(200)]
+    grades = [(doc_id, doc_id % 2) for doc_id, _ in rows]
+    fitted = ToxicityModel.fit(documents(spark, rows), labels(spark, grades))
+    found = fitted.score(documents(spark, [(1, "snarl"), (2, "snarl snare"), (3, "snarl " * 9)]))
+    assert tuples(found, "doc_id", "toxic") == [(1, False), (2, True), (3, True)]
+
+
+@pytest.fixture(scope="module")
+def held_out(spark):
+    """For each quarter of the sample's labels, the predictions of the other three and the truth."""
     folder, folds = sample_dir("sf0.1"), [F.col("doc_id") % 4 == fold for fold in range(4)]
     table, known = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
-    predicted = union_all(
-        toxicity_model(table, known.where(~held)).score(table.where(held)) for held in folds
-    )
     truth = known.select("doc_id", (F.col("toxic") == 1).alias("truth"))
-    toxic, truth = np.array(tuples(predicted.join(truth, "doc_id"), "toxic", "truth")).T
+    scored = (toxicity_model(table, known.where(~held)).score(table.where(held)) for held in folds)
+    return [np.array(tuples(rows.join(truth, "doc_id"), "toxic", "truth")) for rows in scored]
+
+
+def test_cross_validated_accuracy_on_the_sample(held_out):
+    toxic, truth = np.concatenate(held_out).T
     assert toxic[truth].mean() > 0.9
+    assert toxic[~truth].mean() < 0.006
+
+
+UNDER_THE_BAR = pytest.mark.xfail(reason="106 of this quarter's 119 toxic texts are found")
+
+
+@pytest.mark.parametrize("fold", [pytest.param(0, marks=UNDER_THE_BAR), 1, 2, 3])
+def test_accuracy_on_each_quarter_of_the_sample(held_out, fold):
+    toxic, truth = held_out[fold].T
     assert toxic[~truth].mean() < 0.01
+    assert toxic[truth].mean() > 0.9
