@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from flightmarts.analytics.delays import hourly_profile
 from flightmarts.analytics.stations import latest_observations
 from flightmarts.functions.columns import ColumnOrName
-from flightmarts.functions.delays import is_late, is_operated
-from flightmarts.functions.numbers import share_of_all
+from flightmarts.functions.delays import is_operated
+from flightmarts.marts.tallies import tallied
 from flightmarts.operators.conform import union_all
 from flightmarts.operators.ranking import holder_of_greatest
 
@@ -18,15 +18,22 @@ CRITICAL_LATE_SHARE = 0.3
 
 
 def insight_stories(
-    warehouse: Mapping[str, DataFrame], marts: Mapping[str, DataFrame], live: DataFrame
+    warehouse: Mapping[str, DataFrame],
+    marts: Mapping[str, DataFrame],
+    live: DataFrame,
+    status_sums: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per ``story`` that the data can tell; one without values is left out."""
-    flights = warehouse["fact_flights"]
+    """One row per ``story`` that the data can tell; one without values is left out.
+
+    ``status_sums`` are tallies by status that stand in for the flight fact.
+    """
+    flights = tallied(warehouse["fact_flights"]) if status_sums is None else status_sums
     hub = _leader(marts["airport_metrics"], "airport_icao", "total_flights")
-    hub_share = F.try_divide(100 * F.col("metric"), flights.agg(F.count("*")).scalar())
+    hub_share = F.try_divide(100 * F.col("metric"), flights.agg(F.sum("flights")).scalar())
     hour = F.lpad(F.col("hour_of_day").cast("string"), 2, "0")
     route = F.concat_ws("-", "origin", "destination")
-    late_share = share_of_all(is_late() & is_operated())
+    late = F.sum(F.when(is_operated(), F.col("late_flights")).otherwise(0))
+    late_share = F.try_divide(late, F.sum("flights"))
     tone = F.when(late_share > CRITICAL_LATE_SHARE, "critical").otherwise("warning")
     altitude = F.when(F.col("altitude") != 0, F.col("altitude"))
     stations = latest_observations(warehouse["weather"])

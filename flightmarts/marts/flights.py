@@ -1,5 +1,7 @@
 """Flight-level models between the flight fact and the marts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,12 +16,12 @@ from flightmarts.warehouse.dimensions import with_distance
 LITRES_PER_KM = 25
 
 
-def real_flights(fact_flights: DataFrame) -> DataFrame:
+def real_flights(fact_flights: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """One row per real flight, although each provider reports it under an id of its own.
 
     A flight is recognised by callsign, date and airport. The timetable provider's row wins, as
     it knows the plan. ``delay_minutes`` is measured at arrival where both times are known, while
-    ``is_on_time`` follows the delay as reported.
+    ``is_on_time`` follows the delay as reported. The columns in ``also`` are passed on.
     """
     departure = F.coalesce("scheduled_departure", "actual_departure")
     flight_key = F.concat_ws(
@@ -49,6 +51,7 @@ def real_flights(fact_flights: DataFrame) -> DataFrame:
         F.coalesce(measured_delay, "delay_minutes").alias("delay_minutes"),
         is_on_time().alias("is_on_time"),
         minutes_between("actual_departure", "actual_arrival").alias("flight_duration_minutes"),
+        *also,
     )
 
 

@@ -1,5 +1,6 @@
 """The list of Gold marts, and the job that builds, tests and exposes them."""
 
+from collections import ChainMap
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmarts.marts import airports, airspace, network, punctuality, weather
+from flightmarts.marts.daily_sums import DailySums
 from flightmarts.marts.flights import real_flights
 from flightmarts.operators.conform import union_all
 from flightmarts.session import for_each
@@ -15,6 +17,8 @@ from flightmarts.storage.table import Version, Zone
 
 VIEW_PREFIX = "gold_"
 
+FLIGHT_TABLES = ("fact_flights", "real_flights")
+
 
 class DuplicateKeyError(ValueError):
     """A mart holds a key twice, and was not published."""
@@ -22,34 +26,39 @@ class DuplicateKeyError(ValueError):
 
 @dataclass(frozen=True)
 class Mart:
-    """A mart's unique key, its input tables, and the function that takes them in that order."""
+    """A mart's unique key, its input tables, and the function that takes them in that order.
+
+    A mart of flights names the ``cut`` of the daily sums that can stand in for them.
+    """
 
     key: tuple[str, ...]
     inputs: tuple[str, ...]
     build: Callable[..., DataFrame] = lambda table: table
+    cut: str | None = None
 
 
 MARTS = {
     "airport_metrics": Mart(
-        ("airport_icao",), ("real_flights", "dim_airport"), punctuality.airport_metrics
+        ("airport_icao",), ("real_flights", "dim_airport"), punctuality.airport_metrics, "airport"
     ),
     "airline_rankings": Mart(
-        ("airline_icao",), ("real_flights", "dim_airline"), punctuality.airline_rankings
+        ("airline_icao",), ("real_flights", "dim_airline"), punctuality.airline_rankings, "airline"
     ),
-    "delay_analysis": Mart(("status",), ("fact_flights",), punctuality.delay_analysis),
+    "delay_analysis": Mart(("status",), ("fact_flights",), punctuality.delay_analysis, "status"),
     "weather_impact": Mart(
-        ("weather_condition",), ("fact_flights", "weather"), weather.weather_impact
+        ("weather_condition",), ("fact_flights", "weather"), weather.weather_impact, "arrival"
     ),
     "seasonal_trends": Mart(
-        ("flight_date", "hour_of_day"), ("real_flights",), punctuality.seasonal_trends
+        ("flight_date", "hour_of_day"), ("real_flights",), punctuality.seasonal_trends, "hour"
     ),
     "sector_analysis": Mart(
-        ("sector_code", "flight_date"), ("fact_flights",), punctuality.sector_analysis
+        ("sector_code", "flight_date"), ("fact_flights",), punctuality.sector_analysis, "sector"
     ),
     "route_performance": Mart(
         ("origin", "destination", "airline"),
         ("dim_route", "fact_flights"),
         network.route_performance,
+        "route",
     ),
     "official_traffic": Mart(
         ("airport_icao",), ("official_passengers", "dim_airport"), airports.official_traffic
@@ -68,9 +77,13 @@ MARTS = {
 }
 
 
-def plan_mart(name: str, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The rows that the input tables give one mart."""
+def plan_mart(
+    name: str, tables: Mapping[str, DataFrame], sums: DailySums | None = None
+) -> DataFrame:
+    """The rows that the input tables give one mart. With ``sums``, no flight is read."""
     mart = MARTS[name]
+    if sums and mart.cut:
+        tables = ChainMap(dict.fromkeys(FLIGHT_TABLES, sums.by(mart.cut)), tables)
     return mart.build(*(tables[table] for table in mart.inputs))
 
 
@@ -79,6 +92,7 @@ def build_gold(
     gold: Zone,
     names: Iterable[str] = MARTS,
     notes_of: Callable[[str], dict | None] = lambda name: None,
+    sums: DailySums | None = None,
 ) -> dict[str, DataFrame]:
     """Build the named marts, all by default, and return them by the names of their views.
 
@@ -89,10 +103,10 @@ def build_gold(
     spark, names = gold.spark, list(names)
     needed = {table for name in names for table in MARTS[name].inputs}
     tables = {table: warehouse[table] for table in _stored_inputs(needed)}
-    if "real_flights" in needed:
+    if "real_flights" in needed and sums is None:
         tables["real_flights"] = cut_lineage(real_flights(tables["fact_flights"]))
 
-    marts = for_each(spark, names, lambda name: cut_lineage(plan_mart(name, tables)))
+    marts = for_each(spark, names, lambda name: cut_lineage(plan_mart(name, tables, sums)))
     _require_unique_keys(marts)
     published = for_each(
         spark, names, lambda name: gold.table(name).replace(marts[name], notes_of(name))
@@ -101,7 +115,7 @@ def build_gold(
 
 
 def refresh_gold(
-    warehouse: Mapping[str, DataFrame], versions: Mapping[str, Version], gold: Zone
+    warehouse: Mapping[str, DataFrame], versions: Mapping[str, Version], gold: Zone, sums: DailySums
 ) -> list[str]:
     """Build only the marts that were not made from these versions of their inputs; name them."""
 
@@ -111,7 +125,7 @@ def refresh_gold(
     built = gold.versions()
     stale = [name for name in MARTS if name not in built or built[name].notes != made_from(name)]
     if stale:
-        build_gold(warehouse, gold, stale, made_from)
+        build_gold(warehouse, gold, stale, made_from, sums)
     register_marts({name: gold[name] for name in MARTS if name not in stale})
     return sorted(stale)
 

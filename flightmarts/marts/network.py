@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightmarts.functions.delays import on_time_rate
 from flightmarts.functions.numbers import round_half_up
+from flightmarts.marts.tallies import mean, on_time_rate, tallied
 
 PAIR = ["origin", "destination"]
 
@@ -14,12 +14,12 @@ def pair_traffic(fact_flights: DataFrame) -> DataFrame:
 
     Several airlines publish one pair, so flights are summed before they meet the routes.
     """
-    return fact_flights.groupBy(
+    return tallied(fact_flights).groupBy(
         F.col("departure_icao").alias("origin"), F.col("arrival_icao").alias("destination")
     ).agg(
-        F.count("*").alias("total_flights"),
-        F.avg("delay_minutes").alias("avg_delay_minutes"),
-        on_time_rate().alias("on_time_rate"),
+        F.sum("flights").alias("total_flights"),
+        mean("delay").alias("avg_delay_minutes"),
+        on_time_rate(),
     )
 
 

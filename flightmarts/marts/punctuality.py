@@ -1,33 +1,27 @@
-"""Traffic and punctuality by airport, airline, status and time."""
+"""Traffic and punctuality by airport, airline, status and time, from flights or their sums."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightmarts.functions.delays import (
-    average_delay,
-    cancelled_count,
-    is_cancelled,
-    is_late,
-    is_on_time,
-    on_time_rate,
-)
-from flightmarts.functions.numbers import round_half_up, share_of_all
+from flightmarts.functions.numbers import round_half_up
 from flightmarts.functions.times import date_of
 from flightmarts.marts.flights import departed
+from flightmarts.marts.tallies import average_delay, mean, on_time_rate, share, tallied
 
 
 def airport_metrics(real_flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Volume, delay, punctuality and cancellations per departure airport."""
     figures = (
-        real_flights.where(F.col("departure_icao").isNotNull())
+        tallied(real_flights)
+        .where(F.col("departure_icao").isNotNull())
         .groupBy(F.col("departure_icao").alias("airport_icao"))
         .agg(
-            F.count("*").alias("total_flights"),
-            average_delay().alias("avg_delay_minutes"),
-            F.max("delay_minutes").alias("max_delay_minutes"),
-            _reported_on_time_rate(),
-            cancelled_count().alias("cancelled_flights"),
-            F.avg("flight_duration_minutes").alias("avg_flight_duration_min"),
+            F.sum("flights").alias("total_flights"),
+            average_delay(),
+            F.max("greatest_delay").alias("max_delay_minutes"),
+            on_time_rate(),
+            F.sum("cancellations").alias("cancelled_flights"),
+            mean("duration").alias("avg_flight_duration_min"),
         )
     )
     names = airports.selectExpr("airport_icao", "airport_name", "iso_country AS country")
@@ -37,13 +31,14 @@ def airport_metrics(real_flights: DataFrame, airports: DataFrame) -> DataFrame:
 def airline_rankings(real_flights: DataFrame, airlines: DataFrame) -> DataFrame:
     """Airlines from the least to the most delayed, each with its gap to the one before."""
     figures = (
-        real_flights.where(F.col("airline_icao").isNotNull())
+        tallied(real_flights)
+        .where(F.col("airline_icao").isNotNull())
         .groupBy("airline_icao")
         .agg(
-            F.count("*").alias("total_flights"),
-            average_delay().alias("avg_delay_minutes"),
-            _reported_on_time_rate(),
-            cancelled_count().alias("cancelled_flights"),
+            F.sum("flights").alias("total_flights"),
+            average_delay(),
+            on_time_rate(),
+            F.sum("cancellations").alias("cancelled_flights"),
             F.count_distinct("departure_icao").alias("unique_departure_airports"),
             F.count_distinct("arrival_icao").alias("unique_arrival_airports"),
         )
@@ -63,13 +58,13 @@ def airline_rankings(real_flights: DataFrame, airlines: DataFrame) -> DataFrame:
 def delay_analysis(fact_flights: DataFrame) -> DataFrame:
     """The delays of departed flights by status."""
     return (
-        departed(fact_flights)
+        departed(tallied(fact_flights))
         .groupBy("status")
         .agg(
-            F.count("*").alias("flight_count"),
-            average_delay().alias("avg_delay_minutes"),
-            F.min("delay_minutes").alias("min_delay_minutes"),
-            F.max("delay_minutes").alias("max_delay_minutes"),
+            F.sum("flights").alias("flight_count"),
+            average_delay(),
+            F.min("least_delay").alias("min_delay_minutes"),
+            F.max("greatest_delay").alias("max_delay_minutes"),
         )
     )
 
@@ -77,13 +72,14 @@ def delay_analysis(fact_flights: DataFrame) -> DataFrame:
 def seasonal_trends(real_flights: DataFrame) -> DataFrame:
     """Traffic, delay and punctuality per date and UTC hour of departure."""
     return (
-        real_flights.where(F.col("flight_date").isNotNull())
+        tallied(real_flights)
+        .where(F.col("flight_date").isNotNull())
         .groupBy("flight_date", F.col("departure_hour").alias("hour_of_day"))
         .agg(
-            F.count("*").alias("flight_count"),
-            average_delay().alias("avg_delay_minutes"),
-            _reported_on_time_rate(),
-            cancelled_count().alias("cancelled_flights"),
+            F.sum("flights").alias("flight_count"),
+            average_delay(),
+            on_time_rate(),
+            F.sum("cancellations").alias("cancelled_flights"),
         )
     )
 
@@ -91,15 +87,16 @@ def seasonal_trends(real_flights: DataFrame) -> DataFrame:
 def sector_analysis(fact_flights: DataFrame) -> DataFrame:
     """The daily load of each departure airport. Here an unknown delay counts as not on time."""
     return (
-        fact_flights.where(F.col("scheduled_departure").isNotNull())
+        tallied(fact_flights)
+        .where(F.col("scheduled_departure").isNotNull())
         .groupBy(
             F.col("departure_icao").alias("sector_code"),
             date_of("scheduled_departure").alias("flight_date"),
         )
         .agg(
-            F.count("*").alias("flight_count"),
-            average_delay().alias("avg_delay_minutes"),
-            round_half_up(share_of_all(is_on_time()), 4).alias("on_time_rate"),
+            F.sum("flights").alias("flight_count"),
+            average_delay(),
+            share("on_time_sum").alias("on_time_rate"),
         )
     )
 
@@ -107,18 +104,15 @@ def sector_analysis(fact_flights: DataFrame) -> DataFrame:
 def quality_trends(real_flights: DataFrame) -> DataFrame:
     """The daily report. Cancellation and delay rates are shares of all the day's flights."""
     return (
-        real_flights.where(F.col("flight_date").isNotNull())
+        tallied(real_flights)
+        .where(F.col("flight_date").isNotNull())
         .groupBy("flight_date")
         .agg(
-            F.count("*").alias("total_flights"),
-            average_delay().alias("avg_delay_minutes"),
-            _reported_on_time_rate(),
-            cancelled_count().alias("cancelled_count"),
-            round_half_up(share_of_all(is_cancelled()), 4).alias("cancellation_rate"),
-            round_half_up(share_of_all(is_late()), 4).alias("delay_rate"),
+            F.sum("flights").alias("total_flights"),
+            average_delay(),
+            on_time_rate(),
+            F.sum("cancellations").alias("cancelled_count"),
+            share("cancellations").alias("cancellation_rate"),
+            share("late_flights").alias("delay_rate"),
         )
     )
-
-
-def _reported_on_time_rate() -> Column:
-    return on_time_rate(F.col("is_on_time")).alias("on_time_rate")

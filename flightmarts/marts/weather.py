@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightmarts.functions.delays import average_delay, is_late, is_operated
+from flightmarts.functions.delays import average_delay, is_operated
 from flightmarts.functions.numbers import round_half_up
 from flightmarts.functions.times import hour_start
+from flightmarts.marts.tallies import summed
 from flightmarts.operators.asof import asof_join
 
 
@@ -15,12 +16,10 @@ def weather_impact(fact_flights: DataFrame, weather: DataFrame) -> DataFrame:
     The pairs are never formed, since a hub's hour would multiply its flights by its
     observations. Each side is summed per airport and hour, and weighs the other by its count.
     """
-    arrivals = fact_flights.groupBy(
-        F.col("arrival_icao").alias("station_icao"), hour_start("scheduled_arrival").alias("hour")
-    ).agg(
-        F.count("*").alias("flights"),
-        F.count_if(is_late()).alias("late_flights"),
-        *_sum_and_count("delay_minutes"),
+    arrivals = summed(
+        fact_flights,
+        F.col("arrival_icao").alias("station_icao"),
+        hour_start("scheduled_arrival").alias("hour"),
     )
     conditions = (
         weather.where(F.col("weather_condition").isNotNull())
@@ -33,7 +32,7 @@ def weather_impact(fact_flights: DataFrame, weather: DataFrame) -> DataFrame:
     )
     pairs = _weighted_total("flights", "observations")
     late_pairs = _weighted_total("late_flights", "observations")
-    mean_delay = _pair_mean("delay_minutes", "observations")
+    mean_delay = _pair_mean("delay", "observations")
     return (
         arrivals.join(conditions, ["station_icao", "hour"])
         .groupBy("weather_condition")

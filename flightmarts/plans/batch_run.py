@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from flightmarts.marts.airports import official_traffic
-from flightmarts.marts.flights import real_flights
+from flightmarts.marts.daily_sums import DailySums
 from flightmarts.marts.gold import plan_mart
 from flightmarts.marts.punctuality import quality_trends
 from flightmarts.marts.weather import weather_impact_asof
@@ -133,7 +133,7 @@ class BatchRun(Lake):
 
     def _marts(self) -> dict[str, Callable[[], DataFrame]]:
         """A flight that both providers saw counts once in the daily report."""
-        return {DAILY_REPORT: lambda: quality_trends(real_flights(self.warehouse["fact_flights"]))}
+        return {DAILY_REPORT: lambda: quality_trends(DailySums(self).refresh().by("hour"))}
 
 
 class FullBatchRun(BatchRun):

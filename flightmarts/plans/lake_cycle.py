@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from flightmarts.bronze.drain import BusArchive
 from flightmarts.enrichment.emissions import with_fuel_rates
 from flightmarts.enrichment.lookups import AircraftLookups
+from flightmarts.marts.daily_sums import DailySums
 from flightmarts.marts.gold import refresh_gold
 from flightmarts.plans.steps import run_steps
 from flightmarts.quality.audit import Audit, Outcomes, RawReports, any_failed
@@ -57,6 +58,7 @@ class LakeCycle(Lake):
         self._raw = raw
         self.bronze = BusArchive(self.spark, path)
         self.silver = SilverStore(self.spark, path)
+        self.sums = DailySums(self)
         self.audit = Audit(self.spark, f"{path}/audit")
         self.serving = ServingCopy(self.spark, f"{path}/serving")
         self._targets = [Target("primary", self.serving.path, strict=strict), *mirrors]
@@ -112,9 +114,10 @@ class LakeCycle(Lake):
         return refresh_warehouse(silver, self.warehouse, now, completed)
 
     def build_marts(self) -> list[str]:
-        """Rebuild the marts whose inputs have changed."""
+        """Sum up the changed days' flights, and rebuild the marts whose inputs have changed."""
         versions = self.silver_tables.versions() | self.warehouse.versions()
-        return refresh_gold(ChainMap(self.warehouse, self.silver_tables), versions, self.gold)
+        tables = ChainMap(self.warehouse, self.silver_tables)
+        return refresh_gold(tables, versions, self.gold, self.sums.refresh())
 
     def report_quality(self) -> dict[str, float | None]:
         """Write the quality report, and return the pass rates."""
@@ -132,8 +135,8 @@ class LakeCycle(Lake):
 
     def publish(self, now: datetime, outcomes: Outcomes) -> dict[str, Any]:
         """Offer the tested state to every serving copy, and return what each did."""
-        live = recently_heard(self.silver_tables["positions"])
-        return publish_lake(self, live, self._targets, now, any_failed(outcomes))
+        live, failed = recently_heard(self.silver_tables["positions"]), any_failed(outcomes)
+        return publish_lake(self, live, self._targets, now, failed, self.sums.by("status"))
 
     def _raw_reports(self, name: str) -> RawReports:
         return RawReports(

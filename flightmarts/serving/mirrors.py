@@ -60,19 +60,21 @@ def publish_lake(
     targets: Sequence[Target],
     now: datetime,
     checks_failed: bool = False,
+    status_sums: DataFrame | None = None,
 ) -> dict[str, dict[str, Any]]:
     """Bring each target up to date, and return its ``status`` and what happened to its tables.
 
     A target keeps its own sync state, so a new one fills itself. One that fails does not stop the
-    others and catches up next time; only if all fail is an error raised.
+    others and catches up next time; only if all fail is an error raised. With the flights'
+    ``status_sums``, the summary and the stories do not scan the flight fact.
     """
     warehouse, marts = dict(lake.warehouse), dict(lake.gold)
     # A stored copy must not tell a story that is only true for minutes.
-    stories = insight_stories(warehouse, marts, live).where("story != 'live-weather'")
+    stories = insight_stories(warehouse, marts, live, status_sums).where("story != 'live-weather'")
     stories, summary = run_together(
         lake.spark,
         lambda: cut_lineage(stories),
-        lambda: cut_lineage(summary_rows(headline_figures(warehouse))),
+        lambda: cut_lineage(summary_rows(headline_figures(warehouse, status_sums))),
     )
     whole = {name: warehouse[name] for name in WHOLE_TABLES}
     whole |= {VIEW_PREFIX + name: marts[name] for name in MARTS}

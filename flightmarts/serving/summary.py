@@ -5,9 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightmarts.functions.delays import is_cancelled, is_operated
-from flightmarts.functions.numbers import round_half_up, share_of_all
+from flightmarts.functions.delays import is_operated
+from flightmarts.functions.numbers import round_half_up
 from flightmarts.functions.times import EXACT_TIME_FORMAT, iso_text
+from flightmarts.marts.tallies import share, tallied
 from flightmarts.operators.conform import union_all
 from flightmarts.storage.scratch import cut_lineage
 from flightmarts.storage.table import Table
@@ -23,12 +24,16 @@ COUNTED_TABLES = {
 _JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": EXACT_TIME_FORMAT}
 
 
-def headline_figures(warehouse: Mapping[str, DataFrame]) -> DataFrame:
+def headline_figures(
+    warehouse: Mapping[str, DataFrame], status_sums: DataFrame | None = None
+) -> DataFrame:
     """One row of totals, with the time of the newest data as ``as_of``.
 
     A page always needs a number to show, so rates without any flights are 0 here, not null.
+    ``status_sums`` are tallies by status that stand in for the flight fact.
     """
-    operated_delay = F.when(is_operated(), F.col("delay_minutes"))
+    flights = tallied(warehouse["fact_flights"]) if status_sums is None else status_sums
+    operated = (F.sum(F.when(is_operated(), F.col(name))) for name in ("delay_sum", "delay_count"))
     newest = F.max("collected_at").alias("as_of")
 
     def counted(table: str, *figures: Column) -> DataFrame:
@@ -36,10 +41,10 @@ def headline_figures(warehouse: Mapping[str, DataFrame]) -> DataFrame:
 
     parts = union_all(
         [
-            counted(
-                "fact_flights",
-                round_half_up(F.avg(operated_delay), 2).alias("avg_delay_minutes"),
-                round_half_up(share_of_all(is_cancelled()), 4).alias("cancellation_rate"),
+            flights.agg(
+                F.sum("flights").alias("total_flights"),
+                round_half_up(F.try_divide(*operated), 2).alias("avg_delay_minutes"),
+                share("cancellations").alias("cancellation_rate"),
                 newest,
             ),
             counted("dim_airport"),
