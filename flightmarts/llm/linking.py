@@ -4,18 +4,24 @@ Two sets that are already in one class need no comparison. So a few members of e
 compared with the rest of it, which merges a crowd of near copies in linear work. More members
 probe in each further pass, and in the last pass every pair that is still in different classes is
 compared. The result is that of comparing all pairs of every list.
+
+Texts that resemble a crowd without linking to it meet all its members. Where such pairs outnumber
+the entries, they are compared inside the join of the lists, so that only links are shuffled.
 """
 
 from collections.abc import Callable
+from functools import partial
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightmarts.llm.components import connected_components
-from flightmarts.llm.tasks import stored
+from flightmarts.llm.tasks import Columns, map_partitions, stored
 from flightmarts.operators.conform import empty_frame
-from flightmarts.operators.joins import join_summary
+from flightmarts.operators.joins import broadcast_if_small, join_summary
 
 Admits = Callable[[Column, Column], Column]
 
@@ -24,6 +30,9 @@ PROBE_GROWTH = 8
 
 _DRAWS = 2**53
 
+# The 64-bit words of a bitmap in which each shingle of a set flips one bit.
+_PARITIES = [f"parity_{word}" for word in range(16)]
+
 
 def link_sets(
     postings: DataFrame, sets: DataFrame, percent: int, admits: Admits | None = None
@@ -49,12 +58,20 @@ def link_sets(
         is_last = all_meetings <= 2 * probed_meetings
         # Read afresh from storage, a very long list can be split between the tasks of each join.
         unsettled = stored(entries.join(lists, "token"))
-        pairs = _candidates(unsettled, None if is_last else probes, percent, admits)
-        links = _verified(pairs, sets, percent).select("one", "other")
-        classes = connected_components(links.union(classes))
+        meet = partial(_meetings, None if is_last else probes, percent, admits)
+        # The first pass needs nearly all sets, and has only a few pairs for each entry.
+        needed = _still_listed(sets, unsettled) if step else sets
+        if step and _is_crowded(unsettled, meet(unsettled)):
+            laden = unsettled.join(_with_parities(needed), "set_id")
+            links = _candidates(_alike(meet(laden), percent))
+        else:
+            links = _verified(_candidates(meet(unsettled)), needed, percent)
+        classes = connected_components(links.select("one", "other").union(classes))
         if is_last:
             break
-        entries = stored(with_class(unsettled.select(*postings.columns), classes))
+        # A list whose outsiders have all probed matters only to sets that count several meetings.
+        left = unsettled.where((F.col("outsiders") > probes) | (F.col("needs") > 1))
+        entries = stored(with_class(left.select(*postings.columns), classes))
     return classes
 
 
@@ -64,7 +81,7 @@ def similar_pairs(
     """Every link (``one``, ``other``, ``similarity``) once, for the arguments of ``link_sets``."""
     entries = stored(postings.withColumn("component", F.col("set_id")))
     listed = stored(join_summary(entries, _mixed_lists(entries), ["token"]))
-    return _verified(_candidates(listed, None, percent, admits), sets, percent)
+    return _verified(_candidates(_meetings(None, percent, admits, listed)), sets, percent)
 
 
 def with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
@@ -91,8 +108,12 @@ def _mixed_lists(entries: DataFrame) -> DataFrame:
     return lists.where("outsiders > 0")
 
 
-def _candidates(
-    entries: DataFrame, probes: int | None, percent: int, admits: Admits | None
+def _still_listed(sets: DataFrame, entries: DataFrame) -> DataFrame:
+    return sets.join(broadcast_if_small(entries.select("set_id").distinct()), "set_id", "left_semi")
+
+
+def _meetings(
+    probes: int | None, percent: int, admits: Admits | None, entries: DataFrame
 ) -> DataFrame:
     """Pair about ``probes`` outsiders of each list, or all, with its members of other classes."""
     draw = F.pmod(F.xxhash64("set_id", F.lit(probes)), F.lit(_DRAWS)) / _DRAWS
@@ -102,15 +123,56 @@ def _candidates(
     entries = entries.withColumns({"draw": draw, "is_probe": is_probe})
     entry = F.struct(*entries.drop("token", "members", "outsiders", "largest").columns)
     one, other = F.col("one"), F.col("other")
+    # The probes are on the right, as a merge join holds that side of a list in memory.
     meetings = (
-        entries.where("is_probe")
-        .select("token", entry.alias("one"))
-        .join(entries.select("token", entry.alias("other")), "token")
+        entries.select("token", entry.alias("other"))
+        .join(entries.where("is_probe").select("token", entry.alias("one")), "token")
         .where((one.component != other.component) & (~other.is_probe | (one.set_id < other.set_id)))
         .where(100 * F.least(one.size, other.size) >= percent * F.greatest(one.size, other.size))
     )
-    if admits is not None:
-        meetings = meetings.where(admits(one, other))
+    return meetings if admits is None else meetings.where(admits(one, other))
+
+
+def _is_crowded(entries: DataFrame, meetings: DataFrame) -> bool:
+    """Whether a set for every pair is more to shuffle than two for every entry, one per side."""
+    one, other = F.col("one"), F.col("other")
+    pair = F.xxhash64(F.least(one.set_id, other.set_id), F.greatest(one.set_id, other.set_id))
+    pairs = F.least(F.approx_count_distinct(pair), F.sum(1 / F.least(one.needs, other.needs)))
+    with_pairs = meetings.agg(pairs * F.avg(one.size)).first()[0] or 0
+    return with_pairs > 2 * entries.agg(F.sum("size")).first()[0]
+
+
+def _with_parities(sets: DataFrame) -> DataFrame:
+    """The ``set_id``, ``shingles`` and ``_PARITIES`` of every set."""
+
+    def describe(batch: pa.RecordBatch) -> Columns:
+        lists = batch["shingles"]
+        shingles, rows = lists.flatten().to_numpy(), lists.value_parent_indices().to_numpy()
+        words = np.zeros((len(_PARITIES), len(lists)), np.int64)
+        np.bitwise_xor.at(words, ((shingles >> 6) % len(_PARITIES), rows), 1 << (shingles & 63))
+        return {"set_id": batch["set_id"], "shingles": lists, **dict(zip(_PARITIES, words))}
+
+    parities = ", ".join(f"{word} bigint" for word in _PARITIES)
+    schema = f"set_id bigint, shingles array<bigint>, {parities}"
+    return map_partitions(sets, lambda batches: map(describe, batches), schema)
+
+
+def _alike(meetings: DataFrame, percent: int) -> DataFrame:
+    """The meetings of sets that link, judged by the shingles that their entries carry.
+
+    Each bit in which the parities differ proves a differing shingle, which spares most of the
+    other pairs the intersection.
+    """
+    one, other = F.col("one"), F.col("other")
+    flipped = sum(F.bit_count(one[word].bitwiseXOR(other[word])) for word in _PARITIES)
+    at_most = F.shiftright(F.size(one.shingles) + F.size(other.shingles) - flipped, 1)
+    common, both = F.size(F.array_intersect(one.shingles, other.shingles)), one.size + other.size
+    return meetings.where(_suffices(at_most, both, percent) & _suffices(common, both, percent))
+
+
+def _candidates(meetings: DataFrame) -> DataFrame:
+    """The pairs (``one``, ``other``) of sets that meet as often as they need to."""
+    one, other = F.col("one"), F.col("other")
     # The lower draw goes first, so that a probe's shingles travel side by side and compress.
     ends = [F.struct(side.draw.alias("draw"), side.set_id.alias("id")) for side in (one, other)]
     return (
@@ -126,5 +188,10 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         pairs = pairs.join(sets.select(F.col("set_id").alias(end), content), end)
     common = F.size(F.array_intersect("one_set.shingles", "other_set.shingles")).cast("bigint")
     both = F.col("one_set.size") + F.col("other_set.size")
-    linked = pairs.where((100 + percent) * common >= percent * both)
+    linked = pairs.where(_suffices(common, both, percent))
     return linked.select("one", "other", (common / (both - common)).alias("similarity"))
+
+
+def _suffices(common: Column, both: Column, percent: int) -> Column:
+    """Whether so many common shingles link two sets whose sizes add up to ``both``."""
+    return (100 + percent) * common.cast("bigint") >= percent * both

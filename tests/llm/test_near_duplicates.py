@@ -1,7 +1,7 @@
 """The exact Jaccard join and MinHash, against comparing all pairs."""
 
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 
@@ -83,6 +83,44 @@ def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch)
     assert sum(compared) < 20 * len(rows)
 
 
+@pytest.mark.parametrize("operator", [jaccard_components, near_duplicate_classes])
+def test_near_misses_fetch_no_shingles_pair_by_pair(spark, monkeypatch, operator):
+    fetched, verify = [], linking._verified
+
+    def counting(pairs, *rest):
+        fetched.append(pairs.count())
+        return verify(pairs, *rest)
+
+    monkeypatch.setattr(linking, "_verified", counting)
+    # Made up for the test: a form with two fields. Texts with one equal field are 79 % alike.
+    form, fields = " ".join(f"form{word}" for word in range(26)), list(product(range(24), repeat=2))
+    texts = [f"{form} a{x} b{x} c{x} d{x} e{y} f{y} g{y} h{y}" for x, y in fields]
+    rows = [*enumerate(texts), *((1000 + key, f"{texts[key]} more") for key in range(0, 576, 48))]
+    settings = {"shingle_words": 1}
+    if operator is near_duplicate_classes:
+        settings = {"family": MinHash(**settings)}
+    found = operator(documents(spark, rows), **settings)
+    classes = sorted(tuples(found, "doc_id", found.columns[-1]))
+    assert classes == [(key, key % 1000) for key, _ in rows]
+    assert sum(fetched) < 60 * len(rows)
+
+
+@pytest.mark.parametrize("needs", [1, 2])
+def test_rare_links_in_a_crowd_of_near_misses_are_found(spark, needs):
+    # Sets of 45 shingles link from 40 common ones. All share 39; the ends of an edge one more.
+    edges = [(node, node + 1) for node in range(0, 300, 10)] + [(1, 2), (2, 299)]
+    listed = [
+        (node, 45, [*range(-39, 0), *(1024 * at for at, ends in enumerate(edges) if node in ends)])
+        for node in range(300)
+    ]
+    sets = small_frame(spark, listed, "set_id bigint, size bigint, shingles array<bigint>")
+    lists = [range(300), *(edges if needs == 2 else [])]
+    entries = [(token, node, 45, needs) for token, nodes in enumerate(lists) for node in nodes]
+    postings = small_frame(spark, entries, "token bigint, set_id bigint, size bigint, needs int")
+    expected = [(node + 1, node) for node in range(0, 300, 10)] + [(2, 0), (299, 0)]
+    assert sorted(tuples(linking.link_sets(postings, sets, 80))) == sorted(expected)
+
+
 def test_a_prefix_grows_only_while_its_lists_are_short(spark):
     rare = [(number, 10, list(range(10))) for number in (1, 2)]
     mixed = [(number, 10, [20, 21, 22, *range(30, 37)]) for number in (3, 4)]
