@@ -1,5 +1,6 @@
 """Operators give the same results when tasks fail halfway, and when shuffle files are lost."""
 
+import os
 from collections.abc import Callable, Iterator
 from concurrent.futures import ProcessPoolExecutor
 from contextlib import contextmanager
@@ -67,11 +68,12 @@ def after_first_output(fault: Callable[[pa.Schema], None]) -> Iterator[None]:
 
 def start_session(scratch: Path) -> None:
     """One core, so that tasks run in order."""
+    # The variable outranks spark.local.dir, so an inherited one would hide the shuffle files.
+    os.environ["SPARK_LOCAL_DIRS"] = str(scratch / "executor")
     settings = {
         "spark.sql.shuffle.partitions": "2",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.checkpoint.dir": str(scratch / "shared"),
-        "spark.local.dir": str(scratch / "executor"),
         "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[2]),
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
