@@ -11,6 +11,7 @@ from flightmarts.functions.delays import average_delay, on_time_rate
 from flightmarts.functions.numbers import finite
 from flightmarts.functions.times import date_of, parse_utc
 from flightmarts.operators.conform import to_schema, trim_text, union_all
+from flightmarts.operators.dealing import DayTasks
 from flightmarts.operators.dedup import keep_latest, newest_first
 from flightmarts.session import for_each
 from flightmarts.sources.schemas import RAW_TABLES
@@ -21,14 +22,20 @@ VIEW_PREFIX = "curated_"
 DAILY_TRAFFIC = "daily_traffic"
 
 
-def curate(name: str, raw: DataFrame) -> DataFrame:
-    """The newest row per business key of a domain, dated by when it was collected."""
+def curate(name: str, raw: DataFrame, *, by_day: bool = False) -> DataFrame:
+    """The newest row per business key of a domain, dated by when it was collected.
+
+    If the key includes the date, ``by_day`` leaves the rows dealt as a write by date needs them.
+    """
     domain = DOMAINS[name]
     numbers = {column: finite(column) for column, kind in raw.dtypes if kind == "double"}
     times = {column: parse_utc(column) for column in domain.time_columns}
     typed = domain.own_rows(trim_text(raw)).withColumns(
         {**numbers, **times, "partition_date": date_of("collected_at")}
     )
+    if by_day:
+        tasks = DayTasks.of(typed, "partition_date", domain.business_key)
+        return tasks.deduplicate(typed, keep_latest)
     return keep_latest(typed, domain.business_key)
 
 
@@ -93,7 +100,10 @@ def run_curation(
 
     def store(name: str) -> DataFrame:
         table = curated_table(spark, curated_path, DOMAINS[name].curated_table)
-        return table.merge(curate(name, found[name]), DOMAINS[name].business_key, newest_first())
+        key = DOMAINS[name].business_key
+        by_day = "partition_date" in key
+        rows = curate(name, found[name], by_day=by_day)
+        return table.merge(rows, key, newest_first(), by_day=by_day)
 
     stored = for_each(spark, found, store)
     tables = {DOMAINS[name].curated_table: rows for name, rows in stored.items()}

@@ -16,6 +16,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
+from functools import partial
 from typing import Any, NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +25,7 @@ from pyspark.sql.types import StructType
 
 from flightmarts.functions.times import date_of
 from flightmarts.operators.conform import conform, empty_frame
+from flightmarts.operators.dealing import DayTasks
 from flightmarts.operators.dedup import keep_first
 from flightmarts.operators.joins import few_values, having_keys, lacking_keys
 from flightmarts.storage.files import Folder, Journal, new_run_id
@@ -137,9 +139,15 @@ class Table:
         paths = [path for part in changed for path in now.get(part, ())]
         return Changes(self._rows(version, paths), changed, now)
 
-    def replace(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> DataFrame:
-        """Make the rows the whole table. Like every write, this returns the table as stored."""
-        return self._commit(self._written(self._versions.last_number(), rows, self._layout), notes)
+    def replace(
+        self, rows: DataFrame, notes: Mapping[str, Any] | None = None, *, by_day: bool = False
+    ) -> DataFrame:
+        """Make the rows the whole table. Like every write, this returns the table as stored.
+
+        Rows that ``DayTasks`` has dealt ``by_day`` are written without another shuffle.
+        """
+        written = self._written(self._versions.last_number(), rows, self._layout, by_day)
+        return self._commit(written, notes)
 
     def overwrite_dates(
         self,
@@ -159,11 +167,27 @@ class Table:
         kept = [path for path in version.paths if part_of(path) not in replaced]
         return self._commit(replace(version, paths=kept + written), notes)
 
-    def merge(self, rows: DataFrame, keys: Sequence[str], prefer: Sequence[Column]) -> DataFrame:
-        """Merge rows with unique keys; per key, the first in the order ``prefer`` stays."""
-        return self._rewrite(
-            rows, keys, lambda stored, new: keep_first(stored.unionByName(new), keys, prefer)
-        )
+    def merge(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        prefer: Sequence[Column],
+        *,
+        by_day: bool = False,
+    ) -> DataFrame:
+        """Merge rows with unique keys; per key, the first in the order ``prefer`` stays.
+
+        ``by_day`` says that the keys tell the day and that ``DayTasks`` has dealt the rows. They
+        then meet the stored rows in such tasks too, and are written from there.
+        """
+
+        def keep_preferred(stored: DataFrame, new: DataFrame) -> DataFrame:
+            both, keep = stored.unionByName(new), partial(keep_first, prefer=prefer)
+            if by_day:
+                return DayTasks.of(both, self._layout.day_of, keys).deduplicate(both, keep)
+            return keep(both, keys)
+
+        return self._rewrite(rows, keys, keep_preferred, by_day=by_day)
 
     def upsert(
         self,
@@ -234,18 +258,20 @@ class Table:
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         withdrawn: DataFrame | None = None,
         notes: Mapping[str, Any] | None = None,
+        by_day: bool = False,
     ) -> DataFrame:
         """Combine the rows with just the folders that hold one of their keys."""
         version = self.version()
         if version is None:
-            return self.replace(rows, notes)
+            return self.replace(rows, notes, by_day=by_day)
         rows = cut_lineage(rows)
         changed = _keys_of(keys, rows, withdrawn)
         if notes is None and changed.isEmpty():
             return self._rows(version, version.paths)
         version = self._fitted(version, rows.schema, self._layout_for(version, keys))
         touched = sorted({*self._folders_holding(version, changed, keys), *_scattered(version)})
-        merged = self._exchanged(version, touched, combine(self._rows(version, touched), rows))
+        combined = combine(self._rows(version, touched), rows)
+        merged = self._exchanged(version, touched, combined, by_day)
         if version.layout.follows_from(keys):
             return self._commit(replace(merged, indexed_keys=[]), notes)
         # The index goes first: an entry too many only costs a look into one more day.
@@ -293,21 +319,26 @@ class Table:
         rows = conform(self._rows(version, version.paths), schema)
         return self._written(version.number, rows, layout)
 
-    def _written(self, number: int, rows: DataFrame, layout: Layout) -> Version:
-        return Version(number, rows.schema, layout, self._write(rows, layout))
+    def _written(
+        self, number: int, rows: DataFrame, layout: Layout, by_day: bool = False
+    ) -> Version:
+        return Version(number, rows.schema, layout, self._write(rows, layout, by_day))
 
-    def _exchanged(self, version: Version, folders: Sequence[str], rows: DataFrame) -> Version:
+    def _exchanged(
+        self, version: Version, folders: Sequence[str], rows: DataFrame, by_day: bool = False
+    ) -> Version:
         kept = sorted(set(version.paths) - set(folders))
         balanced = rows if version.layout.is_split else rows.hint("rebalance")
-        return replace(version, paths=kept + self._write(balanced, version.layout))
+        return replace(version, paths=kept + self._write(balanced, version.layout, by_day))
 
-    def _write(self, rows: DataFrame, layout: Layout) -> list[str]:
+    def _write(self, rows: DataFrame, layout: Layout, by_day: bool = False) -> list[str]:
         folder = f"write={new_run_id()}"
         target = f"{self._data}/{folder}"
         if not layout.is_split:
             rows.write.parquet(target, compression=COMPRESSION)
             return [folder]
-        dealt = rows.withColumn(layout.name, layout.part()).hint("rebalance", layout.name)
+        parted = rows.withColumn(layout.name, layout.part())
+        dealt = parted if by_day else parted.hint("rebalance", layout.name)
         dealt.write.parquet(target, partitionBy=layout.name, compression=COMPRESSION)
         return [f"{folder}/{name}" for name in Folder(self._spark, target).names()]
 

@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 import time
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager, redirect_stdout
@@ -14,7 +15,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from flightmarts.operators.conform import small_frame, to_schema
@@ -27,6 +28,8 @@ START = datetime(2025, 3, 29)
 # Settings under which even the tests' small groups are cut into several slices.
 SLICING = {MAX_GROUP_ROWS_SETTING: "4", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
+TASK_BYTES_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
 
 def sample_dir(name: str) -> str:
     """The folder of one size of the sample tables."""
@@ -129,6 +132,27 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def shuffles_of(rows: DataFrame, column: str) -> list[set[str]]:
+    """The columns of each planned shuffle that carries the named one."""
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput.*", plan_of(rows), re.MULTILINE)
+    carried = (set(re.findall(r"(\w+)#", line)) for line in inputs)
+    return [columns for columns in carried if column in columns]
+
+
+@contextmanager
+def written_frames() -> Iterator[list[DataFrame]]:
+    """Collect the frames that are written within the block."""
+    frames, original = [], DataFrameWriter.__init__
+
+    def note(writer: DataFrameWriter, rows: DataFrame) -> None:
+        frames.append(rows)
+        original(writer, rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", note)
+        yield frames
+
+
 def data_files(folder: Path) -> set[Path]:
     """All data files under a folder."""
     return {file for file in folder.rglob("part-*") if file.is_file()}

@@ -4,10 +4,20 @@ from datetime import date
 
 import pytest
 
+from flightmarts.curated.domains import DOMAINS
 from flightmarts.curated.landing import export_recent
-from flightmarts.curated.zone import run_curation
+from flightmarts.curated.zone import curate, run_curation
 from flightmarts.sources.raw import RawZone
-from tests.support import at, data_files, deliver, raw_table, tuples
+from tests.support import (
+    TASK_BYTES_SETTING,
+    at,
+    data_files,
+    deliver,
+    raw_table,
+    shuffles_of,
+    tuples,
+    written_frames,
+)
 
 
 def observation(seq, hours, observed_at="2025-03-29"):
@@ -59,6 +69,35 @@ def test_a_part_of_a_day_erases_nothing_and_a_revision_leaves_one_row(spark, tmp
     assert curate_folder("morning") == [2, 3]
 
 
+def test_rows_are_deduplicated_and_written_by_date_in_one_shuffle(spark, tmp_path):
+    reports = [{"icao24": f"a{n}", "collected_at": at(n)} for n in range(72)]
+    deliver(tmp_path, "position_reports", raw_table("position_reports", reports))
+
+    for _ in range(2):
+        with written_frames() as written:
+            stored = run_curation(spark, str(tmp_path), str(tmp_path / "curated"))["fact_positions"]
+
+        assert [len(shuffles_of(rows, "latitude")) for rows in written] == [1]
+        assert (stored.count(), len(stored.inputFiles())) == (72, 3)
+
+
+@pytest.mark.parametrize(("name", "odd_time"), [("positions", None), ("schedules", at(-10**6))])
+def test_dealing_by_day_keeps_the_same_rows_of_odd_input(spark, tmp_path, setting, name, odd_time):
+    setting(TASK_BYTES_SETTING, "4k")
+    domain = DOMAINS[name]
+    odd = [
+        {"icao24": code, "callsign": code, "collected_at": time, "data_source": "schedule"}
+        for code in (None, "", " ", "a1", " a1", "A1")
+        for time in (odd_time, at(0), at(0), at(24, microseconds=-1), at(24))
+    ]
+    for number, reports in enumerate([[], odd, odd]):
+        deliver(tmp_path, domain.raw_table, raw_table(domain.raw_table, reports))
+        expected = tuples(curate(name, RawZone(spark, str(tmp_path)).table(domain.raw_table)))
+        for zone in ("kept", f"new-{number}"):
+            tables = run_curation(spark, str(tmp_path), str(tmp_path / zone), [name])
+            assert tuples(tables[domain.curated_table]) == expected
+
+
 def test_a_folder_without_any_domain_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         run_curation(spark, str(tmp_path), str(tmp_path / "curated"))
