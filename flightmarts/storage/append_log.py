Enrich and store position reports after a single shuffle

Symptom: stream_position_enrichment wrote and read 391 MB of shuffle for 53 MB of input.
Evidence: Reports were shuffled to drop copies (152 MB) and again, widened by enrichment, to gather each date for the write (239 MB).
Fix: Copies are dropped in tasks that each hold one day, which then enrich and write without a further shuffle or sort. The airport, type and operator registers, which do not grow with traffic, are broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 693 -> 777 s, shuffle 4.21 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 1.25 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 403 -> 285 MB; at 6 GB of input CPU 3093 -> 3035 s, shuffle 25.26 -> 9.20 GB, spill 0.00 -> 0.00 GB, read 4.59 -> 7.65 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 738 -> 671 MB; with hot keys, at 1 GB of input CPU 740 -> 840 s, shuffle 4.21 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 1.24 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 403 -> 285 MB.

@@ -1,7 +1,8 @@
 """An append-only table that takes each record once, however often it is delivered."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +11,14 @@ from pyspark.sql.types import StructType
 
 from flightmarts.functions.times import EXACT_TIME_FORMAT, date_of
 from flightmarts.operators.conform import empty_frame, to_schema
+from flightmarts.operators.dealing import DayTasks
 from flightmarts.operators.dedup import drop_copies
 from flightmarts.operators.joins import days_in
 from flightmarts.storage.files import Folder
 from flightmarts.storage.table import COMPRESSION
 
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 class AppendLog:
     """Plain files, never changed once written, holding records identified by ``seq``.
@@ -63,18 +67,27 @@ class AppendLog:
         scan = self._spark.read.load(folders, self._format, schema, basePath=self.path)
         return scan.select(*schema.names)
 
-    def unseen(self, rows: DataFrame) -> DataFrame:
-        """One copy of each of the rows that the log does not hold yet."""
-        distinct = drop_copies(rows)
-        if not self.exists():
-            return distinct
-        nearby = self.read_days(rows.select("seq").schema, days_in(rows, "collected_at"))
-        return distinct.join(nearby, "seq", "left_anti").select(*rows.columns)
+    def unseen(self, rows: DataFrame, *, by_day: bool = False) -> DataFrame:
+        """One copy of each of the rows that the log does not hold yet.
+
+        With ``by_day``, the shuffle that drops the copies also gathers the days for ``append``.
+        """
+
+        def not_stored(some: DataFrame) -> DataFrame:
+            if not self.exists():
+                return some
+            nearby = self.read_days(rows.select("seq").schema, days_in(rows, "collected_at"))
+            return some.join(nearby, "seq", "left_anti").select(*rows.columns)
+
+        if by_day:
+            tasks = DayTasks.of(rows, "collected_at", ["seq", "collected_at"])
+            return tasks.deduplicate(not_stored(rows), lambda some, _keys: drop_copies(some))
+        return not_stored(drop_copies(rows))
 
-    def append(self, rows: DataFrame) -> None:
-        """Write rows that are known to be unseen."""
+    def append(self, rows: DataFrame, *, by_day: bool = False) -> None:
+        """Write rows that are known to be unseen; as they lie, if they are dealt ``by_day``."""
         rows = rows.withColumn(self._date_column, date_of("collected_at"))
-        if self._partition_by:
+        if self._partition_by and not by_day:
             rows = rows.hint("rebalance", *self._partition_by)
         options = {
             "compression": COMPRESSION if self._format == "parquet" else "none",
@@ -82,7 +95,8 @@ class AppendLog:
             # Under the default number, a commit would also publish what a killed job had staged.
             "mapreduce.job.application.attempt.id": str(uuid.uuid4().int % 2**31),
         }
-        rows.write.save(self.path, self._format, "append", self._partition_by, **options)
+        with _unsorted_writes(rows.sparkSession) if by_day else nullcontext():
+            rows.write.save(self.path, self._format, "append", self._partition_by, **options)
 
     def add(self, rows: DataFrame) -> None:
         """Append the rows that the log does not hold yet."""
@@ -95,3 +109,17 @@ class AppendLog:
             parents = [Folder(self._spark, path) for path in paths]
         names = [f"{self._date_column}={day}" for day in days]
         return [f"{up.path}/{name}" for up in parents for name in names if up.exists(name)]
+
+
+@contextmanager
+def _unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let a task stream into one folder; Spark sorts its rows only if they reach a second.
+
+    The setting holds for the whole session meanwhile. A stream has a session of its own.
+    """
+    before = spark.conf.get(_OPEN_FILES_SETTING)
+    spark.conf.set(_OPEN_FILES_SETTING, max(int(before), 2))
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_FILES_SETTING, before)

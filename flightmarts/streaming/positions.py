@@ -1,5 +1,7 @@
 """Jobs over the stream of position reports: thinning, enrichment and emergency alerts."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,8 +77,14 @@ class PositionEnricher(StreamJob):
         self, spark: SparkSession, path: str, lookups: AircraftLookups, airports: DataFrame
     ):
         super().__init__(spark, path)
-        self._lookups = lookups
-        self._airports = airports
+        # The registers do not grow with the traffic, and a shuffled join would mix the days again.
+        self._lookups = replace(
+            lookups,
+            types=F.broadcast(lookups.types),
+            operators=F.broadcast(lookups.operators),
+            performance=F.broadcast(lookups.performance),
+        )
+        self._airports = F.broadcast(airports)
         self._log = AppendLog(
             spark, f"{path}/enriched", date_column="report_date", partition_by=["report_date"]
         )
@@ -85,8 +93,9 @@ class PositionEnricher(StreamJob):
         return stream.where(is_valid_position())
 
     def store(self, batch: DataFrame) -> None:
-        enriched = enrich_positions(self._log.unseen(batch), self._lookups, self._airports)
-        self._log.append(conform(enriched, ENRICHED_SCHEMA))
+        unseen = self._log.unseen(batch, by_day=True)
+        enriched = enrich_positions(unseen, self._lookups, self._airports)
+        self._log.append(conform(enriched, ENRICHED_SCHEMA), by_day=True)
 
     def result(self) -> DataFrame:
         return self._log.read(ENRICHED_SCHEMA)

@@ -20,16 +20,20 @@ from flightmarts.streaming.route_memory import RouteMemory
 from flightmarts.streaming.route_tracker import RouteTracker
 from tests.awkward import PLACES, awkward_tables
 from tests.support import (
+    TASK_BYTES_SETTING,
     assert_same_table,
     at,
     crashing_at_commit,
     deliver,
     deliver_in_parts,
     forget_last_commit,
+    raw_frame,
     raw_table,
     run_sql,
+    shuffles_of,
     tuples,
     wait_for,
+    written_frames,
 )
 
 # By the result that states it: a job's input table, its class and the static tables it needs.
@@ -78,6 +82,36 @@ def test_a_stream_without_any_file_has_an_empty_result(spark, tmp_path):
     assert run(spark, tmp_path, DelayBoard, "flight_reports").collect() == []
 
 
+def test_reports_are_enriched_and_stored_in_one_shuffle(spark, tmp_path, setting, static):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    report = {"icao24": "a1", "latitude": 50.0, "longitude": 8.0}
+    reports = [report | {"seq": hour, "collected_at": at(hour)} for hour in range(72)]
+    job = PositionEnricher(spark, str(tmp_path), **static)
+
+    with written_frames() as written:
+        job.store(raw_frame(spark, "position_reports", reports * 2))
+
+    ((shuffled,),) = (shuffles_of(rows, "icao24") for rows in written)
+    assert "aircraft_class" not in shuffled
+    assert (job.result().count(), len(job.result().inputFiles())) == (72, 3)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_enrichment_drops_only_whole_copies_and_stored_reports(spark, tmp_path, setting, static):
+    setting(TASK_BYTES_SETTING, "1k")
+    job = PositionEnricher(spark, str(tmp_path), **static)
+    columns = ("seq", "collected_at", "squawk")
+
+    def store(*rows):
+        job.store(raw_frame(spark, "position_reports", [dict(zip(columns, row)) for row in rows]))
+        return tuples(job.result(), *columns)
+
+    odd = [(None, at(), ""), (1, None, ""), (2, at(), None), (2, at(), ""), (2, at(24), "")]
+    assert store() == []
+    assert store(*odd, *odd) == odd
+    assert store((2, at(), "7000"), (3, at(), ""), (3, at(), "")) == [*odd, (3, at(), "")]
+
+
 def test_even_an_invalid_report_moves_the_clock_and_expires_aircraft(spark, tmp_path, setting):
     setting(FILES_PER_BATCH_SETTING, 1)
     place = {"latitude": 50.0, "longitude": 8.0}
