@@ -9,9 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightmarts.enrichment.legs import route_text
+from flightmarts.functions.columns import first_label
 from flightmarts.functions.text import normalised
 from flightmarts.functions.times import hours
 from flightmarts.operators.asof import asof_join
+from flightmarts.operators.dealing import within_keys
 from flightmarts.operators.dedup import keep_first
 from flightmarts.operators.graph import path_ends
 from flightmarts.operators.joins import broadcast_if_small
@@ -81,6 +83,7 @@ def resolve_routes(legs: DataFrame, pairs: DataFrame) -> DataFrame:
 
     A leg knows its origin, its destination or neither. The answer to each of those questions is
     chosen per callsign beforehand, so a report joins one row however many pairs were learned.
+    A route's text and source follow from its ends, so they are not carried through the join.
     """
     origin, destination, unknown = F.col("origin"), F.col("destination"), F.lit(None).cast("string")
     questions = [
@@ -91,21 +94,25 @@ def resolve_routes(legs: DataFrame, pairs: DataFrame) -> DataFrame:
             (unknown, unknown),
         )
     ]
-    asked = pairs.withColumnRenamed("callsign", "_callsign").select(
-        "*", F.inline(F.array(*questions))
-    )
     keys = ["_callsign", "_origin", "_destination"]
-    answers = keep_first(asked, keys, [F.desc("times_seen"), "first_seen_at", "first_seq"])
+
+    def answer(some: DataFrame) -> DataFrame:
+        asked = some.select("*", F.inline(F.array(*questions)))
+        return keep_first(asked, keys, [F.desc("times_seen"), "first_seen_at", "first_seq"])
+
+    answers = within_keys(pairs.withColumnRenamed("callsign", "_callsign"), ["_callsign"], answer)
     agrees = [
         F.col("_own_callsign") == F.col("_callsign"),
         F.col("route_origin").eqNullSafe(F.col("_origin")),
         F.col("route_destination").eqNullSafe(F.col("_destination")),
     ]
+    start, end = F.coalesce(origin, "route_origin"), F.coalesce(destination, "route_destination")
+    sources = [("typical", origin.isNotNull()), ("estimated", F.coalesce(start, end).isNotNull())]
     completed = {
-        "route_origin": F.coalesce(origin, "route_origin"),
-        "route_destination": F.coalesce(destination, "route_destination"),
-        "route": F.coalesce(route_text(origin, destination), "route"),
-        "route_source": F.when(origin.isNotNull(), "typical").otherwise(F.col("route_source")),
+        "route_origin": start,
+        "route_destination": end,
+        "route": route_text(start, end),
+        "route_source": first_label(sources, otherwise="none"),
     }
     typical = broadcast_if_small(answers.select(*keys, origin, destination))
     return (

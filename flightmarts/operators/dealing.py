@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightmarts.functions.times import date_of
+from flightmarts.storage.scratch import cut_lineage
 
 # Keys are counted in so many hash buckets, which costs the same however many keys there are.
 KEY_BUCKETS = 1024
@@ -75,6 +76,22 @@ class DayTasks:
         return keep(dealt, [*self.keys, "_task"]).drop("_task")
 
 
+def within_keys(
+    rows: DataFrame, keys: Sequence[str], step: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Run a step that multiplies rows and regroups them within a key, shuffling them beforehand.
+
+    Hot keys are left to the step's own shuffle, which spreads them over its finer groups.
+    """
+    rows = cut_lineage(rows)
+    sizes = dict(rows.groupBy(_bucket(keys)).count().collect())
+    limit = 2 * sum(sizes.values()) / KEY_BUCKETS + MIN_HOT_ROWS
+    hot = [bucket for bucket, size in sizes.items() if size > limit]
+    is_hot = _bucket(keys).isin(hot)
+    ordinary = step(rows.where(~is_hot).repartition(*keys))
+    return ordinary.unionByName(step(rows.where(is_hot))) if hot else ordinary
+
+
 def _bucket(keys: Sequence[str]) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS))
 

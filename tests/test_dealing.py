@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from flightmarts.functions.times import instant
 from flightmarts.operators import dealing
-from flightmarts.operators.dealing import DayTasks
+from flightmarts.operators.dealing import DayTasks, within_keys
 from flightmarts.operators.dedup import keep_latest
 from tests.support import TASK_BYTES_SETTING, at, shuffles_of, tuples
 
@@ -46,3 +46,15 @@ def test_only_much_repeated_keys_are_reduced_beforehand(spark, monkeypatch, key,
 
     assert least <= rows.where(tasks.is_repeated).count() <= most
     assert tuples(tasks.deduplicate(rows, keep_latest)) == tuples(keep_latest(rows, KEYS))
+
+
+def test_a_step_finds_each_key_in_one_task_unless_it_is_hot(spark):
+    rows = records(spark, 30_000, "if(id % 5 = 0, null, id % 3000)")
+
+    placed = within_keys(rows, ["key"], lambda some: some.withColumn("at", F.spark_partition_id()))
+
+    spread = placed.groupBy("key").agg(F.count_distinct("at").alias("tasks"))
+    hot_bucket = rows.where("key IS NULL").select(dealing._bucket(["key"])).first()[0]
+    beside_hot = spread.where(dealing._bucket(["key"]) == hot_bucket)
+    assert tuples(spread.where("tasks > 1")) == [(key, 4) for key, _ in tuples(beside_hot)]
+    assert placed.count() == 30_000

@@ -12,10 +12,11 @@ from flightmarts.enrichment.aircraft import classify
 from flightmarts.enrichment.emissions import estimate_emissions
 from flightmarts.enrichment.legs import estimate_legs
 from flightmarts.enrichment.lookups import read_type_map, write_type_map
-from flightmarts.enrichment.routes import learned_pairs, trace
+from flightmarts.enrichment.routes import learned_pairs, resolve_routes, trace
+from flightmarts.operators import dealing
 from flightmarts.operators.conform import small_frame
 from flightmarts.plans.views import Views
-from tests.support import at, raw_frame, tuples
+from tests.support import at, raw_frame, shuffles_of, tuples
 
 
 @pytest.fixture(scope="module")
@@ -105,6 +106,52 @@ def test_learned_pairs_equal_a_walk_even_through_days_of_approaches(spark, any_g
     assert counted == pairs_by_walking(seen)
 
 
+def resolved(spark, reports, pairs):
+    sites = "airport_icao string, latitude_deg double, longitude_deg double"
+    learned = """
+        callsign string, origin string, destination string, times_seen bigint,
+        first_seen_at timestamp_ntz, first_seq bigint
+    """
+    rows = [{"latitude": 50.0, "longitude": 8.0} | report for report in reports]
+    airports = small_frame(spark, [("EAAA", 50.0, 8.0)], sites)
+    legs = estimate_legs(raw_frame(spark, "position_reports", rows), airports)
+    return resolve_routes(legs, small_frame(spark, pairs, learned))
+
+
+@pytest.mark.parametrize("min_hot_rows", [2, 1000])
+def test_the_most_flown_pair_that_agrees_completes_a_route(spark, monkeypatch, min_hot_rows):
+    monkeypatch.setattr(dealing, "MIN_HOT_ROWS", min_hot_rows)
+    pairs = [
+        ("A1", "EBBB", "ECCC", 3, at(9), 9),
+        ("A1", "EAAA", "EBBB", 2, at(1), 5),
+        ("A1", "EAAA", "ECCC", 2, at(1), 4),
+        ("A1", "EAAA", "EDDD", 2, at(2), 1),
+        ("B2", "EBBB", "EAAA", 1, at(0), 0),
+        (None, "EAAA", "EBBB", 1, at(0), 2),
+    ]
+    cases = [
+        (("EBBB → ECCC", "typical"), {"callsign": " a1"}),
+        (("EAAA → ECCC", "typical"), {"callsign": "A1", "on_ground": True}),
+        (("? → EAAA", "estimated"), {"callsign": "A1", "vertical_rate": -900.0}),
+        (("EBBB → EAAA", "typical"), {"callsign": "B2", "vertical_rate": -900.0}),
+        (("EAAA → ?", "estimated"), {"callsign": None, "on_ground": True}),
+        ((None, "none"), {"callsign": ""}),
+    ]
+    routes = resolved(spark, [report for _, report in cases], pairs)
+    assert results(routes, "route", "route_source") == [expected for expected, _ in cases]
+
+
+def test_route_completion_shuffles_nothing_that_it_can_derive(spark, setting, monkeypatch):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr("flightmarts.enrichment.routes.broadcast_if_small", lambda table: table)
+
+    routes = resolved(spark, [{"callsign": "A1"}], [("A1", "EAAA", "EBBB", 1, at(), 0)])
+
+    (pairs,), (legs,) = shuffles_of(routes, "times_seen"), shuffles_of(routes, "route_origin")
+    assert pairs.isdisjoint(["_origin", "_destination"])
+    assert legs.isdisjoint(["route", "route_source"])
+
+
 def test_the_type_map_is_one_json_object_that_reads_back_plain_or_gzipped(spark, views, tmp_path):
     types = views.lookups.types
     write_type_map(types, str(tmp_path / "types"))
